@@ -66,3 +66,12 @@ def downstream_tables(links: DataFrame) -> DataFrame:
     """Every table that each table feeds, directly or not, with the fewest links between them."""
     edges = links.select("input_table", "output_table").toDF("src", "dst")
     return shortest_hops(edges).toDF("source_table", "affected_table", "hops")
+
+
+def _names_after(sql: Column, keywords: tuple[str, ...]) -> Column:
+    return F.concat(*[_names(sql, rf"{keyword}\s+{_NAME}") for keyword in keywords])
+
+
+def _names(sql: Column, pattern: str) -> Column:
+    found = F.regexp_extract_all(sql, F.lit(f"(?i){pattern}"), 1)
+    return F.transform(found, lambda name: F.lower(name))
