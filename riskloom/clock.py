@@ -1,6 +1,6 @@
 """The reporting instant. All times in the library are UTC wall-clock times without a zone."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 # Used when a caller names no ``as_of``, so that a bare call gives the same rows on any day.
 # The command line passes the current time instead.
@@ -11,6 +11,11 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def days_from(first: date, last: date) -> list[date]:
+    """The days from ``first`` through ``last``."""
+    return [first + timedelta(offset) for offset in range((last - first).days + 1)]
+
+
 def previous_month_start(moment: date) -> date:
     """The first day of the last month that is complete at ``moment``."""
     return _months_back(moment, 1)

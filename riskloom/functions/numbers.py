@@ -1,6 +1,7 @@
 """Money totals, ratios that tolerate a zero divisor, and exact rounding."""
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +26,15 @@ def money_mean(amount: ColumnOrName) -> Column:
     return ratio(F.sum(amount), F.count(amount))
 
 
+def to_cents(amount: ColumnOrName) -> Column:
+    """Money as an integer, which windows add several times faster than a wide decimal."""
+    return (as_column(amount) * 100).cast("bigint")
+
+
+def from_cents(cents: ColumnOrName) -> Column:
+    return (as_column(cents) * Decimal("0.01")).cast(MONEY_TOTAL)
+
+
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part / whole`` as a double, null when ``whole`` is 0."""
     return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))

@@ -1,7 +1,8 @@
 """Measures of text. A character is a Unicode code point."""
 
-import re
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ def email_domain(email: ColumnOrName) -> Column:
 
 
 def contains_any(text: ColumnOrName, fragments: Iterable[str]) -> Column:
-    return as_column(text).rlike("|".join(map(re.escape, fragments)))
+    return reduce(or_, map(as_column(text).contains, fragments), F.lit(False))
 
 
 def digit_share(text: ColumnOrName) -> Column:
@@ -39,13 +40,16 @@ def ends_with_digit(text: ColumnOrName) -> Column:
 
 
 def entropy_bits(text: ColumnOrName) -> Column:
-    """The Shannon entropy of the characters; 0 for empty text."""
-    text = as_column(text)
+    """The Shannon entropy of the characters; 0 for empty text.
 
-    def share(character: Column) -> Column:
-        removed_bytes = F.octet_length(text) - F.octet_length(F.replace(text, character))
-        return removed_bytes / F.octet_length(character) / F.length(text)
+    For n characters that is (n log n - sum of c log c) / n over each character's count c. Only
+    repeated characters add to the sum, and sorting the text lines them up in runs.
+    """
 
-    shares = F.transform(F.array_distinct(F.split(text, "")), share)
-    bits = F.aggregate(shares, F.lit(0.0), lambda total, p: total - p * F.log2(p))
-    return F.when(text == "", 0.0).otherwise(bits)
+    def weight(characters: ColumnOrName) -> Column:
+        return F.length(characters) * F.log2(F.length(characters))
+
+    in_order = F.array_join(F.sort_array(F.split(text, "")), "")
+    runs = F.regexp_extract_all(in_order, F.lit(r"(?s)(.)\1++"), 0)
+    bits = F.aggregate(runs, weight(text), lambda rest, run: rest - weight(run))
+    return F.when(as_column(text) == "", 0.0).otherwise(bits / F.length(text))

@@ -6,11 +6,11 @@ scores.
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import exact_ratio, or_zero, ratio
+from riskloom.operators.skew import SLICE_NUMBER, even_slicer
 from riskloom.operators.windows import running_totals
 
 DECISION_THRESHOLD = 0.5
@@ -77,17 +77,9 @@ def _thresholds(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = usable.groupBy(*keys, "score").agg(
         F.count_if(label).alias("positives"), F.count_if(~label).alias("negatives")
     )
-    sliced = _score_slicer(usable).transform(counts)
+    sliced = even_slicer(usable, "score").transform(counts)
     running = {"hits": F.col("positives"), "alarms": F.col("negatives")}
-    return running_totals(sliced, keys, score.desc(), -F.col("score_slice"), running)
-
-
-def _score_slicer(scored: DataFrame) -> Bucketizer:
-    """Cut the scores at their quantiles, so that slices are even however the scores pile up."""
-    slices = 4 * int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = scored.approxQuantile("score", [i / slices for i in range(1, slices)], 0.5 / slices)
-    splits = sorted({float("-inf"), DECISION_THRESHOLD, float("inf"), *cuts})
-    return Bucketizer(splits=splits, inputCol="score", outputCol="score_slice")
+    return running_totals(sliced, keys, score.desc(), -F.col(SLICE_NUMBER), running)
 
 
 def _precision_recall_f1(hits: Column, alarms: Column, positives: Column) -> list[Column]:

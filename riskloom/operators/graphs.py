@@ -9,10 +9,10 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.skew import lookup_join
+from riskloom.operators.joins import lookup_join
 from riskloom.sources.folders import materialize, scratch_folder
 
 # A task merges about this many edges at a time, which bounds its memory.
@@ -31,10 +31,8 @@ def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERG
     with scratch_folder(edges.sparkSession, "components") as scratch:
         moves = []
         for seed in count():
-            found = Observation()
-            stars = _local_stars(remaining, seed, edges_per_merge)
-            stars = materialize(stars.observe(found, F.count("*").alias("rows")), scratch)
-            if moves and not found.get["rows"]:
+            stars = materialize(_local_stars(remaining, seed, edges_per_merge), scratch)
+            if moves and stars.isEmpty():
                 break
             best = F.min_by("leader", F.xxhash64("leader", F.lit(seed)))
             moves.append(stars.groupBy("node").agg(best.alias("component")))
@@ -111,7 +109,7 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
             .agg((F.min("hops") + covered).alias("hops"))
             .join(paths, ["src", "dst"], "left_anti")
         )
-        found = Observation()
-        paths = paths.unionByName(materialize(longer.observe(found, F.max("hops").alias("hops"))))
-        covered, longest = 2 * covered, found.get["hops"]
+        longer = materialize(longer)
+        paths = paths.unionByName(longer)
+        covered, longest = 2 * covered, longer.agg(F.max("hops")).first()[0]
     return paths

@@ -1,90 +1,77 @@
-"""Finding the keys that are too large for one task, and joining in spite of them."""
+"""Finding the keys that are too large for one task, and cutting their rows into even slices.
+
+Both rest on estimates. An estimate only chooses how the work is divided: every row is processed,
+and the results are the same whatever it says.
+"""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.rules import holds, translate
+from riskloom.functions.rules import holds
+from riskloom.session import shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.riskloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
 # A key that misses a list this long holds under a ten-thousandth of the rows, which is no more
-# than one core's fair share even on a very large cluster.
+# than one core's fair share even on a very large cluster. The same goes for a slice.
 MAX_HOT_KEYS = 10_000
-MAX_SALTS = 4_096
+MAX_SLICES = 10_000
+
+SLICE_NUMBER = "_slice_number"
 
-# A key of just the hot size is seen this many times while keys are being sized.
+# A key of just the hot size is seen this many times in a probe.
 _SIGHTINGS = 200
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``column`` to spread out, each with the number of tasks that it can fill."""
+    """The ``values`` of ``column`` whose rows have to be spread over several tasks."""
 
     column: str
-    pieces: dict[object, int]
+    values: tuple[object, ...]
 
     def __bool__(self) -> bool:
-        return bool(self.pieces)
-
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of the ordinary keys and the rows of the hot keys."""
-        key = F.col(self.column)
-        is_hot = holds(key.isin([value for value in self.pieces if value is not None]))
-        if None in self.pieces:
-            is_hot = is_hot | key.isNull()
-        return rows.where(~is_hot), rows.where(is_hot)
+        return bool(self.values)
 
-    def piece_count(self) -> Column:
-        """The number of pieces for the key of a row: 1 unless it is hot."""
-        known = {value: count for value, count in self.pieces.items() if value is not None}
-        by_value = translate(self.column, known, 1) if known else F.lit(1)
-        return F.when(F.col(self.column).isNull(), self.pieces.get(None, 1)).otherwise(by_value)
+    def hot_rows(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self._is_hot())
 
+    def other_rows(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~holds(self._is_hot())) if self else rows
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows from which a key is spread over several tasks."""
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    def _is_hot(self) -> Column:
+        key = F.col(self.column)
+        is_listed = key.isin([value for value in self.values if value is not None])
+        return is_listed | key.isNull() if None in self.values else is_listed
 
 
 def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
-    """Estimate which values of ``column``, null included, have too many rows for one task.
-
-    The estimate only chooses how a key is processed. Results are the same either way.
-    """
-    limit = hot_key_rows(rows.sparkSession)
-    sightings = min(limit, _SIGHTINGS)
-    sizes = rows.select(column).sample(sightings / limit, seed=0).groupBy(column).count()
+    """Estimate which values of ``column``, null included, have too many rows for one task."""
+    sightings = min(_hot_key_rows(rows.sparkSession), _SIGHTINGS)
+    sizes = probe(rows.select(column)).groupBy(column).count()
     largest = sizes.where(F.col("count") > sightings).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    pieces = {value: min(seen // sightings + 1, MAX_SALTS) for value, seen in largest.collect()}
-    return HotKeys(column, pieces)
-
+    return HotKeys(column, tuple(value for value, _ in largest.collect()))
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join rows that may have a hot key to an aggregate by that key.
 
-    Adaptive execution splits a skewed join only if both sides come straight out of a shuffle. An
-    aggregate is already partitioned by its key and would get none, so it is rebalanced first.
-    """
-    return rows.join(lookup.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+def probe(rows: DataFrame) -> DataFrame:
+    """A random part of ``rows`` that is just dense enough to show where the hot keys lie."""
+    return rows.sample(min(_SIGHTINGS / _hot_key_rows(rows.sparkSession), 1.0), seed=0)
 
 
-def salted_lookup_join(
-    rows: DataFrame, lookup: DataFrame, hot: HotKeys, spread_by: Sequence[str]
-) -> DataFrame:
-    """Left-join ``lookup`` on a column whose hot keys are known.
+def even_slicer(rows: DataFrame, column: str) -> Bucketizer:
+    """A transformer that adds a ``SLICE_NUMBER``, which never falls as ``column`` rises.
 
-    The rows of a hot key are dealt into pieces by a hash of ``spread_by``, which a retried task
-    repeats exactly, and its lookup row is copied to each piece. Without hot keys this is a plain
-    join that keeps the partitioning of ``rows``.
+    The cuts are the quantiles of ``rows``, so slices are even however the values pile up.
     """
-    if not hot:
-        return rows.join(lookup, hot.column, "left")
-    dealt = rows.withColumn("_piece", F.pmod(F.hash(*spread_by), hot.piece_count()))
-    copied = lookup.withColumn("_piece", F.explode(F.sequence(F.lit(0), hot.piece_count() - 1)))
-    return dealt.join(copied, [hot.column, "_piece"], "left").drop("_piece")
+    slices = min(4 * shuffle_partitions(rows.sparkSession), MAX_SLICES)
+    cuts = rows.approxQuantile(column, [cut / slices for cut in range(1, slices)], 0.5 / slices)
+    splits = sorted({float("-inf"), 0.0, float("inf"), *cuts})
+    return Bucketizer(splits=splits, inputCol=column, outputCol=SLICE_NUMBER)
+
+
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

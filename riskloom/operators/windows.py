@@ -9,10 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import or_zero
 from riskloom.functions.times import MICROSECOND, epoch_microseconds
-from riskloom.operators.skew import HotKeys, hot_key_rows
-
-# A hot key's time line is cut into slices of this length: about 100,000 of them in a year.
-TIME_SLICE = timedelta(minutes=5)
+from riskloom.operators.skew import SLICE_NUMBER, even_slicer, find_hot_keys, probe
 
 # Rows without a time share one instant long before any real one, so they see only each other.
 _NO_TIME = -(2**62)
@@ -20,15 +17,15 @@ _NO_TIME = -(2**62)
 
 @dataclass(frozen=True)
 class Total:
-    """A sum of ``value`` over the trailing ``span``, or over all time if there is no span."""
+    """A sum of the integer ``value`` over the trailing ``span``, or over all time without one."""
 
     value: Column
     span: timedelta | None = None
 
     @property
-    def lifetime(self) -> int:
+    def lifetime(self) -> int | None:
         """Microseconds from a row's time until it no longer counts."""
-        return self.span // MICROSECOND + 1
+        return None if self.span is None else self.span // MICROSECOND + 1
 
 
 def running_totals(
@@ -44,7 +41,7 @@ def running_totals(
     totals of a key meet in one task. Each value also gets a column ``<name>_overall`` with its sum
     over the whole key.
     """
-    sliced = rows.withColumn("_slice", F.struct(*keys, slice_by.alias("_number")))
+    sliced = rows.withColumn("_slice", F.struct(*keys, slice_by.cast("bigint").alias("_number")))
     by_key = Window.partitionBy(*[f"_slice.{key}" for key in keys]).orderBy("_slice._number")
     earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
     every = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -66,22 +63,32 @@ def running_totals(
 
 
 def keyed_totals(
-    rows: DataFrame, hot: HotKeys, time: str, totals: Mapping[str, Total]
+    rows: DataFrame,
+    key: str,
+    time: str,
+    totals: Mapping[str, Total],
+    attributes: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``totals`` over the rows with the same value in ``hot.column``; null is one key.
+    """Add ``totals`` over the rows with the same ``key``; null is one key.
 
     A span reaches back from the row's ``time`` and includes both ends and all ties. Null values
     count as 0. Ordinary keys take one shuffle; hot keys are spread over slices of time.
+
+    ``attributes``, with at most one row per key, is left-joined without a further shuffle of
+    ``rows``.
     """
+    hot = find_hot_keys(rows, key)
     timed = rows.withColumn("_at", F.coalesce(epoch_microseconds(time), F.lit(_NO_TIME)))
-    if not hot:
-        return _totals_by_window(timed, hot.column, totals).drop("_at")
-    ordinary, crowded = hot.split(timed)
-    return (
-        _totals_by_window(ordinary, hot.column, totals)
-        .unionByName(_totals_by_slices(crowded, hot.column, totals))
-        .drop("_at")
-    )
+    result = _totals_by_window(hot.other_rows(timed), key, totals)
+    if attributes is not None:
+        result = result.join(hot.other_rows(attributes), key, "left")
+    if hot:
+        spread = _totals_by_slices(hot.hot_rows(timed), key, totals)
+        if attributes is not None:
+            # One row per hot key, so at most MAX_HOT_KEYS rows.
+            spread = spread.join(F.broadcast(hot.hot_rows(attributes)), key, "left")
+        result = result.unionByName(spread)
+    return result.drop("_at")
 
 
 def _totals_by_window(rows: DataFrame, key: str, totals: Mapping[str, Total]) -> DataFrame:
@@ -101,64 +108,57 @@ def _totals_by_window(rows: DataFrame, key: str, totals: Mapping[str, Total]) ->
 
 
 def _totals_by_slices(rows: DataFrame, key: str, totals: Mapping[str, Total]) -> DataFrame:
-    trailing = {name: total for name, total in totals.items() if total.span is not None}
-    all_time = {name: total for name, total in totals.items() if total.span is None}
-    # Inside a struct, a null key joins like any other.
-    keyed = result = rows.withColumn("_key", F.struct(key))
-    if trailing:
-        result = result.join(_balances_by_instant(keyed, trailing), ["_key", "_at"])
-    if all_time:
-        # One row per hot key, so at most MAX_HOT_KEYS rows.
-        result = result.join(F.broadcast(_sums(keyed, ["_key"], all_time)), "_key")
-    return result.drop("_key")
-
-
-def _balances_by_instant(rows: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
     """Book each instant's sums when they arrive and book them out when they expire. The running
-    balance of these entries is the trailing total."""
+    balance of these entries is the trailing total, and rows of one instant share one entry."""
+    delays = sorted({0, *[total.lifetime or 0 for total in totals.values()]})
 
     def entry(delay: int) -> Column:
         amounts = [
-            (F.col(name) * (1 if delay == 0 else -1 if delay == total.lifetime else 0)).alias(name)
+            (F.col(name) * {0: 1, total.lifetime: -1}.get(delay, 0)).alias(name)
             for name, total in totals.items()
         ]
         when = (F.col("_at") + delay).alias("_at")
         return F.struct(when, F.lit(delay == 0).alias("_is_arrival"), *amounts)
 
-    delays = sorted({0, *[total.lifetime for total in totals.values()]})
-    entries = _sums(rows, ["_key", "_at"], totals).select(
-        "_key", F.inline(F.array(*map(entry, delays)))
+    # Inside a struct, a null key joins like any other.
+    keyed = rows.withColumn("_key", F.struct(key))
+    entries = (
+        keyed.groupBy("_key", "_at")
+        .agg(*[or_zero(F.sum(total.value)).alias(name) for name, total in totals.items()])
+        .select("_key", F.inline(F.array(*map(entry, delays))))
     )
-    slice_by = F.floor(F.col("_at") / (TIME_SLICE // MICROSECOND))
+    entry_times = F.explode(F.array(*[F.col("_at") + delay for delay in delays])).alias("_at")
+    sliced = even_slicer(probe(rows).select(entry_times), "_at").transform(entries)
     amounts = {name: F.col(name) for name in totals}
-    balances = running_totals(entries, ["_key"], F.col("_at"), slice_by, amounts)
-    return balances.where("_is_arrival").select("_key", "_at", *totals)
-
+    balances = running_totals(sliced, ["_key"], F.col("_at"), F.col(SLICE_NUMBER), amounts)
+    results = [
+        F.col(f"{name}_overall" if total.span is None else name).alias(name)
+        for name, total in totals.items()
+    ]
+    by_instant = balances.where("_is_arrival").select("_key", "_at", *results)
+    return keyed.join(by_instant, ["_key", "_at"]).drop("_key")
 
-def _sums(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
-    sums = [or_zero(F.sum(total.value)).alias(name) for name, total in totals.items()]
-    return rows.groupBy(*keys).agg(*sums)
 
+def with_previous(rows: DataFrame, key: str, position: str, columns: Sequence[str]) -> DataFrame:
+    """Add ``previous``: the struct of ``columns`` in the preceding row of the same ``key``.
 
-def with_previous(
-    rows: DataFrame, hot: HotKeys, position: str, columns: Sequence[str]
-) -> DataFrame:
-    """Add ``previous``: the struct of ``columns`` in the preceding row of the same key.
-
-    The key is ``hot.column`` and its rows are ordered by the integer ``position``. Rows of equal
-    position are copies, of which one is kept. ``previous`` is null in a key's first row.
+    A key's rows are ordered by the integer ``position``. Rows of equal position are copies, of
+    which one is kept. ``previous`` is null in a key's first row.
     """
-    key = hot.column
+    hot = find_hot_keys(rows, key)
+    ordinary, crowded = hot.other_rows(rows), hot.hot_rows(rows)
     current = F.struct(position, *columns)
-    ordinary, crowded = hot.split(rows)
     linked = ordinary.withColumn(
         "previous", F.lag(current).over(Window.partitionBy(key).orderBy(position))
     ).where(~F.col(f"previous.{position}").eqNullSafe(F.col(position)))
     if not hot:
         return linked
 
-    slice_by = F.floor(F.col(position) / hot_key_rows(rows.sparkSession))
-    sliced = crowded.distinct().withColumn("_slice", F.struct(key, slice_by.alias("_number")))
+    sliced = (
+        even_slicer(probe(crowded), position)
+        .transform(crowded.distinct())
+        .withColumn("_slice", F.struct(key, F.col(SLICE_NUMBER).cast("bigint").alias("_number")))
+    )
     slices = Window.partitionBy(f"_slice.{key}").orderBy("_slice._number")
     handovers = (
         sliced.groupBy("_slice")
@@ -169,5 +169,5 @@ def with_previous(
     return linked.unionByName(
         sliced.join(handovers, "_slice")
         .withColumn("previous", F.coalesce(within_slice, F.col("_handover")))
-        .drop("_slice", "_handover")
+        .select(linked.columns)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import month_number, on_days
-from riskloom.operators.skew import find_hot_keys
+from riskloom.operators.joins import lookup_join
 from riskloom.operators.windows import with_previous
 from riskloom.sources.files import read_numbered_csv, write_csv
 from riskloom.sources.literals import as_struct
@@ -18,7 +18,7 @@ AUDITED_FIELDS = ("name", "email", "role")
 AUDIT_KEYS = ("version_id", "field_changed")
 AUDIT_SCHEMA = """
     version_id bigint, field_changed string, contact_id bigint, old_value string,
-    new_value string, changed_at timestamp_ntz, changed_by string, yyyymm int
+    new_value string, changed_at timestamp_ntz, changed_by string
 """
 EXPORT_SCHEMA = """
     contact_id bigint, field_changed string, old_value string, new_value string,
@@ -29,17 +29,21 @@ EXPORT_SCHEMA = """
 VERSION_COLUMNS = ("version_id", "contact_id", *AUDITED_FIELDS, "updated_at", "updated_by")
 
 
-def audit_table(warehouse: Warehouse, name: str = "contact_audit") -> Table:
-    return warehouse.table(name, AUDIT_SCHEMA, partition_by="yyyymm")
+def audit_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("contact_audit", f"{AUDIT_SCHEMA}, yyyymm int", partition_by="yyyymm")
 
 
-def field_changes(versions: DataFrame) -> DataFrame:
-    """One row for each audited field in which a version differs from the contact's previous one.
+def link_versions(versions: DataFrame, *carried: str) -> DataFrame:
+    """Each version once, with the audited and ``carried`` columns of the ``previous`` one."""
+    needed = versions.select(*VERSION_COLUMNS, *carried)
+    return with_previous(needed, "contact_id", "version_id", (*AUDITED_FIELDS, *carried))
+
+
+def field_changes(linked: DataFrame) -> DataFrame:
+    """One row for each audited field in which a linked version differs from the previous one.
 
     A contact's first version is its insertion, not a change. Null differs from every text.
     """
-    versions = versions.select(*VERSION_COLUMNS)
-    hot_contacts = find_hot_keys(versions, "contact_id")
     comparisons = [
         F.struct(
             F.lit(name).alias("field_changed"),
@@ -49,27 +53,25 @@ def field_changes(versions: DataFrame) -> DataFrame:
         for name in AUDITED_FIELDS
     ]
     return (
-        with_previous(versions, hot_contacts, "version_id", AUDITED_FIELDS)
-        .where(F.col("previous").isNotNull())
+        linked.where(F.col("previous").isNotNull())
         .select("*", F.inline(F.array(*comparisons)))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
-        .select(
-            *AUDIT_KEYS,
-            "contact_id",
-            "old_value",
-            "new_value",
-            F.col("updated_at").alias("changed_at"),
-            F.col("updated_by").alias("changed_by"),
-            month_number("updated_at").alias("yyyymm"),
-        )
+        .drop("previous", *AUDITED_FIELDS)
+        .withColumnsRenamed({"updated_at": "changed_at", "updated_by": "changed_by"})
     )
 
 
+def record_changes(table: Table, versions: DataFrame) -> None:
+    """Append the changes that ``table`` does not hold yet."""
+    changes = field_changes(link_versions(versions))
+    table.insert_absent(changes.withColumn("yyyymm", month_number("changed_at")), AUDIT_KEYS)
+
+
 def export_day(versions: DataFrame, warehouse: Warehouse, day: date) -> str:
     """Replace the CSV export of the changes made on ``day``, in audit order; return its path."""
-    touched = versions.where(on_days("updated_at", day, day)).select("contact_id")
-    histories = versions.join(touched, "contact_id", "left_semi")
-    changes = field_changes(histories).where(on_days("changed_at", day, day))
+    touched = versions.where(on_days("updated_at", day, day)).select("contact_id").distinct()
+    histories = lookup_join(versions, touched, "contact_id", "left_semi")
+    changes = field_changes(link_versions(histories)).where(on_days("changed_at", day, day))
     field_order = F.array_position(F.lit(list(AUDITED_FIELDS)), F.col("field_changed"))
     path = warehouse.path(f"exports/contact_audit_{day:%Y-%m-%d}")
     # Sorting reads its input twice, once to choose the ranges of the files.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.rules import all_matches, holds
 from riskloom.functions.times import instant
+from riskloom.operators.joins import lookup_join
 from riskloom.sources.warehouse import Warehouse
 
 # What erased values look like.
@@ -106,7 +107,7 @@ def leftovers(accounts: DataFrame, versions: DataFrame, fields: Sequence[str] =
     return (
         versions.where(F.array_contains(F.array(*exposed.values()), True))
         .withColumns(exposed)
-        .join(erased, "account_id")
+        .transform(lookup_join, erased, "account_id", "inner")
         .groupBy("account_id", "anonymized_at")
         .agg(
             F.count_distinct("version_id").alias("exposed_versions"),

@@ -12,10 +12,9 @@ from riskloom.sources.warehouse import Warehouse
 
 
 def users_insert_if_absent(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
-    """Append the signups that are not users yet to the warehouse's user table, and return it."""
+    """Append the signups that are not users yet to the warehouse's user table, and list it."""
     users = registration.users_table(Warehouse.open(spark, warehouse_dir))
-    users.append(registration.new_users(users.read(), read_table(spark, data_dir, "signups")))
-    return users.read()
+    return registration.register(users, read_table(spark, data_dir, "signups"))
 
 
 def user_audit_trail(
@@ -23,7 +22,7 @@ def user_audit_trail(
 ) -> DataFrame:
     """Append the contact changes that the audit table lacks, and return the table."""
     table = audit.audit_table(Warehouse.open(spark, warehouse_dir))
-    table.insert_absent(audit.field_changes(_versions(spark, data_dir)), audit.AUDIT_KEYS)
+    audit.record_changes(table, _versions(spark, data_dir))
     return table.read().drop("yyyymm")
 
 

@@ -23,3 +23,16 @@ def new_users(users: DataFrame, signups: DataFrame) -> DataFrame:
     # Erased accounts all share one address, so the taken ones are reduced before the join.
     taken = users.select("email").distinct()
     return earliest.join(taken, "email", "left_anti").withColumn("account_status", F.lit("active"))
+
+
+def register(users: Table, signups: DataFrame) -> DataFrame:
+    """Append the new users, and list every stored user with whether this call ``inserted`` it."""
+    # A frame keeps the list of files that it was opened with, so this one stays the old table.
+    before = users.read()
+    users.append(new_users(before, signups))
+    return (
+        users.read()
+        .select("user_id", "email", "account_status", "created_at")
+        .join(before.select("user_id", F.lit(False).alias("inserted")), "user_id", "left")
+        .fillna(True, ["inserted"])
+    )

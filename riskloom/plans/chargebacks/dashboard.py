@@ -169,6 +169,8 @@ def estimated_customers(payments: DataFrame, trailing_days: int = 30) -> DataFra
             F.count("*").alias("payments"),
             F.theta_sketch_agg("user_id", _SKETCH_BITS).alias("sketch"),
         )
+        # Neighbouring days merge their sketches in one task instead of each sending its own.
+        .repartition(F.floor(F.unix_date("paid_on") / trailing_days))
     )
     own_day = F.col("day") == F.col("paid_on")
     trailing = F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_BITS))

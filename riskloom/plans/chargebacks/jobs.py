@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.plans.chargebacks import dashboard, marts
+from riskloom.plans.chargebacks.scorecard import DEFAULT_TARGETS, Targets, monthly_scorecard
 from riskloom.plans.chargebacks.staging import mark_charged_back, stage_chargebacks, stage_payments
 from riskloom.sources import schemas
 from riskloom.sources.files import read_csv, write_csv
@@ -31,18 +32,18 @@ def payments_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_chargebacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chargeback with its payment's context, its timing and what was lost or recovered."""
-    return marts.chargeback_facts(*_staged(spark, data_dir)).select(*marts.FACT_COLUMNS)
+    return marts.chargeback_facts(*_staged(spark, data_dir))
 
 
 def chargeback_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments, chargebacks, disputes and losses per day, with rolling figures."""
     payments, chargebacks = _staged(spark, data_dir)
-    return marts.daily_summary(payments, marts.chargeback_facts(payments, chargebacks))
+    return marts.daily_summary(payments, marts.counted_facts(payments, chargebacks))
 
 
 def chargeback_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chargebacks by country, method, plan, reason, 3-D Secure and country risk."""
-    return marts.breakdown(marts.chargeback_facts(*_staged(spark, data_dir)))
+    return marts.breakdown(marts.counted_facts(*_staged(spark, data_dir)))
 
 
 def chargeback_dashboard_refresh(
@@ -101,6 +102,13 @@ def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.estimated_customers(read_table(spark, data_dir, "payments"))
 
 
+def chargeback_monthly_scorecard(
+    spark: SparkSession, data_dir: str, targets: Targets = DEFAULT_TARGETS
+) -> DataFrame:
+    """Each month's chargeback, dispute and 3-D Secure rates, and the targets that they miss."""
+    return monthly_scorecard(*_raw(spark, data_dir), targets)
+
+
 def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "chargebacks")
 

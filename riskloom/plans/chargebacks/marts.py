@@ -3,16 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import (
-    MONEY,
-    MONEY_TOTAL,
-    money_mean,
-    money_sum,
-    or_zero,
-    percent_half_up,
-    ratio,
-)
-from riskloom.functions.times import month_label, sunday_week
+from riskloom.functions.numbers import MONEY_TOTAL, money_sum, or_zero, percent_half_up, ratio
+from riskloom.operators.joins import counted_left_join, left_join_to_large
 from riskloom.operators.shaping import per_dimension, stack
 from riskloom.sources.warehouse import Warehouse
 
@@ -59,16 +51,14 @@ def last_days(count: int) -> WindowSpec:
 
 def chargeback_facts(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
     """Each staged chargeback once per staged payment of its transaction, or once without one."""
-    amount, won, nothing = F.col("chargeback_amount"), F.col("dispute_won"), F.lit(0).cast(MONEY)
     context = payments.select("transaction_id", "device_type", "country_risk_level")
-    return chargebacks.join(context, "transaction_id", "left").withColumns(
-        {
-            "chargeback_year_month": month_label("chargeback_day"),
-            "chargeback_week": sunday_week("chargeback_day"),
-            "net_chargeback_loss": F.when(won, nothing).otherwise(amount),
-            "recovered_amount": F.when(won, amount).otherwise(nothing),
-        }
-    )
+    return left_join_to_large(chargebacks, context, "transaction_id").select(*FACT_COLUMNS)
+
+
+def counted_facts(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
+    """The facts as the summaries take them: each row stands for as many as its ``pairs`` says."""
+    context = payments.select("transaction_id", "country_risk_level")
+    return counted_left_join(chargebacks, context, "transaction_id")
 
 
 def daily_summary(payments: DataFrame, facts: DataFrame) -> DataFrame:
@@ -87,22 +77,22 @@ def daily_summary(payments: DataFrame, facts: DataFrame) -> DataFrame:
         )
     )
     totals = {
-        "total_chargebacks": F.count("*"),
-        "chargeback_amount": money_sum("chargeback_amount"),
-        "recovered": money_sum("recovered_amount"),
-        "net_loss": money_sum("net_chargeback_loss"),
+        "total_chargebacks": F.sum("pairs"),
+        "chargeback_amount": _total_of("chargeback_amount"),
+        "recovered": _total_of("recovered_amount"),
+        "net_loss": _total_of("net_chargeback_loss"),
         **{
-            name: F.count_if(F.col("reason_category") == reason)
+            name: _count_of(F.col("reason_category") == reason)
             for reason, name in _REASON_COUNTS.items()
         },
-        "disputes_filed": F.count_if("dispute_filed"),
-        "disputes_won": F.count_if("dispute_won"),
-        "disputes_lost": F.count_if(~F.col("dispute_won")),
+        "disputes_filed": _count_of(F.col("dispute_filed")),
+        "disputes_won": _count_of(F.col("dispute_won")),
+        "disputes_lost": _count_of(~F.col("dispute_won")),
     }
     losses = facts.groupBy(F.col("chargeback_day").alias("day")).agg(
         *[total.alias(name) for name, total in totals.items()],
-        money_mean("chargeback_amount").alias("avg_chargeback_amount"),
-        F.avg("days_to_chargeback").alias("avg_days_to_chargeback"),
+        _mean_of("chargeback_amount").alias("avg_chargeback_amount"),
+        _mean_of("days_to_chargeback").alias("avg_days_to_chargeback"),
     )
     rates = {
         "chargeback_rate": ratio("total_chargebacks", "total_transactions"),
@@ -131,28 +121,28 @@ def breakdown(facts: DataFrame) -> DataFrame:
         "risk_level": "country_risk_level",
     }
 
-    def share(count: Column) -> Column:
-        return percent_half_up(count, F.count("*"), places=1)
+    def share(condition: Column) -> Column:
+        return percent_half_up(_count_of(condition), F.sum("pairs"), places=1)
 
     return (
         per_dimension(facts, dimensions, "dimension_value")
         .groupBy("dimension", "dimension_value")
         .agg(
-            F.count("*").alias("total_chargebacks"),
-            money_sum("chargeback_amount").alias("total_amount"),
-            money_sum("net_chargeback_loss").alias("net_loss"),
-            share(F.sum("is_fraud_chargeback")).alias("fraud_pct"),
-            share(F.count_if("dispute_won")).alias("dispute_win_rate_pct"),
+            F.sum("pairs").alias("total_chargebacks"),
+            _total_of("chargeback_amount").alias("total_amount"),
+            _total_of("net_chargeback_loss").alias("net_loss"),
+            share(F.col("is_fraud_chargeback") == 1).alias("fraud_pct"),
+            share(F.col("dispute_won")).alias("dispute_win_rate_pct"),
         )
     )
 
 
 def build_marts(payments: DataFrame, chargebacks: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the three marts and return control totals that reconcile them with each other."""
-    with warehouse.staged("chargeback_facts", chargeback_facts(payments, chargebacks)) as facts:
+    with warehouse.staged("chargeback_facts", counted_facts(payments, chargebacks)) as facts:
         marts = warehouse.publish_all(
             {
-                "fct_chargebacks": facts.select(*FACT_COLUMNS),
+                "fct_chargebacks": chargeback_facts(payments, chargebacks),
                 "chargeback_daily_summary": daily_summary(payments, facts),
                 "chargeback_by_dimension": breakdown(facts).orderBy(
                     "dimension", F.desc("total_chargebacks")
@@ -173,3 +163,15 @@ def build_marts(payments: DataFrame, chargebacks: DataFrame, warehouse: Warehous
         )
         for name, (count, amount) in counted.items()
     )
+
+
+def _count_of(condition: Column) -> Column:
+    return or_zero(F.sum(F.when(condition, F.col("pairs"))))
+
+
+def _total_of(amount: str) -> Column:
+    return money_sum(F.col(amount) * F.col("pairs"))
+
+
+def _mean_of(value: str) -> Column:
+    return ratio(F.sum(F.col(value) * F.col("pairs")), _count_of(F.col(value).isNotNull()))

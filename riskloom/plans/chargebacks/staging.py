@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import MONEY
 from riskloom.functions.rules import first_match, holds, indicator
-from riskloom.functions.times import calendar_days, day_of
-from riskloom.operators.skew import lookup_join
+from riskloom.functions.times import calendar_days, day_of, month_label, sunday_week
+from riskloom.operators.joins import lookup_join
 
 # The countries whose payments are charged back more often than the rest.
 COUNTRY_RISK_LEVELS = {"high": ("NG", "PK", "RU"), "medium": ("BR", "IN")}
@@ -53,15 +53,19 @@ def mark_charged_back(staged_payments: DataFrame, chargebacks: DataFrame) -> Dat
 
 
 def stage_chargebacks(chargebacks: DataFrame) -> DataFrame:
-    won = F.col("dispute_won")
+    amount, nothing, won = F.col("amount").cast(MONEY), F.lit(0).cast(MONEY), F.col("dispute_won")
     outcomes = {"won": won, "lost": ~won, "pending": F.col("dispute_filed")}
     derived = {
-        "chargeback_amount": F.col("amount").cast(MONEY),
+        "chargeback_amount": amount,
         "chargeback_day": day_of("chargeback_date"),
+        "chargeback_year_month": month_label("chargeback_date"),
+        "chargeback_week": sunday_week("chargeback_date"),
         "days_to_chargeback": calendar_days("transaction_date", "chargeback_date"),
         "days_to_resolution": calendar_days("chargeback_date", "resolution_date"),
         "is_fraud_chargeback": indicator(F.col("reason_category") == "fraud"),
         "dispute_outcome": first_match(outcomes, "not_disputed"),
+        "net_chargeback_loss": F.when(won, nothing).otherwise(amount),
+        "recovered_amount": F.when(won, amount).otherwise(nothing),
     }
     cleaners = {
         F.lower: ("reason_category", "payment_method", "plan", "status"),

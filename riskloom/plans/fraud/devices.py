@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import money_sum
 from riskloom.functions.rules import first_match, points
-from riskloom.operators.skew import lookup_join
+from riskloom.operators.joins import lookup_join
 from riskloom.plans.fraud.staging import FraudSources
 
 # What each flag, and each confirmed fraud, takes off a device's trust of 100.

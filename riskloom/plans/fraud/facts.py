@@ -5,36 +5,47 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.rules import points
 from riskloom.functions.times import HOUR, calendar_days, day_of, whole_periods
+from riskloom.operators.joins import left_join_to_large
 from riskloom.operators.shaping import top_per_group
-from riskloom.operators.skew import find_hot_keys, salted_lookup_join
 from riskloom.plans.fraud.staging import FraudSources
 from riskloom.plans.fraud.users import risk_tier
-from riskloom.plans.fraud.velocity import PAYMENT_COLUMNS, velocity_features
+from riskloom.plans.fraud.velocity import (
+    DEFAULT_LIMITS,
+    PAYMENT_COLUMNS,
+    VelocityLimits,
+    velocity_features,
+)
 
 # The points that a payment's flags add to its user's score. Only the strong ones move the tier.
 STRONG_SIGNAL_POINTS = {"high_velocity_1h": 15, "unusual_amount": 20}
 WEAK_SIGNAL_POINTS = {"high_velocity_24h": 10, "is_night_transaction": 5}
 
 
-def scored_payments(payments: DataFrame, users: DataFrame) -> DataFrame:
+def scored_payments(
+    payments: DataFrame, users: DataFrame, limits: VelocityLimits = DEFAULT_LIMITS
+) -> DataFrame:
     """Each payment with its velocity, its user's risk from the dimension ``users``, and the
     combined score and tier. A payment of an unknown user has no score and the lowest tier."""
-    hot_users = find_hot_keys(payments, "user_id")
-    features = velocity_features(payments.select(*PAYMENT_COLUMNS), hot_users=hot_users)
-    features = features.drop("user_avg_amount", "day_of_week")
-    standing = ("user_risk_score", "has_fraud_history", "is_new_account")
-    risk = users.withColumnRenamed("risk_score", "user_risk_score").select("user_id", *standing)
+    standing = users.select(
+        "user_id",
+        F.col("risk_score").alias("user_risk_score"),
+        "has_fraud_history",
+        "is_new_account",
+    )
     strong = F.col("user_risk_score") + points(STRONG_SIGNAL_POINTS)
-    return salted_lookup_join(features, risk, hot_users, ["transaction_id", "created_at"]).select(
-        *features.columns,
-        *standing,
-        (strong + points(WEAK_SIGNAL_POINTS)).alias("transaction_risk_score"),
-        risk_tier(strong).alias("risk_tier"),
+    return (
+        velocity_features(payments.select(*PAYMENT_COLUMNS), limits, standing)
+        .drop("user_avg_amount", "day_of_week")
+        .withColumn("transaction_risk_score", strong + points(WEAK_SIGNAL_POINTS))
+        .withColumn("risk_tier", risk_tier(strong))
     )
 
 
 def transaction_fact(
-    sources: FraudSources, users: DataFrame, latest_label_only: bool = False
+    sources: FraudSources,
+    users: DataFrame,
+    limits: VelocityLimits = DEFAULT_LIMITS,
+    latest_label_only: bool = False,
 ) -> DataFrame:
     """Each scored payment once per fraud label, or once if it has none.
 
@@ -47,7 +58,7 @@ def transaction_fact(
     outcome = labels.select(
         "transaction_id", "fraud_event_id", "fraud_type", "fraud_source", "confidence_score"
     )
-    scored = scored_payments(sources.payments, users)
+    scored = scored_payments(sources.payments, users, limits)
     verdict = ("transaction_risk_score", "risk_tier")
     return scored.join(outcome, "transaction_id", "left").select(
         *scored.drop(*verdict).columns,
@@ -59,9 +70,9 @@ def transaction_fact(
     )
 
 
-def labels_with_payments(labels: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each label with each payment of its transaction, if any, and the hours between the two."""
-    context = payments.select(
+def fraud_event_fact(sources: FraudSources) -> DataFrame:
+    """Each label with its payment and with the user that the label, not the payment, names."""
+    payments = sources.payments.select(
         "transaction_id",
         F.col("amount").alias("transaction_amount"),
         "currency",
@@ -69,18 +80,11 @@ def labels_with_payments(labels: DataFrame, payments: DataFrame) -> DataFrame:
         "country_code",
         F.col("created_at").alias("transaction_at"),
     )
-    return labels.join(context, "transaction_id", "left").withColumn(
-        "detection_latency_hours", whole_periods("transaction_at", "detected_at", HOUR)
-    )
-
-
-def fraud_event_fact(sources: FraudSources) -> DataFrame:
-    """Each label with its payment and with the user that the label, not the payment, names."""
     account = ("account_status", "is_verified", "signup_source", "user_registered_at")
     users = sources.users.withColumnRenamed("created_at", "user_registered_at")
     detected = day_of("detected_at")
     return (
-        labels_with_payments(sources.labels, sources.payments)
+        left_join_to_large(sources.labels, payments, "transaction_id")
         .join(users.select("user_id", *account), "user_id", "left")
         .select(
             "fraud_event_id",
@@ -100,7 +104,7 @@ def fraud_event_fact(sources: FraudSources) -> DataFrame:
             "country_code",
             "transaction_at",
             *account,
-            "detection_latency_hours",
+            whole_periods("transaction_at", "detected_at", HOUR).alias("detection_latency_hours"),
             calendar_days("user_registered_at", "transaction_at").alias("account_age_at_fraud"),
             detected.alias("detected_date"),
             F.month(detected).alias("detected_month"),

@@ -16,8 +16,12 @@ from riskloom.plans.fraud.marts import build_marts, check_marts
 from riskloom.plans.fraud.rings import device_rings
 from riskloom.plans.fraud.staging import STAGING_CONSTRAINTS, FraudSources
 from riskloom.plans.fraud.users import user_dimension, user_signals
-from riskloom.plans.fraud.velocity import PAYMENT_COLUMNS, velocity_features
-from riskloom.sources.folders import materialize
+from riskloom.plans.fraud.velocity import (
+    DEFAULT_LIMITS,
+    PAYMENT_COLUMNS,
+    VelocityLimits,
+    velocity_features,
+)
 from riskloom.sources.landing import read_table
 from riskloom.sources.models import ModelStore
 from riskloom.sources.warehouse import Warehouse
@@ -41,9 +45,12 @@ def fraud_staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_violations(find_violations(tables, STAGING_CONSTRAINTS), STAGING_CONSTRAINTS)
 
 
-def txn_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def txn_velocity_features(
+    spark: SparkSession, data_dir: str, limits: VelocityLimits = DEFAULT_LIMITS
+) -> DataFrame:
     """Each payment with its user's last hour and day of activity, and its anomaly flags."""
-    return velocity_features(FraudSources.read(spark, data_dir).payments.select(*PAYMENT_COLUMNS))
+    payments = FraudSources.read(spark, data_dir).payments
+    return velocity_features(payments.select(*PAYMENT_COLUMNS), limits)
 
 
 def user_risk_signals(
@@ -67,11 +74,13 @@ def fct_transactions(
     spark: SparkSession,
     data_dir: str,
     as_of: datetime = DEFAULT_AS_OF,
+    limits: VelocityLimits = DEFAULT_LIMITS,
     latest_label_only: bool = False,
 ) -> DataFrame:
     """Each payment with its velocity, its user's risk, its fraud labels and its own risk."""
     sources = FraudSources.read(spark, data_dir)
-    return transaction_fact(sources, user_dimension(sources, as_of.date()), latest_label_only)
+    users = user_dimension(sources, as_of.date())
+    return transaction_fact(sources, users, limits, latest_label_only)
 
 
 def fct_fraud_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,11 +96,14 @@ def fraud_monitoring_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_tier_backtest(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    limits: VelocityLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """What blocking each risk tier would have caught and cost."""
+    """What blocking each risk tier would have caught and cost, to try out limits before use."""
     sources = FraudSources.read(spark, data_dir)
-    scored = scored_payments(sources.payments, user_dimension(sources, as_of.date()))
+    scored = scored_payments(sources.payments, user_dimension(sources, as_of.date()), limits)
     return monitoring.tier_backtest(scored, sources.labels)
 
 
@@ -132,9 +144,7 @@ def payment_fraud_model(
     """
     cutoff = cutoff or previous_quarter_start(as_of)
     sources = FraudSources.read(spark, data_dir)
-    examples = materialize(
-        payment_model.payment_examples(sources.payments, sources.devices, sources.labels)
-    )
+    examples = payment_model.payment_examples(sources.payments, sources.devices, sources.labels)
     model = payment_model.train_payment_model(examples, cutoff)
     ModelStore(Warehouse.open(spark, warehouse_dir)).save(payment_model.MODEL_NAME, model)
     later = examples.where(F.col("created_at") >= instant(cutoff))

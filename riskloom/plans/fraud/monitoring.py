@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import percent
 from riskloom.functions.rules import translate
-from riskloom.functions.times import day_of
+from riskloom.functions.times import HOUR, day_of, whole_periods
+from riskloom.operators.joins import counted_left_join
 from riskloom.operators.shaping import stack
-from riskloom.plans.fraud.facts import labels_with_payments
 from riskloom.plans.fraud.users import RISK_TIERS
 from riskloom.sources.literals import literal_frame
 
@@ -91,21 +91,29 @@ def tier_backtest(scored: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def detection_latency(labels: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per fraud source, quantiles of the hours from payment to detection.
+    """Per fraud source, exact quantiles of the whole hours from payment to detection.
 
-    They come from a mergeable sketch and are right to within a ten-thousandth of the rank.
+    They are read off a histogram with one row per source and hour, whatever the number of labels.
     """
-    hours = F.col("detection_latency_hours")
-    quantiles = F.percentile_approx(hours, list(LATENCY_QUANTILES.values()), 10_000)
+    detections = labels.select("transaction_id", "fraud_source", "detected_at").dropna()
+    paid = payments.select("transaction_id", "created_at")
+    hours = whole_periods("created_at", "detected_at", HOUR)
+    histogram = (
+        counted_left_join(detections, paid, "transaction_id")
+        .where(F.col("created_at").isNotNull())
+        .groupBy("fraud_source", hours.alias("hours"))
+        .agg(F.sum("pairs").alias("pairs"))
+    )
+    source = Window.partitionBy("fraud_source")
+    share_so_far = F.sum("pairs").over(source.orderBy("hours")) / F.sum("pairs").over(source)
+    quantiles = [
+        F.min(F.when(F.col("share") >= share, F.col("hours"))).alias(name)
+        for name, share in LATENCY_QUANTILES.items()
+    ]
     return (
-        labels_with_payments(labels, payments)
-        .where(hours.isNotNull() & F.col("fraud_source").isNotNull())
+        histogram.withColumn("share", share_so_far)
         .groupBy("fraud_source")
-        .agg(
-            F.count("*").alias("pair_count"),
-            F.max(hours).alias("max_hours"),
-            *[quantiles[index].alias(name) for index, name in enumerate(LATENCY_QUANTILES)],
-        )
+        .agg(F.sum("pairs").alias("pair_count"), F.max("hours").alias("max_hours"), *quantiles)
     )
 
 

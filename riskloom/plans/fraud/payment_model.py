@@ -6,14 +6,15 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import ratio
+from riskloom.functions.numbers import ratio, to_cents
 from riskloom.functions.rules import holds, indicator
 from riskloom.functions.times import DAY, HOUR, calendar_days, day_of, instant
+from riskloom.operators.joins import lookup_join
 from riskloom.operators.shaping import top_per_group
-from riskloom.operators.skew import find_hot_keys, lookup_join
 from riskloom.operators.trees import TreeModel, fit_trees
 from riskloom.operators.windows import Total, keyed_totals
 from riskloom.plans.chargebacks.staging import country_risk_level
+from riskloom.sources.folders import materialize, scratch_folder
 
 MODEL_NAME = "payment_fraud"
 
@@ -35,34 +36,37 @@ _NOT_FEATURES = ("transaction_id", "created_at", "is_fraud", "first_detected_at"
 def payment_examples(payments: DataFrame, devices: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per dated transaction, as it was first seen, with its features and its outcome.
 
-    The features look only backwards in time and never at a label.
+    The features look only backwards in time and never at a label. The result is stored, since
+    training and scoring read it several times.
     """
     dated = payments.select("transaction_id", *_PAYMENT_INPUTS).dropna(subset="created_at")
     first_seen = top_per_group(dated, "transaction_id", 1, _PAYMENT_INPUTS).drop("position")
+    outcomes = labels.groupBy("transaction_id").agg(
+        F.lit(True).alias("is_labelled"), F.min("detected_at").alias("first_detected_at")
+    )
     hardware = devices.groupBy("device_id").agg(
         F.bool_or("is_emulator").alias("is_emulator"),
         F.bool_or("is_rooted").alias("is_rooted"),
         F.min("first_seen_at").alias("device_seen_at"),
     )
-    outcomes = labels.groupBy("transaction_id").agg(
-        F.lit(True).alias("is_labelled"), F.min("detected_at").alias("first_detected_at")
-    )
     history = {
         "count_1h": Total(F.lit(1), HOUR),
         "count_24h": Total(F.lit(1), DAY),
         "failures_24h": Total(indicator(~F.col("is_successful")), DAY),
         "count_30d": Total(F.lit(1), 30 * DAY),
-        "spent_30d": Total(F.col("amount"), 30 * DAY),
+        "cents_30d": Total(to_cents("amount"), 30 * DAY),
     }
-    transactions = first_seen.join(outcomes, "transaction_id", "left")
-    paced = keyed_totals(transactions, find_hot_keys(dated, "user_id"), "created_at", history)
-    return lookup_join(paced, hardware, "device_id").select(
-        "transaction_id",
-        "created_at",
-        holds("is_labelled").alias("is_fraud"),
-        "first_detected_at",
-        *[value.cast("double").alias(name) for name, value in _features().items()],
-    )
+    with scratch_folder(payments.sparkSession, "transactions") as scratch:
+        transactions = materialize(first_seen.join(outcomes, "transaction_id", "left"), scratch)
+        paced = keyed_totals(transactions, "user_id", "created_at", history)
+        examples = lookup_join(paced, hardware, "device_id").select(
+            "transaction_id",
+            "created_at",
+            holds("is_labelled").alias("is_fraud"),
+            "first_detected_at",
+            *[value.cast("double").alias(name) for name, value in _features().items()],
+        )
+        return materialize(examples)
 
 
 def train_payment_model(examples: DataFrame, cutoff: date, seed: int = 42) -> TreeModel:
@@ -96,7 +100,7 @@ def _features() -> dict[str, Column]:
     return {name: F.col(name) for name in as_given} | {
         "failure_share_24h": ratio("failures_24h", "count_24h"),
         "burst_share": ratio("count_1h", "count_30d"),
-        "amount_to_usual": ratio(amount * F.col("count_30d"), "spent_30d"),
+        "amount_to_usual": ratio(to_cents(amount), ratio("cents_30d", "count_30d")),
         "is_round_amount": amount % 100 == 0,
         "hour_of_day": F.hour("created_at"),
         "is_weekend": F.weekday(day_of("created_at")) >= 5,

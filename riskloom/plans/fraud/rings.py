@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.graphs import connected_components
-from riskloom.operators.skew import lookup_join
+from riskloom.operators.joins import lookup_join
 
 
 def device_rings(payments: DataFrame, labels: DataFrame) -> DataFrame:

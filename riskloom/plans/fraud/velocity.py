@@ -5,10 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import MONEY_TOTAL, ratio
+from riskloom.functions.numbers import from_cents, ratio, to_cents
 from riskloom.functions.rules import holds, indicator
 from riskloom.functions.times import DAY, HOUR, day_of
-from riskloom.operators.skew import HotKeys, find_hot_keys
 from riskloom.operators.windows import Total, keyed_totals
 
 PAYMENT_COLUMNS = (
@@ -22,6 +21,8 @@ PAYMENT_COLUMNS = (
     "created_at",
 )
 
+ROUND_AMOUNT_CENTS = 100_00
+
 
 @dataclass(frozen=True)
 class VelocityLimits:
@@ -36,45 +37,40 @@ DEFAULT_LIMITS = VelocityLimits()
 
 
 def velocity_features(
-    payments: DataFrame,
-    limits: VelocityLimits = DEFAULT_LIMITS,
-    hot_users: HotKeys | None = None,
+    payments: DataFrame, limits: VelocityLimits = DEFAULT_LIMITS, profiles: DataFrame | None = None
 ) -> DataFrame:
     """Add the user's trailing activity, calendar fields and anomaly flags to each payment.
 
-    Pass ``hot_users`` if they are known already, to save looking for them.
+    The columns of ``profiles``, which has one row per user, are attached in the same shuffle.
     """
-    amount, day = F.col("amount"), day_of("created_at")
-    priced = indicator(amount.isNotNull())
+    cents, day = F.col("cents"), day_of("created_at")
+    is_priced = indicator(cents.isNotNull())
     totals = {
         "txn_count_1h": Total(F.lit(1), HOUR),
         "txn_count_24h": Total(F.lit(1), DAY),
-        "spent_24h": Total(amount, DAY),
-        "priced_24h": Total(priced, DAY),
-        "spent": Total(amount),
-        "priced": Total(priced),
+        "spent_24h": Total(cents, DAY),
+        "priced_24h": Total(is_priced, DAY),
+        "spent": Total(cents),
+        "priced": Total(is_priced),
     }
-    if hot_users is None:
-        hot_users = find_hot_keys(payments, "user_id")
-
-    # Multiplied through by the count, the distance from the mean stays an exact decimal.
-    spent = F.col("spent")
-    excess = amount * F.col("priced") - spent
-    return keyed_totals(payments, hot_users, "created_at", totals).select(
+    in_cents = payments.withColumn("cents", to_cents("amount"))
+    spent, mean = F.col("spent"), ratio("spent", "priced")
+    # Whole cents exceed a bound exactly when they exceed its whole part, so no rounding decides.
+    most_usual = F.call_function("div", spent * (1 + limits.amount_deviation), F.col("priced"))
+    return keyed_totals(in_cents, "user_id", "created_at", totals, profiles).select(
         *payments.columns,
         "txn_count_1h",
         "txn_count_24h",
-        F.when(F.col("priced_24h") > 0, F.col("spent_24h"))
-        .cast(MONEY_TOTAL)
-        .alias("amount_sum_24h"),
-        ratio(spent, "priced").alias("user_avg_amount"),
+        F.when(F.col("priced_24h") > 0, from_cents("spent_24h")).alias("amount_sum_24h"),
+        ratio(spent, 100 * F.col("priced")).alias("user_avg_amount"),
         F.hour("created_at").alias("hour_of_day"),
         F.dayofweek(day).alias("day_of_week"),
         holds(F.hour("created_at") <= 5).alias("is_night_transaction"),
         holds(F.weekday(day) >= 5).alias("is_weekend"),
-        holds(amount % 100 == 0).alias("is_round_amount"),
-        F.when(spent > 0, ratio(excess, spent)).otherwise(0.0).alias("amount_deviation_ratio"),
+        holds(cents % ROUND_AMOUNT_CENTS == 0).alias("is_round_amount"),
+        F.when(spent > 0, (cents - mean) / mean).otherwise(0.0).alias("amount_deviation_ratio"),
         (F.col("txn_count_1h") > limits.per_hour).alias("high_velocity_1h"),
         (F.col("txn_count_24h") > limits.per_day).alias("high_velocity_24h"),
-        holds((spent > 0) & (excess > spent * limits.amount_deviation)).alias("unusual_amount"),
+        holds(F.when(spent > 0, cents > most_usual)).alias("unusual_amount"),
+        *([] if profiles is None else profiles.drop("user_id").columns),
     )

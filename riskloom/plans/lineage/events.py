@@ -96,7 +96,8 @@ class EventLog:
                 [(NAMESPACE, output, columns)],
                 (status, (ended - started).total_seconds()),
             )
-            append_json_lines(literal_frame(self.warehouse.spark, [event], EVENT_SCHEMA), self._path)
+            events = literal_frame(self.warehouse.spark, [event], EVENT_SCHEMA)
+            append_json_lines(events, self._path)
 
     @property
     def _path(self) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.rules import first_match
-from riskloom.operators.skew import lookup_join
+from riskloom.operators.joins import lookup_join
 
 # This many failures in a row call for the person on duty.
 ESCALATION_STREAK = 2

@@ -58,10 +58,10 @@ class Inspector:
         if expected.max_age_hours is None:
             return self._findings(expected, _FRESHNESS_FINDINGS, [])
         table = self._open(expected.name)
-        times = (F.col(name) if name in table.columns else F.lit(None) for name in TIME_COLUMNS)
-        newest = {name: F.max(at.try_cast("timestamp_ntz")) for name, at in zip(TIME_COLUMNS, times)}
+        absent = {name: F.lit(None) for name in TIME_COLUMNS if name not in table.columns}
+        newest = {name: F.max(F.col(name).try_cast("timestamp_ntz")) for name in TIME_COLUMNS}
         age = whole_periods(F.coalesce(*newest.values()), instant(self.now), HOUR)
-        measured = table.agg(
+        measured = table.withColumns(absent).agg(
             F.lit(expected.max_age_hours).alias("max_hours"),
             first_match({name: at.isNotNull() for name, at in newest.items()}).alias("column_used"),
             F.coalesce(*newest.values()).alias("last_update"),
@@ -89,16 +89,16 @@ class Inspector:
     def duplicates(self, expected: TableExpectations, compare_rows: bool = True) -> DataFrame:
         """Each key that several rows hold, null included, and how many of those rows differ.
 
-        Without ``compare_rows`` only the key is read, and ``distinct_rows`` is null.
+        Rows are told apart by their fingerprints, so that the shuffles carry only those and the
+        keys. Without ``compare_rows`` only the key is read, and ``distinct_rows`` is null.
         """
-        keys = expected.unique_key
+        keys = expected.key_to_check
         if not keys:
             return self._findings(expected, _DUPLICATE_FINDINGS, [])
         table = self._open(expected.name)
         counts = [F.count("*").alias("row_count")]
         if compare_rows:
-            table = table.groupBy(*table.columns).agg(F.count("*").alias("_copies"))
-            counts = [F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows")]
+            counts.append(F.count_distinct(*_fingerprint(table.columns)).alias("distinct_rows"))
         label = F.col(keys[0]).cast("string") if len(keys) == 1 else F.to_json(F.struct(*keys))
         repeated = table.groupBy(*keys).agg(*counts).where(F.col("row_count") > 1)
         labelled = repeated.withColumn("key_value", label).drop(*keys)
@@ -134,6 +134,12 @@ def _type_name(data_type: DataType) -> str:
     return "timestamp" if data_type == TimestampNTZType() else data_type.simpleString()
 
 
+def _fingerprint(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes of a row. Spark's hashes skip nulls, so their places are hashed too."""
+    parts = [*map(F.isnull, columns), *columns]
+    return [F.xxhash64(F.lit(seed), *parts) for seed in (1, 2)]
+
+
 def _null_share(table: DataFrame, column: str, max_percent: float) -> DataFrame:
     nulls = F.count_if(F.col(column).isNull())
     share = or_zero(percent(nulls, F.count("*")))

@@ -26,6 +26,11 @@ class TableExpectations:
         if unknown := set(self.checks) - set(CHECK_NAMES):
             raise ValueError(f"Unknown checks for {self.name}: {sorted(unknown)}.")
 
+    @property
+    def key_to_check(self) -> tuple[str, ...]:
+        """The unique key; ``id`` if the table is checked for duplicates but names none."""
+        return self.unique_key or (("id",) if "duplicates" in self.checks else ())
+
 
 @dataclass(frozen=True)
 class QualityPolicy:

@@ -45,7 +45,9 @@ def alerts_table(warehouse: Warehouse) -> Table:
 def run_checks(inspector: Inspector, policy: QualityPolicy) -> list[Outcome]:
     """Run every configured check at once. One that cannot run fails without stopping the rest."""
     checks = [
-        partial(_run_check, inspector, table, name) for table in policy.tables for name in table.checks
+        partial(_run_check, inspector, table, name)
+        for table in policy.tables
+        for name in table.checks
     ]
     return run_together(inspector.spark, checks)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import or_zero
-from riskloom.functions.times import DAY, calendar_days, day_of, month_number, on_days
+from riskloom.functions.times import DAY, calendar_days, day_of, month_number, month_of, on_days
 from riskloom.operators.shaping import per_day, top
 from riskloom.sources.warehouse import Table, Warehouse
 
@@ -26,15 +26,32 @@ def usage_table(warehouse: Warehouse) -> Table:
 
 
 def daily_usage(shops: DataFrame, payments: DataFrame, first: date, last: date) -> DataFrame:
-    """One row per active shop and day of its life from ``first`` through ``last``."""
-    calendar = per_day(_active_shops(shops, first), F.col("first_day"), F.lit(last))
-    return calendar.join(_daily_orders(payments, first, last), [*_SHOP, "day"], "left").select(
+    """One row per active shop and day of its life from ``first`` through ``last``, by month.
+
+    Most days have no orders, so the shuffles carry one row per shop and month, and the days are
+    spelled out only afterwards.
+    """
+    orders = (
+        _daily_orders(payments, first, last)
+        .groupBy(*_SHOP, month_of("day").alias("month"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("day", "orders_count"))).alias("by_day"))
+    )
+    months = F.sequence(month_of("first_day"), F.lit(last), F.make_ym_interval(months=F.lit(1)))
+    shop_months = (
+        _active_shops(shops, first, last)
+        .withColumn("month", F.explode(months))
+        .join(orders, [*_SHOP, "month"], "left")
+        .hint("rebalance", "month")
+    )
+    start, end = F.greatest("month", "first_day"), F.least(F.last_day("month"), F.lit(last))
+    return per_day(shop_months, start, end).select(
         "shop_id",
         "day",
         "account_id",
         "integration_created_at",
         "platform",
-        or_zero("orders_count").alias("orders_count"),
+        or_zero(F.try_element_at("by_day", "day")).alias("orders_count"),
+        month_number("month").alias("yyyymm"),
     )
 
 
@@ -42,8 +59,7 @@ def extend_usage(table: Table, shops: DataFrame, payments: DataFrame, today: dat
     """Append the complete days after the latest one stored, and return the appended rows."""
     first, last = _first_missing_day(table), today - DAY
     if first <= last:
-        usage = daily_usage(shops, payments, first, last)
-        table.append(usage.withColumn("yyyymm", month_number("day")))
+        table.append(daily_usage(shops, payments, first, last), clustered=True)
     is_new = (F.col("yyyymm") >= month_number(F.lit(first))) & (F.col("day") >= first)
     return table.read().where(is_new).drop("yyyymm")
 
@@ -55,8 +71,7 @@ def busiest_shops(
     own_orders = F.when(F.col("day") >= F.col("first_day"), F.col("orders_count"))
     days = calendar_days("first_day", F.lit(last)) + 1
     totals = (
-        _active_shops(shops, first)
-        .where(days > 0)
+        _active_shops(shops, first, last)
         .join(_daily_orders(payments, first, last), _SHOP, "left")
         .groupBy(*_SHOP, "platform", "first_day")
         .agg(or_zero(F.sum(own_orders)).alias("total_orders"))
@@ -65,14 +80,16 @@ def busiest_shops(
     return top(totals, count, [F.desc("total_orders"), "shop_id"])
 
 
-def _active_shops(shops: DataFrame, not_before: date) -> DataFrame:
+def _active_shops(shops: DataFrame, first: date, last: date) -> DataFrame:
+    """The active shops that existed by ``last``, each with its ``first_day`` from ``first`` on."""
     is_active = F.col("enabled") & F.col("deleted_at").isNull() & F.col("platform").isNotNull()
-    return shops.where(is_active).select(
+    first_day = F.greatest(day_of("created_at"), F.lit(first))
+    return shops.where(is_active & (first_day <= last)).select(
         F.col("id").alias("shop_id"),
         "account_id",
         F.col("created_at").alias("integration_created_at"),
         "platform",
-        F.greatest(day_of("created_at"), F.lit(not_before)).alias("first_day"),
+        first_day.alias("first_day"),
     )
 
 
@@ -86,7 +103,7 @@ def _daily_orders(payments: DataFrame, first: date, last: date) -> DataFrame:
 def _first_missing_day(table: Table) -> date:
     """The day after the latest one stored. Only the newest month that has rows is read."""
     for month in reversed(table.partitions()):
-        (latest,) = table.read().where(F.col("yyyymm") == int(month)).agg(F.max("day")).first()
+        (latest,) = table.read_partitions([month]).agg(F.max("day")).first()
         if latest:
             return latest + DAY
     return FIRST_DAY

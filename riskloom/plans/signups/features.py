@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from riskloom.functions import text
 from riskloom.functions.rules import indicator, weighted_sum
 from riskloom.functions.times import day_of
+from riskloom.plans.signups import signals
 from riskloom.plans.signups.requests import with_defaults
-from riskloom.plans.signups.signals import velocity_score, warning_signs
 from riskloom.plans.signups.watchlists import DEFAULT_WATCHLISTS, Watchlists
 
 _SESSION_INPUTS = (
@@ -97,40 +97,46 @@ RISK_WEIGHTS = {
 # Added to a duration so that an instant session has a large pace rather than none.
 _SMOOTHING = 0.01
 
+# Typing speeds fall into four categories, the first three this many characters a minute wide.
+_SPEED_BAND_WIDTH = 200
+
 
 def signup_features(signups: DataFrame, lists: Watchlists = DEFAULT_WATCHLISTS) -> DataFrame:
-    """Add the features to ``signups``. A field that is itself a feature gets its numeric form."""
-    signs = warning_signs(lists)
-    measures = _email(signs, lists) | _behavior(signs) | _context(signs, lists)
-    scores = {name: weighted_sum(weights) for name, weights in RISK_WEIGHTS.items()}
+    """Add all features to ``signups``. A field that is itself a feature gets its numeric form."""
     return (
         with_defaults(signups)
-        .withColumn("_local_part", text.email_local_part(F.coalesce("email", F.lit(""))))
-        .withColumns(measures)
-        .withColumns(scores)
-        .withColumn("total_risk_score", sum(map(F.col, (*scores, "velocity_score"))))
-        .drop("_local_part", "is_rare_email_provider")
+        .transform(email_features, lists)
+        .transform(behavior_features)
+        .transform(context_features, lists)
+        .withColumn("has_profile_photo", indicator("has_profile_photo"))
+        .withColumn("total_risk_score", sum(map(F.col, (*RISK_WEIGHTS, "velocity_score"))))
     )
 
 
-def _email(signs: dict[str, Column], lists: Watchlists) -> dict[str, Column]:
+def email_features(signups: DataFrame, lists: Watchlists = DEFAULT_WATCHLISTS) -> DataFrame:
+    """Add ``EMAIL_FEATURES``. A missing address counts as empty text."""
     is_common = indicator(text.email_domain("email").isin(*lists.common_domains))
-    return {
+    measures = {
         "email_length": F.length("_local_part"),
         "email_entropy": text.entropy_bits("_local_part"),
         "email_digit_ratio": text.digit_share("_local_part"),
         "email_special_char_count": text.symbol_count("_local_part"),
         "has_numeric_suffix": indicator(text.ends_with_digit("_local_part")),
-        "is_disposable_email": indicator(signs["disposable_email"]),
+        "is_disposable_email": indicator(signals.is_disposable(lists)),
         "is_common_email_provider": is_common,
         "is_rare_email_provider": 1 - is_common,
     }
+    split = signups.withColumn("_local_part", text.email_local_part(F.coalesce("email", F.lit(""))))
+    scored = _with_scores(split.withColumns(measures), "email_risk_score")
+    return scored.drop("_local_part", "is_rare_email_provider")
 
 
-def _behavior(signs: dict[str, Column]) -> dict[str, Column]:
+def behavior_features(signups: DataFrame) -> DataFrame:
+    """Add ``BEHAVIOR_FEATURES`` to signups whose defaults are filled."""
+    signs = signals.session_signs()
     seconds, pages, _, movements, speed = map(F.col, _SESSION_INPUTS)
-    speed_band = F.least(F.ceil(speed / 200) - 1, F.lit(3))
-    return {
+    speed_band = F.least(F.ceil(speed / _SPEED_BAND_WIDTH) - 1, F.lit(3))
+    measures = {
         "pages_per_minute": pages / (seconds / 60 + _SMOOTHING),
         "mouse_density": movements / (seconds + _SMOOTHING),
         "typing_speed_category": F.when(speed > 0, speed_band).cast("int"),
@@ -138,27 +144,32 @@ def _behavior(signs: dict[str, Column]) -> dict[str, Column]:
         "inhuman_typing_speed": indicator(signs["inhuman_typing_speed"]),
         "low_engagement": indicator(signs["very_short_session"] | (pages < 2) | (movements < 50)),
     }
+    return _with_scores(signups.withColumns(measures), "behavior_risk_score")
 
 
-def _context(signs: dict[str, Column], lists: Watchlists) -> dict[str, Column]:
-    agent = F.lower("user_agent")
+def context_features(signups: DataFrame, lists: Watchlists = DEFAULT_WATCHLISTS) -> DataFrame:
+    """Add ``CONTEXT_FEATURES`` to signups whose defaults are filled."""
     hour, weekday = F.hour("signup_timestamp"), F.weekday(day_of("signup_timestamp"))
+    counters = signals.reported_counters()
     flags = {
-        "is_vpn": signs["vpn_detected"],
-        "is_bot_user_agent": text.contains_any(agent, lists.bot_agents),
-        "is_mobile": text.contains_any(agent, lists.mobile_agents),
-        "has_empty_user_agent": agent == "",
-        "has_profile_photo": F.col("has_profile_photo"),
+        "is_vpn": F.col("is_vpn"),
+        "is_bot_user_agent": text.contains_any("_agent", lists.bot_agents),
+        "is_mobile": text.contains_any("_agent", lists.mobile_agents),
+        "has_empty_user_agent": F.col("_agent") == "",
         "is_weekend": weekday >= 5,
         "is_night_signup": hour.between(1, 5),
-        "country_mismatch": signs["country_mismatch"],
+        "country_mismatch": signals.countries_differ(),
         "is_high_risk_country": F.col("ip_country").isin(*lists.high_risk_countries),
-        "high_ip_velocity": signs["high_ip_velocity"],
-        "high_device_velocity": signs["high_device_velocity"],
+        **signals.velocity_signs(*counters),
     }
-    counters = F.col("ip_signup_count_24h"), F.col("device_signup_count_24h")
-    return {name: indicator(flag) for name, flag in flags.items()} | {
+    measures = {name: indicator(flag) for name, flag in flags.items()} | {
         "signup_hour": hour,
         "signup_day_of_week": weekday,
-        "velocity_score": velocity_score(*counters),
+        "velocity_score": signals.velocity_score(*counters),
     }
+    measured = signups.withColumn("_agent", F.lower("user_agent")).withColumns(measures)
+    return _with_scores(measured, "device_risk_score", "geo_risk_score").drop("_agent")
+
+
+def _with_scores(features: DataFrame, *names: str) -> DataFrame:
+    return features.withColumns({name: weighted_sum(RISK_WEIGHTS[name]) for name in names})

@@ -26,7 +26,8 @@ def label_correlations(rows: DataFrame, features: Sequence[str], label: str) ->
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     pearson = ratio(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
     measured = (
-        rows.select(F.col(label).cast("double").alias("y"), F.posexplode(values).alias("index", "x"))
+        rows.withColumn("y", F.col(label).cast("double"))
+        .select(y, F.posexplode(values).alias("index", "x"))
         .where(y.isNotNull() & x.isNotNull() & ~F.isnan(x))
         .groupBy("index")
         .agg(F.count("*").alias("pair_count"), F.when(both_vary, pearson).alias("correlation"))

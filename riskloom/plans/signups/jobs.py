@@ -43,12 +43,13 @@ def signup_email_features(
     spark: SparkSession, data_dir: str, lists: Watchlists = DEFAULT_WATCHLISTS
 ) -> DataFrame:
     """What each signup's e-mail address looks like."""
-    return _features(spark, data_dir, lists).select("user_id", *features.EMAIL_FEATURES)
+    rows = features.email_features(_signups(spark, data_dir), lists)
+    return rows.select("user_id", *features.EMAIL_FEATURES)
 
 
 def signup_behavior_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each signup's session went."""
-    rows = _features(spark, data_dir, DEFAULT_WATCHLISTS)
+    rows = features.behavior_features(with_defaults(_signups(spark, data_dir)))
     return rows.select("user_id", *features.BEHAVIOR_FEATURES)
 
 
@@ -56,7 +57,8 @@ def signup_context_features(
     spark: SparkSession, data_dir: str, lists: Watchlists = DEFAULT_WATCHLISTS
 ) -> DataFrame:
     """Each signup's device, time, place and reported velocity."""
-    return _features(spark, data_dir, lists).select("user_id", *features.CONTEXT_FEATURES)
+    rows = features.context_features(with_defaults(_signups(spark, data_dir)), lists)
+    return rows.select("user_id", *features.CONTEXT_FEATURES)
 
 
 def signup_velocity_24h(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +91,7 @@ def feature_label_correlation(
     spark: SparkSession, data_dir: str, lists: Watchlists = DEFAULT_WATCHLISTS
 ) -> DataFrame:
     """How strongly each feature goes with fraud."""
-    rows = _features(spark, data_dir, lists)
+    rows = features.signup_features(_signups(spark, data_dir), lists)
     return label_correlations(rows, features.MODEL_FEATURES, "is_fraud")
 
 
@@ -167,7 +169,3 @@ def signup_rule_scoring(
 
 def _signups(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "signups")
-
-
-def _features(spark: SparkSession, data_dir: str, lists: Watchlists) -> DataFrame:
-    return features.signup_features(_signups(spark, data_dir), lists)

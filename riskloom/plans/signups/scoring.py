@@ -11,7 +11,7 @@ from riskloom.functions.times import instant
 from riskloom.operators.trees import TreeModel
 from riskloom.plans.signups.features import signup_features
 from riskloom.plans.signups.requests import validate
-from riskloom.plans.signups.signals import warning_signs
+from riskloom.plans.signups.signals import reported_counters, warning_signs
 from riskloom.plans.signups.training import CHALLENGER, PRIMARY
 from riskloom.plans.signups.watchlists import DEFAULT_WATCHLISTS, Watchlists
 from riskloom.sources.models import ModelStore
@@ -54,8 +54,7 @@ def explanation(lists: Watchlists = DEFAULT_WATCHLISTS) -> list[Column]:
     """The warning signs of a request with its defaults filled, and its risk in five respects."""
     signs = warning_signs(lists)
     seen = {name: indicator(sign) for name, sign in signs.items()}
-    from_address = F.col("ip_signup_count_24h").cast("bigint")
-    from_device = F.col("device_signup_count_24h").cast("bigint")
+    from_address, from_device = (count.cast("bigint") for count in reported_counters())
     tenths = {
         "email_risk": 8 * indicator(contains_any("email", lists.disposable_names)),
         "behavior_risk": 3 * seen["suspicious_form_speed"] + 4 * seen["inhuman_typing_speed"],

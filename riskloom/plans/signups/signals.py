@@ -11,6 +11,27 @@ MAX_SIGNUPS_PER_ADDRESS = 3
 MAX_SIGNUPS_PER_DEVICE = 2
 
 
+def is_disposable(lists: Watchlists) -> Column:
+    return email_domain("email").isin(*lists.disposable_domains)
+
+
+def countries_differ() -> Column:
+    return F.col("claimed_country") != F.col("ip_country")
+
+
+def session_signs() -> dict[str, Column]:
+    return {
+        "suspicious_form_speed": F.col("form_fill_time_seconds") < 10,
+        "inhuman_typing_speed": F.col("typing_speed_cpm") > 600,
+        "very_short_session": F.col("session_duration_seconds") < 30,
+    }
+
+
+def reported_counters() -> tuple[Column, Column]:
+    """The recent signups from the address and from the device, as the caller counted them."""
+    return F.col("ip_signup_count_24h"), F.col("device_signup_count_24h")
+
+
 def velocity_signs(from_address: Column, from_device: Column) -> dict[str, Column]:
     return {
         "high_ip_velocity": from_address > MAX_SIGNUPS_PER_ADDRESS,
@@ -27,12 +48,10 @@ def warning_signs(lists: Watchlists) -> dict[str, Column]:
     """Each sign as a condition on a request with its defaults filled, in reporting order."""
     agent = F.col("user_agent")
     return {
-        "disposable_email": email_domain("email").isin(*lists.disposable_domains),
-        "suspicious_form_speed": F.col("form_fill_time_seconds") < 10,
-        "inhuman_typing_speed": F.col("typing_speed_cpm") > 600,
-        "very_short_session": F.col("session_duration_seconds") < 30,
+        "disposable_email": is_disposable(lists),
+        **session_signs(),
         "vpn_detected": F.col("is_vpn"),
         "suspicious_user_agent": (agent == "") | F.lower(agent).contains("bot"),
-        "country_mismatch": F.col("claimed_country") != F.col("ip_country"),
-        **velocity_signs(F.col("ip_signup_count_24h"), F.col("device_signup_count_24h")),
+        "country_mismatch": countries_differ(),
+        **velocity_signs(*reported_counters()),
     }

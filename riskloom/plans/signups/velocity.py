@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import or_zero
 from riskloom.functions.times import DAY
 from riskloom.operators.shaping import stack
-from riskloom.operators.skew import find_hot_keys
 from riskloom.operators.windows import Total, keyed_totals
 from riskloom.plans.signups.signals import velocity_score, velocity_signs
 
@@ -28,6 +27,5 @@ def recent_signup_counts(signups: DataFrame) -> DataFrame:
 def _others_within_a_day(signups: DataFrame, origin: str, name: str) -> DataFrame:
     """The signups that have any such others, which are few, with their number."""
     known = signups.select("user_id", "signup_timestamp", origin).where(F.col(origin).isNotNull())
-    totals = {"seen": Total(F.lit(1), DAY)}
-    counted = keyed_totals(known, find_hot_keys(known, origin), "signup_timestamp", totals)
+    counted = keyed_totals(known, origin, "signup_timestamp", {"seen": Total(F.lit(1), DAY)})
     return counted.where(F.col("seen") > 1).select("user_id", (F.col("seen") - 1).alias(name))

@@ -3,14 +3,14 @@
 import time
 import uuid
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.clock import utc_now
+from riskloom.clock import days_from, utc_now
 from riskloom.functions.json_values import as_integer, as_text
 from riskloom.functions.times import calendar_days, day_of, on_days, parse_iso_date
 from riskloom.operators.shaping import top_per_group
@@ -61,7 +61,7 @@ class DayRange:
         return self
 
     def chunks(self) -> list[Chunk]:
-        days = [self.start + timedelta(offset) for offset in range(self.days)]
+        days = days_from(self.start, self.end)
         parts = (days[at : at + self.chunk_days] for at in range(0, self.days, self.chunk_days))
         return [Chunk(index, part[0], part[-1]) for index, part in enumerate(parts, 1)]
 
@@ -126,9 +126,11 @@ class Backfill:
 
     def _reload(self, source: DataFrame, chunk: Chunk) -> int:
         _, first, last = chunk
-        stored = [day for day in self.target.partitions() if str(first) <= day <= str(last)]
+        days = days_from(first, last)
+        stored = set(self.target.partitions()).intersection(map(str, days))
         rows = with_day(source.where(on_days("created_at", first, last)))
-        return self.target.replace_partitions(rows, stored)
+        self.target.replace_partitions(rows, stored)
+        return self.target.read_partitions(days).count()
 
     def _unfinished(self, span: DayRange) -> tuple[str, dict[int, int]]:
         """The id to log under, and the row counts of the chunks that are done already."""
@@ -162,7 +164,8 @@ def journal_backfills(activity: DataFrame) -> DataFrame:
 def recent_backfills(entries: DataFrame, count: int = 10) -> DataFrame:
     """Each table's latest backfills: what their first entry asked for and their last reported."""
     order = F.struct("logged_at", "entry_id")
-    request = F.struct("table_name", "start_date", "end_date", F.col("logged_at").alias("started_at"))
+    started_at = F.col("logged_at").alias("started_at")
+    request = F.struct("table_name", "start_date", "end_date", started_at)
     outcome = F.struct("status", "rows_affected", "error_message", "logged_at")
     backfills = (
         entries.groupBy("backfill_id")

@@ -1,14 +1,15 @@
 """Copying an append-only source into the warehouse exactly once, across stops and late rows."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.clock import days_from
 from riskloom.functions.json_values import nested_as_json
-from riskloom.functions.times import day_of, month_number, on_days
+from riskloom.functions.times import DAY, day_of, instant, month_number, on_days
 from riskloom.plans.sync.control import ControlLog, Progress
 from riskloom.sources.literals import literal_frame
 from riskloom.sources.warehouse import Table, Warehouse
@@ -38,40 +39,52 @@ class IncrementalCopy:
     log: ControlLog
     closes_days: bool
 
-    def run(
-        self, source: DataFrame, first: date, last: date, days_per_step: int | None = None
-    ) -> None:
-        """Bring the days from ``first`` through ``last`` up to date.
-
-        All open days are copied by one Spark job, unless ``days_per_step`` asks for progress to
-        be recorded more often.
-        """
-        pending = list(self.open_days(first, last).items())
-        size = days_per_step or len(pending) or 1
-        for start in range(0, len(pending), size):
-            marks = dict(pending[start : start + size])
-            self.copy(source, marks)
-            self.record(marks)
+    @classmethod
+    def into(
+        cls,
+        warehouse: Warehouse,
+        name: str,
+        schema: str,
+        closes_days: bool,
+        sort_by: Sequence[str] = (),
+    ) -> "IncrementalCopy":
+        target = warehouse.table(name, f"{schema}, yyyymm int", "yyyymm", sort_by)
+        return cls(target, ControlLog.of(warehouse, name), closes_days)
 
     def open_days(self, first: date, last: date) -> Marks:
         """The days that the log does not show as finished, from the first unprocessed one."""
         known = self.log.progress(first, last)
-        days = (first + timedelta(offset) for offset in range((last - first).days + 1))
         return {
             day: known[day].last_max_id if day in known else None
-            for day in days
+            for day in days_from(first, last)
             if day not in known or not known[day].is_finished
         }
 
+    def run(self, source: DataFrame, marks: Marks, days_per_step: int | None = None) -> None:
+        """Bring the days of ``marks`` up to date.
+
+        They are copied by one Spark job, unless ``days_per_step`` asks for progress to be
+        recorded more often.
+        """
+        pending = list(marks.items())
+        size = days_per_step or len(pending) or 1
+        for start in range(0, len(pending), size):
+            step = dict(pending[start : start + size])
+            self.copy(source, step)
+            self.record(step)
+
     def copy(self, source: DataFrame, marks: Marks) -> None:
         """Append the rows beyond ``marks``, except any that a stopped run already wrote.
 
-        Nested values are stored as JSON text.
+        Only the days that such a run reached are shuffled. Nested values are stored as JSON text.
         """
         rows = nested_as_json(_beyond(source, marks))
         unrecorded = self._stored_beyond(marks)
-        if not unrecorded.isEmpty():
-            rows = rows.join(unrecorded, "id", "left_anti")
+        (last_reached,) = unrecorded.agg(F.max(day_of("created_at"))).first()
+        if last_reached:
+            in_doubt = F.col("created_at") < instant(last_reached + DAY)
+            absent = rows.where(in_doubt).join(unrecorded, "id", "left_anti")
+            rows = rows.where(~in_doubt).unionByName(absent)
         self.target.append(rows.withColumn("yyyymm", month_number("created_at")), clustered=True)
 
     def record(self, marks: Marks) -> None:
@@ -83,32 +96,41 @@ class IncrementalCopy:
             steps += [Progress(day, mark or 0, True) for day, mark in {**marks, **reached}.items()]
         self.log.record(steps)
 
+    def daily_report(self, earlier: Marks) -> DataFrame:
+        """Each stored day of ``earlier`` with its rows, those added since, and its mark now."""
+        marks_now = self.log.states().select(F.col("sync_date").alias("day"), "last_max_id")
+        return (
+            _against(self.target.read(), earlier)
+            .groupBy(day_of("created_at").alias("day"), "yyyymm")
+            .agg(F.count("*").alias("row_count"), F.count_if("_is_beyond").alias("added_rows"))
+            .join(marks_now, "day", "left")
+        )
+
     def _stored_beyond(self, marks: Marks) -> DataFrame:
-        months = [month_number(F.lit(day)) for day in (min(marks), max(marks))]
-        return _beyond(self.target.read().where(F.col("yyyymm").between(*months)), marks)
+        return _beyond(self.target.read_partitions({f"{day:%Y%m}" for day in marks}), marks)
 
 
 def activity_archive(warehouse: Warehouse) -> IncrementalCopy:
     """The copy of the activity log that takes each complete day once."""
-    return _activity_copy(warehouse, "activity_logs_archive", closes_days=True, sort_by=())
+    name = "activity_logs_archive"
+    return IncrementalCopy.into(warehouse, name, ACTIVITY_SCHEMA, closes_days=True)
 
 
 def activity_timeline(warehouse: Warehouse) -> IncrementalCopy:
     """The copy for analysis, sorted by time, that keeps taking late rows."""
-    order = ("created_at", "id")
-    return _activity_copy(warehouse, "activity_logs_timeline", closes_days=False, sort_by=order)
+    name, order = "activity_logs_timeline", ("created_at", "id")
+    return IncrementalCopy.into(warehouse, name, ACTIVITY_SCHEMA, closes_days=False, sort_by=order)
 
 
-def _activity_copy(
-    warehouse: Warehouse, name: str, closes_days: bool, sort_by: tuple[str, ...]
-) -> IncrementalCopy:
-    target = warehouse.table(name, f"{ACTIVITY_SCHEMA}, yyyymm int", "yyyymm", sort_by)
-    return IncrementalCopy(target, ControlLog.of(warehouse, name), closes_days)
+def _beyond(rows: DataFrame, marks: Marks) -> DataFrame:
+    in_range = rows.where(on_days("created_at", min(marks), max(marks)))
+    return _against(in_range, marks).where("_is_beyond").drop("_is_beyond")
 
 
-def _beyond(rows: DataFrame, marks: Marks) -> DataFrame:
+def _against(rows: DataFrame, marks: Marks) -> DataFrame:
+    """The rows on the days of ``marks``, with whether each ``_is_beyond`` its day's mark."""
     # One row per calendar day of the run.
     days = F.broadcast(literal_frame(rows.sparkSession, marks.items(), "_day date, _mark bigint"))
-    is_new = F.col("_mark").isNull() | (F.col("id") > F.col("_mark"))
-    in_range = rows.where(on_days("created_at", min(marks), max(marks)))
-    return in_range.join(days, (day_of("created_at") == F.col("_day")) & is_new, "left_semi")
+    is_beyond = F.col("_mark").isNull() | (F.col("id") > F.col("_mark"))
+    dated = rows.join(days, day_of("created_at") == F.col("_day"))
+    return dated.select(*rows.columns, is_beyond.alias("_is_beyond"))

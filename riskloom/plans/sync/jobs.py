@@ -6,9 +6,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.clock import DEFAULT_AS_OF
+from riskloom.functions.json_values import nested_as_json
 from riskloom.functions.times import DAY
 from riskloom.operators.shaping import stack
+from riskloom.plans.activity.reports import recent
 from riskloom.plans.sync import backfill, control, incremental
+from riskloom.sources.jdbc import Database
 from riskloom.sources.landing import read_table
 from riskloom.sources.warehouse import Warehouse
 
@@ -28,7 +31,8 @@ def activity_log_sync(
     Returns the whole archive. A stopped run can simply be started again.
     """
     archive = incremental.activity_archive(Warehouse.open(spark, warehouse_dir))
-    archive.run(_activity(spark, data_dir), first_day, as_of.date() - DAY, days_per_step)
+    marks = archive.open_days(first_day, as_of.date() - DAY)
+    archive.run(_activity(spark, data_dir), marks, days_per_step)
     return archive.target.read().drop("yyyymm")
 
 
@@ -39,10 +43,40 @@ def activity_log_olap_load(
     as_of: datetime = DEFAULT_AS_OF,
     first_day: date = incremental.FIRST_DAY,
 ) -> DataFrame:
-    """Add new and late activity to the time-sorted table, and return each day's mark."""
+    """Add new and late activity to the time-sorted table, and report on each day."""
     timeline = incremental.activity_timeline(Warehouse.open(spark, warehouse_dir))
-    timeline.run(_activity(spark, data_dir), first_day, as_of.date() - DAY)
-    return timeline.log.states()
+    marks = timeline.open_days(first_day, as_of.date() - DAY)
+    timeline.run(_activity(spark, data_dir), marks)
+    return timeline.daily_report(marks)
+
+
+def database_table_sync(
+    spark: SparkSession,
+    database: Database,
+    table: str,
+    warehouse_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    first_day: date = incremental.FIRST_DAY,
+    take_late_rows: bool = False,
+) -> DataFrame:
+    """Copy the new complete days of a database table into the warehouse, and report on each.
+
+    The table needs a rising integer ``id`` and a ``created_at``.
+    """
+    warehouse, schema = Warehouse.open(spark, warehouse_dir), database.schema(spark, table).toDDL()
+    copy = incremental.IncrementalCopy.into(warehouse, table, schema, not take_late_rows)
+    if marks := copy.open_days(first_day, as_of.date() - DAY):
+        copy.run(database.read_table(spark, table, created_from=min(marks)), marks)
+    return copy.daily_report(marks)
+
+
+def database_table_export(
+    spark: SparkSession, warehouse_dir: str, table: str, database: Database, target: str
+) -> DataFrame:
+    """Append a warehouse table to a table of a database, and return the rows that were sent."""
+    rows = nested_as_json(Warehouse.open(spark, warehouse_dir).table(table).read())
+    database.append(rows, target)
+    return rows
 
 
 def backfill_date_range(
@@ -91,6 +125,13 @@ def sync_day_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return control.mark_board(_journalled_states(spark, data_dir))
 
 
+def sync_recent_checkpoints(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days: int = 7
+) -> DataFrame:
+    """Every checkpoint journalled in the last days, to follow what the syncs have been doing."""
+    return control.journal_checkpoints(recent(_activity(spark, data_dir), as_of.date(), days))
+
+
 def sync_next_date(
     spark: SparkSession,
     data_dir: str,

@@ -1,16 +1,5 @@
-WITH entries AS (
-    SELECT doc ->> 'table_name' AS table_name, try_cast(doc ->> 'sync_date' AS DATE) AS sync_date,
-        try_cast(doc ->> 'last_max_id' AS BIGINT) AS last_max_id,
-        try_cast(doc ->> 'is_finished' AS BOOLEAN) AS is_finished, created_at AS synced_at, id
-    FROM {{riskloom.plans.activity.activity_documents}}
-    WHERE event_name = 'sync_checkpoint'
-        AND json_type(doc, '$.table_name') = 'VARCHAR'
-        AND regexp_full_match(doc ->> 'sync_date', '\d{4}-\d\d-\d\d')
-        AND json_type(doc, '$.last_max_id') IN ('BIGINT', 'UBIGINT')
-        AND json_type(doc, '$.is_finished') = 'BOOLEAN'
-)
-SELECT * EXCLUDE (id), count(*) OVER (PARTITION BY table_name, sync_date) AS checkpoints,
+SELECT * EXCLUDE (entry_id), count(*) OVER same_day AS checkpoints,
     dense_rank() OVER (PARTITION BY table_name ORDER BY sync_date DESC) <= 10 AS on_board
-FROM entries
-WHERE COLUMNS(*) IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY table_name, sync_date ORDER BY synced_at DESC, id DESC) = 1
+FROM {{sync_checkpoints}}
+WINDOW same_day AS (PARTITION BY table_name, sync_date)
+QUALIFY row_number() OVER (same_day ORDER BY synced_at DESC, entry_id DESC) = 1

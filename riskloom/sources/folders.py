@@ -42,6 +42,12 @@ def scratch_folder(spark: SparkSession, label: str, parent: str | None = None) -
         file_system.delete(path, True)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of ``rows`` in the shared folder, keeping their partitions and order."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
     """Write ``rows`` to shared storage and read them back.
 
@@ -67,6 +73,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def any_child(spark: SparkSession, folder: str) -> str | None:
+    """The path of one entry of ``folder``, if it has any."""
+    file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        return None
+    entries = file_system.listStatusIterator(path)
+    return entries.next().getPath().toString() if entries.hasNext() else None
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file."""
     file_system, path = _locate(spark, location)

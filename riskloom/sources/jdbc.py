@@ -3,8 +3,10 @@
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -21,12 +23,29 @@ class Database:
         """Run ``query`` in the database over one connection; meant for small results."""
         return spark.read.format("jdbc").options(**self._options(), query=query).load()
 
-    def read_table(self, spark: SparkSession, table: str, id_column: str = "id") -> DataFrame:
-        """Scan ``table`` in parallel ranges of an integer column. Filters reach the database."""
-        bounds = f"SELECT MIN({id_column}) AS low, MAX({id_column}) AS high FROM {table}"
+    def schema(self, spark: SparkSession, table: str) -> StructType:
+        return self.read_query(spark, f"SELECT * FROM {table}").schema
+
+    def read_table(
+        self, spark: SparkSession, table: str, created_from: date | None = None
+    ) -> DataFrame:
+        """Scan ``table`` in parallel ranges of its integer ``id``. Filters reach the database.
+
+        With ``created_from`` only the rows from that day on are read, and the ranges divide those.
+        """
+        selection = f"SELECT * FROM {table}"
+        if created_from:
+            selection += f" WHERE created_at >= {{ts '{created_from} 00:00:00'}}"
+        source = f"({selection}) selected"
+        bounds = f"SELECT MIN(id) AS low, MAX(id) AS high FROM {source}"
         low, high = self.read_query(spark, bounds).first()
-        options = self.scan_options(table, id_column, low, high)
-        return spark.read.format("jdbc").options(**options).load()
+        reader = spark.read.format("jdbc").options(**self._options(), dbtable=source)
+        if low is None:
+            return reader.load()
+        tasks = min(self.max_connections, math.ceil((high - low + 1) / self.ids_per_task))
+        return reader.load(
+            partitionColumn="id", lowerBound=low, upperBound=high, numPartitions=tasks
+        )
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert ``rows`` in batches.
@@ -38,21 +57,6 @@ class Database:
             **self._options(), dbtable=table, numPartitions=self.max_connections
         ).save()
 
-    def scan_options(
-        self, table: str, id_column: str, low: int | None, high: int | None
-    ) -> dict[str, str]:
-        """The reader options that split the ids ``low`` to ``high`` between connections."""
-        options = {**self._options(), "dbtable": table}
-        if low is None or high is None:
-            return options
-        tasks = min(self.max_connections, math.ceil((high - low + 1) / self.ids_per_task))
-        return options | {
-            "partitionColumn": id_column,
-            "lowerBound": str(low),
-            "upperBound": str(high),
-            "numPartitions": str(tasks),
-        }
-
-    def _options(self) -> dict[str, str]:
-        batch = str(self.batch_rows)
-        return {"url": self.url, "fetchsize": batch, "batchsize": batch, **self.properties}
+    def _options(self) -> dict[str, object]:
+        batches = {"fetchsize": self.batch_rows, "batchsize": self.batch_rows}
+        return {"url": self.url, "preferTimestampNTZ": True, **batches, **self.properties}

@@ -13,14 +13,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.operators.skew import lookup_join
+from riskloom.operators.joins import lookup_join
 from riskloom.session import run_together
 from riskloom.sources.files import appender
-from riskloom.sources.folders import child_names, fresh_path, scratch_folder
+from riskloom.sources.folders import any_child, child_names, fresh_path, path_exists, scratch_folder
 from riskloom.sources.literals import as_struct, literal_frame
 
 _EDITION = "edition"
@@ -47,16 +47,13 @@ class Table:
         names = child_names(self.spark, self.path)
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
-    def exists(self) -> bool:
-        return bool(self.partitions())
-
     def read(self) -> DataFrame:
         """The rows stored now. A table with a declared schema is empty until it is written."""
-        if self.schema is None:
-            return self.spark.read.parquet(self.path).drop(_EDITION)
-        if not self.exists():
-            return literal_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).drop(_EDITION)
+        return self._read_folders([self.path])
+
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The rows of some partitions. The files of the others are not even listed."""
+        return self._read_folders(map(self._folder, values))
 
     def append(self, rows: DataFrame, clustered: bool = False) -> None:
         """Add ``rows``, creating the table if it is missing.
@@ -70,31 +67,26 @@ class Table:
         """Append the rows whose ``keys`` are not stored yet."""
         self.append(rows.join(self.read(), list(keys), "left_anti"))
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole content of the table, and return their number."""
-        return self.replace_partitions(rows, self.partitions() if self.partition_by else [_CURRENT])
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table."""
+        self.replace_partitions(rows, self.partitions() if self.partition_by else [_CURRENT])
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[object], clustered: bool = False
-    ) -> int:
-        """Replace the partitions that ``rows`` fall in, and return the number of rows.
+        self, rows: DataFrame, partitions: Iterable[object] = (), clustered: bool = False
+    ) -> None:
+        """Replace the partitions that ``rows`` fall in.
 
         Those of ``partitions`` that receive no rows are left empty. All others are untouched.
         """
-        column = self._folder_column
+        folders = map(self._folder, partitions)
+        old_files = {folder: any_child(self.spark, folder) for folder in folders}
         arranged = self._arrange(rows, clustered)
-        written = Observation()
-        arranged.observe(
-            written,
-            F.count("*").alias("rows"),
-            F.collect_set(column).cast("array<string>").alias("partitions"),
-        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(
-            self.path, partitionBy=column
-        )
-        for value in {str(value) for value in partitions} - set(written.get["partitions"]):
-            nothing = arranged.drop(column).limit(0)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{column}={value}")
-        return written.get["rows"]
+        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, partitionBy=self._folder_column)
+        for folder, old_file in old_files.items():
+            if self._was_passed_over(folder, old_file):
+                nothing = literal_frame(self.spark, [], arranged.drop(self._folder_column).schema)
+                nothing.write.mode("overwrite").parquet(folder)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], superseded: DataFrame | None = None
@@ -107,38 +99,49 @@ class Table:
         or cached.
         """
         superseded = rows if superseded is None else superseded
-        stored, partitions = self._partitions_holding(superseded)
-        kept = stored.join(superseded, list(keys), "left_anti").select(stored.columns)
-        self.replace_partitions(kept.unionByName(rows.select(stored.columns)), partitions)
+        if partitions := self._rows_by_partition(superseded):
+            stored = self.read_partitions(partitions)
+            kept = stored.join(superseded, list(keys), "left_anti")
+            self.replace_partitions(rows.select(stored.columns).unionByName(kept), partitions)
 
     def update(
         self, keys: DataFrame, assignments: Mapping[str, Column], where: Column | None = None
     ) -> int:
-        """Set ``assignments`` in the rows that match a row of ``keys`` and meet ``where``.
-
-        Returns the number of such rows. Partitions without one are not rewritten.
-        """
+        """Set ``assignments`` in the rows that the one column of ``keys`` lists and that meet
+        ``where``. Returns the number of such rows. Partitions without one are not rewritten."""
+        (key,) = keys.columns
         listed = keys.distinct().withColumn("_listed", F.lit(True))
         is_due = F.col("_listed") if where is None else F.col("_listed") & where
-        due = lookup_join(self.read(), listed, keys.columns).where(is_due)
-        count = due.count()
-        if count:
-            stored, partitions = self._partitions_holding(due)
+        partitions = self._rows_by_partition(lookup_join(self.read(), listed, key).where(is_due))
+        if partitions:
             changes = {
                 name: F.when(is_due, value).otherwise(F.col(name))
                 for name, value in assignments.items()
             }
-            updated = lookup_join(stored, listed, keys.columns).withColumns(changes)
-            self.replace_partitions(updated.select(stored.columns), partitions)
-        return count
+            updated = lookup_join(self.read_partitions(partitions), listed, key)
+            self.replace_partitions(updated.withColumns(changes).drop("_listed"), partitions)
+        return sum(partitions.values())
 
-    def _partitions_holding(self, rows: DataFrame) -> tuple[DataFrame, set[str]]:
-        """The content and the names of the stored partitions that ``rows`` fall in."""
-        if not self.partition_by:
-            return self.read(), {_CURRENT}
-        values = rows.agg(F.collect_set(self.partition_by)).first()[0]
-        stored = self.read().where(F.col(self.partition_by).isin(values))
-        return stored, set(map(str, values)).intersection(self.partitions())
+    def _rows_by_partition(self, rows: DataFrame) -> dict[object, int]:
+        return dict(rows.groupBy(self.partition_by or F.lit(_CURRENT)).count().collect())
+
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.option("basePath", self.path)
+        if self.schema is None:
+            return reader.parquet(*folders).drop(_EDITION)
+        schema = as_struct(self.schema)
+        present = [folder for folder in folders if path_exists(self.spark, folder)]
+        if not present:
+            return literal_frame(self.spark, [], schema)
+        return reader.schema(schema).parquet(*present).select(*schema.names)
+
+    def _was_passed_over(self, folder: str, old_file: str | None) -> bool:
+        if old_file is None:
+            return not path_exists(self.spark, folder)
+        return path_exists(self.spark, old_file)
+
+    def _folder(self, value: object) -> str:
+        return f"{self.path}/{self._folder_column}={value}"
 
     @property
     def _folder_column(self) -> str:

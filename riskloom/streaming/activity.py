@@ -12,8 +12,8 @@ TABLE = "activity_logs_live"
 
 def copy_activity(arrivals: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Spark's file sink lists each batch's files in a log, which makes the copy exactly-once."""
-    dated = arrivals.withColumn("day", day_of("created_at"))
-    return dated.writeStream.format("parquet").partitionBy("day").option("path", warehouse.path(TABLE))
+    writer = arrivals.withColumn("day", day_of("created_at")).writeStream
+    return writer.format("parquet").partitionBy("day").option("path", warehouse.path(TABLE))
 
 
 def copied_activity(warehouse: Warehouse) -> DataFrame:

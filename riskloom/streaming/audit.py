@@ -1,42 +1,57 @@
 """The contact audit trail, kept right although versions arrive repeated and out of order.
 
 Any version may yet get a new predecessor, so all of them are remembered. They are kept in a table
-and not as per-contact state, which one task would have to hold whole.
+and not as per-contact state, which one task would have to hold whole. Audit rows lie in the
+partition of the batch that first brought their version. A batch that arrives in order thus writes
+only its own partition, and a late version rewrites only that of its successor.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskloom.functions.times import month_number
-from riskloom.operators.skew import lookup_join
-from riskloom.plans.accounts.audit import VERSION_COLUMNS, audit_table, field_changes
+from riskloom.operators.joins import lookup_join
+from riskloom.plans.accounts import audit
+from riskloom.session import cached
 from riskloom.sources.warehouse import Table, Warehouse
-from riskloom.streaming.runtime import batch_table, store_batch
+from riskloom.streaming.runtime import BATCH_ID, batch_table, store_batch
 
 
 def live_audit_table(warehouse: Warehouse) -> Table:
-    return audit_table(warehouse, "contact_audit_live")
+    return batch_table(warehouse, "contact_audit_live", audit.AUDIT_SCHEMA)
 
 
 def track_changes(versions: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    return versions.select(*VERSION_COLUMNS).writeStream.foreachBatch(
+    return versions.select(*audit.VERSION_COLUMNS).writeStream.foreachBatch(
         lambda batch, batch_id: absorb_versions(batch, batch_id, warehouse)
     )
 
 
 def absorb_versions(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
-    """Redo each contact's audit rows from its earliest version in ``batch`` onward.
+    """Audit the new versions in ``batch``, and audit again those that they now precede.
 
     A late version can also make a change of its successor disappear, so rows are replaced by
     version, whether or not the version has any now.
     """
     seen = batch_table(warehouse, "contact_versions_seen", batch.schema.toDDL())
     arrived = store_batch(seen, batch, batch_id)
-    starts = arrived.groupBy("contact_id").agg(F.min("version_id").alias("redo_from"))
-    is_redone = F.col("version_id") >= F.col("redo_from")
-    touched = lookup_join(seen.read(), starts, "contact_id", "inner")
-    with warehouse.staged("contact_histories", touched) as histories:
-        changes = lookup_join(field_changes(histories), starts, "contact_id").where(is_redone)
-        redone = histories.where(is_redone).withColumn("yyyymm", month_number("updated_at"))
-        live_audit_table(warehouse).upsert(changes, ["version_id"], superseded=redone)
+    is_affected = (F.col(BATCH_ID) == batch_id) | (F.col(f"previous.{BATCH_ID}") == batch_id)
+    with (
+        warehouse.staged("contact_histories", _history_around(arrived, seen.read())) as history,
+        cached(audit.link_versions(history, BATCH_ID).where(is_affected)) as affected,
+    ):
+        changes = audit.field_changes(affected)
+        live_audit_table(warehouse).upsert(changes, ["version_id"], superseded=affected)
+
+
+def _history_around(arrived: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each contact's versions from its earliest arrival on, and the last one before that.
+
+    Of a version that came several times, the copy of the first batch is kept.
+    """
+    starts = arrived.groupBy("contact_id").agg(F.min("version_id").alias("first_arrival"))
+    version = F.col("version_id")
+    own_group = F.when(version >= F.col("first_arrival"), version)
+    kept = F.max_by(F.struct(*seen.columns), F.struct(version, -F.col(BATCH_ID)))
+    touched = lookup_join(seen, starts, "contact_id", "inner")
+    return touched.groupBy("contact_id", own_group).agg(kept.alias("kept")).select("kept.*")

@@ -44,7 +44,6 @@ def batch_table(warehouse: Warehouse, name: str, schema: str) -> Table:
 
 
 def store_batch(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Store one batch's rows, in place of any from an earlier attempt, and return them as stored."""
-    numbered = rows.withColumn(BATCH_ID, F.lit(batch_id))
-    table.replace_partitions(numbered, partitions=(), clustered=True)
-    return table.read().where(F.col(BATCH_ID) == batch_id)
+    """Store a batch's rows, in place of any from an earlier attempt, and return them as stored."""
+    table.replace_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id)), clustered=True)
+    return table.read_partitions([batch_id])
