@@ -4,8 +4,6 @@ Members are declared as ``variant``, which keeps the difference between ``"5"``,
 and are then taken out by the type that they must have.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
@@ -13,30 +11,28 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 from riskloom.functions import ColumnOrName, as_column
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "riskloom_end_of_text"
 
 
 def parse_object(text: ColumnOrName, members: str) -> Column:
-    """The declared ``members`` as a struct; null unless all of ``text`` is one JSON object."""
-    return _parse_whole(text, f"struct<{members}, {_END}: boolean>", lambda last: last[_END])
+    """A struct of the declared ``members``, all null unless ``text`` is wholly a JSON object."""
+    return F.when(_is_one_value(text), F.from_json(text, f"struct<{members}>", _STRICT))
 
 
 def with_object(rows: DataFrame, text: str, members: str, name: str) -> DataFrame:
-    """The rows whose ``text`` is a JSON object, with its ``members`` as the struct ``name``.
+    """Add what ``parse_object`` makes of ``text`` as the column ``name``.
 
     The struct comes out of a generator, which Spark does not inline into later filters, so each
     text is parsed once however many conditions follow.
     """
-    parsed = F.explode(F.array(parse_object(text, members)))
-    return rows.withColumn(name, parsed).where(F.col(name).isNotNull())
+    return rows.withColumn(name, F.explode(F.array(parse_object(text, members))))
 
 
 def first_member(text: ColumnOrName, name: str) -> Column:
     """The top-level member ``name`` of a JSON object, the first one if it is repeated."""
-    in_order = _parse_whole(text, "map<string, variant>", lambda last: last[_END].isNotNull())
+    in_order = F.from_json(text, "map<string, variant>", _STRICT)
     # A variant cannot hold an object that repeats a key; a struct skips the members around it.
-    alone = parse_object(text, f"`{name}`: variant")
-    return F.coalesce(in_order[name], alone[name])
+    alone = F.from_json(text, f"struct<`{name}`: variant>", _STRICT)
+    return F.when(_is_one_value(text), F.coalesce(in_order[name], alone[name]))
 
 
 def member(value: ColumnOrName, path: str) -> Column:
@@ -73,9 +69,8 @@ def _if_typed(value: ColumnOrName, kinds: str, data_type: str) -> Column:
     return F.when(matches, F.try_variant_get(value, "$", data_type))
 
 
-def _parse_whole(text: ColumnOrName, data_type: str, is_end: Callable[[Column], Column]) -> Column:
-    """Spark's parser stops after the first value and ignores the rest of the text. Listing the
-    text in an array before an end marker shows whether anything else came between the two."""
-    listed = F.concat(F.lit("["), as_column(text), F.lit(f',{{"{_END}":true}}]'))
-    parsed = F.array(F.from_json(listed, f"array<{data_type}>", _STRICT))
-    return F.transform(parsed, lambda items: F.when(is_end(F.get(items, 1)), F.get(items, 0)))[0]
+def _is_one_value(text: ColumnOrName) -> Column:
+    """``from_json`` skips over some faults and ignores what follows the first value. A text that
+    can stand as a member in the middle of another object has neither."""
+    nested = F.concat(F.lit('{"text":'), as_column(text), F.lit(',"after text":0}'))
+    return F.json_object_keys(nested) == F.lit(["text", "after text"])

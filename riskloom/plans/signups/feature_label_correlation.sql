@@ -1,5 +1,9 @@
 WITH pairs AS (
-    FROM (SELECT COLUMNS(* EXCLUDE (user_id))::DOUBLE FROM {{signup_model_features}})
+    -- The row of nulls lists the features even when there are no signups.
+    FROM (
+        SELECT COLUMNS(* EXCLUDE (user_id))::DOUBLE FROM {{signup_model_features}}
+        UNION ALL BY NAME SELECT NULL AS is_fraud
+    )
     UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE (is_fraud))))
 ), measured AS (
     SELECT feature, count(*) FILTER (usable) AS pair_count,

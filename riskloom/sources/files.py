@@ -1,4 +1,7 @@
-"""CSV and JSON-lines files, in dialects that carry every value through unchanged."""
+"""CSV and JSON-lines files, in dialects that carry values through unchanged.
+
+CSV cannot be relied on for two characters that are not text: U+0000, and U+FFFF on its own.
+"""
 
 import secrets
 

@@ -33,19 +33,20 @@ class Database:
 
         With ``created_from`` only the rows from that day on are read, and the ranges divide those.
         """
-        selection = f"SELECT * FROM {table}"
+        columns = self._quoted_columns(spark, table)
+        key, selection = columns["id"], f"SELECT * FROM {table}"
         if created_from:
-            selection += f" WHERE created_at >= {{ts '{created_from} 00:00:00'}}"
+            selection += f" WHERE {columns['created_at']} >= {{ts '{created_from} 00:00:00'}}"
         source = f"({selection}) selected"
-        bounds = f"SELECT MIN(id) AS low, MAX(id) AS high FROM {source}"
+        bounds = f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {source}"
         low, high = self.read_query(spark, bounds).first()
         reader = spark.read.format("jdbc").options(**self._options(), dbtable=source)
-        if low is None:
-            return reader.load()
-        tasks = min(self.max_connections, math.ceil((high - low + 1) / self.ids_per_task))
-        return reader.load(
-            partitionColumn="id", lowerBound=low, upperBound=high, numPartitions=tasks
-        )
+        if low is not None:
+            tasks = min(self.max_connections, math.ceil((high - low + 1) / self.ids_per_task))
+            reader = reader.options(
+                partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=tasks
+            )
+        return reader.load()
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert ``rows`` in batches.
@@ -57,6 +58,12 @@ class Database:
             **self._options(), dbtable=table, numPartitions=self.max_connections
         ).save()
 
+    def _quoted_columns(self, spark: SparkSession, table: str) -> dict[str, str]:
+        """By lower-case name, each column as this database's SQL has to spell it."""
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        names = self.schema(spark, table).names
+        return {name.lower(): dialect.quoteIdentifier(name) for name in names}
+
     def _options(self) -> dict[str, object]:
         batches = {"fetchsize": self.batch_rows, "batchsize": self.batch_rows}
         return {"url": self.url, "preferTimestampNTZ": True, **batches, **self.properties}
