@@ -1,34 +1,64 @@
-"""Joins in shapes whose hot keys adaptive execution is able to split.
+"""Joins that stay balanced when a key is hot.
 
-None forces a broadcast: Spark chooses one where it finds a side to be small.
+Spark's own skew handling goes by compressed bytes, so it overlooks a mass of identical rows, and it
+cannot split the right side of a left join. Here the rows of a hot key are dealt into pieces and its
+rows on the other side are repeated for each piece. A side that is small enough for Spark to
+broadcast needs none of this.
+
+Finding the hot keys reads the key column once more. Where that would repeat costly work,
+``sized_by`` names a cheaper frame with the same keys.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.shaping import stack
+from riskloom.functions.rules import holds
+from riskloom.operators.skew import HotKeys, find_hot_keys, probe
+from riskloom.session import fits_broadcast
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join rows that may have a hot ``key`` to an aggregate by that key.
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "left",
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows that may have a hot ``key`` to a table with one row per key."""
+    if fits_broadcast(lookup):
+        return rows.join(lookup, key, how)
+    return salted_join(rows, lookup, [key], how, find_hot_keys(probe(sized_by or rows, key)))
 
-    Spark splits a skewed join only if both sides come straight out of a shuffle and no later step
-    counts on its partitioning. The aggregate is therefore rebalanced, and the join is made on a
-    copy of the key that no later step sees.
-    """
-    keyed = lookup.withColumnRenamed(key, "_lookup_key").hint("rebalance")
-    joined = rows.withColumn("_lookup_key", F.col(key)).join(keyed, "_lookup_key", how)
-    return joined.drop("_lookup_key")
 
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: list[str], how: str, hot: HotKeys
+) -> DataFrame:
+    """An inner, left, semi or anti join in which ``hot`` are the hot keys of ``rows``."""
+    if not hot:
+        return rows.join(other, keys, how)
+    dealt = rows.withColumn("_piece", hot.own_piece())
+    repeated = other.withColumn("_piece", hot.every_piece())
+    return dealt.join(repeated, [*keys, "_piece"], how).drop("_piece")
 
-def left_join_to_large(rows: DataFrame, large: DataFrame, key: str) -> DataFrame:
-    """Left-join a much larger table, in which ``key`` may be hot.
 
-    Spark can neither split the right side of a left join nor broadcast its left side. It can do
-    both for an inner join, so the rows without a match are found separately.
-    """
-    matched_keys = large.select(key).distinct().join(rows.select(key).distinct(), key, "left_semi")
-    return stack([rows.join(large, key), lookup_join(rows, matched_keys, key, "left_anti")])
+def pairing_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    sized_by: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
+    """A left join in which ``key`` may be hot on either side, or on both."""
+    if fits_broadcast(right):
+        return left.join(right, key, "left")
+    left_keys, right_keys = (probe(side, key) for side in sized_by or (left, right))
+    hot_left, hot_right = find_hot_keys(left_keys), find_hot_keys(right_keys.dropna())
+    if not hot_right:
+        return salted_join(left, right, [key], "left", hot_left)
+    repeated = left.withColumn("_share", hot_right.every_piece())
+    dealt = right.withColumns({"_share": hot_right.own_piece(), "_is_match": F.lit(True)})
+    joined = salted_join(repeated, dealt, [key, "_share"], "left", hot_left)
+    # A key that is hot on the right has matches, even if some of its pieces are empty.
+    return joined.where(F.col("_is_match") | ~holds(hot_right.is_hot())).drop("_share", "_is_match")
 
 
 def counted_left_join(rows: DataFrame, large: DataFrame, key: str) -> DataFrame:
@@ -38,4 +68,4 @@ def counted_left_join(rows: DataFrame, large: DataFrame, key: str) -> DataFrame:
     """
     matches = lookup_join(large, rows.select(key).distinct(), key, "left_semi")
     counted = matches.groupBy(*large.columns).agg(F.count("*").alias("pairs"))
-    return lookup_join(rows, counted, key).fillna(1, ["pairs"])
+    return pairing_join(rows, counted, key, sized_by=(rows, large)).fillna(1, ["pairs"])

@@ -1,20 +1,21 @@
-"""Finding the keys that are too large for one task, and cutting their rows into even slices.
+"""Finding the keys that are too large for one task, and dividing their rows.
 
-Both rest on estimates. An estimate only chooses how the work is divided: every row is processed,
-and the results are the same whatever it says.
+Both rest on estimates from a thin probe of the rows. An estimate only chooses how the work is
+divided: every row is processed, and the results are the same whatever it says.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.rules import holds
+from riskloom.functions.rules import holds, translate
 from riskloom.session import shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.riskloom.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
+DEFAULT_HOT_KEY_ROWS = 20_000
 
 # A key that misses a list this long holds under a ten-thousandth of the rows, which is no more
 # than one core's fair share even on a very large cluster. The same goes for a slice.
@@ -24,42 +25,65 @@ MAX_SLICES = 10_000
 SLICE_NUMBER = "_slice_number"
 
 # A key of just the hot size is seen this many times in a probe.
-_SIGHTINGS = 200
+_SIGHTINGS = 100
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The ``values`` of ``column`` whose rows have to be spread over several tasks."""
+    """The values of ``column`` to spread out, each with the number of tasks that it can fill."""
 
     column: str
-    values: tuple[object, ...]
+    pieces: dict[object, int]
 
     def __bool__(self) -> bool:
-        return bool(self.values)
+        return bool(self.pieces)
 
-    def hot_rows(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self._is_hot())
-
-    def other_rows(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~holds(self._is_hot())) if self else rows
-
-    def _is_hot(self) -> Column:
+    def is_hot(self) -> Column:
         key = F.col(self.column)
-        is_listed = key.isin([value for value in self.values if value is not None])
-        return is_listed | key.isNull() if None in self.values else is_listed
-
-
-def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
-    """Estimate which values of ``column``, null included, have too many rows for one task."""
-    sightings = min(_hot_key_rows(rows.sparkSession), _SIGHTINGS)
-    sizes = probe(rows.select(column)).groupBy(column).count()
-    largest = sizes.where(F.col("count") > sightings).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return HotKeys(column, tuple(value for value, _ in largest.collect()))
+        is_listed = key.isin([value for value in self.pieces if value is not None])
+        return is_listed | key.isNull() if None in self.pieces else is_listed
 
+    def hot_rows(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.is_hot())
 
-def probe(rows: DataFrame) -> DataFrame:
-    """A random part of ``rows`` that is just dense enough to show where the hot keys lie."""
-    return rows.sample(min(_SIGHTINGS / _hot_key_rows(rows.sparkSession), 1.0), seed=0)
+    def other_rows(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~holds(self.is_hot())) if self else rows
+
+    def own_piece(self) -> Column:
+        """The piece that a row is dealt to, which is 0 unless its key is hot.
+
+        It goes by the task that holds the row. That separates identical rows too and, unlike a
+        random number, comes out the same when a lost task is run again.
+        """
+        return F.spark_partition_id() % self._piece_count()
+
+    def every_piece(self) -> Column:
+        """A generator that repeats a row for each piece of its key."""
+        return F.explode(F.sequence(F.lit(0), self._piece_count() - 1))
+
+    def _piece_count(self) -> Column:
+        count = F.when(F.col(self.column).isNull(), self.pieces.get(None, 1))
+        if listed := {value: size for value, size in self.pieces.items() if value is not None}:
+            count = count.when(self.is_hot(), translate(self.column, listed))
+        return count.otherwise(1)
+
+
+def probe(rows: DataFrame, column: str) -> DataFrame:
+    """A random part of one column that is just dense enough to show where the hot keys lie."""
+    density = min(_SIGHTINGS / _hot_key_rows(rows.sparkSession), 1.0)
+    return rows.select(column).sample(density, seed=0)
+
+
+def find_hot_keys(probed: DataFrame) -> HotKeys:
+    """The values in a probe, null included, that exceed both the hot size and a task's share."""
+    spark, (column,) = probed.sparkSession, probed.columns
+    # The rollup's total of all keys is the largest count, so it comes first.
+    sizes = probed.rollup(column).agg(F.count("*").alias("seen"), F.grouping_id().alias("is_total"))
+    largest = sizes.orderBy(F.desc("seen"), F.desc("is_total")).take(1 + MAX_HOT_KEYS)
+    share = largest[0].seen / shuffle_partitions(spark) if largest else 0
+    limit = max(share, min(_hot_key_rows(spark), _SIGHTINGS))
+    hot = {value: math.ceil(2 * seen / share) for value, seen, _ in largest[1:] if seen > limit}
+    return HotKeys(column, hot)
 
 
 def even_slicer(rows: DataFrame, column: str) -> Bucketizer:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import or_zero
 from riskloom.functions.times import MICROSECOND, epoch_microseconds
+from riskloom.operators.joins import salted_join
 from riskloom.operators.skew import SLICE_NUMBER, even_slicer, find_hot_keys, probe
+from riskloom.session import cached
 
 # Rows without a time share one instant long before any real one, so they see only each other.
 _NO_TIME = -(2**62)
@@ -77,7 +79,7 @@ def keyed_totals(
     ``attributes``, with at most one row per key, is left-joined without a further shuffle of
     ``rows``.
     """
-    hot = find_hot_keys(rows, key)
+    hot = find_hot_keys(probe(rows, key))
     timed = rows.withColumn("_at", F.coalesce(epoch_microseconds(time), F.lit(_NO_TIME)))
     result = _totals_by_window(hot.other_rows(timed), key, totals)
     if attributes is not None:
@@ -128,7 +130,9 @@ def _totals_by_slices(rows: DataFrame, key: str, totals: Mapping[str, Total]) ->
         .select("_key", F.inline(F.array(*map(entry, delays))))
     )
     entry_times = F.explode(F.array(*[F.col("_at") + delay for delay in delays])).alias("_at")
-    sliced = even_slicer(probe(rows).select(entry_times), "_at").transform(entries)
+    with cached(probe(rows, "_at")) as times:
+        hot_instants = find_hot_keys(times)
+        sliced = even_slicer(times.select(entry_times), "_at").transform(entries)
     amounts = {name: F.col(name) for name in totals}
     balances = running_totals(sliced, ["_key"], F.col("_at"), F.col(SLICE_NUMBER), amounts)
     results = [
@@ -136,7 +140,7 @@ def _totals_by_slices(rows: DataFrame, key: str, totals: Mapping[str, Total]) ->
         for name, total in totals.items()
     ]
     by_instant = balances.where("_is_arrival").select("_key", "_at", *results)
-    return keyed.join(by_instant, ["_key", "_at"]).drop("_key")
+    return salted_join(keyed, by_instant, ["_key", "_at"], "inner", hot_instants).drop("_key")
 
 
 def with_previous(rows: DataFrame, key: str, position: str, columns: Sequence[str]) -> DataFrame:
@@ -145,7 +149,7 @@ def with_previous(rows: DataFrame, key: str, position: str, columns: Sequence[st
     A key's rows are ordered by the integer ``position``. Rows of equal position are copies, of
     which one is kept. ``previous`` is null in a key's first row.
     """
-    hot = find_hot_keys(rows, key)
+    hot = find_hot_keys(probe(rows, key))
     ordinary, crowded = hot.other_rows(rows), hot.hot_rows(rows)
     current = F.struct(position, *columns)
     linked = ordinary.withColumn(
@@ -155,7 +159,7 @@ def with_previous(rows: DataFrame, key: str, position: str, columns: Sequence[st
         return linked
 
     sliced = (
-        even_slicer(probe(crowded), position)
+        even_slicer(probe(crowded, position), position)
         .transform(crowded.distinct())
         .withColumn("_slice", F.struct(key, F.col(SLICE_NUMBER).cast("bigint").alias("_number")))
     )

@@ -70,14 +70,12 @@ def record_changes(table: Table, versions: DataFrame) -> None:
 def export_day(versions: DataFrame, warehouse: Warehouse, day: date) -> str:
     """Replace the CSV export of the changes made on ``day``, in audit order; return its path."""
     touched = versions.where(on_days("updated_at", day, day)).select("contact_id").distinct()
-    histories = lookup_join(versions, touched, "contact_id", "left_semi")
-    changes = field_changes(link_versions(histories)).where(on_days("changed_at", day, day))
+    histories = lookup_join(versions.select(*VERSION_COLUMNS), touched, "contact_id", "left_semi")
     field_order = F.array_position(F.lit(list(AUDITED_FIELDS)), F.col("field_changed"))
     path = warehouse.path(f"exports/contact_audit_{day:%Y-%m-%d}")
-    # Sorting reads its input twice, once to choose the ranges of the files.
-    with warehouse.staged("contact_audit", changes) as staged:
-        in_order = staged.orderBy("version_id", field_order)
-        write_csv(in_order.to(as_struct(EXPORT_SCHEMA)), path)
+    with warehouse.staged("contact_histories", histories) as staged:
+        changes = field_changes(link_versions(staged)).where(on_days("changed_at", day, day))
+        write_csv(changes.orderBy("version_id", field_order).to(as_struct(EXPORT_SCHEMA)), path)
     return path
 
 

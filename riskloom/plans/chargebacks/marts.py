@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import MONEY_TOTAL, money_sum, or_zero, percent_half_up, ratio
-from riskloom.operators.joins import counted_left_join, left_join_to_large
+from riskloom.operators.joins import counted_left_join, pairing_join
 from riskloom.operators.shaping import per_dimension, stack
 from riskloom.sources.warehouse import Warehouse
 
@@ -52,7 +52,7 @@ def last_days(count: int) -> WindowSpec:
 def chargeback_facts(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
     """Each staged chargeback once per staged payment of its transaction, or once without one."""
     context = payments.select("transaction_id", "device_type", "country_risk_level")
-    return left_join_to_large(chargebacks, context, "transaction_id").select(*FACT_COLUMNS)
+    return pairing_join(chargebacks, context, "transaction_id").select(*FACT_COLUMNS)
 
 
 def counted_facts(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.rules import points
 from riskloom.functions.times import HOUR, calendar_days, day_of, whole_periods
-from riskloom.operators.joins import left_join_to_large
+from riskloom.operators.joins import lookup_join, pairing_join
 from riskloom.operators.shaping import top_per_group
 from riskloom.plans.fraud.staging import FraudSources
 from riskloom.plans.fraud.users import risk_tier
@@ -60,7 +60,8 @@ def transaction_fact(
     )
     scored = scored_payments(sources.payments, users, limits)
     verdict = ("transaction_risk_score", "risk_tier")
-    return scored.join(outcome, "transaction_id", "left").select(
+    labelled = pairing_join(scored, outcome, "transaction_id", sized_by=(sources.payments, outcome))
+    return labelled.select(
         *scored.drop(*verdict).columns,
         F.col("fraud_event_id").isNotNull().alias("is_fraud"),
         "fraud_type",
@@ -82,32 +83,27 @@ def fraud_event_fact(sources: FraudSources) -> DataFrame:
     )
     account = ("account_status", "is_verified", "signup_source", "user_registered_at")
     users = sources.users.withColumnRenamed("created_at", "user_registered_at")
+    # Users come first, since a payment that was delivered many times multiplies its label.
+    accused = lookup_join(sources.labels, users.select("user_id", *account), "user_id")
+    events = pairing_join(accused, payments, "transaction_id", sized_by=(sources.labels, payments))
     detected = day_of("detected_at")
-    return (
-        left_join_to_large(sources.labels, payments, "transaction_id")
-        .join(users.select("user_id", *account), "user_id", "left")
-        .select(
-            "fraud_event_id",
-            "transaction_id",
-            "user_id",
-            "fraud_type",
-            "fraud_source",
-            "confidence_score",
-            "is_confirmed",
-            "reviewed_by",
-            "notes",
-            "detected_at",
-            "confirmed_at",
-            "transaction_amount",
-            "currency",
-            "payment_method",
-            "country_code",
-            "transaction_at",
-            *account,
-            whole_periods("transaction_at", "detected_at", HOUR).alias("detection_latency_hours"),
-            calendar_days("user_registered_at", "transaction_at").alias("account_age_at_fraud"),
-            detected.alias("detected_date"),
-            F.month(detected).alias("detected_month"),
-            F.year(detected).alias("detected_year"),
-        )
+    return events.select(
+        "fraud_event_id",
+        "transaction_id",
+        "user_id",
+        "fraud_type",
+        "fraud_source",
+        "confidence_score",
+        "is_confirmed",
+        "reviewed_by",
+        "notes",
+        "detected_at",
+        "confirmed_at",
+        *payments.drop("transaction_id").columns,
+        *account,
+        whole_periods("transaction_at", "detected_at", HOUR).alias("detection_latency_hours"),
+        calendar_days("user_registered_at", "transaction_at").alias("account_age_at_fraud"),
+        detected.alias("detected_date"),
+        F.month(detected).alias("detected_month"),
+        F.year(detected).alias("detected_year"),
     )

@@ -59,7 +59,7 @@ def payment_examples(payments: DataFrame, devices: DataFrame, labels: DataFrame)
     with scratch_folder(payments.sparkSession, "transactions") as scratch:
         transactions = materialize(first_seen.join(outcomes, "transaction_id", "left"), scratch)
         paced = keyed_totals(transactions, "user_id", "created_at", history)
-        examples = lookup_join(paced, hardware, "device_id").select(
+        examples = lookup_join(paced, hardware, "device_id", sized_by=transactions).select(
             "transaction_id",
             "created_at",
             holds("is_labelled").alias("is_fraud"),

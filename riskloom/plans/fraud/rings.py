@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.graphs import connected_components
 from riskloom.operators.joins import lookup_join
+from riskloom.sources.folders import materialize
 
 
 def device_rings(payments: DataFrame, labels: DataFrame) -> DataFrame:
@@ -13,7 +14,7 @@ def device_rings(payments: DataFrame, labels: DataFrame) -> DataFrame:
     A ring is named after its smallest user. Each device's users are linked to the smallest of
     them rather than to each other, so even a kiosk adds only one link per user.
     """
-    uses = payments.select("user_id", "device_id").dropna().distinct()
+    uses = materialize(payments.select("user_id", "device_id").dropna().distinct())
     anchors = uses.groupBy("device_id").agg(F.min("user_id").alias("anchor"))
     links = lookup_join(uses, anchors, "device_id", "inner").select("anchor", "user_id")
     members = connected_components(links.toDF("src", "dst")).withColumnRenamed("node", "user_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.rules import first_match
 from riskloom.operators.joins import lookup_join
+from riskloom.sources.folders import materialize
 
 # This many failures in a row call for the person on duty.
 ESCALATION_STREAK = 2
@@ -20,7 +21,9 @@ def job_health(runs: DataFrame, time_limit: timedelta) -> DataFrame:
     """
     order, seconds = F.struct("started_at", "run_id"), F.col("duration_seconds")
     failed = F.col("status").eqNullSafe("failed")
-    dated = runs.dropna(subset=["job_name", "started_at"])
+    outcomes = runs.select("job_name", "run_id", "status", "started_at", seconds)
+    # Stored, so that the journal is parsed only once.
+    dated = materialize(outcomes.dropna(subset=["job_name", "started_at"]))
     recoveries = dated.where(~failed).groupBy("job_name").agg(F.max(order).alias("last_good"))
     since_last_good = F.col("last_good").isNull() | (order > F.col("last_good"))
     streak = F.col("failure_streak")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import MONEY_TOTAL, money_mean
 from riskloom.functions.rules import first_match
 from riskloom.functions.times import DAY, day_of, instant
+from riskloom.operators.joins import lookup_join
 from riskloom.plans.lineage.events import EventLog
 from riskloom.sources.warehouse import Warehouse
 
@@ -47,7 +48,7 @@ def _since_yesterday(payments: DataFrame, users: DataFrame, now: datetime) -> Da
         "user_id", F.col("email").alias("user_email"), F.col("signup_country").alias("user_country")
     )
     kept = ("transaction_id", "user_id", "amount", "currency", "status", "created_at")
-    return recent.join(payers, "user_id", "left").select(*kept, "user_email", "user_country")
+    return lookup_join(recent, payers, "user_id").select(*kept, "user_email", "user_country")
 
 
 def _with_tiers(staged: DataFrame, now: datetime) -> DataFrame:

@@ -99,7 +99,8 @@ class Table:
         or cached.
         """
         superseded = rows if superseded is None else superseded
-        if partitions := self._rows_by_partition(superseded):
+        (partitions,) = superseded.agg(F.collect_set(self._partition_value())).first()
+        if partitions:
             stored = self.read_partitions(partitions)
             kept = stored.join(superseded, list(keys), "left_anti")
             self.replace_partitions(rows.select(stored.columns).unionByName(kept), partitions)
@@ -111,19 +112,21 @@ class Table:
         ``where``. Returns the number of such rows. Partitions without one are not rewritten."""
         (key,) = keys.columns
         listed = keys.distinct().withColumn("_listed", F.lit(True))
-        is_due = F.col("_listed") if where is None else F.col("_listed") & where
-        partitions = self._rows_by_partition(lookup_join(self.read(), listed, key).where(is_due))
-        if partitions:
+        where = F.lit(True) if where is None else where
+        sizes = self.read().where(where).groupBy(key, self._partition_value()).count()
+        due = dict(sizes.join(listed, key).groupBy("_partition").sum("count").collect())
+        if due:
             changes = {
-                name: F.when(is_due, value).otherwise(F.col(name))
+                name: F.when(F.col("_listed") & where, value).otherwise(F.col(name))
                 for name, value in assignments.items()
             }
-            updated = lookup_join(self.read_partitions(partitions), listed, key)
-            self.replace_partitions(updated.withColumns(changes).drop("_listed"), partitions)
-        return sum(partitions.values())
+            updated = lookup_join(self.read_partitions(due), listed, key)
+            self.replace_partitions(updated.withColumns(changes).drop("_listed"), due)
+        return sum(due.values())
 
-    def _rows_by_partition(self, rows: DataFrame) -> dict[object, int]:
-        return dict(rows.groupBy(self.partition_by or F.lit(_CURRENT)).count().collect())
+    def _partition_value(self) -> Column:
+        value = F.col(self.partition_by) if self.partition_by else F.lit(_CURRENT)
+        return value.alias("_partition")
 
     def _read_folders(self, folders: Iterable[str]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)

@@ -69,14 +69,11 @@ def small_hot_keys(spark):
 
 @pytest.fixture
 def large_cluster(spark):
-    """Makes small tables behave like huge ones: nothing is broadcast and kilobytes count as skew."""
+    """Makes small tables behave like huge ones: no broadcasts and no merging of small tasks."""
     settings = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         HOT_KEY_ROWS_SETTING: "1000",
     }
     with session_settings(spark, settings):

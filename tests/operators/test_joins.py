@@ -1,56 +1,65 @@
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import counted_left_join, left_join_to_large, lookup_join
+from riskloom.operators.joins import counted_left_join, lookup_join, pairing_join
 from riskloom.sources.literals import literal_frame
-from tests.support import physical_plan, tuples
+from tests.support import largest_task_share, physical_plan, tuples
 
 
 @pytest.fixture
-def sides(spark):
-    small = [(None, "a"), (1, "b"), (1, "b"), (2, None), (3, "c")]
-    large = [(None, "x"), (1, "x"), (1, "x"), (1, "y"), (2, None), (4, "z")]
-    return (
-        literal_frame(spark, small, "key int, small string"),
-        literal_frame(spark, large, "key int, large string"),
-    )
+def sides(spark, large_cluster, small_hot_keys):
+    """Null and key 1 are hot on both sides, 2 and 4 on the left, 3 and 5 on the right."""
+    random = Random(0)
+    left = [None, 1, 2, 4] * 25 + [3, 6, 7, 7]
+    right = [None, 1, 3, 5] * 25 + [2, 7, 7, 8]
+    return [
+        literal_frame(
+            spark, [(key, random.choice([None, "x"])) for key in keys], f"key int, {name} string"
+        ).repartition(3)
+        for name, keys in (("l", left), ("r", right))
+    ]
 
 
 @pytest.fixture
-def skewed(spark):
+def copies(spark, large_cluster):
+    """A third of these rows are identical."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return spark.range(60_000, numPartitions=16).select(key.alias("key"), F.xxhash64("id").alias("v"))
+    return spark.range(60_000, numPartitions=64).select(key.alias("key"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_equals_the_plain_join(sides, how):
+    left, lookup = sides[0], sides[1].groupBy("key").count()
+    assert tuples(lookup_join(left, lookup, "key", how)) == tuples(left.join(lookup, "key", how))
 
 
-def test_a_left_join_to_a_large_table_equals_the_plain_one(sides):
-    small, large = sides
-    expected = tuples(small.join(large, "key", "left"))
-    assert tuples(left_join_to_large(small, large, "key")) == expected
+def test_pairing_equals_the_plain_left_join(sides):
+    left, right = sides
+    assert tuples(pairing_join(left, right, "key")) == tuples(left.join(right, "key", "left"))
 
 
 def test_counted_pairs_spell_out_the_plain_left_join(sides):
-    small, large = sides
-    counted = tuples(counted_left_join(small, large, "key"))
+    left, right = sides
+    counted = tuples(counted_left_join(left, right, "key"))
     spelled_out = [row[:-1] for row in counted for _ in range(row[-1])]
-    assert spelled_out == tuples(small.join(large, "key", "left"))
+    assert spelled_out == tuples(left.join(right, "key", "left"))
 
 
 def test_copies_on_both_sides_are_counted_and_not_multiplied(spark):
-    copies = spark.range(1_000_000).select(F.lit(1).alias("key"))
-    assert counted_left_join(copies, copies, "key").agg(F.sum("pairs")).first()[0] == 10**12
+    same = spark.range(1_000_000).select(F.lit(1).alias("key"))
+    assert counted_left_join(same, same, "key").agg(F.sum("pairs")).first()[0] == 10**12
 
 
-@pytest.mark.usefixtures("large_cluster")
-def test_a_hot_lookup_is_split_even_before_grouping_by_its_key(skewed):
-    totals = skewed.groupBy("key").agg(F.max("v").alias("most"))
-    joined = lookup_join(skewed, totals, "key").groupBy("key")
-    result = joined.agg(F.count_if(F.col("v") < F.col("most")).alias("n")).where("n > 0")
-    assert tuples(result) == [(0, 19_999)]
-    assert "skew=true" in physical_plan(result)
+def test_identical_rows_are_spread_over_tasks_on_either_side(spark, copies):
+    unique = spark.range(60_000).toDF("key")
+    assert largest_task_share(copies.join(unique, "key")) > 0.33
+    assert largest_task_share(lookup_join(copies, unique, "key")) < 0.1
+    assert largest_task_share(pairing_join(copies, unique, "key")) < 0.1
+    assert largest_task_share(pairing_join(unique, copies, "key")) < 0.1
 
 
-@pytest.mark.usefixtures("large_cluster")
-def test_a_hot_key_in_the_large_table_is_split(spark, skewed):
-    joined = left_join_to_large(spark.range(-5, 5).toDF("key"), skewed, "key")
-    assert len(joined.collect()) == 5 + 20_000 + 4
-    assert "skew=true" in physical_plan(joined)
+def test_a_small_lookup_is_broadcast_without_any_shuffle(spark):
+    plan = physical_plan(lookup_join(spark.range(10**12), spark.range(10), "id"))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

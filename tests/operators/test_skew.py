@@ -1,24 +1,26 @@
+import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators.skew import SLICE_NUMBER, HotKeys, even_slicer, find_hot_keys
+from riskloom.operators.skew import SLICE_NUMBER, HotKeys, even_slicer, find_hot_keys, probe
 from riskloom.sources.literals import literal_frame
 from tests.support import tuples
 
 
 def test_large_keys_are_found_and_null_can_be_one(spark):
     key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, F.col("id") % 1_000)
-    hot = find_hot_keys(spark.range(600_000).select(key.alias("key")), "key")
-    assert set(hot.values) == {-1, None}
+    hot = find_hot_keys(probe(spark.range(600_000).withColumn("key", key), "key"))
+    assert hot.pieces.keys() == {-1, None}
 
 
-def test_evenly_spread_keys_are_not_hot(spark):
-    assert not find_hot_keys(spark.range(600_000).withColumn("id", F.col("id") % 100), "id")
+@pytest.mark.parametrize(("rows", "keys"), [(2_000_000, 20), (5_000, 1), (0, 1)])
+def test_keys_within_a_tasks_share_or_under_the_hot_size_are_not_hot(spark, rows, keys):
+    assert not find_hot_keys(probe(spark.range(rows).withColumn("id", F.col("id") % keys), "id"))
 
 
 def test_every_row_is_either_hot_or_not(spark):
     rows = literal_frame(spark, [(None,), (1,), (2,)], "key int")
     for values in [(), (1,), (None,), (None, 2)]:
-        hot = HotKeys("key", values)
+        hot = HotKeys("key", dict.fromkeys(values, 2))
         assert tuples(hot.hot_rows(rows)) == list(zip(values))
         assert tuples(hot.hot_rows(rows).union(hot.other_rows(rows))) == tuples(rows)
 

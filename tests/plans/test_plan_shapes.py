@@ -16,7 +16,7 @@ from riskloom.plans.signups import jobs as signups
 from riskloom.plans.signups.features import signup_features
 from riskloom.plans.sync import jobs as sync
 from riskloom.sources.landing import read_table
-from tests.support import physical_plan
+from tests.support import largest_task_share, physical_plan
 
 ROWS = 60_000
 
@@ -25,11 +25,6 @@ def steps(rows, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", physical_plan(rows), re.MULTILINE))
 
 
-def largest_task_share(rows):
-    sizes = rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize(
     ("job", "pushed"),
     [
@@ -69,11 +64,11 @@ def test_a_journal_entry_is_parsed_once(spark, sample_dir):
 
 
 @pytest.mark.usefixtures("large_cluster")
-@pytest.mark.parametrize("hot_spacing", [60_000_000, 1], ids=["steady", "burst"])
+@pytest.mark.parametrize("hot_spacing", [60_000_000, 1, 0], ids=["steady", "burst", "one instant"])
 def test_a_user_with_a_third_of_the_payments_is_spread_over_tasks(spark, hot_spacing):
     number, is_hot = F.col("id"), F.col("id") % 3 == 0
     microseconds = number * F.when(is_hot, hot_spacing).otherwise(60_000_000)
-    payments = spark.range(ROWS).select(
+    payments = spark.range(ROWS, numPartitions=64).select(
         F.when(is_hot, -1).otherwise(number % 5_000).alias("user_id"),
         F.timestamp_micros(microseconds).cast("timestamp_ntz").alias("created_at"),
         number.cast("decimal(12,2)").alias("amount"),

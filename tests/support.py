@@ -74,6 +74,11 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    sizes = rows.rdd.glom().map(len).collect()
+    return max(sizes) / sum(sizes)
+
+
 def failing_midway(rows: DataFrame) -> DataFrame:
     """The same rows, except that computing them fails in a task."""
     return rows.where(F.assert_true(F.spark_partition_id() < 0, "stopped for the test").isNull())
