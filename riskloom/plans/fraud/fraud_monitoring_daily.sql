@@ -1,6 +1,7 @@
 WITH counts AS (
     SELECT day, count(*) AS transaction_count,
-        count(*) FILTER (transaction_id IN (SELECT transaction_id FROM fraud_labels)) AS fraud_count,
+        count(*) FILTER (transaction_id IN (SELECT transaction_id FROM fraud_labels))
+            AS fraud_count,
         count(*) FILTER (transaction_id IN (
             SELECT transaction_id FROM fraud_labels WHERE fraud_source IN ('rule', 'ml_model')
         )) AS detected_count,

@@ -1,6 +1,6 @@
 """Each partner's referrals and commissions, which the service types loosely."""
 
-from collections.abc import Mapping
+from dataclasses import dataclass, field
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -8,18 +8,11 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.json_values import as_number, as_text, with_object
 from riskloom.functions.numbers import or_zero
-from riskloom.functions.rules import holds, translate
+from riskloom.functions.rules import translate
 from riskloom.operators.shaping import top_per_group
 
 # US dollars per unit of each currency that the service pays in.
-USD_RATES = {
-    "USD": Decimal("1"),
-    "EUR": Decimal("1.10"),
-    "GBP": Decimal("1.27"),
-    "CAD": Decimal("0.74"),
-    "AUD": Decimal("0.66"),
-    "JPY": Decimal("0.0067"),
-}
+USD_RATES = {"USD": 1.0, "EUR": 1.10, "GBP": 1.27, "CAD": 0.74, "AUD": 0.66, "JPY": 0.0067}
 
 COUNTS = {"signups": "referrals.signups", "customers": "referrals.customers"}
 AMOUNTS = {
@@ -43,21 +36,46 @@ _EXACT = "decimal(38,20)"
 _UNSIGNED_DECIMAL = r"(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
 
 
-def partner_figures(responses: DataFrame, rates: Mapping[str, Decimal] = USD_RATES) -> DataFrame:
+@dataclass(frozen=True)
+class ExchangeRates:
+    """US dollars per unit, by upper-case currency code."""
+
+    to_usd: dict[str, float] = field(default_factory=USD_RATES.copy)
+
+    def rate_of(self, currency: Column) -> Column:
+        """The rate as an exact decimal; null for a currency that is not listed."""
+        return translate(currency, {code: Decimal(str(rate)) for code, rate in self.to_usd.items()})
+
+
+DEFAULT_RATES = ExchangeRates()
+
+
+def partner_figures(responses: DataFrame, rates: ExchangeRates = DEFAULT_RATES) -> DataFrame:
     """One row per partner from its first usable detail response: counts, and amounts in USD.
 
     A currency without a rate is taken at par, and ``rate_found`` is false to show it.
     """
     details = responses.where(F.col("partner_id").isNotNull())
-    parsed = with_object(details, "body", BODY_WITH_BARE_AMOUNTS, "bare")
-    first = top_per_group(parsed.dropna(subset="bare.data"), "partner_id", 1, ["response_id"])
-    converted = {name: _in_usd(path, rates) for name, path in AMOUNTS.items()}
-    unknown = [holds(~_currency(path).isin(*rates)) for path in AMOUNTS.values()]
-    return with_object(first, "body", BODY_WITH_KEYED_AMOUNTS, "keyed").select(
+    usable = with_object(details, "body", BODY_WITH_BARE_AMOUNTS, "bare").dropna(subset="bare.data")
+    given = with_object(usable, "body", BODY_WITH_KEYED_AMOUNTS, "keyed").select(
+        "partner_id",
+        "response_id",
+        F.array(*[F.col(f"bare.data.{path}") for path in COUNTS.values()]).alias("counts"),
+        F.array(*map(_given_amount, AMOUNTS.values())).alias("amounts"),
+    )
+    currencies = F.array_compact("amounts.currency")
+    converted = given.withColumns(
+        {
+            "counts": F.transform("counts", _count),
+            "amounts": F.transform("amounts", lambda amount: _in_usd(amount, rates)),
+            "rate_found": F.forall(currencies, lambda code: rates.rate_of(code).isNotNull()),
+        }
+    )
+    return top_per_group(converted, "partner_id", 1, ["response_id"]).select(
         "partner_id",
-        *[_count(F.col(f"bare.data.{path}")).alias(name) for name, path in COUNTS.items()],
-        *[amount.alias(name) for name, amount in converted.items()],
-        (~F.greatest(*unknown)).alias("rate_found"),
+        *[F.col("counts")[at].alias(name) for at, name in enumerate(COUNTS)],
+        *[F.col("amounts")[at].alias(name) for at, name in enumerate(AMOUNTS)],
+        "rate_found",
     )
 
 
@@ -69,15 +87,19 @@ def _count(value: Column) -> Column:
     return F.when(value.isNull(), 0).otherwise(F.coalesce(as_number(value, "bigint"), from_text))
 
 
-def _currency(path: str) -> Column:
-    return F.upper(F.get(F.map_keys(f"keyed.data.{path}"), 0))
+def _given_amount(path: str) -> Column:
+    """The amount at ``path`` in both shapes: ``bare``, and its first ``currency`` and ``value``."""
+    return F.struct(
+        F.col(f"bare.data.{path}").alias("bare"),
+        F.upper(F.get(F.map_keys(f"keyed.data.{path}"), 0)).alias("currency"),
+        F.get(F.map_values(f"keyed.data.{path}"), 0).alias("value"),
+    )
 
 
-def _in_usd(path: str, rates: Mapping[str, Decimal]) -> Column:
-    keyed = F.get(F.map_values(f"keyed.data.{path}"), 0)
-    written = F.when(as_text(keyed).rlike(rf"\A[+-]?{_UNSIGNED_DECIMAL}\z"), as_text(keyed))
-    value = F.coalesce(
-        as_number(f"bare.data.{path}", _EXACT), as_number(keyed, _EXACT), written.try_cast(_EXACT)
-    )
-    rate = translate(_currency(path), rates, Decimal(1))
+def _in_usd(amount: Column, rates: ExchangeRates) -> Column:
+    text = as_text(amount["value"])
+    written = F.when(text.rlike(rf"\A[+-]?{_UNSIGNED_DECIMAL}\z"), text)
+    numbers = [as_number(amount[shape], _EXACT) for shape in ("bare", "value")]
+    value = F.coalesce(*numbers, written.try_cast(_EXACT))
+    rate = F.coalesce(rates.rate_of(amount["currency"]), F.lit(Decimal(1)))
     return or_zero(F.bround(F.bround(value, 2) * rate, 2)).cast("double")

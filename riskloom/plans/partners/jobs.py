@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.clock import DEFAULT_AS_OF
-from riskloom.plans.partners.details import COUNTS, partner_figures
+from riskloom.plans.partners.details import COUNTS, DEFAULT_RATES, ExchangeRates, partner_figures
 from riskloom.plans.partners.listings import first_listings
-from riskloom.plans.partners.publishing import partners_table, publish_partners
+from riskloom.plans.partners.publishing import flat_partners, partners_table, publish_partners
 from riskloom.sources.landing import read_table
 from riskloom.sources.warehouse import Warehouse
 
@@ -17,10 +17,11 @@ def partner_sync(
     data_dir: str,
     warehouse_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    rates: ExchangeRates = DEFAULT_RATES,
 ) -> DataFrame:
     """Publish the partner table from the latest pull, and return it."""
     warehouse = Warehouse.open(spark, warehouse_dir)
-    publish_partners(_responses(spark, data_dir), warehouse, as_of)
+    publish_partners(flat_partners(_responses(spark, data_dir), rates, as_of), warehouse)
     return partners_table(warehouse).read()
 
 
@@ -29,9 +30,11 @@ def partner_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_listings(_responses(spark, data_dir))
 
 
-def partner_amounts_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+def partner_amounts_usd(
+    spark: SparkSession, data_dir: str, rates: ExchangeRates = DEFAULT_RATES
+) -> DataFrame:
     """Each partner's revenue and commissions in US dollars."""
-    return partner_figures(_responses(spark, data_dir)).drop(*COUNTS)
+    return partner_figures(_responses(spark, data_dir), rates).drop(*COUNTS)
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:

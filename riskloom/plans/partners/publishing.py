@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import or_zero, percent_half_even
 from riskloom.functions.times import instant
-from riskloom.plans.partners.details import AMOUNTS, COUNTS, partner_figures
+from riskloom.plans.partners.details import AMOUNTS, COUNTS, ExchangeRates, partner_figures
 from riskloom.plans.partners.listings import first_listings
 from riskloom.sources.warehouse import Table, Warehouse
 
@@ -23,23 +23,23 @@ def partners_table(warehouse: Warehouse) -> Table:
     return warehouse.table("partners", PARTNERS_SCHEMA)
 
 
-def flat_partners(responses: DataFrame, now: datetime) -> DataFrame:
+def flat_partners(responses: DataFrame, rates: ExchangeRates, now: datetime) -> DataFrame:
     """Each listed partner with its figures, which are 0 if the service sent no details."""
     has_details = F.col("rate_found").isNotNull()
     figures = {name: F.when(has_details, F.col(name)).otherwise(0) for name in COUNTS | AMOUNTS}
     rate = F.when(F.col("signups") > 0, percent_half_even(or_zero("customers"), "signups"))
     return (
         first_listings(responses)
-        .join(partner_figures(responses), "partner_id", "left")
+        .join(partner_figures(responses, rates), "partner_id", "left")
         .withColumns(figures | {"conversion_rate": or_zero(rate), "extraction_date": instant(now)})
     )
 
 
-def publish_partners(responses: DataFrame, warehouse: Warehouse, now: datetime) -> None:
+def publish_partners(partners: DataFrame, warehouse: Warehouse) -> None:
     """Load the pull into a temporary table, then swap it in for the published one.
 
     Until the swap, readers see the previous pull. After it, neither that nor the temporary table
     is left.
     """
-    with warehouse.staged("partners", flat_partners(responses, now)) as loaded:
+    with warehouse.staged("partners", partners) as loaded:
         partners_table(warehouse).replace(loaded)

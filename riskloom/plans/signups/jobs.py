@@ -147,8 +147,8 @@ def signup_model_scoring(
             training.train_and_save(signups.where(is_past), store, [training.PRIMARY], settings)
         except NoTrainingRows:
             _log.warning("No labelled signups before the cutoff; scoring without a new model.")
-    scores = scoring.score_and_store(signups, warehouse, as_of, lists=settings.lists)
-    return scores.select(*scoring.VERDICT_COLUMNS)
+    scorer = scoring.choose_scorer(warehouse, settings.lists)
+    return scoring.score_and_store(signups, scorer, warehouse, as_of)
 
 
 def signup_rule_scoring(
@@ -160,11 +160,11 @@ def signup_rule_scoring(
 ) -> DataFrame:
     """Score JSON lines of requests by the fixed rules, and store the decisions."""
     warehouse = Warehouse.open(spark, warehouse_dir)
+    scorer = scoring.choose_scorer(warehouse, lists, use_model=False)
     lines = read_json_lines(spark, requests_json, f"{schemas.SIGNUPS}, {UNREADABLE_LINE} string")
     # Parsed once and in full, a line is either readable for both output tables or for neither.
     with cached(lines) as requests:
-        scores = scoring.score_and_store(requests, warehouse, as_of, use_model=False, lists=lists)
-    return scores.select(*scoring.VERDICT_COLUMNS)
+        return scoring.score_and_store(requests, scorer, warehouse, as_of)
 
 
 def _signups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Turning accepted requests into a fraud probability, a decision and the reasons for it."""
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,9 @@ from riskloom.plans.signups.watchlists import DEFAULT_WATCHLISTS, Watchlists
 from riskloom.sources.models import ModelStore
 from riskloom.sources.warehouse import Warehouse
 
+# Takes accepted requests and gives each its verdict and the reasons for it.
+Scorer = Callable[[DataFrame], DataFrame]
+
 SCORES_TABLE = "signup_scores"
 REJECTED_TABLE = "signup_requests_rejected"
 
@@ -82,26 +87,24 @@ def score_by_model(
     return _decide(model.score(inputs, "_chance"), version)
 
 
+def choose_scorer(
+    warehouse: Warehouse, lists: Watchlists = DEFAULT_WATCHLISTS, use_model: bool = True
+) -> Scorer:
+    """Score with the newest saved primary model, else the newest challenger, else the rules."""
+    store = ModelStore(warehouse)
+    if use_model and (version := store.newest(PRIMARY, CHALLENGER)):
+        return partial(score_by_model, model=store.load(version), version=version, lists=lists)
+    return partial(score_by_rules, lists=lists)
+
+
 def score_and_store(
-    requests: DataFrame,
-    warehouse: Warehouse,
-    scored_at: datetime,
-    use_model: bool = True,
-    lists: Watchlists = DEFAULT_WATCHLISTS,
+    requests: DataFrame, score: Scorer, warehouse: Warehouse, scored_at: datetime
 ) -> DataFrame:
-    """Replace the tables of scores and of rejected requests, and return the stored scores.
-
-    Uses the newest saved primary model, else the newest challenger, else the rules.
-    """
+    """Replace the tables of scores and of rejected requests, and return the stored verdicts."""
     accepted, rejected = validate(requests.drop("is_fraud"))
-    store = ModelStore(warehouse)
-    version = store.newest(PRIMARY, CHALLENGER) if use_model else None
-    if version:
-        scores = score_by_model(accepted, store.load(version), version, lists)
-    else:
-        scores = score_by_rules(accepted, lists)
-    stamped = scores.withColumn("scored_at", instant(scored_at))
-    return warehouse.publish_all({SCORES_TABLE: stamped, REJECTED_TABLE: rejected})[SCORES_TABLE]
+    scores = score(accepted).withColumn("scored_at", instant(scored_at))
+    stored = warehouse.publish_all({SCORES_TABLE: scores, REJECTED_TABLE: rejected})
+    return stored[SCORES_TABLE].select(*VERDICT_COLUMNS)
 
 
 def _explained(accepted: DataFrame, lists: Watchlists) -> DataFrame:

@@ -71,6 +71,10 @@ class DayRange:
         return F.when(day.between(self.start, self.end), index.cast("int"))
 
 
+def log_table(warehouse: Warehouse, table_name: str) -> Table:
+    return warehouse.table(f"backfill_log/{table_name}", LOG_SCHEMA)
+
+
 def with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", day_of("created_at"))
 
@@ -97,7 +101,7 @@ class Backfill:
     def of(cls, warehouse: Warehouse, table_name: str, source_schema: StructType) -> "Backfill":
         schema = StructType(list(source_schema)).add("day", "date")
         target = warehouse.table(table_name, schema, partition_by="day")
-        return cls(table_name, target, warehouse.table(f"backfill_log/{table_name}", LOG_SCHEMA))
+        return cls(table_name, target, log_table(warehouse, table_name))
 
     def run(self, source: DataFrame, span: DayRange) -> DataFrame:
         """Replace the days of ``span`` by the source's rows and report on each chunk.

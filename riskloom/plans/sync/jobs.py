@@ -152,6 +152,30 @@ def sync_stalled(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_A
     return control.stalled_days(_journalled_states(spark, data_dir), as_of)
 
 
+def warehouse_sync_status(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
+    """How far this library's own copy of a table got with each day."""
+    log = control.ControlLog.of(Warehouse.open(spark, warehouse_dir), table)
+    return control.mark_board(log.states())
+
+
+def warehouse_backfill_history(
+    spark: SparkSession, warehouse_dir: str, table: str, count: int = 10
+) -> DataFrame:
+    """This library's own latest backfills of a table, and how they stand."""
+    log = backfill.log_table(Warehouse.open(spark, warehouse_dir), table)
+    return backfill.recent_backfills(log.read(), count)
+
+
+def warehouse_query(
+    spark: SparkSession, warehouse_dir: str, tables: Sequence[str], sql: str
+) -> DataFrame:
+    """Run Spark SQL on warehouse tables, which become temporary views under their names."""
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    for name in tables:
+        warehouse.table(name).read().createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
 def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "activity_logs")
 

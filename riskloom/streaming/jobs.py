@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.plans.signups.scoring import choose_scorer
 from riskloom.plans.signups.watchlists import DEFAULT_WATCHLISTS, Watchlists
 from riskloom.sources import schemas
 from riskloom.sources.warehouse import Warehouse
@@ -34,11 +35,15 @@ def stream_signup_scores(
     warehouse_dir: str,
     settings: StreamSettings = DEFAULT_SETTINGS,
     lists: Watchlists = DEFAULT_WATCHLISTS,
+    use_model: bool = False,
 ) -> StreamingQuery:
-    """Decide on each arriving signup request by the fixed rules."""
+    """Decide on each arriving signup request by the fixed rules.
+
+    If told to use a model, it takes the newest one that is saved when the stream starts.
+    """
     warehouse = Warehouse.open(spark, warehouse_dir)
     requests = settings.read(spark, inbox, signups.REQUEST_SCHEMA)
-    writer = signups.decide_signups(requests, warehouse, lists)
+    writer = signups.decide_signups(requests, choose_scorer(warehouse, lists, use_model), warehouse)
     return settings.start(writer, warehouse, "signup_scores")
 
 

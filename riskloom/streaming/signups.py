@@ -1,4 +1,4 @@
-"""Rule-based decisions on signup requests as they arrive."""
+"""Decisions on signup requests as they arrive."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -6,8 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from riskloom.clock import utc_now
 from riskloom.functions.times import instant
 from riskloom.plans.signups.requests import validate
-from riskloom.plans.signups.scoring import score_by_rules
-from riskloom.plans.signups.watchlists import DEFAULT_WATCHLISTS, Watchlists
+from riskloom.plans.signups.scoring import Scorer
 from riskloom.session import cached
 from riskloom.sources import schemas
 from riskloom.sources.files import UNREADABLE_LINE
@@ -17,7 +16,7 @@ from riskloom.streaming.runtime import batch_table, store_batch
 REQUEST_SCHEMA = f"{schemas.SIGNUPS}, {UNREADABLE_LINE} string"
 DECISIONS_SCHEMA = """
     user_id bigint, fraud_probability double, risk_level string, decision string,
-    risk_flags array<string>, scored_at timestamp_ntz
+    model_version string, risk_flags array<string>, scored_at timestamp_ntz
 """
 
 
@@ -30,15 +29,13 @@ def rejections_table(warehouse: Warehouse) -> Table:
     return batch_table(warehouse, "signup_rejections_live", schema)
 
 
-def decide_signups(
-    requests: DataFrame, warehouse: Warehouse, lists: Watchlists = DEFAULT_WATCHLISTS
-) -> DataStreamWriter:
+def decide_signups(requests: DataFrame, score: Scorer, warehouse: Warehouse) -> DataStreamWriter:
     """Record one decision for each valid request, and set the others aside with their reasons."""
 
     def decide(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             accepted, rejected = validate(batch)
-            decisions = score_by_rules(accepted, lists).withColumn("scored_at", instant(utc_now()))
+            decisions = score(accepted).withColumn("scored_at", instant(utc_now()))
             store_batch(decisions_table(warehouse), decisions, batch_id)
             store_batch(rejections_table(warehouse), rejected, batch_id)
 

@@ -30,10 +30,14 @@ STATEMENTS = [
 USER_PROPERTIES = [
     *[None, "", "null", "[]", '"web"', '[{"source": "web"}]', '{"source": "web", "bro'],
     *['{"source": "web"}', '{"source": "w\\u0065b"}', '{"source": "Web "}', '{"source": 5}'],
-    *['{"source": null}', '{"source": {"a": "b"}}', '{"a": {"source": "inner"}}', "{'source': 'x'}"],
+    *['{"source": null}', '{"source": {"a": "b"}}', '{"a": {"source": "inner"}}'],
     *['{"source": "first", "source": "second"}', '{"source": "web"} tail', '{"source": ""}'],
+    "{'source': 'x'}",
+]
+JSON_COUNTS = [
+    *[None, 0, 3, 8, -5, 7.9, 800],
+    *["1,204", "-5", "18 people", "n/a", "1.2.3", ".5", True, []],
 ]
-JSON_COUNTS = [None, 0, 3, 8, -5, 7.9, 800, "1,204", "-5", "18 people", "n/a", "1.2.3", ".5", True, []]
 JSON_AMOUNTS = [
     *[None, 12, 2.675, -0.125, "10", [], {}, {"EUR": 10.55}, {"eur": "0.335"}, {"JPY": 750}],
     *[{"USD": 1, "AUD": 2}, {"XXX": 4.5}, {"GBP": "1,000"}, {"CAD": None}, {"CHF": [1]}, 1e-7],
@@ -74,6 +78,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         ]
 
     users, devices, transactions = _ids(45), _ids(70, hot=8), _ids(300, hot=6)
+    burst = rows(90, transaction_id=transactions, user_id=[1, 2], amount=AMOUNTS, created_at=BURST)
     return {
         "payments": with_copies(
             rows(
@@ -98,7 +103,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
                 created_at=TIMES,
                 _loaded_at=TIMES,
             )
-            + rows(90, transaction_id=transactions, user_id=[1, 2], amount=AMOUNTS, created_at=BURST)
+            + burst
         ),
         "app_users": rows(
             40,
@@ -277,9 +282,10 @@ def _responses(rows, objects) -> list[dict]:
         custom_fields=[None, [], "x", {"country": "DE", "website": 5}],
     )
     pages = [{"data": [*entries[at::15], None, "x"]} for at in range(15)]
+    referrals = objects(60, signups=JSON_COUNTS, customers=JSON_COUNTS, revenue=JSON_AMOUNTS)
     details = objects(
         150,
-        referrals=[[], *objects(60, signups=JSON_COUNTS, customers=JSON_COUNTS, revenue=JSON_AMOUNTS)],
+        referrals=[[], *referrals],
         commissions=[None, "x", *objects(30, paid=JSON_AMOUNTS, pending=JSON_AMOUNTS)],
     )
     errors = [{"error": "busy"}, {"data": None}, {"data": "x"}, {"data": {}}, {"data": []}]
@@ -292,4 +298,5 @@ def _responses(rows, objects) -> list[dict]:
 def _texts(documents: list[dict]) -> list[str | None]:
     """The documents as JSON, and some of them once more, cut off or with something after them."""
     whole = [json.dumps(document) for document in documents]
-    return [None, *whole, *[text[:-1] for text in whole[::15]], *[f"{text}]" for text in whole[::25]]]
+    damaged = [text[:-1] for text in whole[::15]] + [f"{text}]" for text in whole[::25]]
+    return [None, *whole, *damaged]

@@ -21,11 +21,11 @@ ACCOUNTS = [
     {"user_id": 2, "name": "Kept", "account_status": "Forgotten"},
     {"user_id": 3, "name": "Done", "account_status": "forgotten", "anonymized_at": "2024-01-01"},
 ]
+TO_ERASE = [(1, "Secret"), (1, None), (1, "ANONxSecret")]
+TO_KEEP = [(1, "ANON_X"), (2, "B"), (3, "C"), (None, "D")]
 CONTACTS = [
     {"version_id": at, "contact_id": at, "account_id": account, "name": name, "phone": "555-0100"}
-    for at, (account, name) in enumerate(
-        [(1, "Secret"), (1, None), (1, "ANONxSecret"), (1, "ANON_X"), (2, "B"), (3, "C"), (None, "D")]
-    )
+    for at, (account, name) in enumerate(TO_ERASE + TO_KEEP)
 ]
 
 

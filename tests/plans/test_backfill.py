@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from riskloom.clock import days_from
 from riskloom.plans.sync import jobs
-from riskloom.plans.sync.backfill import Backfill, DayRange, recent_backfills, with_day
+from riskloom.plans.sync.backfill import Backfill, DayRange, with_day
 from riskloom.sources.landing import read_table
 from riskloom.sources.warehouse import Table
 from tests.support import data_files, tuples
@@ -82,7 +82,7 @@ def test_a_dry_run_counts_and_writes_nothing(warehouse, run):
     assert not Path(warehouse.root).exists()
 
 
-def test_a_failed_backfill_is_logged_and_resumed_after_its_last_chunk(stale, run, monkeypatch):
+def test_a_failed_backfill_is_logged_and_later_resumed(stale, run, warehouse, monkeypatch):
     replace_partitions = Table.replace_partitions
 
     def fail(*_):
@@ -93,7 +93,8 @@ def test_a_failed_backfill_is_logged_and_resumed_after_its_last_chunk(stale, run
         monkeypatch.setattr(Table, "replace_partitions", fail)
 
     def history():
-        return tuples(recent_backfills(stale.log.read()), "status", "rows_affected", "error_message")
+        backfills = jobs.warehouse_backfill_history(warehouse.spark, warehouse.root, "payments")
+        return tuples(backfills, "status", "rows_affected", "error_message")
 
     monkeypatch.setattr(Table, "replace_partitions", write_once)
     with pytest.raises(OSError):

@@ -66,7 +66,10 @@ def test_a_payment_repeats_per_label_unless_only_the_latest_is_wanted(spark, lan
 
 
 def test_an_account_is_new_for_six_days_as_of_the_given_time(spark, landing):
-    users = [{"user_id": 1, "created_at": "2025-01-03 23:59"}, {"user_id": 2, "created_at": "2025-01-04"}]
+    users = [
+        {"user_id": 1, "created_at": "2025-01-03 23:59"},
+        {"user_id": 2, "created_at": "2025-01-04 00:00"},
+    ]
     dimension = jobs.dim_users(spark, landing(app_users=users), datetime(2025, 1, 10))
     assert tuples(dimension, "account_age_days", "risk_score") == [(6, 15), (7, 0)]
 
@@ -114,7 +117,9 @@ def test_labels_detected_after_the_cutoff_do_not_move_a_probability(spark, landi
 
     def scores(*detections):
         labels = [
-            {"transaction_id": number, "detected_at": at} for numbers, at in detections for number in numbers
+            {"transaction_id": number, "detected_at": at}
+            for numbers, at in detections
+            for number in numbers
         ]
         data_dir = landing(
             payments=tables["payments"] + past, devices=tables["devices"], fraud_labels=labels

@@ -13,7 +13,8 @@ def campaigns(*mailings):
 
 def test_the_stats_are_replaced_unless_nothing_was_sent(spark, landing, warehouse):
     def rebuild(*mailings):
-        stats = jobs.sending_stats_30d(spark, landing(mailings=campaigns(*mailings)), warehouse.root)
+        data_dir = landing(mailings=campaigns(*mailings))
+        stats = jobs.sending_stats_30d(spark, data_dir, warehouse.root)
         return tuples(stats, "account_id", "emails_30d")
 
     assert rebuild((1, "sent", "2024-06-30")) == [(1, 1)]

@@ -6,7 +6,8 @@ import pytest
 
 from riskloom.clock import DEFAULT_AS_OF
 from riskloom.plans.partners import jobs
-from riskloom.plans.partners.publishing import partners_table, publish_partners
+from riskloom.plans.partners.details import ExchangeRates
+from riskloom.plans.partners.publishing import flat_partners, partners_table, publish_partners
 from riskloom.sources.landing import read_table
 from tests.support import data_files, failing_midway, tuples
 
@@ -25,7 +26,8 @@ def test_the_listing_on_the_lowest_page_wins(spark, landing):
         page(1, {"id": 7, "surname": "First"}, {"id": 7, "name": "Second"}, {"id": 7.5}),
     )
     directory = jobs.partner_directory(spark, landing(partner_responses=pull))
-    assert tuples(directory, "partner_id", "name", "first_page", "listings") == [("7", "First", 1, 3)]
+    shown = ("partner_id", "name", "first_page", "listings")
+    assert tuples(directory, *shown) == [("7", "First", 1, 3)]
 
 
 def test_amounts_are_converted_in_exact_decimals(spark, landing):
@@ -48,12 +50,20 @@ def test_amounts_are_converted_in_exact_decimals(spark, landing):
     assert {row[0]: row[1:] for row in found} == expected
 
 
+def test_the_rates_of_the_day_can_be_passed(spark, landing):
+    body = json.dumps({"data": {"commissions": {"paid": {"CHF": 10}, "pending": {"EUR": 10}}}})
+    data_dir = landing(partner_responses=responses({"partner_id": "p", "body": body}))
+    amounts = jobs.partner_amounts_usd(spark, data_dir, ExchangeRates({"CHF": 1.1234}))
+    assert tuples(amounts) == [("p", 0.0, 11.23, 10.0, False)]
+
+
 def test_the_published_table_is_swapped_whole_or_not_at_all(spark, landing, odd_dir, warehouse):
     jobs.partner_sync(spark, odd_dir, warehouse.root)
-    jobs.partner_sync(spark, landing(partner_responses=responses(page(1, {"id": 1}))), warehouse.root)
+    next_pull = landing(partner_responses=responses(page(1, {"id": 1})))
+    jobs.partner_sync(spark, next_pull, warehouse.root)
     broken_pull = failing_midway(read_table(spark, odd_dir, "partner_responses"))
     with pytest.raises(Exception, match="stopped for the test"):
-        publish_partners(broken_pull, warehouse, DEFAULT_AS_OF)
+        publish_partners(flat_partners(broken_pull, ExchangeRates(), DEFAULT_AS_OF), warehouse)
 
     published = partners_table(warehouse)
     assert tuples(published.read(), "partner_id", "signups") == [("1", 0)]

@@ -53,6 +53,6 @@ def test_a_key_may_have_several_columns(spark, data_dir):
 
 
 def test_rows_differ_when_a_value_moves_to_another_column(spark, landing):
-    variants = [{"os_name": "ab"}, {"os_version": "ab"}, {"os_name": "a", "os_version": "b"}, {}, {}]
-    data_dir = landing(devices=[row | {"device_id": 1} for row in variants])
+    variants = [{"os_name": "ab"}, {"os_version": "ab"}, {"os_name": "a", "os_version": "b"}]
+    data_dir = landing(devices=[row | {"device_id": 1} for row in [*variants, {}, {}]])
     assert tuples(jobs.duplicate_keys(spark, data_dir)) == [("devices", "1", 5, 4)]

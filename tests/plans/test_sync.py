@@ -60,7 +60,7 @@ def test_a_stop_before_recording_neither_loses_nor_doubles_rows(spark, odd_dir,
 def test_a_day_without_rows_finishes_at_zero(spark, landing, warehouse):
     data_dir = landing(activity_logs=events("2024-01-02", "2024-01-02", "2024-01-03"))
     jobs.activity_log_sync(spark, data_dir, warehouse.root, datetime(2024, 1, 3, 9), NEW_YEAR)
-    states = incremental.activity_archive(warehouse).log.states()
+    states = jobs.warehouse_sync_status(spark, warehouse.root, "activity_logs_archive")
     assert tuples(states, *Progress._fields) == [(NEW_YEAR, 0, True), (date(2024, 1, 2), 1, True)]
 
 
@@ -86,6 +86,13 @@ def test_the_timeline_is_stored_by_month_in_time_order(spark, odd_dir, warehouse
         assert {f"yyyymm={time:%Y%m}" for time, _ in keys} == {file.parent.name}
 
 
+def test_stored_tables_can_be_queried_with_sql(spark, warehouse):
+    warehouse.publish_all({"small": spark.range(3), "large": spark.range(5)})
+    query = "SELECT id FROM large ANTI JOIN small USING (id)"
+    found = jobs.warehouse_query(spark, warehouse.root, ["small", "large"], query)
+    assert tuples(found) == [(3,), (4,)]
+
+
 @pytest.mark.parametrize(
     ("states", "revisit_unfinished", "expected"),
     [

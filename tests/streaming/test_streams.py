@@ -1,4 +1,4 @@
-"""Whatever the order of arrival, restarts and repeated batches, a stream ends at the batch result."""
+"""Despite any order of arrival, restarts and repeated batches, streams reach the batch result."""
 
 import json
 from datetime import datetime
@@ -9,6 +9,8 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 
+from riskloom.plans.signups.jobs import signup_model_scoring
+from riskloom.plans.signups.training import PRIMARY, TrainingSettings
 from riskloom.sql_files import load_sql
 from riskloom.streaming import activity, audit, jobs, signups, totals, velocity
 from riskloom.streaming.runtime import BATCH_ID, StreamSettings
@@ -130,7 +132,8 @@ def test_chargebacks_may_arrive_before_any_payment(spark, warehouse, new_inbox):
     payments, chargebacks = new_inbox(), new_inbox()
 
     def rates():
-        jobs.stream_chargeback_alerts(spark, payments, chargebacks, warehouse.root).awaitTermination()
+        stream = jobs.stream_chargeback_alerts(spark, payments, chargebacks, warehouse.root)
+        stream.awaitTermination()
         return tuples(totals.chargeback_rates_table(warehouse).read().drop("day"))
 
     chargeback = {"chargeback_id": "c", "chargeback_date": "2024-01-01"}
@@ -142,6 +145,16 @@ def test_chargebacks_may_arrive_before_any_payment(spark, warehouse, new_inbox):
         assert rates() == [expected]
 
 
+def test_a_stream_scores_with_a_saved_model_as_the_batch_job_does(spark, odd_dir, warehouse):
+    stumps = TrainingSettings(trees=2, depth=1, min_leaf_rows=1)
+    expected = signup_model_scoring(spark, odd_dir, warehouse.root, settings=stumps)
+    stream = jobs.stream_signup_scores(spark, f"{odd_dir}/signups*", warehouse.root, use_model=True)
+    stream.awaitTermination()
+    shown = ("user_id", "fraud_probability", "decision", "model_version")
+    assert tuples(signups.decisions_table(warehouse).read(), *shown) == tuples(expected, *shown)
+    assert expected.first().model_version.startswith(PRIMARY)
+
+
 def test_a_running_stream_of_json_sets_bad_requests_aside(spark, warehouse, new_inbox):
     # Made-up requests: one valid, one without an address, and one cut off.
     valid = {"user_id": 1, "email": "a@b.example", "ip_address": "192.0.2.1"}
