@@ -27,7 +27,10 @@ def money_mean(amount: ColumnOrName) -> Column:
 
 
 def to_cents(amount: ColumnOrName) -> Column:
-    """Money as an integer, which windows add several times faster than a wide decimal."""
+    """Money as an integer, which Spark adds much faster than a wide decimal.
+
+    Sums of these are exact up to 9e16 currency units.
+    """
     return (as_column(amount) * 100).cast("bigint")
 
 

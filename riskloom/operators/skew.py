@@ -30,7 +30,7 @@ _SIGHTINGS = 100
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``column`` to spread out, each with the number of tasks that it can fill."""
+    """The values of ``column`` to spread out, each with its number of pieces."""
 
     column: str
     pieces: dict[object, int]
@@ -75,14 +75,19 @@ def probe(rows: DataFrame, column: str) -> DataFrame:
 
 
 def find_hot_keys(probed: DataFrame) -> HotKeys:
-    """The values in a probe, null included, that exceed both the hot size and a task's share."""
+    """The values in a probe, null included, that exceed both the hot size and a task's share.
+
+    Each gets pieces of half such a share.
+    """
     spark, (column,) = probed.sparkSession, probed.columns
-    # The rollup's total of all keys is the largest count, so it comes first.
     sizes = probed.rollup(column).agg(F.count("*").alias("seen"), F.grouping_id().alias("is_total"))
-    largest = sizes.orderBy(F.desc("seen"), F.desc("is_total")).take(1 + MAX_HOT_KEYS)
-    share = largest[0].seen / shuffle_partitions(spark) if largest else 0
-    limit = max(share, min(_hot_key_rows(spark), _SIGHTINGS))
-    hot = {value: math.ceil(2 * seen / share) for value, seen, _ in largest[1:] if seen > limit}
+    large = sizes.where(F.col("seen") > min(_hot_key_rows(spark), _SIGHTINGS))
+    found = large.orderBy(F.desc("is_total"), F.desc("seen")).take(1 + MAX_HOT_KEYS)
+    if not found:
+        return HotKeys(column, {})
+    total, *keys = found
+    share = total.seen / shuffle_partitions(spark)
+    hot = {value: math.ceil(2 * seen / share) for value, seen, _ in keys if seen > share}
     return HotKeys(column, hot)
 
 

@@ -32,7 +32,6 @@ class PersonalTable:
     name: str
     fields: tuple[str, ...]
     account_column: str = "account_id"
-    partition_by: str | None = None
 
     def __post_init__(self) -> None:
         if not self.fields:
@@ -82,7 +81,7 @@ def erase_pending_accounts(
     The accounts are marked last and erased rows are skipped, so a stopped run can be repeated.
     Pseudonyms are computed where they are written, so there is no mapping to leak.
     """
-    accounts = warehouse.table(policy.accounts_table)
+    accounts = warehouse.existing_table(policy.accounts_table)
     is_pending = (F.col("account_status") == "forgotten") & F.col("anonymized_at").isNull()
     pending = accounts.read().where(is_pending).select("user_id")
     changed = {}
@@ -90,7 +89,7 @@ def erase_pending_accounts(
         replacements = pseudonyms(F.col(table.account_column), policy.salt)
         witness = F.col(table.fields[0])
         is_erased = holds(witness.startswith(NAME_PREFIX) | witness.startswith(EMAIL_PREFIX))
-        changed[table.name] = warehouse.table(table.name, partition_by=table.partition_by).update(
+        changed[table.name] = warehouse.existing_table(table.name).update(
             pending.toDF(table.account_column),
             {field: replacements[kind_of(field)] for field in table.fields},
             where=~is_erased,

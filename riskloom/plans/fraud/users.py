@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import money_mean, money_sum
+from riskloom.functions.numbers import from_cents, ratio, to_cents
 from riskloom.functions.rules import first_match, holds, points
 from riskloom.functions.times import calendar_days
 from riskloom.plans.fraud.staging import FraudSources
@@ -74,14 +74,6 @@ def user_dimension(sources: FraudSources, today: date) -> DataFrame:
 def _profiles_with_signals(sources: FraudSources, today: date) -> DataFrame:
     """Each source is reduced to one row per user before the joins, so none multiplies another and
     a busy user weighs no more than any other."""
-    spending = sources.payments.groupBy("user_id").agg(
-        F.count("*").alias("total_transactions"),
-        F.count_if("is_successful").alias("successful_transactions"),
-        money_sum("amount").alias("total_amount"),
-        money_mean("amount").alias("avg_amount"),
-        F.count_distinct("country_code").alias("unique_countries"),
-        F.count_distinct("device_id").alias("unique_devices"),
-    )
     findings = sources.labels.groupBy("user_id").agg(
         F.count("*").alias("fraud_count"),
         F.count_if("is_confirmed").alias("confirmed_fraud_count"),
@@ -95,6 +87,26 @@ def _profiles_with_signals(sources: FraudSources, today: date) -> DataFrame:
     users = sources.users.withColumnRenamed("created_at", "registered_at").select(
         "user_id", *_PROFILE, calendar_days("registered_at", F.lit(today)).alias("account_age_days")
     )
-    for totals in (spending, findings, equipment):
+    for totals in (_spending(sources.payments), findings, equipment):
         users = users.join(totals, "user_id", "left").fillna(0, totals.drop("user_id").columns)
     return users
+
+
+def _spending(payments: DataFrame) -> DataFrame:
+    """Spark triples its input for two distinct counts, so payments are first reduced to each
+    user's combinations of country and device."""
+    combinations = payments.groupBy("user_id", "country_code", "device_id").agg(
+        F.count("*").alias("payments"),
+        F.count_if("is_successful").alias("successes"),
+        F.sum(to_cents("amount")).alias("cents"),
+        F.count("amount").alias("priced"),
+    )
+    total = from_cents(F.sum("cents"))
+    return combinations.groupBy("user_id").agg(
+        F.sum("payments").alias("total_transactions"),
+        F.sum("successes").alias("successful_transactions"),
+        total.alias("total_amount"),
+        ratio(total, F.sum("priced")).alias("avg_amount"),
+        F.count_distinct("country_code").alias("unique_countries"),
+        F.count_distinct("device_id").alias("unique_devices"),
+    )

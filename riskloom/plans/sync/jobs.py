@@ -74,7 +74,7 @@ def database_table_export(
     spark: SparkSession, warehouse_dir: str, table: str, database: Database, target: str
 ) -> DataFrame:
     """Append a warehouse table to a table of a database, and return the rows that were sent."""
-    rows = nested_as_json(Warehouse.open(spark, warehouse_dir).table(table).read())
+    rows = nested_as_json(Warehouse.open(spark, warehouse_dir).existing_table(table).read())
     database.append(rows, target)
     return rows
 
@@ -172,7 +172,7 @@ def warehouse_query(
     """Run Spark SQL on warehouse tables, which become temporary views under their names."""
     warehouse = Warehouse.open(spark, warehouse_dir)
     for name in tables:
-        warehouse.table(name).read().createOrReplaceTempView(name)
+        warehouse.existing_table(name).read().createOrReplaceTempView(name)
     return spark.sql(sql)
 
 

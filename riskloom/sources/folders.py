@@ -73,13 +73,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def any_child(spark: SparkSession, folder: str) -> str | None:
-    """The path of one entry of ``folder``, if it has any."""
-    file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
-        return None
-    entries = file_system.listStatusIterator(path)
-    return entries.next().getPath().toString() if entries.hasNext() else None
+def any_child(spark: SparkSession, folder: str, pattern: str = "*") -> str | None:
+    """The name of one entry of ``folder`` that matches ``pattern``, if there is any."""
+    file_system, path = _locate(spark, f"{folder}/{pattern}")
+    matches = file_system.globStatus(path)
+    return matches[0].getPath().getName() if matches else None
 
 
 def create_marker(spark: SparkSession, location: str) -> None:

@@ -120,8 +120,9 @@ class Table:
                 name: F.when(F.col("_listed") & where, value).otherwise(F.col(name))
                 for name, value in assignments.items()
             }
-            updated = lookup_join(self.read_partitions(due), listed, key)
-            self.replace_partitions(updated.withColumns(changes).drop("_listed"), due)
+            stored = self.read_partitions(due)
+            updated = lookup_join(stored, listed, key).withColumns(changes)
+            self.replace_partitions(updated.select(stored.columns), due)
         return sum(due.values())
 
     def _partition_value(self) -> Column:
@@ -141,7 +142,7 @@ class Table:
     def _was_passed_over(self, folder: str, old_file: str | None) -> bool:
         if old_file is None:
             return not path_exists(self.spark, folder)
-        return path_exists(self.spark, old_file)
+        return path_exists(self.spark, f"{folder}/{old_file}")
 
     def _folder(self, value: object) -> str:
         return f"{self.path}/{self._folder_column}={value}"
@@ -151,6 +152,8 @@ class Table:
         return self.partition_by or _EDITION
 
     def _arrange(self, rows: DataFrame, clustered: bool) -> DataFrame:
+        if (stored := _stored_layout(self.spark, self.path)) not in (None, self._folder_column):
+            raise ValueError(f"{self.path} is stored by {stored}, not by {self._folder_column}.")
         if self.schema is not None:
             rows = rows.to(as_struct(self.schema))
         if not self.partition_by:
@@ -186,6 +189,13 @@ class Warehouse:
     ) -> Table:
         return Table(self.spark, self.path(name), schema, partition_by, tuple(sort_by))
 
+    def existing_table(self, name: str) -> Table:
+        """A table that is stored already, with the schema and the partition column that it has."""
+        column = _stored_layout(self.spark, self.path(name))
+        if column is None:
+            raise ValueError(f"There is no table {name} in {self.root}.")
+        return self.table(name, partition_by=None if column == _EDITION else column)
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace the table ``name`` and return it as stored."""
         table = self.table(name, rows.schema)
@@ -203,3 +213,9 @@ class Warehouse:
         with scratch_folder(self.spark, f"_staging-{name}", self.root) as folder:
             rows.write.mode("append").parquet(folder)
             yield self.spark.read.schema(rows.schema).parquet(folder)
+
+
+def _stored_layout(spark: SparkSession, path: str) -> str | None:
+    """The column that the folders of the table at ``path`` are named after, if it has any."""
+    folder = any_child(spark, path, "*=*")
+    return folder and folder.partition("=")[0]

@@ -77,4 +77,4 @@ def stream_chargeback_alerts(
     payments = settings.read(spark, payments_inbox, schemas.PAYMENTS)
     chargebacks = settings.read(spark, chargebacks_inbox, schemas.CHARGEBACKS)
     writer = totals.track_chargeback_rates(payments, chargebacks, warehouse)
-    return settings.start(writer, warehouse, "chargeback_alerts")
+    return settings.start(writer, warehouse, "chargeback_alerts", totals.DAILY_STATE_PARTITIONS)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from riskloom.session import SHUFFLE_PARTITIONS, session_settings
 from riskloom.sources.files import CSV_READ_OPTIONS, JSON_READ_OPTIONS
 from riskloom.sources.warehouse import Table, Warehouse
 
@@ -28,11 +29,23 @@ class StreamSettings:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.options(**_READ_OPTIONS.get(self.file_format, {})).load(str(inbox))
 
-    def start(self, writer: DataStreamWriter, warehouse: Warehouse, name: str) -> StreamingQuery:
-        """Start the stream ``name``, from where it last stopped in this warehouse."""
+    def start(
+        self,
+        writer: DataStreamWriter,
+        warehouse: Warehouse,
+        name: str,
+        state_partitions: int | None = None,
+    ) -> StreamingQuery:
+        """Start the stream ``name``, from where it last stopped in this warehouse.
+
+        Every batch commits every partition of the state, so a stream with little state should ask
+        for fewer ``state_partitions`` than the session's shuffles have. The first start decides.
+        """
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         progress = warehouse.path(f"stream_progress/{name}")
-        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+        sizing = {SHUFFLE_PARTITIONS: str(state_partitions)} if state_partitions else {}
+        with session_settings(warehouse.spark, sizing):
+            return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
 DEFAULT_SETTINGS = StreamSettings()

@@ -17,6 +17,9 @@ from riskloom.plans.mailings.campaigns import COUNTS_SCHEMA, MONTHLY_KEYS, month
 from riskloom.session import cached
 from riskloom.sources.warehouse import Table, Warehouse
 
+# Enough for a state of one row per day, which tasks send already counted.
+DAILY_STATE_PARTITIONS = 4
+
 RATES_SCHEMA = """
     day date, transaction_count bigint, chargeback_count bigint, chargeback_rate double,
     alert boolean

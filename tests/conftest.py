@@ -3,10 +3,10 @@ import os
 import pytest
 
 from riskloom.operators.skew import HOT_KEY_ROWS_SETTING
-from riskloom.session import build_session
+from riskloom.session import build_session, session_settings
 from riskloom.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
-from tests.support import session_settings, write_landing_tables
+from tests.support import write_landing_tables
 
 
 @pytest.fixture(scope="session")
@@ -63,7 +63,12 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def small_hot_keys(spark):
     """Treats keys of a few rows as hot, so that small tables take the paths meant for skew."""
-    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "20"}):
+    settings = {
+        HOT_KEY_ROWS_SETTING: "20",
+        "spark.sql.shuffle.partitions": "24",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, settings):
         yield
 
 

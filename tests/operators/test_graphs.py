@@ -5,8 +5,9 @@ from random import Random
 import pytest
 
 from riskloom.operators.graphs import connected_components, shortest_hops
+from riskloom.session import session_settings
 from riskloom.sources.literals import literal_frame
-from tests.support import session_settings, tuples
+from tests.support import tuples
 
 EDGES = "src bigint, dst bigint"
 

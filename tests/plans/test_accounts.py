@@ -60,9 +60,9 @@ def test_pending_accounts_and_their_contacts_are_erased_once(stored):
 
 
 def test_accounts_stay_pending_until_every_table_is_erased(spark, stored):
-    tickets = PersonalTable("tickets", ("customer_name", "customer_email"), "owner", "month")
+    tickets = PersonalTable("tickets", ("customer_name", "customer_email"), "owner")
     policy = ErasurePolicy((PersonalTable("contact_versions", ("name",)), tickets))
-    with pytest.raises(Exception, match="tickets"):
+    with pytest.raises(ValueError, match="no table tickets"):
         erase(stored, policy=policy)
 
     schema = "owner bigint, customer_name string, customer_email string, month int"

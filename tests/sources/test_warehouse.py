@@ -78,6 +78,12 @@ def test_an_update_needs_both_the_key_and_the_condition(spark, table):
     assert tuples(table.read()) == [(1, 1, "x"), *STORED[1:]]
 
 
+def test_an_update_keeps_the_order_of_the_columns(warehouse, frame):
+    keys = warehouse.publish("t", frame(*STORED)).select("id")
+    warehouse.existing_table("t").update(keys, {"value": F.lit("x")})
+    assert warehouse.existing_table("t").read().columns == ["month", "id", "value"]
+
+
 def test_changes_leave_the_files_of_other_partitions_alone(warehouse, frame):
     table = warehouse.table("t", SCHEMA, partition_by="month")
     table.append(frame(*STORED))
@@ -87,6 +93,14 @@ def test_changes_leave_the_files_of_other_partitions_alone(warehouse, frame):
     assert data_files(f"{table.path}/month=1") == untouched
 
 
+def test_a_table_cannot_be_written_in_another_layout(table, warehouse, frame):
+    with pytest.raises(ValueError, match="not by id"):
+        warehouse.table("t", SCHEMA, partition_by="id").append(frame(*STORED))
+    found = warehouse.existing_table("t")
+    assert found.partition_by == table.partition_by
+    assert tuples(found.read(), "month", "id", "value") == STORED
+
+
 def test_a_staging_table_is_dropped_also_after_a_failure(warehouse, frame):
     with pytest.raises(InterruptedError), warehouse.staged("t", frame(*STORED)) as staged:
         assert tuples(staged) == STORED

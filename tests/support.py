@@ -1,8 +1,7 @@
 """Building small inputs and reading results."""
 
 import re
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
 
@@ -82,18 +81,3 @@ def largest_task_share(rows: DataFrame) -> float:
 def failing_midway(rows: DataFrame) -> DataFrame:
     """The same rows, except that computing them fails in a task."""
     return rows.where(F.assert_true(F.spark_partition_id() < 0, "stopped for the test").isNull())
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
