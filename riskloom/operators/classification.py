@@ -74,12 +74,14 @@ def _thresholds(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     those at or above it. Rows without a usable score or label are left out."""
     score, label = F.col("score"), F.col("label")
     usable = scored.where(score.isNotNull() & ~F.isnan(score) & label.isNotNull())
+    positives, negatives, downward = F.count_if(label), F.count_if(~label), (-score).alias("order")
     counts = usable.groupBy(*keys, "score").agg(
-        F.count_if(label).alias("positives"), F.count_if(~label).alias("negatives")
+        downward,
+        *[positives.alias(name) for name in ("positives", "hits")],
+        *[negatives.alias(name) for name in ("negatives", "alarms")],
     )
-    sliced = even_slicer(usable, "score").transform(counts)
-    running = {"hits": F.col("positives"), "alarms": F.col("negatives")}
-    return running_totals(sliced, keys, score.desc(), -F.col(SLICE_NUMBER), running)
+    sliced = even_slicer(usable.select(downward), "order").transform(counts)
+    return running_totals(sliced, keys, SLICE_NUMBER, "order", ["hits", "alarms"])
 
 
 def _precision_recall_f1(hits: Column, alarms: Column, positives: Column) -> list[Column]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import or_zero
 from riskloom.functions.times import MICROSECOND, epoch_microseconds
 from riskloom.operators.joins import salted_join
+from riskloom.operators.shaping import stack
 from riskloom.operators.skew import SLICE_NUMBER, even_slicer, find_hot_keys, probe
 from riskloom.session import cached
 
@@ -31,37 +32,25 @@ class Total:
 
 
 def running_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order_by: Column,
-    slice_by: Column,
-    values: Mapping[str, Column],
+    rows: DataFrame, keys: Sequence[str], slice_by: str, order_by: str, values: Sequence[str]
 ) -> DataFrame:
-    """Add each of ``values`` summed up to the row, ties included, within the row's ``keys``.
+    """Turn the ``values`` into their sums up to the row, ties included, within its ``keys``.
 
-    ``slice_by`` cuts the order into ascending slices that are summed in parallel; only the slice
-    totals of a key meet in one task. Each value also gets a column ``<name>_overall`` with its sum
-    over the whole key.
+    ``slice_by`` cuts the order, which has no nulls, into ascending slices that are summed in
+    parallel; only the slice totals of a key meet in one task. Each value also gets a column
+    ``<name>_overall`` with its sum over the whole key.
     """
-    sliced = rows.withColumn("_slice", F.struct(*keys, slice_by.cast("bigint").alias("_number")))
-    by_key = Window.partitionBy(*[f"_slice.{key}" for key in keys]).orderBy("_slice._number")
+    by_key = Window.partitionBy(*keys).orderBy(slice_by)
     earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
     every = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    balances = (
-        sliced.groupBy("_slice")
-        .agg(*[F.sum(value).alias(name) for name, value in values.items()])
-        .select(
-            "_slice",
-            *[or_zero(F.sum(name).over(earlier)).alias(f"_before_{name}") for name in values],
-            *[F.sum(name).over(every).alias(f"{name}_overall") for name in values],
-        )
+    openings = rows.groupBy(slice_by, *keys).agg(
+        *[F.sum(F.sum(name)).over(earlier).alias(name) for name in values],
+        *[F.sum(F.sum(name)).over(every).alias(f"{name}_overall") for name in values],
     )
-    so_far = Window.partitionBy("_slice").orderBy(order_by)
-    sums = {
-        name: F.col(f"_before_{name}") + F.sum(value).over(so_far) for name, value in values.items()
-    }
-    helpers = ["_slice", *[f"_before_{name}" for name in values]]
-    return sliced.join(balances, "_slice").withColumns(sums).drop(*helpers)
+    # An opening row has no place in the order, so it leads its slice.
+    so_far = Window.partitionBy(slice_by, *keys).orderBy(order_by)
+    sums = {name: F.sum(name).over(so_far) for name in openings.drop(slice_by, *keys).columns}
+    return stack([rows, openings]).withColumns(sums).where(F.col(order_by).isNotNull())
 
 
 def keyed_totals(
@@ -122,25 +111,25 @@ def _totals_by_slices(rows: DataFrame, key: str, totals: Mapping[str, Total]) ->
         when = (F.col("_at") + delay).alias("_at")
         return F.struct(when, F.lit(delay == 0).alias("_is_arrival"), *amounts)
 
-    # Inside a struct, a null key joins like any other.
-    keyed = rows.withColumn("_key", F.struct(key))
     entries = (
-        keyed.groupBy("_key", "_at")
+        rows.groupBy("_at", key)
         .agg(*[or_zero(F.sum(total.value)).alias(name) for name, total in totals.items()])
-        .select("_key", F.inline(F.array(*map(entry, delays))))
+        .select(key, F.inline(F.array(*map(entry, delays))))
     )
     entry_times = F.explode(F.array(*[F.col("_at") + delay for delay in delays])).alias("_at")
     with cached(probe(rows, "_at")) as times:
         hot_instants = find_hot_keys(times)
         sliced = even_slicer(times.select(entry_times), "_at").transform(entries)
-    amounts = {name: F.col(name) for name in totals}
-    balances = running_totals(sliced, ["_key"], F.col("_at"), F.col(SLICE_NUMBER), amounts)
+    balances = running_totals(sliced, [key], SLICE_NUMBER, "_at", list(totals))
     results = [
         F.col(f"{name}_overall" if total.span is None else name).alias(name)
         for name, total in totals.items()
     ]
-    by_instant = balances.where("_is_arrival").select("_key", "_at", *results)
-    return salted_join(keyed, by_instant, ["_key", "_at"], "inner", hot_instants).drop("_key")
+    # Inside a struct, a null key joins like any other.
+    wrapped = F.struct(key).alias("_key")
+    by_instant = balances.where("_is_arrival").select("_at", wrapped, *results)
+    keyed = rows.select("*", wrapped)
+    return salted_join(keyed, by_instant, ["_at", "_key"], "inner", hot_instants).drop("_key")
 
 
 def with_previous(rows: DataFrame, key: str, position: str, columns: Sequence[str]) -> DataFrame:
@@ -150,28 +139,25 @@ def with_previous(rows: DataFrame, key: str, position: str, columns: Sequence[st
     which one is kept. ``previous`` is null in a key's first row.
     """
     hot = find_hot_keys(probe(rows, key))
-    ordinary, crowded = hot.other_rows(rows), hot.hot_rows(rows)
-    current = F.struct(position, *columns)
-    linked = ordinary.withColumn(
-        "previous", F.lag(current).over(Window.partitionBy(key).orderBy(position))
-    ).where(~F.col(f"previous.{position}").eqNullSafe(F.col(position)))
+    own_values = F.struct(position, *columns).alias("previous")
+    linked = _shift_previous(hot.other_rows(rows).select("*", own_values), [key], position)
     if not hot:
         return linked
 
-    sliced = (
-        even_slicer(probe(crowded, position), position)
-        .transform(crowded.distinct())
-        .withColumn("_slice", F.struct(key, F.col(SLICE_NUMBER).cast("bigint").alias("_number")))
-    )
-    slices = Window.partitionBy(f"_slice.{key}").orderBy("_slice._number")
-    handovers = (
-        sliced.groupBy("_slice")
-        .agg(F.max_by(current, position).alias("_last"))
-        .select("_slice", F.lag("_last").over(slices).alias("_handover"))
-    )
-    within_slice = F.lag(current).over(Window.partitionBy("_slice").orderBy(position))
-    return linked.unionByName(
-        sliced.join(handovers, "_slice")
-        .withColumn("previous", F.coalesce(within_slice, F.col("_handover")))
-        .select(linked.columns)
+    crowded = hot.hot_rows(rows)
+    slicer = even_slicer(probe(crowded, position), position)
+    sliced = slicer.transform(crowded.distinct()).select("*", own_values)
+    # A handover row has no position, so it leads its slice with the last row of the one before.
+    slices = Window.partitionBy(key).orderBy(SLICE_NUMBER)
+    handovers = sliced.groupBy(SLICE_NUMBER, key).agg(
+        F.lag(F.max_by("previous", position)).over(slices).alias("previous")
     )
+    spread = _shift_previous(stack([sliced, handovers]), [SLICE_NUMBER, key], position)
+    return linked.unionByName(spread.drop(SLICE_NUMBER))
+
+
+def _shift_previous(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    """Move ``previous`` one row on. Copies and handovers, which then equal theirs, are dropped."""
+    shifted = F.lag("previous").over(Window.partitionBy(*keys).orderBy(position))
+    is_repeat = F.col(f"previous.{position}").eqNullSafe(F.col(position))
+    return rows.withColumn("previous", shifted).where(~is_repeat)

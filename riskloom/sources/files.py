@@ -43,10 +43,9 @@ def read_numbered_csv(spark: SparkSession, path: str, schema: str | StructType)
         F.regexp_extract("_metadata.file_name", r"part-(\d+)-.*c(\d+)\.csv", group).cast("bigint")
         for group in (1, 2)
     )
-    located = rows.withColumns(
-        {"_file": F.shiftleft(task, 32) + sequel, "_row": F.monotonically_increasing_id()}
-    )
-    numbered = running_totals(located, [], F.col("_row"), F.col("_file"), {"line_number": F.lit(1)})
+    place = {"_file": F.shiftleft(task, 32) + sequel, "_row": F.monotonically_increasing_id()}
+    lines = rows.withColumns(place | {"line_number": F.lit(1)})
+    numbered = running_totals(lines, [], "_file", "_row", ["line_number"])
     return numbered.select("line_number", *rows.columns)
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from riskloom.functions.times import DAY, HOUR, MICROSECOND
 from riskloom.operators.skew import HOT_KEY_ROWS_SETTING
 from riskloom.operators.windows import Total, keyed_totals, running_totals, with_previous
+from riskloom.session import session_settings
 from riskloom.sources.literals import literal_frame
-from tests.support import session_settings, tuples
+from tests.support import tuples
 
 
 @pytest.fixture(params=["1", "40", "1000000"], ids=["all hot", "some hot", "none hot"])
@@ -66,13 +67,13 @@ def test_previous_rows_are_found_across_slices_and_copies(spark):
 
 
 def test_running_totals_include_ties_and_carry_over_slices(spark):
-    rows = [(None, 1), (None, 1), (None, 25), ("a", 2), ("a", 11)]
-    frame = literal_frame(spark, rows, "key string, at int")
-    summed = running_totals(frame, ["key"], F.col("at"), F.col("at") / 10, {"n": F.lit(1)})
-    assert tuples(summed) == [
-        (None, 1, 3, 2),
-        (None, 1, 3, 2),
+    rows = [(None, 0, 1), (None, 0, 1), (None, 2, 25), ("a", 0, 2), ("a", 1, 11)]
+    frame = literal_frame(spark, rows, "key string, slice int, at int").withColumn("n", F.lit(1))
+    summed = running_totals(frame, ["key"], "slice", "at", ["n"])
+    assert tuples(summed, "key", "at", "n", "n_overall") == [
+        (None, 1, 2, 3),
+        (None, 1, 2, 3),
         (None, 25, 3, 3),
-        ("a", 2, 2, 1),
+        ("a", 2, 1, 2),
         ("a", 11, 2, 2),
     ]
