@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import lookup_join
+from riskloom.operators.joins import lookup_join, pairing_join
 from riskloom.sources.folders import materialize, scratch_folder
 
 # A task merges about this many edges at a time, which bounds its memory.
@@ -103,7 +103,7 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     while longest == covered:
         heads = paths.where(F.col("hops") == covered).select("src", F.col("dst").alias("via"))
         longer = (
-            heads.join(paths.withColumnRenamed("src", "via"), "via")
+            pairing_join(heads, paths.withColumnRenamed("src", "via"), "via")
             .where(F.col("src") != F.col("dst"))
             .groupBy("src", "dst")
             .agg((F.min("hops") + covered).alias("hops"))

@@ -57,9 +57,9 @@ def partner_figures(responses: DataFrame, rates: ExchangeRates = DEFAULT_RATES)
     """
     details = responses.where(F.col("partner_id").isNotNull())
     usable = with_object(details, "body", BODY_WITH_BARE_AMOUNTS, "bare").dropna(subset="bare.data")
-    given = with_object(usable, "body", BODY_WITH_KEYED_AMOUNTS, "keyed").select(
+    first = top_per_group(usable, "partner_id", 1, ["response_id"])
+    given = with_object(first, "body", BODY_WITH_KEYED_AMOUNTS, "keyed").select(
         "partner_id",
-        "response_id",
         F.array(*[F.col(f"bare.data.{path}") for path in COUNTS.values()]).alias("counts"),
         F.array(*map(_given_amount, AMOUNTS.values())).alias("amounts"),
     )
@@ -71,7 +71,7 @@ def partner_figures(responses: DataFrame, rates: ExchangeRates = DEFAULT_RATES)
             "rate_found": F.forall(currencies, lambda code: rates.rate_of(code).isNotNull()),
         }
     )
-    return top_per_group(converted, "partner_id", 1, ["response_id"]).select(
+    return converted.select(
         "partner_id",
         *[F.col("counts")[at].alias(name) for at, name in enumerate(COUNTS)],
         *[F.col("amounts")[at].alias(name) for at, name in enumerate(AMOUNTS)],

@@ -52,8 +52,10 @@ def test_components_equal_those_of_a_search(spark, edges_per_merge):
     assert sorted(members.values()) == sorted(map(sorted, expected))
 
 
-def test_hops_equal_those_of_a_search_through_cycles_and_long_chains(spark):
-    edges = [*tangle(4, 25, 35), *pairwise(range(100, 120)), (119, 100), (7, 7)]
+@pytest.mark.usefixtures("small_hot_keys")
+def test_hops_equal_those_of_a_search_through_hubs_cycles_and_chains(spark):
+    hub = [edge for spoke in range(200, 230) for edge in ((spoke, -1), (-1, -spoke))]
+    edges = [*tangle(4, 25, 35), *hub, *pairwise(range(100, 120)), (119, 100), (7, 7)]
     expected = [
         (src, dst, hops)
         for src in dict(edges)

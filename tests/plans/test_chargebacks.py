@@ -84,6 +84,11 @@ def test_few_customers_are_counted_exactly(spark, any_dir):
     assert_matches_sql(jobs.approx_unique_customers(spark, any_dir), exact, any_dir)
 
 
+def test_a_day_of_anonymous_payments_has_no_customers(spark, landing):
+    data_dir = landing(payments=[{"created_at": "2024-01-01"}])
+    assert tuples(jobs.approx_unique_customers(spark, data_dir)) == [(date(2024, 1, 1), 1, 0, 0)]
+
+
 def test_many_customers_are_estimated_closely_however_rows_repeat(spark):
     day = (F.col("id") / 40_000).cast("int")
     payments = spark.range(200_000).select(

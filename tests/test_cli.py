@@ -12,7 +12,8 @@ from riskloom.plans.signups.watchlists import Watchlists
 from riskloom.streaming.activity import copied_activity
 from tests.support import tuples
 
-EXAMPLES = Path(__file__).parents[1] / "examples"
+PROJECT = Path(__file__).parents[1]
+EXAMPLES = PROJECT / "examples"
 
 
 @pytest.fixture
@@ -25,6 +26,11 @@ def parse(command):
     return cli.build_parser().parse_args(command.split())
 
 
+def test_every_job_is_described_in_the_readme():
+    readme = (PROJECT / "README.md").read_text(encoding="utf-8")
+    assert not [name for name in cli.all_jobs() if f"`{name}`" not in readme]
+
+
 def test_options_are_read_as_the_types_of_the_parameters():
     options = parse(
         "backfill_dry_run --data-dir d --tables a b --start-date 2024-02-01 --chunk-days 3"
