@@ -19,9 +19,9 @@ _ISO_INSTANT = (
 )
 
 
-def instant(moment: date | datetime) -> Column:
+def instant(moment: date | datetime | None) -> Column:
     """A timestamp literal; a date stands for its midnight."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
 def day_of(time: ColumnOrName) -> Column:

@@ -53,8 +53,8 @@ def above_limit(chargebacks: str, payments: str) -> Column:
 def key_figures(payments: DataFrame, chargebacks: DataFrame, period: Period) -> DataFrame:
     """One row of volumes, losses and rates in ``period``."""
     sales = payments.where(period.covers("created_at")).agg(
-        F.lit(period.start).cast("date").alias("start_date"),
-        F.lit(period.end).cast("date").alias("end_date"),
+        day_of(instant(period.start)).alias("start_date"),
+        day_of(instant(period.end)).alias("end_date"),
         F.count("*").alias("total_transactions"),
         money_sum("amount").alias("total_revenue"),
     )

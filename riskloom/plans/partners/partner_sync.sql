@@ -1,10 +1,10 @@
 WITH counted AS (
-    SELECT *, [CASE WHEN json_type(details, path) IS NULL THEN 0
+    SELECT *, [try_cast(CASE WHEN json_type(details, path) IS NULL THEN 0
             WHEN json_type(details, path) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
                 THEN trunc(try_cast(json_extract_string(details, path) AS DOUBLE))
             WHEN json_type(details, path) = 'VARCHAR' THEN trunc(try_cast(
                 regexp_replace(json_extract_string(details, path), '[^0-9.]', '', 'g') AS DOUBLE))
-        END::BIGINT FOR path IN ['$.referrals.signups', '$.referrals.customers']] AS counts
+        END AS BIGINT) FOR path IN ['$.referrals.signups', '$.referrals.customers']] AS counts
     FROM {{partner_directory}} LEFT JOIN {{partner_details}} USING (partner_id)
 )
 SELECT partner_id, TIMESTAMP '2024-07-01 12:00:00' AS extraction_date, name, email, status,

@@ -8,7 +8,7 @@ WITH pairs AS (
 ), measured AS (
     SELECT feature, count(*) FILTER (usable) AS pair_count,
         if(count(DISTINCT x) FILTER (usable) > 1 AND count(DISTINCT is_fraud) FILTER (usable) > 1,
-            corr(x, is_fraud) FILTER (usable), NULL) AS correlation
+            nullif(corr(x, is_fraud) FILTER (usable), 'NaN'), NULL) AS correlation
     FROM (SELECT *, NOT isnan(x) AND is_fraud IS NOT NULL AS usable FROM pairs)
     GROUP BY feature
 )

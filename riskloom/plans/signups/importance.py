@@ -19,12 +19,12 @@ def label_correlations(rows: DataFrame, features: Sequence[str], label: str) ->
     """Each feature's Pearson correlation with a boolean ``label``, all in one pass.
 
     A feature is compared over the rows where both are known. Its correlation is null if either is
-    constant there.
+    constant there, or if a value is infinite.
     """
     values = F.array(*[F.col(name).cast("double") for name in features])
     x, y = F.col("x"), F.col("y")
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    pearson = ratio(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+    pearson = F.nanvl(ratio(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y))), F.lit(None))
     measured = (
         rows.withColumn("y", F.col(label).cast("double"))
         .select(y, F.posexplode(values).alias("index", "x"))
@@ -34,7 +34,7 @@ def label_correlations(rows: DataFrame, features: Sequence[str], label: str) ->
     )
     names = literal_frame(rows.sparkSession, enumerate(features), "index int, feature string")
     # Equal correlations may differ in their last bits, which must not decide a tie.
-    strength = F.round(F.abs(F.nanvl("correlation", F.lit(None))), 12)
+    strength = F.round(F.abs("correlation"), 12)
     position = F.row_number().over(Window.orderBy(strength.desc_nulls_last(), "feature"))
     return (
         names.join(measured, "index", "left")

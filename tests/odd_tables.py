@@ -5,9 +5,9 @@ Every name, address and damaged JSON text here is made up for the tests.
 
 import json
 from datetime import datetime, timedelta
+from math import inf, nan
 from random import Random
 
-NAN = float("nan")
 FLAGS = [True, False, None]
 TEXTS = [None, "", " ", "Ada", "ada", " Ada ", 'a,"b"', "two\nlines", "a\r\nb\\", "Zoë 😀", "NA"]
 AMOUNTS = [None, "0", "-100", "0.01", "19.99", "100", "100.01", "1000", "1000.01", "9999999999.99"]
@@ -36,7 +36,7 @@ USER_PROPERTIES = [
 ]
 JSON_COUNTS = [
     *[None, 0, 3, 8, -5, 7.9, 800],
-    *["1,204", "-5", "18 people", "n/a", "1.2.3", ".5", True, []],
+    *["1,204", "-5", "18 people", "n/a", "1.2.3", ".5", "9" * 30, True, []],
 ]
 JSON_AMOUNTS = [
     *[None, 12, 2.675, -0.125, "10", [], {}, {"EUR": 10.55}, {"eur": "0.335"}, {"JPY": 750}],
@@ -55,7 +55,9 @@ _BORDERS = [
 ]
 _TICK = timedelta(microseconds=1)
 _OFFSETS = [timedelta(0), timedelta(0), -_TICK, timedelta(hours=1), timedelta(hours=1) + _TICK]
+_FAR_TIMES = [datetime.min, datetime(1582, 10, 10), datetime(1969, 12, 31), datetime(9999, 1, 1)]
 KNOWN_TIMES = [datetime.fromisoformat(day) + offset for day in _BORDERS for offset in _OFFSETS]
+KNOWN_TIMES += _FAR_TIMES * 2
 TIMES = KNOWN_TIMES + [None] * 5
 BURST = [datetime(2024, 5, 31, 9) + timedelta(minutes=20 * step) for step in range(90)]
 
@@ -130,7 +132,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
                 user_id=users,
                 fraud_type=[None, "card_testing", "Card_Testing", "chargeback"],
                 fraud_source=[None, "rule", "Rule", "ml_model", "manual_review"],
-                confidence_score=[None, NAN, 0.0, 0.25, 0.5, 0.5000001, 0.9, 1.0, -3.0],
+                confidence_score=[None, nan, 0.0, 0.25, 0.5, 0.5000001, 0.9, 1.0, -3.0, inf],
                 is_confirmed=FLAGS,
                 detected_at=TIMES,
                 notes=TEXTS,
@@ -171,7 +173,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             typing_speed_cpm=[None, -4, 0, 1, 200, 201, 400, 600, 601, 2**31 - 1],
             timezone_offset=[None, -8],
             is_vpn=FLAGS,
-            profile_completeness=[None, None, NAN, -0.1, 0.0, 0.1 + 0.2, 0.7, 1.0, 1.5],
+            profile_completeness=[None, None, nan, -0.1, 0.0, 0.1 + 0.2, 0.7, 1.0, 1.5, inf],
             has_profile_photo=FLAGS,
             bio_length=[None, 0, 80],
             claimed_country=COUNTRIES[:4],
