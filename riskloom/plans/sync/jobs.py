@@ -1,4 +1,4 @@
-"""Entry points for incremental copies, backfills and their status reports."""
+"""Entry points for incremental copies and backfills, and for looking at what they stored."""
 
 from collections.abc import Sequence
 from datetime import date, datetime

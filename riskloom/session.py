@@ -1,4 +1,4 @@
-"""Session settings that the jobs are tuned for, and small helpers around a running session."""
+"""Session settings that the jobs are meant for, and small helpers around a running session."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor

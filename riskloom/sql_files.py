@@ -1,8 +1,8 @@
 """Access to the ``.sql`` files that lie beside the jobs.
 
-Each file states in plain DuckDB SQL, with no regard for scale, what the job of the same name
-returns. The tests compare the two. ``{{other}}`` stands for the statement in ``other.sql`` of the
-same package, ``{{some.package.other}}`` for one in another package.
+Each file states a job's result, or a part of it, in plain DuckDB SQL with no regard for scale. The
+tests compare the two. ``{{other}}`` stands for the statement in ``other.sql`` of the same package,
+``{{some.package.other}}`` for one in another package.
 """
 
 import re
