@@ -19,32 +19,38 @@ from riskloom.sources.folders import materialize, scratch_folder
 EDGES_PER_MERGE = 1_000_000
 
 
-def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERGE) -> DataFrame:
+def connected_components(
+    edges: DataFrame, edges_per_merge: int = EDGES_PER_MERGE, parent: str | None = None
+) -> DataFrame:
     """Give each ``node`` that has a neighbour a ``component``: the id of one node connected to it.
 
     Randomized contraction (Boegeholz, Brand and Todor, "In-database connected component
     analysis", 2020): in each pass every node moves to the best-ranked node that it can see, and
     the edges are redrawn between those. Tasks first merge the edges that they hold together,
-    which lets nodes see further. No step gathers a node's neighbours.
+    which lets nodes see further, and the passes end when one such merge can finish the rest. No
+    step gathers a node's neighbours. The result is stored under ``parent``.
     """
     remaining = edges.select(F.col("src").cast("bigint"), F.col("dst").cast("bigint"))
     with scratch_folder(edges.sparkSession, "components") as scratch:
         moves = []
         for seed in count():
-            stars = materialize(_local_stars(remaining, seed, edges_per_merge), scratch)
-            if moves and stars.isEmpty():
+            remaining = materialize(remaining.where(F.col("src") != F.col("dst")), scratch)
+            if remaining.count() <= edges_per_merge:
                 break
+            dealt = remaining.hint("rebalance", "src")
+            stars = materialize(_local_stars(dealt, seed, edges_per_merge), scratch)
             best = F.min_by("leader", F.xxhash64("leader", F.lit(seed)))
             moves.append(stars.groupBy("node").agg(best.alias("component")))
             remaining = _redraw(stars, moves[-1])
 
-        components = moves.pop()
+        last_stars = _local_stars(remaining.coalesce(1), seed, edges_per_merge)
+        components = last_stars.toDF("node", "component")
         for earlier in reversed(moves):
             onward = components.toDF("component", "final")
             components = lookup_join(earlier, onward, "component").select(
                 "node", F.coalesce("final", "component").alias("component")
             )
-        return materialize(components)
+        return materialize(components, parent)
 
 
 def _redraw(stars: DataFrame, moves: DataFrame) -> DataFrame:
@@ -56,7 +62,7 @@ def _redraw(stars: DataFrame, moves: DataFrame) -> DataFrame:
 def _local_stars(edges: DataFrame, seed: int, edges_per_merge: int) -> DataFrame:
     """Pair each node with the ``leader`` of what it is connected to within one task."""
     ranks = [F.xxhash64(end, F.lit(seed)).alias(f"{end}_rank") for end in ("src", "dst")]
-    ranked = edges.where(F.col("src") != F.col("dst")).hint("rebalance", "src").select("*", *ranks)
+    ranked = edges.select("*", *ranks)
     return ranked.mapInArrow(_star_builder(edges_per_merge), "node bigint, leader bigint")
 
 
@@ -98,18 +104,22 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     followed by a known one. Each pass therefore doubles the depth that is covered.
     """
     direct = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    paths = materialize(direct.withColumn("hops", F.lit(1)))
-    covered = longest = 1
-    while longest == covered:
-        heads = paths.where(F.col("hops") == covered).select("src", F.col("dst").alias("via"))
-        longer = (
-            pairing_join(heads, paths.withColumnRenamed("src", "via"), "via")
-            .where(F.col("src") != F.col("dst"))
-            .groupBy("src", "dst")
-            .agg((F.min("hops") + covered).alias("hops"))
-            .join(paths, ["src", "dst"], "left_anti")
-        )
-        longer = materialize(longer)
-        paths = paths.unionByName(longer)
-        covered, longest = 2 * covered, longer.agg(F.max("hops")).first()[0]
-    return paths
+    with scratch_folder(edges.sparkSession, "hops") as scratch:
+        paths = materialize(direct.withColumn("hops", F.lit(1)), scratch)
+        covered = longest = 1
+        while longest == covered:
+            longer = materialize(_longer_paths(paths, covered), scratch)
+            paths = paths.unionByName(longer)
+            covered, longest = 2 * covered, longer.agg(F.max("hops")).first()[0]
+        return materialize(paths)
+
+
+def _longer_paths(paths: DataFrame, covered: int) -> DataFrame:
+    heads = paths.where(F.col("hops") == covered).select("src", F.col("dst").alias("via"))
+    return (
+        pairing_join(heads, paths.withColumnRenamed("src", "via"), "via")
+        .where(F.col("src") != F.col("dst"))
+        .groupBy("src", "dst")
+        .agg((F.min("hops") + covered).alias("hops"))
+        .join(paths, ["src", "dst"], "left_anti")
+    )
