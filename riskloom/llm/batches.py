@@ -1,5 +1,6 @@
 """Handing rows to NumPy inside tasks, in portions of bounded size."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -36,7 +37,7 @@ def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def map_chunks(
     compute: Callable[[pa.RecordBatch], dict], fields: str, *inputs: Column | str
 ) -> Column:
-    """A struct of ``fields`` per row, which ``compute`` gives as columns for a chunk of ``inputs``."""
+    """A struct of ``fields`` per row; ``compute`` gives its columns for a chunk of ``inputs``."""
 
     @F.arrow_udf(f"struct<{fields}>")
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -59,19 +60,22 @@ def map_groups(
     """
 
     def compute_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(compute, _runs(batches, keys))
+        return map(compute, sorted_groups(batches, keys))
 
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compute_each, schema)
 
 
-def _runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def sorted_groups(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], max_rows: float = math.inf
+) -> Iterator[pa.RecordBatch]:
+    """The runs of rows with equal whole-number ``keys``. One that reaches ``max_rows`` is cut."""
     held, held_key = [], None
     for batch in filter(len, batches):
         values = np.column_stack([batch[key] for key in keys])
         changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
         for start, end in pairwise([0, *changes, len(batch)]):
             key = values[start].tolist()
-            if held and key != held_key:
+            if held and (key != held_key or sum(map(len, held)) >= max_rows):
                 yield pa.concat_batches(held)
                 held = []
             held.append(batch.slice(start, end - start))

@@ -1,13 +1,22 @@
 """The corpus operators as jobs over the stored tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.decontamination import ContaminationRule, find_contamination
+from riskloom.llm.embedding_dedup import CosineRule, near_duplicate_vectors
+from riskloom.llm.examples import conversation_pieces, packing_plan
+from riskloom.llm.identifiers import KINDS
 from riskloom.llm.language import ProfileSettings, identify_languages, learn_languages
 from riskloom.llm.line_dedup import LineRule, drop_repeated_lines
+from riskloom.llm.near_dedup import SimilarityRule, near_duplicate_classes
+from riskloom.llm.packing import SequenceLimits, assemble_sequences, pack
+from riskloom.llm.personal_data import Bootstrapping, find_personal_data
+from riskloom.llm.pseudo_likelihood import TrainingPlan, score_documents, train_masked_model
+from riskloom.llm.quality import CoTraining, score_quality
 from riskloom.llm.sharding import ShardLayout, assign_shards, gather_shards
 from riskloom.llm.tables import read_corpus_table
+from riskloom.llm.tokens import Vocabulary
 
 
 def document_shards(
@@ -25,8 +34,8 @@ def document_languages(
 
     A quarter of the documents is ``held_out`` of the learning, to measure the accuracy on.
     """
-    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
-    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", fold.eqNullSafe(2))
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", held_out)
     model = learn_languages(docs.where(~F.col("held_out")), settings)
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -52,3 +61,80 @@ def repeated_lines(spark: SparkSession, data_dir: str, rule: LineRule = LineRule
     cleaned = drop_repeated_lines(read_corpus_table(spark, data_dir, "documents"), rule)
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def near_duplicate_documents(
+    spark: SparkSession, data_dir: str, rule: SimilarityRule = SimilarityRule()
+) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one that stays."""
+    classed = near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"), rule)
+    return classed.select("doc_id", "class_id", "kept")
+
+
+def document_quality(
+    spark: SparkSession, data_dir: str, plan: CoTraining = CoTraining()
+) -> DataFrame:
+    """Each document's probability of good quality, learned from the labelled ones."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return score_quality(docs, labels, plan)
+
+
+def personal_data_spans(
+    spark: SparkSession, data_dir: str, plan: Bootstrapping = Bootstrapping()
+) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of the rules' share."""
+    found = find_personal_data(read_corpus_table(spark, data_dir, "documents"), plan=plan)
+    by_rule = F.filter("spans", lambda span: span["by_rule"])
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda span: span["kind"] == kind)).cast("bigint")
+
+    def spelled(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    return found.select(
+        "doc_id",
+        *[count_of(kind).alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(spelled(by_rule), 256).alias("base_sha256"),
+        spelled(F.col("spans")).alias("spans"),
+    )
+
+
+def near_duplicate_embeddings(
+    spark: SparkSession, data_dir: str, rule: CosineRule = CosineRule()
+) -> DataFrame:
+    """Each vector's links to nearly parallel ones, its component, and whether it stays."""
+    linked = near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), rule)
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def document_likelihoods(
+    spark: SparkSession, data_dir: str, plan: TrainingPlan = TrainingPlan()
+) -> DataFrame:
+    """Train a masked language model on the corpus and score every document by it."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = score_documents(docs, train_masked_model(docs, plan))
+    return scored.select("doc_id", "n_tokens", "log_likelihood", "perplexity")
+
+
+def packed_documents(
+    spark: SparkSession,
+    data_dir: str,
+    limits: SequenceLimits = SequenceLimits(),
+    vocabulary: Vocabulary = Vocabulary(),
+) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return packing_plan(read_corpus_table(spark, data_dir, "documents"), limits, vocabulary)
+
+
+def packed_conversations(
+    spark: SparkSession,
+    data_dir: str,
+    limits: SequenceLimits = SequenceLimits(tokens=2_048, segments=16, loss_tokens=1_536),
+    vocabulary: Vocabulary = Vocabulary(),
+) -> DataFrame:
+    """The conversations as padded training sequences, with loss on the assistant's turns only."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    pieces = conversation_pieces(turns, limits, vocabulary)
+    return assemble_sequences(pack(pieces, ["conv_id", "part", "start"], limits), limits)

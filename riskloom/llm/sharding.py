@@ -74,7 +74,7 @@ def gather_shards(assigned: DataFrame) -> DataFrame:
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write a new folder at ``path`` with one ``shard=<number>`` folder of Parquet files a shard."""
+    """Write a new folder at ``path`` with a ``shard=<number>`` folder of Parquet files each."""
     gather_shards(assigned).write.partitionBy("shard").parquet(path)
 
 

@@ -11,19 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from riskloom.llm.arrays import GOLDEN_STEP, draw, expand, mix, owners_of
-from riskloom.llm.batches import cut_bytes, joined_bytes
+from riskloom.llm.batches import cut_bytes, joined_bytes, lists_by_owner
 
-_GAP, _WORD, _PUNCTUATION = range(3)
-
-
-def _byte_kind(byte: int) -> int:
-    if byte >= 0x80 or chr(byte).isalnum():
-        return _WORD
-    return _PUNCTUATION if 0x20 < byte < 0x7F else _GAP
-
-
-_WITH_PUNCTUATION = bytes(map(_byte_kind, range(256)))
-_WORDS_ONLY = _WITH_PUNCTUATION.replace(bytes([_PUNCTUATION]), bytes([_GAP]))
+_IS_WORD = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
+_IS_PRINTED = bytes(byte > 0x20 for byte in range(256))
 _LOW_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
 
@@ -84,19 +75,17 @@ class Words:
             return pa.array([], pa.binary())
         words_and_gaps = cut_bytes(self.data, np.column_stack([self.starts, self.ends]).ravel())
         owners, places = expand(lengths)
-        bounds = np.append(np.flatnonzero(places == 0), len(places)).astype(np.int32)
-        listed = pa.ListArray.from_arrays(bounds, words_and_gaps.take(2 * (firsts[owners] + places)))
-        return pc.binary_join(listed, pa.scalar(b" "))
+        chosen = words_and_gaps.take(2 * (firsts[owners] + places))
+        return pc.binary_join(lists_by_owner(chosen, owners, len(firsts)), pa.scalar(b" "))
 
 
 def find_words(texts: pa.Array, punctuation: bool = False) -> Words:
-    """Split ``texts``, which hold no nulls. With ``punctuation``, its runs are words too."""
+    """Split ``texts``, which hold no nulls. With ``punctuation``, that belongs to the words."""
     joined, text_bounds = joined_bytes(pc.binary_replace_slice(texts, 0, 0, " "))
     data = joined.lower() + b" " * 8
-    kinds = np.frombuffer(data.translate(_WITH_PUNCTUATION if punctuation else _WORDS_ONLY), "u1")
-    edges = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
-    opening = np.flatnonzero(kinds[edges] != _GAP)
-    starts, ends = edges[opening], edges[opening + 1]
+    is_inside = np.frombuffer(data.translate(_IS_PRINTED if punctuation else _IS_WORD), bool)
+    edges = np.flatnonzero(is_inside[1:] != is_inside[:-1]) + 1
+    starts, ends = edges.reshape(-1, 2).T.copy()
     bounds = np.searchsorted(starts, text_bounds)
     return Words(data, text_bounds[:-1] + 1, starts, ends, bounds, _hash(data, starts, ends))
 
