@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import bounds_of
 from riskloom.llm.batches import sorted_groups
-from riskloom.llm.frames import unused_name
 from riskloom.sources.folders import materialize
 
 # A sequence's id holds its pool above this many bits, and its number within the pool in them.
@@ -51,28 +50,29 @@ def pack(
     placed once, repeated ones included, and no pieces give no rows. Columns that already have the
     new names are replaced.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"))
+    piece = F.struct("*").alias("piece")
+    drawn = pieces.drop("sequence_id", "offset").select(F.xxhash64(*keys).alias("draw"), piece)
+    stored = materialize(drawn)
     pools = math.ceil(stored.count() / pool_pieces) or 1
-    pool = unused_name(stored.columns)
 
     def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = 0
         # Only a mass of repeated keys makes a pool so large that it comes in several portions.
-        for portion in sorted_groups(batches, [pool], max_rows=4 * pool_pieces):
-            lengths, loss_tokens = (portion[name].to_numpy() for name in ("length", "loss_tokens"))
-            demands = np.column_stack([lengths, np.ones_like(lengths), loss_tokens])
-            sequences, offsets = fill_sequences(demands, np.array(astuple(limits)))
-            sequences += max(next_id, portion[pool][0].as_py() << _SEQUENCE_BITS)
+        for portion in sorted_groups(batches, ["pool"], max_rows=4 * pool_pieces):
+            held = portion["piece"]
+            demands = [held.field("length"), np.ones(len(held), int), held.field("loss_tokens")]
+            sequences, offsets = fill_sequences(np.column_stack(demands), np.array(astuple(limits)))
+            sequences += max(next_id, portion["pool"][0].as_py() << _SEQUENCE_BITS)
             next_id = sequences.max() + 1
-            numbered = portion.drop_columns(pool).append_column("sequence_id", pa.array(sequences))
-            yield numbered.append_column("offset", pa.array(offsets))
+            yield pa.record_batch({"piece": held, "sequence_id": sequences, "offset": offsets})
 
-    draw = F.xxhash64(*keys)
+    schema = f"{stored.select('piece').schema.toDDL()}, sequence_id bigint, offset bigint"
     return (
-        stored.withColumn(pool, F.pmod(draw, F.lit(pools)))
-        .repartition(pool)
-        .sortWithinPartitions(pool, draw, "length", "loss_tokens")
-        .mapInArrow(pack_pools, f"{stored.schema.toDDL()}, sequence_id bigint, offset bigint")
+        stored.withColumn("pool", F.pmod("draw", F.lit(pools)))
+        .repartition("pool")
+        .sortWithinPartitions("pool", "draw", "piece.length", "piece.loss_tokens")
+        .mapInArrow(pack_pools, schema)
+        .select("piece.*", "sequence_id", "offset")
     )
 
 
