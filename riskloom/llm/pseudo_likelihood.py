@@ -60,7 +60,7 @@ class TrainingPlan:
     steps: int = 5
     shard_examples: int = 500_000
     batch_size: int = 1_024
-    learning_rate: float = 0.01
+    learning_rate: float = 0.02
     seed: int = 0
 
 

@@ -109,8 +109,8 @@ class WindowNetwork:
         for step, first in enumerate(range(0, len(examples), batch_size), 1):
             gradient = self.gradient(weights, examples[first : first + batch_size])
             squares += max(1 / step, 0.01) * (gradient * gradient - squares)
-            # The constant keeps a weight that one example touches from taking a full step.
-            weights -= rate * gradient / (np.sqrt(squares) + 0.3 / batch_size)
+            # The constant damps the steps of weights that few examples touch.
+            weights -= rate * gradient / (np.sqrt(squares) + 0.03 / batch_size)
         return weights
 
     def _forward(self, layers: Layers, examples: np.ndarray) -> _Pass:
