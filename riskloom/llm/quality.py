@@ -162,10 +162,17 @@ def _fit(
 
 
 def _sure_verdicts(unlabelled: DataFrame, model: QualityModel, confidence: float) -> DataFrame:
-    """A row per document and view that is sure of it; the ``stratum`` names view and verdict."""
-    by_view = F.create_map(F.lit("content"), "content_score", F.lit("metadata"), "metadata_score")
-    judged = with_fields(unlabelled, _scores(model)).select(
-        "draw", *VIEW_WIDTHS, F.explode(by_view).alias("view", "score")
+    """A row per document and view that is sure of it, unless the other is sure of the opposite.
+
+    The ``stratum`` names the view and its verdict.
+    """
+    scores = ("content_score", "metadata_score")
+    is_disputed = (F.greatest(*scores) >= confidence) & (1 - F.least(*scores) >= confidence)
+    by_view = F.map_from_arrays(F.lit(list(VIEW_WIDTHS)), F.array(*scores))
+    judged = (
+        with_fields(unlabelled, _scores(model))
+        .where(~is_disputed)
+        .select("draw", *VIEW_WIDTHS, F.explode(by_view).alias("view", "score"))
     )
     sure = judged.where(F.greatest("score", 1 - F.col("score")) >= confidence)
     label = F.col("score") > 0.5
