@@ -36,10 +36,9 @@ def flat_partners(responses: DataFrame, rates: ExchangeRates, now: datetime) ->
 
 
 def publish_partners(partners: DataFrame, warehouse: Warehouse) -> None:
-    """Load the pull into a temporary table, then swap it in for the published one.
+    """Load the pull into a temporary folder, then swap it in for the published one.
 
-    Until the swap, readers see the previous pull. After it, neither that nor the temporary table
-    is left.
+    Wherever the job stops, readers see the whole previous pull or the whole new one. Once it ends,
+    neither the previous pull nor the temporary folder is left.
     """
-    with warehouse.staged("partners", partners) as loaded:
-        partners_table(warehouse).replace(loaded)
+    partners_table(warehouse).replace(partners)

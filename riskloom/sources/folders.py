@@ -31,15 +31,21 @@ def fresh_path(spark: SparkSession, label: str, parent: str | None = None) -> st
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, label: str, parent: str | None = None) -> Iterator[str]:
-    """Make a new folder for the block and remove it, and nothing else, afterwards."""
+def scratch_folder(
+    spark: SparkSession, label: str, parent: str | None = None, spared_by: str | None = None
+) -> Iterator[str]:
+    """Make a new folder for the block and remove it, and nothing else, afterwards.
+
+    The folder stays if the block leaves a file named ``spared_by`` in it.
+    """
     folder = fresh_path(spark, label, parent)
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     try:
         yield folder
     finally:
-        file_system.delete(path, True)
+        if not (spared_by and path_exists(spark, f"{folder}/{spared_by}")):
+            file_system.delete(path, True)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -74,10 +80,24 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def any_child(spark: SparkSession, folder: str, pattern: str = "*") -> str | None:
-    """The name of one entry of ``folder`` that matches ``pattern``, if there is any."""
+    """The name of one entry of ``folder`` that is or holds a match of ``pattern``, if any."""
     file_system, path = _locate(spark, f"{folder}/{pattern}")
     matches = file_system.globStatus(path)
-    return matches[0].getPath().getName() if matches else None
+    return matches[0].getPath().toString().split("/")[-1 - pattern.count("/")] if matches else None
+
+
+def files_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """How many files lie in and below ``folder``, and their total size."""
+    file_system, path = _locate(spark, folder)
+    summary = file_system.getContentSummary(path)
+    return summary.getFileCount(), summary.getLength()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move ``source`` to ``target``, which must not exist, in one step."""
+    file_system, path = _locate(spark, source)
+    if not file_system.rename(path, spark._jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"Could not move {source} to {target}.")
 
 
 def create_marker(spark: SparkSession, location: str) -> None:

@@ -1,14 +1,16 @@
 """The warehouse: a folder of Parquet tables that jobs append to, replace and merge into.
 
-Every replacement uses Spark's dynamic partition overwrite. Spark writes the new rows aside and
-swaps them in only when the whole write has succeeded, so a failed job leaves the table as it was
-and a table can be rewritten from its own rows. A table without a partition column of its own lives
-in the single partition ``edition=current`` to get the same treatment.
+A replacement is all or nothing. Its partitions are first written to a hidden folder of the table,
+and one marker file then declares them complete. Until that moment readers see the old rows, and
+from it on the new ones, wherever they lie. New partitions are moved into place and stored ones are
+overwritten by Spark. If the application dies meanwhile, the next write finishes the swap. A table
+without a partition column of its own lives in the single partition ``edition=current``.
 
 A table has one writer at a time.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import logging
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -17,14 +19,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.functions.times import month_number
 from riskloom.operators.joins import lookup_join
+from riskloom.operators.shaping import stack
 from riskloom.session import run_together
+from riskloom.sources import folders
 from riskloom.sources.files import appender
-from riskloom.sources.folders import any_child, child_names, fresh_path, path_exists, scratch_folder
 from riskloom.sources.literals import as_struct, literal_frame
 
+# A partition is worth compacting when it has more files than this, of less than this size each.
+CROWDED_FILES = 16
+SMALL_FILE_BYTES = 8 << 20
+
 _EDITION = "edition"
 _CURRENT = "current"
+_SWAP = "_swap"
+_READY = "_READY"
+_DONE = "_DONE"
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -44,16 +57,24 @@ class Table:
     def partitions(self) -> list[str]:
         """The stored partition values as text, found without reading any rows."""
         prefix = f"{self._folder_column}="
-        names = child_names(self.spark, self.path)
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        roots = filter(None, (self.path, self._open_swap()))
+        names = {name for root in roots for name in self._partition_folders(root)}
+        return sorted(name.removeprefix(prefix) for name in names)
 
     def read(self) -> DataFrame:
         """The rows stored now. A table with a declared schema is empty until it is written."""
-        return self._read_folders([self.path])
+        if self._open_swap():
+            return self.read_partitions(self.partitions())
+        is_stored = self.schema is None or folders.path_exists(self.spark, self.path)
+        return self._read_folders({self.path: [""] if is_stored else []})
 
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
         """The rows of some partitions. The files of the others are not even listed."""
-        return self._read_folders(map(self._folder, values))
+        wanted, found = set(map(self._folder_name, values)), {}
+        for root in filter(None, (self._open_swap(), self.path)):
+            found[root] = sorted(wanted.intersection(self._partition_folders(root)))
+            wanted.difference_update(found[root])
+        return self._read_folders(found)
 
     def append(self, rows: DataFrame, clustered: bool = False) -> None:
         """Add ``rows``, creating the table if it is missing.
@@ -61,32 +82,60 @@ class Table:
         Rows are regrouped by partition to avoid small files. Pass ``clustered`` to save that
         shuffle when they already lie roughly in partition order.
         """
+        self._prepare_write()
         appender(self._arrange(rows, clustered)).partitionBy(self._folder_column).parquet(self.path)
 
     def insert_absent(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose ``keys`` are not stored yet."""
         self.append(rows.join(self.read(), list(keys), "left_anti"))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self.replace_partitions(rows, self.partitions() if self.partition_by else [_CURRENT])
+    def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> None:
+        """Make ``rows`` the whole content of the table.
+
+        ``verify`` is shown them as written, before any reader is, and can refuse them by raising.
+        """
+        stored = self.partitions() if self.partition_by else [_CURRENT]
+        self.replace_partitions(rows, stored, verify=verify)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[object] = (), clustered: bool = False
+        self,
+        rows: DataFrame,
+        partitions: Iterable[object] = (),
+        clustered: bool = False,
+        verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Replace the partitions that ``rows`` fall in.
 
         Those of ``partitions`` that receive no rows are left empty. All others are untouched.
         """
-        folders = map(self._folder, partitions)
-        old_files = {folder: any_child(self.spark, folder) for folder in folders}
+        self._prepare_write()
         arranged = self._arrange(rows, clustered)
-        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, partitionBy=self._folder_column)
-        for folder, old_file in old_files.items():
-            if self._was_passed_over(folder, old_file):
-                nothing = literal_frame(self.spark, [], arranged.drop(self._folder_column).schema)
-                nothing.write.mode("overwrite").parquet(folder)
+        with folders.scratch_folder(self.spark, _SWAP, self.path, spared_by=_READY) as swap:
+            arranged.write.parquet(swap, "append", self._folder_column)
+            nothing = literal_frame(self.spark, [], arranged.drop(self._folder_column).schema)
+            emptied = set(map(self._folder_name, partitions)) - set(self._partition_folders(swap))
+            for name in emptied:
+                nothing.write.parquet(f"{swap}/{name}")
+            if verify:
+                verify(self._read_folders({swap: self._partition_folders(swap)}))
+            folders.create_marker(self.spark, f"{swap}/{_READY}")
+            stored = set(self._partition_folders(self.path))
+            for name in set(self._partition_folders(swap)) - stored:
+                folders.rename(self.spark, f"{swap}/{name}", f"{self.path}/{name}")
+            self._overwrite_from(swap)
+
+    def compact(self, partitions: Iterable[object]) -> None:
+        """Rewrite those of ``partitions`` that appends have left in many small files."""
+
+        def is_crowded(value: str) -> bool:
+            folder = f"{self.path}/{self._folder_name(value)}"
+            files, size = folders.files_and_bytes(self.spark, folder)
+            return files > max(CROWDED_FILES, size / SMALL_FILE_BYTES)
+
+        self._prepare_write()
+        stored = set(self.partitions()).intersection(map(str, partitions))
+        if crowded := list(filter(is_crowded, stored)):
+            self.replace_partitions(self.read_partitions(crowded))
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], superseded: DataFrame | None = None
@@ -108,9 +157,12 @@ class Table:
     def update(
         self, keys: DataFrame, assignments: Mapping[str, Column], where: Column | None = None
     ) -> int:
-        """Set ``assignments`` in the rows that the one column of ``keys`` lists and that meet
-        ``where``. Returns the number of such rows. Partitions without one are not rewritten."""
-        (key,) = keys.columns
+        """Set ``assignments`` in the rows that meet ``where`` and whose key is in ``keys``.
+
+        The key is its first column. Any others must follow from it, and are there for the
+        assignments to use. Returns the number of such rows. Only their partitions are rewritten.
+        """
+        key = keys.columns[0]
         listed = keys.distinct().withColumn("_listed", F.lit(True))
         where = F.lit(True) if where is None else where
         sizes = self.read().where(where).groupBy(key, self._partition_value()).count()
@@ -129,31 +181,54 @@ class Table:
         value = F.col(self.partition_by) if self.partition_by else F.lit(_CURRENT)
         return value.alias("_partition")
 
-    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
-        reader = self.spark.read.option("basePath", self.path)
-        if self.schema is None:
-            return reader.parquet(*folders).drop(_EDITION)
-        schema = as_struct(self.schema)
-        present = [folder for folder in folders if path_exists(self.spark, folder)]
-        if not present:
-            return literal_frame(self.spark, [], schema)
-        return reader.schema(schema).parquet(*present).select(*schema.names)
+    def _read_folders(self, names_by_root: Mapping[str, Sequence[str]]) -> DataFrame:
+        def read(root: str, names: Sequence[str]) -> DataFrame:
+            reader = self.spark.read.option("basePath", root)
+            paths = [f"{root}/{name}" for name in names]
+            if self.schema is None:
+                return reader.parquet(*paths).drop(_EDITION)
+            schema = as_struct(self.schema)
+            return reader.schema(schema).parquet(*paths).select(*schema.names)
+
+        parts = [read(root, names) for root, names in names_by_root.items() if names]
+        return stack(parts or [literal_frame(self.spark, [], self.schema or self.read().schema)])
+
+    def _open_swap(self) -> str | None:
+        """The folder of a replacement that is complete but not yet wholly in place."""
+        name = folders.any_child(self.spark, self.path, f"{_SWAP}-*/{_READY}")
+        return name and f"{self.path}/{name}"
+
+    def _prepare_write(self) -> None:
+        if (stored := _stored_layout(self.spark, self.path)) not in (None, self._folder_column):
+            raise ValueError(f"{self.path} is stored by {stored}, not by {self._folder_column}.")
+        if swap := self._open_swap():
+            self._overwrite_from(swap)
+            _log.warning("Finished an interrupted swap. Its folder %s is no longer needed.", swap)
+
+    def _overwrite_from(self, swap: str) -> None:
+        """Copy the partitions that lie in ``swap`` over the table's. This can be repeated."""
+
+        def overwrite(name: str) -> None:
+            rows = self.spark.read.parquet(f"{swap}/{name}")
+            in_order = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
+            in_order.write.parquet(f"{self.path}/{name}", "overwrite")
+
+        names = self._partition_folders(swap)
+        run_together(self.spark, [partial(overwrite, name) for name in names])
+        folders.rename(self.spark, f"{swap}/{_READY}", f"{swap}/{_DONE}")
 
-    def _was_passed_over(self, folder: str, old_file: str | None) -> bool:
-        if old_file is None:
-            return not path_exists(self.spark, folder)
-        return path_exists(self.spark, f"{folder}/{old_file}")
+    def _partition_folders(self, root: str) -> list[str]:
+        names = folders.child_names(self.spark, root)
+        return [name for name in names if name.startswith(f"{self._folder_column}=")]
 
-    def _folder(self, value: object) -> str:
-        return f"{self.path}/{self._folder_column}={value}"
+    def _folder_name(self, value: object) -> str:
+        return f"{self._folder_column}={value}"
 
     @property
     def _folder_column(self) -> str:
         return self.partition_by or _EDITION
 
     def _arrange(self, rows: DataFrame, clustered: bool) -> DataFrame:
-        if (stored := _stored_layout(self.spark, self.path)) not in (None, self._folder_column):
-            raise ValueError(f"{self.path} is stored by {stored}, not by {self._folder_column}.")
         if self.schema is not None:
             rows = rows.to(as_struct(self.schema))
         if not self.partition_by:
@@ -175,7 +250,7 @@ class Warehouse:
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
         """The warehouse at ``root``, or a new empty one in the cluster's shared folder."""
-        return cls(spark, str(root) if root else fresh_path(spark, "warehouse"))
+        return cls(spark, str(root) if root else folders.fresh_path(spark, "warehouse"))
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -189,33 +264,48 @@ class Warehouse:
     ) -> Table:
         return Table(self.spark, self.path(name), schema, partition_by, tuple(sort_by))
 
-    def existing_table(self, name: str) -> Table:
-        """A table that is stored already, with the schema and the partition column that it has."""
+    def has_table(self, name: str) -> bool:
+        return _stored_layout(self.spark, self.path(name)) is not None
+
+    def existing_table(self, name: str, schema: str | None = None) -> Table:
+        """A table that is stored already, with its partition column and by default its schema."""
         column = _stored_layout(self.spark, self.path(name))
         if column is None:
             raise ValueError(f"There is no table {name} in {self.root}.")
-        return self.table(name, partition_by=None if column == _EDITION else column)
+        return self.table(name, schema, None if column == _EDITION else column)
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Create or replace the table ``name`` and return it as stored."""
-        table = self.table(name, rows.schema)
+    def publish(self, name: str, rows: DataFrame, by_month_of: str | None = None) -> DataFrame:
+        """Create or replace the table ``name`` and return it as stored.
+
+        With ``by_month_of``, it gets that column's month as ``yyyymm`` and is partitioned by it.
+        """
+        if by_month_of:
+            rows = rows.withColumn("yyyymm", month_number(by_month_of))
+        table = self.table(name, rows.schema.toNullable(), by_month_of and "yyyymm")
         table.replace(rows)
         return table.read()
 
-    def publish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def publish_all(
+        self, tables: Mapping[str, DataFrame], by_month_of: Mapping[str, str] | None = None
+    ) -> dict[str, DataFrame]:
         """Publish tables that do not depend on each other, at the same time."""
-        writes = [partial(self.publish, name, rows) for name, rows in tables.items()]
+        times = by_month_of or {}
+        writes = [partial(self.publish, name, tables[name], times.get(name)) for name in tables]
         return dict(zip(tables, run_together(self.spark, writes)))
 
     @contextmanager
     def staged(self, name: str, rows: DataFrame) -> Iterator[DataFrame]:
         """Load ``rows`` into a new staging table, which is dropped when the block ends."""
-        with scratch_folder(self.spark, f"_staging-{name}", self.root) as folder:
+        with folders.scratch_folder(self.spark, f"_staging-{name}", self.root) as folder:
             rows.write.mode("append").parquet(folder)
             yield self.spark.read.schema(rows.schema).parquet(folder)
 
 
 def _stored_layout(spark: SparkSession, path: str) -> str | None:
     """The column that the folders of the table at ``path`` are named after, if it has any."""
-    folder = any_child(spark, path, "*=*")
-    return folder and folder.partition("=")[0]
+    if folder := folders.any_child(spark, path, "*=*"):
+        return folder.partition("=")[0]
+    if folders.any_child(spark, path, "[!_.]*"):
+        raise ValueError(f"{path} holds plain files. Load them with warehouse_tables_load instead.")
+    swap = folders.any_child(spark, path, f"{_SWAP}-*/{_READY}")
+    return swap and _stored_layout(spark, f"{path}/{swap}")

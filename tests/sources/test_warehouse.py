@@ -1,14 +1,19 @@
 import shutil
+from contextlib import suppress
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.sources import folders
 from riskloom.sources.literals import literal_frame
+from riskloom.sources.warehouse import Table
 from tests.support import data_files, failing_midway, tuples
 
 SCHEMA = "month int, id int, value string"
 STORED = [(1, 1, "a"), (1, 2, "b"), (2, 3, None)]
+SWAP_STEPS = ((folders, "create_marker"), (folders, "rename"), (Table, "_overwrite_from"))
 
 
 @pytest.fixture
@@ -106,3 +111,65 @@ def test_a_staging_table_is_dropped_also_after_a_failure(warehouse, frame):
         assert tuples(staged) == STORED
         raise InterruptedError
     assert not list(Path(warehouse.root).iterdir())
+
+
+def test_a_stop_at_any_step_of_a_swap_leaves_the_old_rows_or_the_new(table, frame):
+    def replace_until(last_step, rows):
+        steps = count()
+
+        def stopping(action):
+            def step(*arguments):
+                if next(steps) == last_step:
+                    raise InterruptedError
+                return action(*arguments)
+
+            return step
+
+        with pytest.MonkeyPatch.context() as patch, suppress(InterruptedError):
+            for owner, name in SWAP_STEPS:
+                patch.setattr(owner, name, stopping(getattr(owner, name)))
+            table.replace(frame(*rows))
+            return True
+
+    for step in count():
+        table.replace(frame(*STORED))
+        new = [(2, step, "z"), (3 + step, 0, "z")]
+        has_finished = replace_until(step, new)
+        assert tuples(table.read()) == (new if step else STORED)
+        if has_finished:
+            break
+    assert step >= 3
+
+
+def test_a_swap_that_died_after_dropping_the_old_files_is_finished(table, warehouse, frame):
+    def die(*_):
+        for folder in Path(table.path).glob("*=*"):
+            shutil.rmtree(folder)
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_overwrite_from", die)
+        table.upsert(frame((1, 2, "new"), (2, 3, "new")), ["id"])
+    merged = [(1, 1, "a"), (1, 2, "new"), (2, 3, "new")]
+    assert tuples(warehouse.existing_table("t").read(), "month", "id", "value") == merged
+    table.upsert(frame((2, 4, "d")), ["id"])
+    in_place = warehouse.spark.read.parquet(table.path)
+    assert tuples(in_place, "month", "id", "value") == [*merged, (2, 4, "d")]
+
+
+@pytest.mark.parametrize("write", ["replace", "append"])
+def test_a_folder_of_plain_files_is_refused_before_anything_is_written(warehouse, frame, write):
+    frame(*STORED).write.parquet(warehouse.path("t"))
+    table, before = warehouse.table("t", SCHEMA), data_files(warehouse.root)
+    with pytest.raises(ValueError, match="plain files"):
+        getattr(table, write)(frame((3, 4, "d")))
+    assert data_files(warehouse.root) == before and tuples(table.read()) == STORED
+
+
+def test_only_crowded_partitions_are_compacted(spark, warehouse):
+    table = warehouse.table("t", "id bigint, month int", partition_by="month")
+    rows = spark.range(21, numPartitions=21).withColumn("month", (F.col("id") > 0).cast("int"))
+    table.append(rows, clustered=True)
+    sparse = data_files(f"{table.path}/month=0")
+    table.compact([0, 1, 2])
+    assert len(data_files(table.path) - sparse) == 1 and tuples(table.read()) == tuples(rows)
