@@ -1,7 +1,8 @@
 """Strict reading of JSON whose members are loosely typed.
 
-Members are declared as ``variant``, which keeps the difference between ``"5"``, ``5`` and ``null``,
-and are then taken out by the type that they must have.
+Members are declared as ``string`` and then taken out by the type that they must have. So that they
+keep the difference between ``"5"``, ``5`` and ``null``, and every digit of a number, each scalar is
+first rewritten as a string with a tick in it: before a text, and after anything else.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +11,18 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 
 from riskloom.functions import ColumnOrName, as_column
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_CHARACTERS = r'(?:[^"\\\x00-\x1F]++|\\["\\/bfnrtu])*+'
+_STRICT_TOKENS = rf"""\A(?:[^"']++|"{_CHARACTERS}")*+\z"""
+_PUNCTUATION = r"\s{}\[\],"
+_NEXT_SCALAR = (
+    rf'\G((?:[{_PUNCTUATION}]++|"{_CHARACTERS}"\s*+:)*+)'
+    rf'(?:"({_CHARACTERS})"|([^{_PUNCTUATION}]++))'
+)
 
 
 def parse_object(text: ColumnOrName, members: str) -> Column:
     """A struct of the declared ``members``, all null unless ``text`` is wholly a JSON object."""
-    return F.when(_is_one_value(text), F.from_json(text, f"struct<{members}>", _STRICT))
+    return F.from_json(_ticked(text), f"struct<{members}>")
 
 
 def with_object(rows: DataFrame, text: str, members: str, name: str) -> DataFrame:
@@ -29,32 +36,44 @@ def with_object(rows: DataFrame, text: str, members: str, name: str) -> DataFram
 
 def first_member(text: ColumnOrName, name: str) -> Column:
     """The top-level member ``name`` of a JSON object, the first one if it is repeated."""
-    in_order = F.from_json(text, "map<string, variant>", _STRICT)
-    # A variant cannot hold an object that repeats a key; a struct skips the members around it.
-    alone = F.from_json(text, f"struct<`{name}`: variant>", _STRICT)
-    return F.when(_is_one_value(text), F.coalesce(in_order[name], alone[name]))
+    return F.from_json(_ticked(text), "map<string, string>")[name]
 
 
-def member(value: ColumnOrName, path: str) -> Column:
-    """The variant at a dotted ``path`` inside a variant; null if there is none."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
+def as_object(value: ColumnOrName, *names: str) -> Column:
+    """The named members of a member that is an object; null for any other."""
+    members = ", ".join(f"`{name}`: string" for name in names)
+    return F.from_json(_starting_with(value, "{"), f"struct<{members}>")
+
+
+def as_entries(value: ColumnOrName) -> Column:
+    """The ``key`` and ``value`` of each member of an object, in written order."""
+    return F.map_entries(F.from_json(_starting_with(value, "{"), "map<string, string>"))
+
+
+def as_array(value: ColumnOrName) -> Column:
+    return F.from_json(_starting_with(value, "["), "array<string>")
 
 
 def as_text(value: ColumnOrName) -> Column:
-    return _if_typed(value, "STRING", "string")
+    return F.substr(_starting_with(value, "'"), F.lit(2))
 
 
-def as_integer(value: ColumnOrName) -> Column:
-    return _if_typed(value, "BIGINT", "bigint")
+def as_number(value: ColumnOrName) -> Column:
+    """A number as it was written, of any size and precision."""
+    return _literal(value, "-?[0-9][0-9.eE+-]*")
 
 
-def as_boolean(value: ColumnOrName) -> Column:
-    return _if_typed(value, "BOOLEAN", "boolean")
+def as_digits(value: ColumnOrName) -> Column:
+    """An integer as it was written, of any size."""
+    return _literal(value, "-?[0-9]+")
+
+
+def as_integer(value: ColumnOrName) -> Column:
+    return as_digits(value).try_cast("bigint")
 
 
-def as_number(value: ColumnOrName, data_type: str) -> Column:
-    """Any JSON number cast to ``data_type``; null for other values and those that do not fit."""
-    return _if_typed(value, "BIGINT|DECIMAL|DOUBLE", data_type)
+def as_boolean(value: ColumnOrName) -> Column:
+    return _literal(value, "true|false").cast("boolean")
 
 
 def nested_as_json(rows: DataFrame) -> DataFrame:
@@ -64,13 +83,22 @@ def nested_as_json(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.to_json(name) for name in names})
 
 
-def _if_typed(value: ColumnOrName, kinds: str, data_type: str) -> Column:
-    matches = F.schema_of_variant(value).rlike(f"^(?:{kinds})")
-    return F.when(matches, F.try_variant_get(value, "$", data_type))
+def _starting_with(value: ColumnOrName, start: str) -> Column:
+    return F.when(as_column(value).startswith(start), as_column(value))
+
+
+def _literal(value: ColumnOrName, pattern: str) -> Column:
+    return F.when(as_column(value).rlike(rf"\A(?:{pattern})'\z"), F.substring_index(value, "'", 1))
+
+
+def _ticked(text: ColumnOrName) -> Column:
+    return F.when(_is_valid(text), F.regexp_replace(text, _NEXT_SCALAR, "$1\"$3'$2\""))
 
 
-def _is_one_value(text: ColumnOrName) -> Column:
-    """``from_json`` skips over some faults and ignores what follows the first value. A text that
-    can stand as a member in the middle of another object has neither."""
+def _is_valid(text: ColumnOrName) -> Column:
+    """A text that can stand as a member in the middle of another object is one whole value. The
+    function that tells this tolerates single quotes and raw control characters, so the pattern
+    refuses those."""
     nested = F.concat(F.lit('{"text":'), as_column(text), F.lit(',"after text":0}'))
-    return F.json_object_keys(nested) == F.lit(["text", "after text"])
+    is_one_value = F.json_object_keys(nested) == F.lit(["text", "after text"])
+    return is_one_value & as_column(text).rlike(_STRICT_TOKENS)

@@ -9,8 +9,8 @@ from riskloom.functions.json_values import with_object
 
 
 def journal_entries(activity: DataFrame, event_name: str, members: Sequence[str]) -> DataFrame:
-    """The entries of one kind: ``id``, both times, and ``members`` as variants if readable."""
-    declared = ", ".join(f"{name}: variant" for name in members)
+    """The entries of one kind: ``id``, both times, and ``members`` if they are readable."""
+    declared = ", ".join(f"{name}: string" for name in members)
     of_kind = activity.where(F.col("event_name") == event_name)
     return with_object(of_kind, "properties", declared, "entry").select(
         "id", "created_at", "updated_at", *[f"entry.{name}" for name in members]

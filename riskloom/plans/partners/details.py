@@ -6,8 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.json_values import as_number, as_text, with_object
-from riskloom.functions.numbers import or_zero
+from riskloom.functions.json_values import as_entries, as_number, as_object, as_text, with_object
 from riskloom.functions.rules import translate
 from riskloom.operators.shaping import top_per_group
 
@@ -21,18 +20,14 @@ AMOUNTS = {
     "commissions_pending_usd": "commissions.pending",
 }
 
-# An amount is a bare number or an object keyed by currency. Only a map keeps the written order of
-# such an object, so the body is declared in both shapes.
-_DETAIL_BODY = """
-    data: struct<
-        referrals: struct<signups: variant, customers: variant, revenue: {amount}>,
-        commissions: struct<paid: {amount}, pending: {amount}>
-    >
-"""
-BODY_WITH_BARE_AMOUNTS = _DETAIL_BODY.format(amount="variant")
-BODY_WITH_KEYED_AMOUNTS = _DETAIL_BODY.format(amount="map<string, variant>")
-
-_EXACT = "decimal(38,20)"
+DETAIL_BODY = "data: string"
+DETAIL_MEMBERS = {
+    "referrals": ("signups", "customers", "revenue"),
+    "commissions": ("paid", "pending"),
+}
+
+# From here on cents lie far below the last digit of a double, so rounding to them changes nothing.
+_BEYOND_CENTS = 1e21
 _UNSIGNED_DECIMAL = r"(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
 
 
@@ -56,12 +51,19 @@ def partner_figures(responses: DataFrame, rates: ExchangeRates = DEFAULT_RATES)
     A currency without a rate is taken at par, and ``rate_found`` is false to show it.
     """
     details = responses.where(F.col("partner_id").isNotNull())
-    usable = with_object(details, "body", BODY_WITH_BARE_AMOUNTS, "bare").dropna(subset="bare.data")
-    first = top_per_group(usable, "partner_id", 1, ["response_id"])
-    given = with_object(first, "body", BODY_WITH_KEYED_AMOUNTS, "keyed").select(
-        "partner_id",
-        F.array(*[F.col(f"bare.data.{path}") for path in COUNTS.values()]).alias("counts"),
-        F.array(*map(_given_amount, AMOUNTS.values())).alias("amounts"),
+    usable = with_object(details, "body", DETAIL_BODY, "detail").where(
+        F.col("detail.data").startswith("{")
+    )
+    sections = {name: as_object(f"data.{name}", *names) for name, names in DETAIL_MEMBERS.items()}
+    given = (
+        top_per_group(usable, "partner_id", 1, ["response_id"])
+        .withColumn("data", as_object("detail.data", *DETAIL_MEMBERS))
+        .withColumns(sections)
+        .select(
+            "partner_id",
+            F.array(*COUNTS.values()).alias("counts"),
+            F.array(*map(_given_amount, AMOUNTS.values())).alias("amounts"),
+        )
     )
     currencies = F.array_compact("amounts.currency")
     converted = given.withColumns(
@@ -84,22 +86,44 @@ def _count(value: Column) -> Column:
     digits = F.regexp_replace(as_text(value), "[^0-9.]", "")
     whole_part = F.concat(F.lit("0"), F.substring_index(digits, ".", 1))
     from_text = F.when(digits.rlike(rf"\A{_UNSIGNED_DECIMAL}\z"), whole_part.try_cast("bigint"))
-    return F.when(value.isNull(), 0).otherwise(F.coalesce(as_number(value, "bigint"), from_text))
+    number = as_number(value)
+    scaled = F.when(number.rlike("[eE]"), number.cast("double").try_cast("bigint"))
+    from_number = scaled.otherwise(F.substring_index(number, ".", 1).try_cast("bigint"))
+    return F.when(value.isNull(), 0).otherwise(F.coalesce(from_number, from_text))
 
 
-def _given_amount(path: str) -> Column:
-    """The amount at ``path`` in both shapes: ``bare``, and its first ``currency`` and ``value``."""
+def _given_amount(member: str) -> Column:
+    """An amount is a ``bare`` number, or an object whose first ``currency`` has a ``value``."""
+    first = F.get(as_entries(member), 0)
     return F.struct(
-        F.col(f"bare.data.{path}").alias("bare"),
-        F.upper(F.get(F.map_keys(f"keyed.data.{path}"), 0)).alias("currency"),
-        F.get(F.map_values(f"keyed.data.{path}"), 0).alias("value"),
+        as_number(member).alias("bare"),
+        F.upper(first["key"]).alias("currency"),
+        first["value"].alias("value"),
     )
 
 
 def _in_usd(amount: Column, rates: ExchangeRates) -> Column:
     text = as_text(amount["value"])
-    written = F.when(text.rlike(rf"\A[+-]?{_UNSIGNED_DECIMAL}\z"), text)
-    numbers = [as_number(amount[shape], _EXACT) for shape in ("bare", "value")]
-    value = F.coalesce(*numbers, written.try_cast(_EXACT))
+    plain_text = F.when(text.rlike(rf"\A[+-]?{_UNSIGNED_DECIMAL}\z"), text)
+    written = F.coalesce(amount["bare"], as_number(amount["value"]), plain_text)
     rate = F.coalesce(rates.rate_of(amount["currency"]), F.lit(Decimal(1)))
-    return or_zero(F.bround(F.bround(value, 2) * rate, 2)).cast("double")
+    roughly = written.cast("double")
+    return (
+        F.when(F.abs(roughly) >= _BEYOND_CENTS, roughly * rate)
+        .when(F.abs(roughly) >= 0.001, F.bround(_to_cents(written) * rate, 2).cast("double"))
+        .otherwise(0.0)
+    )
+
+
+def _to_cents(written: Column) -> Column:
+    """Round half to even from all the written digits.
+
+    A cast rounds half up from all of them, which differs only if three decimals lose nothing.
+    """
+
+    def significant_digits(number: Column) -> Column:
+        return F.btrim(F.regexp_replace(number, "[eE].*|[^0-9]", ""), F.lit("0"))
+
+    mills = written.try_cast("decimal(25,3)")
+    is_exact = significant_digits(mills.cast("string")) == significant_digits(written)
+    return F.when(is_exact, F.bround(mills, 2)).otherwise(written.try_cast("decimal(24,2)"))

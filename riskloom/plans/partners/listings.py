@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.json_values import as_integer, as_text, member, parse_object
+from riskloom.functions.json_values import as_array, as_digits, as_object, as_text, with_object
 from riskloom.functions.times import parse_iso_instant
 
-# Entries are variants, so that one malformed entry does not cost the rest of its page.
-LIST_BODY = "data: array<variant>"
+# A page is split into entries before any is read, so that an odd one does not cost the others.
+LIST_BODY = "data: string"
+ENTRY_MEMBERS = ("id", "name", "surname", "email", "status", "created_at", "custom_fields")
+CUSTOM_FIELDS = ("country", "website")
 
 
 def first_listings(responses: DataFrame) -> DataFrame:
@@ -15,13 +17,11 @@ def first_listings(responses: DataFrame) -> DataFrame:
 
     Partners move between pages during a pull, so they can be listed again with other values.
     """
-    entries = responses.where(F.col("page").isNotNull()).select(
-        "page",
-        "response_id",
-        F.posexplode(parse_object("body", LIST_BODY)["data"]).alias("place", "entry"),
-    )
-    given_id = member("entry", "id")
-    partner_id = F.coalesce(as_text(given_id), as_integer(given_id).cast("string"))
+    pages = with_object(responses.where(F.col("page").isNotNull()), "body", LIST_BODY, "listed")
+    entries = pages.select(
+        "page", "response_id", F.posexplode(as_array("listed.data")).alias("place", "written")
+    ).withColumn("entry", F.explode(F.array(as_object("written", *ENTRY_MEMBERS))))
+    partner_id = F.coalesce(as_text("entry.id"), as_digits("entry.id"))
     firsts = (
         entries.groupBy(partner_id.alias("partner_id"))
         .agg(
@@ -31,18 +31,17 @@ def first_listings(responses: DataFrame) -> DataFrame:
         )
         .where(F.col("partner_id").isNotNull())
     )
-    return firsts.select(
+    return firsts.withColumn("custom", as_object("entry.custom_fields", *CUSTOM_FIELDS)).select(
         "partner_id",
-        F.trim(F.concat_ws(" ", _text("name"), _text("surname"))).alias("name"),
-        _text("email").alias("email"),
-        _text("status").alias("status"),
-        _text("custom_fields.country").alias("country"),
-        _text("custom_fields.website").alias("website"),
-        parse_iso_instant(_text("created_at")).alias("joining_date"),
+        F.trim(F.concat_ws(" ", _text("entry.name"), _text("entry.surname"))).alias("name"),
+        _text("entry.email").alias("email"),
+        _text("entry.status").alias("status"),
+        *[_text(f"custom.{name}").alias(name) for name in CUSTOM_FIELDS],
+        parse_iso_instant(_text("entry.created_at")).alias("joining_date"),
         "first_page",
         "listings",
     )
 
 
-def _text(path: str) -> Column:
-    return F.coalesce(as_text(member("entry", path)), F.lit(""))
+def _text(member: str) -> Column:
+    return F.coalesce(as_text(member), F.lit(""))

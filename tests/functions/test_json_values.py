@@ -10,7 +10,7 @@ from tests.functions.evaluation import evaluate
 
 
 def text_of_a(document):
-    return json_values.as_text(json_values.parse_object(document, "a: variant, b: variant")["a"])
+    return json_values.as_text(json_values.parse_object(document, "a: string, b: string")["a"])
 
 
 def plain_text_of_a(document):
@@ -37,14 +37,14 @@ def test_damaged_documents_are_refused_exactly_as_a_strict_parser_refuses_them(s
         (json_values.as_text, ["5", None, None, None, None]),
         (json_values.as_integer, [None, 5, None, None, None]),
         (json_values.as_boolean, [None, None, None, True, None]),
-        (lambda value: json_values.as_number(value, "double"), [None, 5.0, 5.5, None, None]),
+        (json_values.as_number, [None, "5", "5.5", None, None]),
     ],
 )
 def test_a_member_is_read_only_as_the_type_that_it_has(spark, read, expected):
     documents = [json.dumps({"a": value}) for value in ("5", 5, 5.5, True, None)]
 
     def member(document):
-        return read(json_values.parse_object(document, "a: variant")["a"])
+        return read(json_values.parse_object(document, "a: string")["a"])
 
     assert evaluate(spark, member, documents, "string") == expected
 
@@ -61,3 +61,9 @@ def test_the_first_of_repeated_members_counts(spark):
 def test_nested_values_become_json_and_text_stays_as_it_is(spark):
     rows = spark.sql("SELECT named_struct('a', 1) AS s, map('k', 'v') AS m, '{broken' AS t")
     assert tuple(json_values.nested_as_json(rows).first()) == ('{"a":1}', '{"k":"v"}', "{broken")
+
+
+def test_text_that_looks_like_other_json_comes_through_unchanged(spark):
+    texts = ["", "'", "5'", '{"a": 1}', '": 5, "', "\\", "$1", "null", "x" * 200_000]
+    documents = [json.dumps({"b": [text, -1.5e3], "a": text}, indent=1) for text in texts]
+    assert evaluate(spark, text_of_a, documents, "string") == texts

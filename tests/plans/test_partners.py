@@ -35,6 +35,14 @@ def test_amounts_are_converted_in_exact_decimals(spark, landing):
         "2.675": (2.68, True),
         "2.665": (2.66, True),
         "1e3": (1000.0, True),
+        "1e18": (1e18, True),
+        "-2e40": (-2e40, True),
+        "1e-999999999": (0.0, True),
+        "25e-3": (0.02, True),
+        "0.005000000000000000000001": (0.01, True),
+        f"0.014{'9' * 60}": (0.01, True),
+        '{"USD": "0.005000000000000000000001"}': (0.01, True),
+        '{"EUR": 1e18, "EUR": 1}': (1.1e18, True),
         '"12"': (0.0, True),
         '{"eur": "0.15"}': (0.16, True),
         '{"GBP": 100, "AUD": 1}': (127.0, True),
@@ -68,3 +76,18 @@ def test_the_published_table_is_swapped_whole_or_not_at_all(spark, landing, odd_
     published = partners_table(warehouse)
     assert tuples(published.read(), "partner_id", "signups") == [("1", 0)]
     assert data_files(warehouse.root) == data_files(published.path)
+
+
+def test_a_repeated_key_or_a_huge_id_costs_no_partner(spark, landing):
+    body = '{"data":[{"id":"a"},{"id":"b","name":"x","name":"y"},{"id":"c"}]}'
+    others = page(2, {"id": 12345678901234567890}, '{"id": "text, not an entry"}', 5, None)
+    pull = responses({"page": 1, "body": body}, others)
+    directory = jobs.partner_directory(spark, landing(partner_responses=pull))
+    assert tuples(directory, "partner_id") == [("12345678901234567890",), ("a",), ("b",), ("c",)]
+
+
+def test_a_body_with_a_raw_tab_gives_way_to_a_valid_one(spark, landing):
+    bodies = ['{"data":{"referrals":{},"note":"a\tb"}}', '{"data":{"referrals":{"revenue":50}}}']
+    pull = responses(*[{"partner_id": "p", "body": body} for body in bodies])
+    amounts = jobs.partner_amounts_usd(spark, landing(partner_responses=pull))
+    assert tuples(amounts, "revenue_usd") == [(50.0,)]
