@@ -2,7 +2,7 @@
 
 Spark's own skew handling goes by compressed bytes, so it overlooks a mass of identical rows, and it
 cannot split the right side of a left join. Here the rows of a hot key are dealt into pieces and its
-rows on the other side are repeated for each piece. A side that is small enough for Spark to
+rows on the other side are repeated for each piece. A lookup that is small enough for Spark to
 broadcast needs none of this.
 
 Finding the hot keys reads the key column once more. Where that would repeat costly work,
@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.rules import holds
-from riskloom.operators.skew import HotKeys, find_hot_keys, probe
-from riskloom.session import fits_broadcast
+from riskloom.operators.skew import HotKeys, find_hot_keys, find_hot_pairs, probe
+from riskloom.session import fits_broadcast, shuffle_partitions
 
 
 def lookup_join(
@@ -36,7 +36,7 @@ def salted_join(
     """An inner, left, semi or anti join in which ``hot`` are the hot keys of ``rows``."""
     if not hot:
         return rows.join(other, keys, how)
-    dealt = rows.withColumn("_piece", hot.own_piece())
+    dealt = rows.withColumn("_piece", hot.own_piece(rows))
     repeated = other.withColumn("_piece", hot.every_piece())
     return dealt.join(repeated, [*keys, "_piece"], how).drop("_piece")
 
@@ -47,16 +47,20 @@ def pairing_join(
     key: str,
     sized_by: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
-    """A left join in which ``key`` may be hot on either side, or on both."""
-    if fits_broadcast(right):
+    """A left join in which ``key`` may be hot on either side, or by the number of its pairs."""
+    hot_left, hot_right = find_hot_pairs(*(sized_by or (left, right)), key)
+    if not hot_left or (not hot_right and fits_broadcast(right)):
         return left.join(right, key, "left")
-    left_keys, right_keys = (probe(side, key) for side in sized_by or (left, right))
-    hot_left, hot_right = find_hot_keys(left_keys), find_hot_keys(right_keys.dropna())
     if not hot_right:
         return salted_join(left, right, [key], "left", hot_left)
-    repeated = left.withColumn("_share", hot_right.every_piece())
-    dealt = right.withColumns({"_share": hot_right.own_piece(), "_is_match": F.lit(True)})
-    joined = salted_join(repeated, dealt, [key, "_share"], "left", hot_left)
+    cell = [key, "_piece", "_share"]
+    left = left.withColumn("_piece", hot_left.own_piece(left))
+    right = right.withColumns({"_share": hot_right.own_piece(right), "_is_match": F.lit(True)})
+    # Few rows can make many pairs, so a stated number of tasks keeps Spark from merging them.
+    tasks = shuffle_partitions(left.sparkSession)
+    left = left.withColumn("_share", hot_right.every_piece()).repartition(tasks, *cell)
+    joined = left.join(right.withColumn("_piece", hot_left.every_piece()), cell, "left")
+    joined = joined.drop("_piece")
     # A key that is hot on the right has matches, even if some of its pieces are empty.
     return joined.where(F.col("_is_match") | ~holds(hot_right.is_hot())).drop("_share", "_is_match")
 

@@ -5,6 +5,7 @@ divided: every row is processed, and the results are the same whatever it says.
 """
 
 import math
+import re
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
@@ -27,6 +28,11 @@ SLICE_NUMBER = "_slice_number"
 # A key of just the hot size is seen this many times in a probe.
 _SIGHTINGS = 100
 
+# A key seen less often on both sides of a join has too few rows for their pairs to matter.
+_PAIR_SIGHTINGS = 3
+
+_UNHASHABLE = re.compile(r"\b(map|variant)\b")
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -49,13 +55,16 @@ class HotKeys:
     def other_rows(self, rows: DataFrame) -> DataFrame:
         return rows.where(~holds(self.is_hot())) if self else rows
 
-    def own_piece(self) -> Column:
-        """The piece that a row is dealt to, which is 0 unless its key is hot.
+    def own_piece(self, rows: DataFrame) -> Column:
+        """The piece that each of ``rows`` is dealt to, which is 0 unless its key is hot.
 
-        It goes by the task that holds the row. That separates identical rows too and, unlike a
-        random number, comes out the same when a lost task is run again.
+        It goes by a hash of the row and of the task that holds it. That separates the rows of one
+        task and identical rows of different ones and, unlike a random number, comes out the same
+        when a lost task is run again.
         """
-        return F.spark_partition_id() % self._piece_count()
+        hashable = [f"`{name}`" for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
+        draw = F.xxhash64(F.spark_partition_id(), *hashable)
+        return F.when(self.is_hot(), F.pmod(draw, self._piece_count())).otherwise(0).cast("int")
 
     def every_piece(self) -> Column:
         """A generator that repeats a row for each piece of its key."""
@@ -70,8 +79,7 @@ class HotKeys:
 
 def probe(rows: DataFrame, column: str) -> DataFrame:
     """A random part of one column that is just dense enough to show where the hot keys lie."""
-    density = min(_SIGHTINGS / _hot_key_rows(rows.sparkSession), 1.0)
-    return rows.select(column).sample(density, seed=0)
+    return rows.select(column).sample(_density(rows.sparkSession), seed=0)
 
 
 def find_hot_keys(probed: DataFrame) -> HotKeys:
@@ -80,17 +88,43 @@ def find_hot_keys(probed: DataFrame) -> HotKeys:
     Each gets pieces of half such a share.
     """
     spark, (column,) = probed.sparkSession, probed.columns
-    sizes = probed.rollup(column).agg(F.count("*").alias("seen"), F.grouping_id().alias("is_total"))
-    large = sizes.where(F.col("seen") > min(_hot_key_rows(spark), _SIGHTINGS))
-    found = large.orderBy(F.desc("is_total"), F.desc("seen")).take(1 + MAX_HOT_KEYS)
-    if not found:
-        return HotKeys(column, {})
-    total, *keys = found
-    share = total.seen / shuffle_partitions(spark)
-    hot = {value: math.ceil(2 * seen / share) for value, seen, _ in keys if seen > share}
+    total, sizes = _often_seen(probed, min(_hot_key_rows(spark), _SIGHTINGS))
+    share = total / shuffle_partitions(spark)
+    hot = {value: math.ceil(2 * seen / share) for value, seen in sizes.items() if seen > share}
     return HotKeys(column, hot)
 
 
+def find_hot_pairs(left: DataFrame, right: DataFrame, column: str) -> tuple[HotKeys, HotKeys]:
+    """The keys whose rows or pairs in a left join exceed both the hot size and a task's share.
+
+    Probes name the keys of some size, which are then counted. Each hot one is divided on both
+    sides, the larger more finely, into cells of an eighth of a share.
+    """
+    spark = left.sparkSession
+    sides = left.select(column, F.lit(True).alias("is_left")).union(
+        right.select(column, F.lit(False)).dropna()
+    )
+    probed = sides.sample(_density(spark), seed=0).select(column)
+    total_seen, sizable = _often_seen(probed, _PAIR_SIGHTINGS - 1)
+    if not sizable:
+        return HotKeys(column, {}), HotKeys(column, {})
+    counted = HotKeys(column, sizable).hot_rows(sides).groupBy(column)
+    sizes = counted.agg(F.count_if("is_left"), F.count_if(~F.col("is_left"))).collect()
+    loads = {value: max(lefts, 1) * max(rights, 1) for value, lefts, rights in sizes}
+    others = (total_seen - sum(sizable.values())) / _density(spark)
+    share = (others + sum(loads.values())) / shuffle_partitions(spark)
+
+    left_pieces, right_pieces = {}, {}
+    for value, lefts, rights in sizes:
+        if loads[value] > max(share, _hot_key_rows(spark)):
+            cells = math.ceil(8 * loads[value] / share)
+            across = min(max(round(math.sqrt(cells * rights / max(lefts, 1))), 1), cells)
+            left_pieces[value] = math.ceil(cells / across)
+            if across > 1:
+                right_pieces[value] = across
+    return HotKeys(column, left_pieces), HotKeys(column, right_pieces)
+
+
 def even_slicer(rows: DataFrame, column: str) -> Bucketizer:
     """A transformer that adds a ``SLICE_NUMBER``, which never falls as ``column`` rises.
 
@@ -102,5 +136,18 @@ def even_slicer(rows: DataFrame, column: str) -> Bucketizer:
     return Bucketizer(splits=splits, inputCol=column, outputCol=SLICE_NUMBER)
 
 
+def _often_seen(probed: DataFrame, more_than: int) -> tuple[int, dict[object, int]]:
+    """The size of a probe, and how often it holds its most frequent values."""
+    (column,) = probed.columns
+    sizes = probed.rollup(column).agg(F.count("*").alias("seen"), F.grouping_id().alias("is_total"))
+    large = sizes.where(F.col("seen") > more_than)
+    found = large.orderBy(F.desc("is_total"), F.desc("seen")).take(1 + MAX_HOT_KEYS)
+    return (found[0].seen if found else 0), {value: seen for value, seen, _ in found[1:]}
+
+
+def _density(spark: SparkSession) -> float:
+    return min(_SIGHTINGS / _hot_key_rows(spark), 1.0)
+
+
 def _hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

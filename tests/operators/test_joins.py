@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import counted_left_join, lookup_join, pairing_join
+from riskloom.session import SHUFFLE_PARTITIONS, session_settings
 from riskloom.sources.literals import literal_frame
 from tests.support import largest_task_share, physical_plan, tuples
 
@@ -63,3 +64,26 @@ def test_identical_rows_are_spread_over_tasks_on_either_side(spark, copies):
 def test_a_small_lookup_is_broadcast_without_any_shuffle(spark):
     plan = physical_plan(lookup_join(spark.range(10**12), spark.range(10), "id"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def output_shares(rows):
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes), sum(sizes)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_key_of_few_rows_but_many_pairs_is_spread_over_tasks(spark, broadcast_limit):
+    side = spark.range(200_000).withColumn("key", F.when(F.col("id") >= 4_000, F.col("id")))
+    left, right = (side.fillna(0).toDF(name, "key") for name in "lr")
+    settings = {SHUFFLE_PARTITIONS: "32", "spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    with session_settings(spark, settings):
+        largest, total = output_shares(pairing_join(left, right, "key"))
+    assert largest < 0.1 and total == 4_000**2 + 196_000
+
+
+@pytest.mark.usefixtures("large_cluster")
+def test_a_hot_key_that_lies_in_one_input_partition_is_spread_over_tasks(spark):
+    key = F.greatest("id", F.lit(19_999))
+    in_key_order = spark.range(60_000, numPartitions=3).withColumn("key", key)
+    largest, _ = output_shares(lookup_join(in_key_order, spark.range(60_000).toDF("key"), "key"))
+    assert largest < 0.1
