@@ -11,7 +11,7 @@ from riskloom.functions.rules import holds, indicator
 from riskloom.functions.times import DAY, HOUR, calendar_days, day_of, instant
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.shaping import top_per_group
-from riskloom.operators.trees import TreeModel, fit_trees
+from riskloom.operators.trees import DEFAULT_BUDGET, FitBudget, TreeModel, fit_trees
 from riskloom.operators.windows import Total, keyed_totals
 from riskloom.plans.chargebacks.staging import country_risk_level
 from riskloom.sources.folders import materialize, scratch_folder
@@ -33,11 +33,13 @@ _PAYMENT_INPUTS = (
 _NOT_FEATURES = ("transaction_id", "created_at", "is_fraud", "first_detected_at")
 
 
-def payment_examples(payments: DataFrame, devices: DataFrame, labels: DataFrame) -> DataFrame:
+def payment_examples(
+    payments: DataFrame, devices: DataFrame, labels: DataFrame, parent: str | None = None
+) -> DataFrame:
     """One row per dated transaction, as it was first seen, with its features and its outcome.
 
-    The features look only backwards in time and never at a label. The result is stored, since
-    training and scoring read it several times.
+    The features look only backwards in time and never at a label. The result is stored under
+    ``parent``, since training and scoring read it several times.
     """
     dated = payments.select("transaction_id", *_PAYMENT_INPUTS).dropna(subset="created_at")
     first_seen = top_per_group(dated, "transaction_id", 1, _PAYMENT_INPUTS).drop("position")
@@ -66,10 +68,12 @@ def payment_examples(payments: DataFrame, devices: DataFrame, labels: DataFrame)
             "first_detected_at",
             *[value.cast("double").alias(name) for name, value in _features().items()],
         )
-        return materialize(examples)
+        return materialize(examples, parent)
 
 
-def train_payment_model(examples: DataFrame, cutoff: date, seed: int = 42) -> TreeModel:
+def train_payment_model(
+    examples: DataFrame, cutoff: date, seed: int = 42, budget: FitBudget = DEFAULT_BUDGET
+) -> TreeModel:
     """Fit a forest to the transactions before ``cutoff``, labelled as they were known by then."""
     past = examples.where(F.col("created_at") < instant(cutoff))
     features = examples.drop(*_NOT_FEATURES).columns
@@ -80,7 +84,7 @@ def train_payment_model(examples: DataFrame, cutoff: date, seed: int = 42) -> Tr
         "transaction_id", *features, known.alias("known_fraud"), weight.alias("class_weight")
     )
     forest = RandomForestClassifier(numTrees=40, maxDepth=7, minInstancesPerNode=50, seed=seed)
-    return fit_trees(forest, training, total, features, "known_fraud")
+    return fit_trees(forest, training, total, features, "known_fraud", budget)
 
 
 def _features() -> dict[str, Column]:

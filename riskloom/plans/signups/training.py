@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.classification import classifier_metrics
 from riskloom.operators.shaping import stack
 from riskloom.operators.splitting import Split, split_by_class
-from riskloom.operators.trees import Learner, TreeModel, fit_trees
+from riskloom.operators.trees import DEFAULT_BUDGET, FitBudget, Learner, TreeModel, fit_trees
 from riskloom.plans.signups.features import MODEL_FEATURES, signup_features
 from riskloom.plans.signups.watchlists import DEFAULT_WATCHLISTS, Watchlists
 from riskloom.session import cached, run_together
@@ -34,6 +34,7 @@ class TrainingSettings:
     feature_sample: float = 0.8
     min_leaf_rows: int = 20
     seed: int = 42
+    budget: FitBudget = DEFAULT_BUDGET
     lists: Watchlists = DEFAULT_WATCHLISTS
 
     def learner(self, name: str) -> Learner:
@@ -65,7 +66,7 @@ def fit_models(
     examples = features.select("user_id", *MODEL_FEATURES, "is_fraud")
     split = split_by_class(examples, "user_id", "is_fraud", seed=settings.seed)
     inputs = (split.part("train"), split.training_rows, MODEL_FEATURES, "is_fraud")
-    fits = [partial(fit_trees, settings.learner(name), *inputs) for name in names]
+    fits = [partial(fit_trees, settings.learner(name), *inputs, settings.budget) for name in names]
     return dict(zip(names, run_together(signups.sparkSession, fits))), split
 
 

@@ -20,7 +20,7 @@ from riskloom.sql_files import load_sql
 from tests.comparison import assert_matches_sql
 from tests.support import by_key, data_files, export_csv, tuples
 
-# Each level of each tree is a Spark job, so tests grow few of them.
+# Each level of each tree is a Spark job, so most tests grow few of them.
 FEW_TREES = TrainingSettings(trees=12)
 STUMPS = TrainingSettings(trees=2, depth=2)
 
@@ -138,8 +138,8 @@ def test_without_a_ranking_measure_the_challenger_is_recommended(spark, landing)
     ]
 
 
-def test_a_model_of_the_past_ranks_later_signups_well(spark, large_sample_dir):
-    scores = jobs.signup_model_scoring(spark, large_sample_dir, settings=FEW_TREES)
+def test_a_full_size_model_of_the_past_ranks_later_signups_well(spark, large_sample_dir):
+    scores = jobs.signup_model_scoring(spark, large_sample_dir)
     later = read_table(spark, large_sample_dir, "signups").where("signup_timestamp >= '2024-04-01'")
     outcomes = scores.join(later, "user_id").select("fraud_probability", "is_fraud")
     assert classifier_metrics(outcomes.toDF("score", "label"), []).first().roc_auc >= 0.9
