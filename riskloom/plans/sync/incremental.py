@@ -60,13 +60,24 @@ class IncrementalCopy:
             if day not in known or not known[day].is_finished
         }
 
+    def due_days(self, source: DataFrame, marks: Marks) -> Marks:
+        """The days that have rows beyond their marks, each marked just below the first of those.
+
+        An old day's own mark is so low that it would let nearly the whole source through. Finding
+        the new rows by id and time alone gives a bound by which the copy skips all older files.
+        """
+        if all(mark is None for mark in marks.values()):
+            return marks
+        new = rows_beyond(source.select("id", "created_at"), marks).groupBy(day_of("created_at"))
+        return dict(sorted(new.agg(F.try_subtract(F.min("id"), F.lit(1))).collect()))
+
     def run(self, source: DataFrame, marks: Marks, days_per_step: int | None = None) -> None:
         """Bring the days of ``marks`` up to date.
 
         They are copied by one Spark job, unless ``days_per_step`` asks for progress to be
         recorded more often.
         """
-        pending = list(marks.items())
+        pending = list((marks if self.closes_days else self.due_days(source, marks)).items())
         size = days_per_step or len(pending) or 1
         for start in range(0, len(pending), size):
             step = dict(pending[start : start + size])
@@ -78,7 +89,7 @@ class IncrementalCopy:
 
         Only the days that such a run reached are shuffled. Nested values are stored as JSON text.
         """
-        rows = nested_as_json(_beyond(source, marks))
+        rows = nested_as_json(rows_beyond(source, marks))
         unrecorded = self._stored_beyond(marks)
         (last_reached,) = unrecorded.agg(F.max(day_of("created_at"))).first()
         if last_reached:
@@ -107,7 +118,7 @@ class IncrementalCopy:
         )
 
     def _stored_beyond(self, marks: Marks) -> DataFrame:
-        return _beyond(self.target.read_partitions({f"{day:%Y%m}" for day in marks}), marks)
+        return rows_beyond(self.target.read_partitions({f"{day:%Y%m}" for day in marks}), marks)
 
 
 def activity_archive(warehouse: Warehouse) -> IncrementalCopy:
@@ -122,8 +133,14 @@ def activity_timeline(warehouse: Warehouse) -> IncrementalCopy:
     return IncrementalCopy.into(warehouse, name, ACTIVITY_SCHEMA, closes_days=False, sort_by=order)
 
 
-def _beyond(rows: DataFrame, marks: Marks) -> DataFrame:
-    in_range = rows.where(on_days("created_at", min(marks), max(marks)))
+def rows_beyond(rows: DataFrame, marks: Marks) -> DataFrame:
+    """The rows above their day's mark. The span of the days and the lowest mark reach the scan."""
+    is_candidate = F.lit(False)
+    if marked := [mark for mark in marks.values() if mark is not None]:
+        is_candidate |= F.col("id") > min(marked)
+    if unmarked := [day for day, mark in marks.items() if mark is None]:
+        is_candidate |= on_days("created_at", min(unmarked), max(unmarked))
+    in_range = rows.where(on_days("created_at", min(marks), max(marks)) & is_candidate)
     return _against(in_range, marks).where("_is_beyond").drop("_is_beyond")
 
 

@@ -10,7 +10,7 @@ from riskloom.plans.sync.control import ControlLog, Progress
 from riskloom.sources.landing import read_table
 from riskloom.sql_files import load_sql
 from tests.comparison import assert_matches_sql
-from tests.support import data_files, tuples
+from tests.support import data_files, physical_plan, tuples
 
 NEW_YEAR = date(2024, 1, 1)
 COMPLETE_ACTIVITY = load_sql(jobs.__package__, "complete_activity")
@@ -107,3 +107,17 @@ def test_where_the_next_run_starts(spark, landing, states, revisit_unfinished, e
     data_dir = landing(activity_logs=checkpoints(*states))
     start = jobs.sync_next_date(spark, data_dir, revisit_unfinished=revisit_unfinished)
     assert tuples(start.select(F.day("next_date"), "reason", "resume_after_id")) == [expected]
+
+
+def test_a_later_load_scans_only_from_its_first_new_id(spark, landing, warehouse):
+    rows = events("2024-01-01", "2024-01-02", "2024-01-03", "2024-01-01")
+    before, after = (
+        read_table(spark, landing(activity_logs=rows[:count]), "activity_logs") for count in (3, 4)
+    )
+    timeline, span = incremental.activity_timeline(warehouse), (NEW_YEAR, date(2024, 1, 9))
+    timeline.run(before, timeline.open_days(*span))
+    assert timeline.due_days(before, timeline.open_days(*span)) == {}
+
+    due = timeline.due_days(after, timeline.open_days(*span))
+    assert due == {NEW_YEAR: 2}
+    assert "GreaterThan(id,2)" in physical_plan(incremental.rows_beyond(after, due))
