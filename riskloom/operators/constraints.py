@@ -1,11 +1,14 @@
 """Constraints that Parquet cannot enforce, declared per column and tested after the fact."""
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import or_zero
@@ -32,11 +35,22 @@ class Constraint(ABC):
 
 
 @dataclass(frozen=True)
-class NotNull(Constraint):
-    test_name = "not_null"
+class RowConstraint(Constraint):
+    """A constraint that each row keeps or breaks by itself, so that one scan can test many."""
+
+    @abstractmethod
+    def is_broken(self) -> Column: ...
 
     def offenders(self, tables: Tables) -> DataFrame:
-        return self._value_counts(tables).where(F.col("value").isNull())
+        return value_counts(tables[self.table].where(self.is_broken()), self.column)
+
+
+@dataclass(frozen=True)
+class NotNull(RowConstraint):
+    test_name = "not_null"
+
+    def is_broken(self) -> Column:
+        return F.col(self.column).isNull()
 
 
 @dataclass(frozen=True)
@@ -51,14 +65,14 @@ class Unique(Constraint):
 
 
 @dataclass(frozen=True)
-class AcceptedValues(Constraint):
+class AcceptedValues(RowConstraint):
     """Every value other than null is exactly one of ``values``."""
 
     values: tuple[str, ...]
     test_name = "accepted_values"
 
-    def offenders(self, tables: Tables) -> DataFrame:
-        return self._value_counts(tables).where(~F.col("value").isin(*self.values))
+    def is_broken(self) -> Column:
+        return ~F.col(self.column).isin(*self.values)
 
 
 @dataclass(frozen=True)
@@ -90,14 +104,14 @@ def value_counts(rows: DataFrame, column: str) -> DataFrame:
 
 def find_violations(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
     """One row per constraint and offending value, with the value as text and its ``row_count``."""
-    return stack(
-        constraint.offenders(tables).select(
-            *[F.lit(part).alias(name) for name, part in zip(_IDENTITY, _identity(constraint))],
-            F.col("value").cast("string"),
-            "row_count",
-        )
-        for constraint in constraints
-    )
+    found, by_table = [], defaultdict(list)
+    for constraint in constraints:
+        if isinstance(constraint, RowConstraint):
+            by_table[constraint.table].append(constraint)
+        else:
+            labelled = _labelled(constraint, "value")
+            found.append(constraint.offenders(tables).select(*labelled, "row_count"))
+    return stack([*found, *(_in_one_scan(tables[name], tests) for name, tests in by_table.items())])
 
 
 def summarize_violations(violations: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
@@ -121,3 +135,21 @@ def summarize_violations(violations: DataFrame, constraints: Sequence[Constraint
 
 def _identity(constraint: Constraint) -> tuple[str, str, str]:
     return constraint.table, constraint.column, constraint.test_name
+
+
+def _labelled(constraint: Constraint, value: str) -> list[Column]:
+    identity = [F.lit(part).alias(name) for name, part in zip(_IDENTITY, _identity(constraint))]
+    return [*identity, F.col(value).cast("string").alias("value")]
+
+
+def _in_one_scan(rows: DataFrame, constraints: Sequence[RowConstraint]) -> DataFrame:
+    breaches = [
+        F.when(constraint.is_broken(), F.struct(*_labelled(constraint, constraint.column)))
+        for constraint in constraints
+    ]
+    return (
+        rows.where(reduce(or_, (constraint.is_broken() for constraint in constraints)))
+        .select(F.inline(F.array_compact(F.array(*breaches))))
+        .groupBy(*_IDENTITY, "value")
+        .agg(F.count("*").alias("row_count"))
+    )

@@ -8,7 +8,7 @@ from riskloom.operators.joins import counted_left_join, pairing_join
 from riskloom.operators.shaping import per_dimension, stack
 from riskloom.sources.warehouse import Warehouse
 
-# The columns of the stored fact table.
+# The columns of the fact, and those that it also has in full detail.
 FACT_COLUMNS = (
     "chargeback_id",
     "transaction_id",
@@ -34,6 +34,15 @@ FACT_COLUMNS = (
     "device_type",
     "country_risk_level",
 )
+FACT_DETAILS = (
+    "transaction_date",
+    "chargeback_date",
+    "resolution_date",
+    "reason_description",
+    "is_3ds",
+    "is_recurring",
+    "dispute_filed",
+)
 
 # The daily summary's column for each reason category.
 _REASON_COUNTS = {
@@ -49,10 +58,14 @@ def last_days(count: int) -> WindowSpec:
     return Window.orderBy("day").rowsBetween(1 - count, Window.currentRow)
 
 
-def chargeback_facts(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
+def chargeback_facts(
+    payments: DataFrame, chargebacks: DataFrame, detailed: bool = False
+) -> DataFrame:
     """Each staged chargeback once per staged payment of its transaction, or once without one."""
     context = payments.select("transaction_id", "device_type", "country_risk_level")
-    return pairing_join(chargebacks, context, "transaction_id").select(*FACT_COLUMNS)
+    columns = FACT_COLUMNS + (FACT_DETAILS if detailed else ())
+    own = chargebacks.select([name for name in columns if name in chargebacks.columns])
+    return pairing_join(own, context, "transaction_id").select(*columns)
 
 
 def counted_facts(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
@@ -139,16 +152,14 @@ def breakdown(facts: DataFrame) -> DataFrame:
 
 def build_marts(payments: DataFrame, chargebacks: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the three marts and return control totals that reconcile them with each other."""
-    with warehouse.staged("chargeback_facts", counted_facts(payments, chargebacks)) as facts:
-        marts = warehouse.publish_all(
-            {
-                "fct_chargebacks": chargeback_facts(payments, chargebacks),
-                "chargeback_daily_summary": daily_summary(payments, facts),
-                "chargeback_by_dimension": breakdown(facts).orderBy(
-                    "dimension", F.desc("total_chargebacks")
-                ),
-            }
-        )
+    detailed = chargeback_facts(payments, chargebacks, detailed=True)
+    stored = warehouse.publish("fct_chargebacks", detailed, by_month_of="chargeback_date")
+    facts = stored.withColumn("pairs", F.lit(1).cast("bigint"))
+    summaries = {
+        "chargeback_daily_summary": daily_summary(payments, facts),
+        "chargeback_by_dimension": breakdown(facts).sort("dimension", F.desc("total_chargebacks")),
+    }
+    marts = {"fct_chargebacks": stored} | warehouse.publish_all(summaries)
     counted = {
         "fct_chargebacks": (F.lit(1), "chargeback_amount"),
         "chargeback_daily_summary": ("total_chargebacks", "chargeback_amount"),

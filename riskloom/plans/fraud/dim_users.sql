@@ -10,11 +10,13 @@ SELECT user_id, u.account_status, u.is_verified, u.verification_level, u.signup_
     30 * has_fraud_history::INT + 20 * uses_emulator::INT + 15 * uses_rooted::INT
         + 10 * multi_country_user::INT + 10 * multi_device_user::INT
         + 15 * is_new_account::INT AS risk_score,
-    if(risk_score < 25, 'low', if(risk_score < 50, 'medium', 'high')) AS risk_tier,
-    coalesce(
-        if(has_fraud_history, 'fraudster', NULL),
-        if(risk_score >= 50, 'high_risk', NULL),
-        if(is_new_account AND risk_score >= 25, 'suspicious_new', NULL),
-        if(s.total_transactions > 100 AND s.fraud_count = 0, 'trusted', 'standard')
-    ) AS user_segment
+    CASE WHEN risk_score >= 50 THEN 'high' WHEN risk_score >= 25 THEN 'medium' ELSE 'low' END
+        AS risk_tier,
+    CASE
+        WHEN has_fraud_history THEN 'fraudster'
+        WHEN risk_score >= 50 THEN 'high_risk'
+        WHEN is_new_account AND risk_score >= 25 THEN 'suspicious_new'
+        WHEN s.total_transactions > 100 AND s.fraud_count = 0 THEN 'trusted'
+        ELSE 'standard'
+    END AS user_segment
 FROM app_users u JOIN {{user_risk_signals}} s USING (user_id)

@@ -20,9 +20,19 @@ from riskloom.plans.fraud.velocity import (
 STRONG_SIGNAL_POINTS = {"high_velocity_1h": 15, "unusual_amount": 20}
 WEAK_SIGNAL_POINTS = {"high_velocity_24h": 10, "is_night_transaction": 5}
 
+# What a detailed fact also takes from its user, and the names that it has there.
+USER_DETAILS = {
+    "account_age_days": "account_age_days",
+    "total_transactions": "user_total_transactions",
+    "fraud_count": "user_fraud_count",
+}
+
 
 def scored_payments(
-    payments: DataFrame, users: DataFrame, limits: VelocityLimits = DEFAULT_LIMITS
+    payments: DataFrame,
+    users: DataFrame,
+    limits: VelocityLimits = DEFAULT_LIMITS,
+    detailed: bool = False,
 ) -> DataFrame:
     """Each payment with its velocity, its user's risk from the dimension ``users``, and the
     combined score and tier. A payment of an unknown user has no score and the lowest tier."""
@@ -31,6 +41,7 @@ def scored_payments(
         F.col("risk_score").alias("user_risk_score"),
         "has_fraud_history",
         "is_new_account",
+        *[F.col(column).alias(name) for column, name in USER_DETAILS.items() if detailed],
     )
     strong = F.col("user_risk_score") + points(STRONG_SIGNAL_POINTS)
     return (
@@ -46,6 +57,7 @@ def transaction_fact(
     users: DataFrame,
     limits: VelocityLimits = DEFAULT_LIMITS,
     latest_label_only: bool = False,
+    detailed: bool = False,
 ) -> DataFrame:
     """Each scored payment once per fraud label, or once if it has none.
 
@@ -58,7 +70,7 @@ def transaction_fact(
     outcome = labels.select(
         "transaction_id", "fraud_event_id", "fraud_type", "fraud_source", "confidence_score"
     )
-    scored = scored_payments(sources.payments, users, limits)
+    scored = scored_payments(sources.payments, users, limits, detailed)
     verdict = ("transaction_risk_score", "risk_tier")
     labelled = pairing_join(scored, outcome, "transaction_id", sized_by=(sources.payments, outcome))
     return labelled.select(

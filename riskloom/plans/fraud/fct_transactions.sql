@@ -4,9 +4,11 @@ SELECT v.* EXCLUDE (user_avg_amount, day_of_week),
     l.confidence_score AS fraud_confidence,
     u.risk_score + 15 * high_velocity_1h::INT + 10 * high_velocity_24h::INT
         + 20 * unusual_amount::INT + 5 * is_night_transaction::INT AS transaction_risk_score,
-    ['low', 'medium', 'high'][1 + least(2, coalesce(
-        u.risk_score + 15 * high_velocity_1h::INT + 20 * unusual_amount::INT, 0) // 25)]
-        AS risk_tier
+    CASE
+        WHEN u.risk_score + 15 * high_velocity_1h::INT + 20 * unusual_amount::INT >= 50 THEN 'high'
+        WHEN u.risk_score + 15 * high_velocity_1h::INT + 20 * unusual_amount::INT >= 25 THEN 'medium'
+        ELSE 'low'
+    END AS risk_tier
 FROM {{txn_velocity_features}} v
 LEFT JOIN {{dim_users}} u ON u.user_id = v.user_id
 LEFT JOIN fraud_labels l ON l.transaction_id = v.transaction_id

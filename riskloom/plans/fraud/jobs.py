@@ -9,6 +9,7 @@ from riskloom.clock import DEFAULT_AS_OF, previous_quarter_start
 from riskloom.functions.times import instant
 from riskloom.operators.classification import classifier_metrics, precision_recall_curve
 from riskloom.operators.constraints import find_violations, summarize_violations
+from riskloom.operators.trees import DEFAULT_BUDGET, FitBudget
 from riskloom.plans.fraud import monitoring, payment_model
 from riskloom.plans.fraud.devices import device_dimension
 from riskloom.plans.fraud.facts import fraud_event_fact, scored_payments, transaction_fact
@@ -22,6 +23,7 @@ from riskloom.plans.fraud.velocity import (
     VelocityLimits,
     velocity_features,
 )
+from riskloom.sources.folders import materialize, scratch_folder
 from riskloom.sources.landing import read_table
 from riskloom.sources.models import ModelStore
 from riskloom.sources.warehouse import Warehouse
@@ -60,9 +62,11 @@ def user_risk_signals(
     return user_signals(FraudSources.read(spark, data_dir), as_of.date())
 
 
-def dim_users(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def dim_users(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, detailed: bool = False
+) -> DataFrame:
     """Each user's profile, risk score, tier and segment."""
-    return user_dimension(FraudSources.read(spark, data_dir), as_of.date())
+    return user_dimension(FraudSources.read(spark, data_dir), as_of.date(), detailed)
 
 
 def dim_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,11 +80,12 @@ def fct_transactions(
     as_of: datetime = DEFAULT_AS_OF,
     limits: VelocityLimits = DEFAULT_LIMITS,
     latest_label_only: bool = False,
+    detailed: bool = False,
 ) -> DataFrame:
     """Each payment with its velocity, its user's risk, its fraud labels and its own risk."""
     sources = FraudSources.read(spark, data_dir)
     users = user_dimension(sources, as_of.date())
-    return transaction_fact(sources, users, limits, latest_label_only)
+    return transaction_fact(sources, users, limits, latest_label_only, detailed)
 
 
 def fct_fraud_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +142,7 @@ def payment_fraud_model(
     warehouse_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     cutoff: date | None = None,
+    budget: FitBudget = DEFAULT_BUDGET,
 ) -> DataFrame:
     """Train and save a model on what was known at a cutoff, and score the later payments.
 
@@ -144,9 +150,12 @@ def payment_fraud_model(
     """
     cutoff = cutoff or previous_quarter_start(as_of)
     sources = FraudSources.read(spark, data_dir)
-    examples = payment_model.payment_examples(sources.payments, sources.devices, sources.labels)
-    model = payment_model.train_payment_model(examples, cutoff)
-    ModelStore(Warehouse.open(spark, warehouse_dir)).save(payment_model.MODEL_NAME, model)
-    later = examples.where(F.col("created_at") >= instant(cutoff))
-    scored = model.score(later, "fraud_probability")
-    return scored.select("transaction_id", "is_fraud", "fraud_probability")
+    with scratch_folder(spark, "payment-model") as scratch:
+        examples = payment_model.payment_examples(
+            sources.payments, sources.devices, sources.labels, scratch
+        )
+        model = payment_model.train_payment_model(examples, cutoff, budget=budget)
+        ModelStore(Warehouse.open(spark, warehouse_dir)).save(payment_model.MODEL_NAME, model)
+        later = examples.where(F.col("created_at") >= instant(cutoff))
+        scored = model.score(later, "fraud_probability")
+        return materialize(scored.select("transaction_id", "is_fraud", "fraud_probability"))

@@ -48,16 +48,18 @@ MART_CONSTRAINTS = (
 
 
 def build_marts(sources: FraudSources, warehouse: Warehouse, today: date) -> dict[str, DataFrame]:
-    """Replace the four marts and return them as stored."""
+    """Replace the four marts, in full detail and the facts by month; return them as stored."""
     marts = warehouse.publish_all(
         {
-            "dim_users": user_dimension(sources, today),
+            "dim_users": user_dimension(sources, today, detailed=True),
             "dim_devices": device_dimension(sources),
             "fct_fraud_events": fraud_event_fact(sources),
-        }
+        },
+        by_month_of={"fct_fraud_events": "detected_at"},
     )
-    transactions = transaction_fact(sources, marts["dim_users"])
-    return marts | {"fct_transactions": warehouse.publish("fct_transactions", transactions)}
+    transactions = transaction_fact(sources, marts["dim_users"], detailed=True)
+    stored = warehouse.publish("fct_transactions", transactions, by_month_of="created_at")
+    return marts | {"fct_transactions": stored}
 
 
 def check_marts(marts: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.graphs import connected_components
 from riskloom.operators.joins import lookup_join
-from riskloom.sources.folders import materialize
+from riskloom.sources.folders import materialize, scratch_folder
 
 
 def device_rings(payments: DataFrame, labels: DataFrame) -> DataFrame:
@@ -14,10 +14,16 @@ def device_rings(payments: DataFrame, labels: DataFrame) -> DataFrame:
     A ring is named after its smallest user. Each device's users are linked to the smallest of
     them rather than to each other, so even a kiosk adds only one link per user.
     """
-    uses = materialize(payments.select("user_id", "device_id").dropna().distinct())
+    with scratch_folder(payments.sparkSession, "rings") as scratch:
+        uses = materialize(payments.select("user_id", "device_id").dropna().distinct(), scratch)
+        return materialize(_rings(uses, labels, scratch))
+
+
+def _rings(uses: DataFrame, labels: DataFrame, scratch: str) -> DataFrame:
     anchors = uses.groupBy("device_id").agg(F.min("user_id").alias("anchor"))
     links = lookup_join(uses, anchors, "device_id", "inner").select("anchor", "user_id")
-    members = connected_components(links.toDF("src", "dst")).withColumnRenamed("node", "user_id")
+    components = connected_components(links.toDF("src", "dst"), parent=scratch)
+    members = components.withColumnRenamed("node", "user_id")
 
     # A device belongs to the ring of its anchor, so counting it there counts it once.
     devices = anchors.groupBy(F.col("anchor").alias("user_id")).agg(F.count("*").alias("devices"))

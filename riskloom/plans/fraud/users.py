@@ -23,6 +23,8 @@ USER_RISK_POINTS = {
 # The risk tiers of users and payments, from the lowest.
 RISK_TIERS = ("low", "medium", "high")
 
+SPENDING_DETAILS = ("successful_transactions", "avg_amount", "unique_countries", "unique_devices")
+
 _PROFILE = (
     "account_status",
     "is_verified",
@@ -43,8 +45,11 @@ def user_signals(sources: FraudSources, today: date) -> DataFrame:
     return _profiles_with_signals(sources, today).drop(*_PROFILE)
 
 
-def user_dimension(sources: FraudSources, today: date) -> DataFrame:
-    """One row per user with their profile, risk flags, score, tier and segment."""
+def user_dimension(sources: FraudSources, today: date, detailed: bool = False) -> DataFrame:
+    """One row per user with their profile, risk flags, score, tier and segment.
+
+    If ``detailed``, it also has the ``SPENDING_DETAILS``.
+    """
     flags = {
         "has_fraud_history": F.col("confirmed_fraud_count") > 0,
         "uses_emulator": F.col("emulator_count") > 0,
@@ -61,6 +66,7 @@ def user_dimension(sources: FraudSources, today: date) -> DataFrame:
         "trusted": (F.col("total_transactions") > 100) & (F.col("fraud_count") == 0),
     }
     history = ("total_transactions", "total_amount", "fraud_count", "last_fraud_at")
+    history += SPENDING_DETAILS if detailed else ()
     return (
         _profiles_with_signals(sources, today)
         .withColumns(flags)

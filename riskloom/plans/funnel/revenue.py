@@ -48,7 +48,7 @@ def plan_revenue(events: DataFrame) -> DataFrame:
 
 
 def source_revenue(users: DataFrame, events: DataFrame) -> DataFrame:
-    """Revenue per signup for each traffic source that brought a paying user."""
+    """Revenue per signup for each traffic source that brought a paying user, best first."""
     per_user = (
         paid_conversions(events)
         .groupBy("user_id")
@@ -66,4 +66,5 @@ def source_revenue(users: DataFrame, events: DataFrame) -> DataFrame:
         )
         .where(F.col("customers") > 0)
         .withColumn("revenue_per_signup", per_signup.cast("double"))
+        .orderBy(F.desc("revenue_per_signup"), "signup_source")
     )

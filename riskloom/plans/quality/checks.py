@@ -44,7 +44,7 @@ class Inspector:
     def schema(self, expected: TableExpectations) -> DataFrame:
         """Each expected column: ``ok``, ``missing`` or ``type_mismatch``. Reads no rows."""
         fields = self._open(expected.name).schema if expected.column_types else ()
-        stored = {field.name: _type_name(field.dataType) for field in fields}
+        stored = {field.name: type_name(field.dataType) for field in fields}
         rows = []
         for name, wanted in expected.column_types.items():
             actual = stored.get(name)
@@ -72,18 +72,26 @@ class Inspector:
 
     def values(self, expected: TableExpectations) -> DataFrame:
         """One row per null limit, range and list of allowed values. Nulls pass the last two."""
+
+        def named(kind: str, column: str) -> list[Column]:
+            return [F.lit(column).alias("column_name"), F.lit(kind).alias("check_type")]
+
+        measured = [
+            _unlisted(self._open(expected.name), name, allowed).select("*", *named("enum", name))
+            for name, allowed in expected.allowed_values.items()
+        ]
         kinds = (
             ("null_percentage", _null_share, expected.max_null_percent),
             ("range", _out_of_range, expected.ranges),
-            ("enum", _unlisted, expected.allowed_values),
         )
-        measured = [
-            measure(self._open(expected.name), column, limit).withColumns(
-                {"column_name": F.lit(column), "check_type": F.lit(kind)}
-            )
+        in_one_scan = [
+            F.struct(*named(kind, column), *measure(column, limit))
             for kind, measure, limits in kinds
             for column, limit in limits.items()
         ]
+        if in_one_scan:
+            totals = self._open(expected.name).agg(F.array(*in_one_scan).alias("checks"))
+            measured.insert(0, totals.select(F.inline("checks")))
         return self._findings(expected, _VALUE_FINDINGS, measured)
 
     def duplicates(self, expected: TableExpectations, compare_rows: bool = True) -> DataFrame:
@@ -98,7 +106,7 @@ class Inspector:
         table = self._open(expected.name)
         counts = [F.count("*").alias("row_count")]
         if compare_rows:
-            counts.append(F.count_distinct(*_fingerprint(table.columns)).alias("distinct_rows"))
+            counts.append(F.count_distinct(*fingerprint(table.columns)).alias("distinct_rows"))
         label = F.col(keys[0]).cast("string") if len(keys) == 1 else F.to_json(F.struct(*keys))
         repeated = table.groupBy(*keys).agg(*counts).where(F.col("row_count") > 1)
         labelled = repeated.withColumn("key_value", label).drop(*keys)
@@ -130,31 +138,35 @@ class Inspector:
         return found.select(F.lit(expected.name).alias("table_name"), "*")
 
 
-def _type_name(data_type: DataType) -> str:
+def type_name(data_type: DataType) -> str:
+    """A type as expectations spell it, with either kind of timestamp as ``timestamp``."""
     return "timestamp" if data_type == TimestampNTZType() else data_type.simpleString()
 
 
-def _fingerprint(columns: list[str]) -> list[Column]:
+def fingerprint(columns: list[str]) -> list[Column]:
     """Two 64-bit hashes of a row. Spark's hashes skip nulls, so their places are hashed too."""
     parts = [*map(F.isnull, columns), *columns]
     return [F.xxhash64(F.lit(seed), *parts) for seed in (1, 2)]
 
 
-def _null_share(table: DataFrame, column: str, max_percent: float) -> DataFrame:
+def _null_share(column: str, max_percent: float) -> list[Column]:
     nulls = F.count_if(F.col(column).isNull())
     share = or_zero(percent(nulls, F.count("*")))
-    return table.agg(
-        nulls.alias("bad_rows"), share.alias("null_pct"), (share <= max_percent).alias("passed")
-    )
+    return _measures(bad_rows=nulls, null_pct=share, passed=share <= max_percent)
 
 
-def _out_of_range(table: DataFrame, column: str, bounds: tuple[float, float]) -> DataFrame:
+def _out_of_range(column: str, bounds: tuple[float, float]) -> list[Column]:
     outside = F.count_if(~F.col(column).between(*bounds))
-    return table.agg(
-        *_verdict(outside), F.min(column).alias("min_value"), F.max(column).alias("max_value")
+    return _measures(
+        bad_rows=outside, min_value=F.min(column), max_value=F.max(column), passed=outside == 0
     )
 
 
+def _measures(**found: Column) -> list[Column]:
+    names = ("bad_rows", "null_pct", "min_value", "max_value", "passed")
+    return [found.get(name, F.lit(None)).alias(name) for name in names]
+
+
 def _unlisted(table: DataFrame, column: str, allowed: tuple[str, ...]) -> DataFrame:
     offenders = value_counts(table, column).where(~F.col("value").isin(*allowed))
     listed = F.sort_array(F.collect_list(F.col("value").cast("string")))
