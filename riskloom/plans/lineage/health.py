@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.rules import first_match
 from riskloom.operators.joins import lookup_join
-from riskloom.sources.folders import materialize
+from riskloom.sources.folders import materialize, scratch_folder
 
 # This many failures in a row call for the person on duty.
 ESCALATION_STREAK = 2
@@ -17,14 +17,20 @@ def job_health(runs: DataFrame, time_limit: timedelta) -> DataFrame:
     """One row per named job with its failures, overruns, latest run and the ``alert`` it merits.
 
     That is ``escalate`` for repeated failures, ``failure`` for a single one, ``slow`` if the latest
-    run took longer than ``time_limit``, and otherwise ``none``. Undated runs are left out.
+    run took longer than ``time_limit``, and otherwise ``none``. Only a known success ends a streak
+    of failures. Undated runs are left out.
     """
+    outcomes = runs.select("job_name", "run_id", "status", "started_at", "duration_seconds")
+    with scratch_folder(runs.sparkSession, "runs") as scratch:
+        # Stored, so that the journal is parsed only once.
+        dated = materialize(outcomes.dropna(subset=["job_name", "started_at"]), scratch)
+        return materialize(_health(dated, time_limit))
+
+
+def _health(dated: DataFrame, time_limit: timedelta) -> DataFrame:
     order, seconds = F.struct("started_at", "run_id"), F.col("duration_seconds")
-    failed = F.col("status").eqNullSafe("failed")
-    outcomes = runs.select("job_name", "run_id", "status", "started_at", seconds)
-    # Stored, so that the journal is parsed only once.
-    dated = materialize(outcomes.dropna(subset=["job_name", "started_at"]))
-    recoveries = dated.where(~failed).groupBy("job_name").agg(F.max(order).alias("last_good"))
+    failed, succeeded = F.col("status") == "failed", F.col("status") == "success"
+    recoveries = dated.where(succeeded).groupBy("job_name").agg(F.max(order).alias("last_good"))
     since_last_good = F.col("last_good").isNull() | (order > F.col("last_good"))
     streak = F.col("failure_streak")
     alerts = {
@@ -39,7 +45,7 @@ def job_health(runs: DataFrame, time_limit: timedelta) -> DataFrame:
             F.count("*").alias("run_count"),
             F.count_if(failed).alias("failed_runs"),
             F.count_if(seconds > time_limit.total_seconds()).alias("slow_runs"),
-            F.count_if(since_last_good).alias("failure_streak"),
+            F.count_if(failed & since_last_good).alias("failure_streak"),
             F.max("started_at").alias("last_started_at"),
             F.max_by(seconds, order).alias("last_duration_seconds"),
         )

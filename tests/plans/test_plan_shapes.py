@@ -1,16 +1,19 @@
 """What the jobs read and shuffle, which is what decides their cost on large tables."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.cli import all_jobs
 from riskloom.plans.accounts.audit import link_versions
 from riskloom.plans.activity import jobs as activity
 from riskloom.plans.chargebacks import jobs as chargebacks
 from riskloom.plans.fraud import jobs as fraud
 from riskloom.plans.fraud.velocity import velocity_features
 from riskloom.plans.mailings import jobs as mailings
+from riskloom.plans.quality import jobs as quality
 from riskloom.plans.shops import jobs as shops
 from riskloom.plans.signups import jobs as signups
 from riskloom.plans.signups.features import signup_features
@@ -59,6 +62,11 @@ def test_six_breakdowns_read_the_payments_once(spark, sample_dir):
     assert plan.count("payments.parquet") == 1
 
 
+def test_the_tests_that_judge_single_rows_share_one_scan_of_their_table(spark, sample_dir):
+    assert steps(fraud.fraud_staging_tests(spark, sample_dir), "Scan") <= 8
+    assert steps(quality.value_checks(spark, sample_dir), "Scan") == 4
+
+
 def test_a_journal_entry_is_parsed_once(spark, sample_dir):
     assert physical_plan(sync.sync_day_state(spark, sample_dir)).count("from_json") == 1
 
@@ -85,3 +93,11 @@ def test_a_contact_with_a_third_of_the_versions_is_spread_over_tasks(spark):
         *[number.cast("string").alias(name) for name in texts],
     )
     assert largest_task_share(link_versions(versions)) < 0.05
+
+
+@pytest.mark.parametrize("job", ["lineage_impact", "shared_device_rings", "job_health_alerts"])
+def test_a_job_leaves_only_its_result_in_the_shared_folder(spark, odd_dir, job):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    all_jobs()[job](spark, odd_dir)
+    assert len(set(shared.iterdir()) - before) == 1
