@@ -16,14 +16,19 @@ from riskloom import plans
 from riskloom.clock import utc_now
 from riskloom.config import load_settings
 from riskloom.session import build_session
+from riskloom.sources.schemas import PERSONAL
 
 SHOWN_ROWS = 20
 
 
-def all_jobs() -> dict[str, Callable]:
-    """The public functions of the ``jobs`` modules, by name."""
+def all_jobs(packages: Sequence[str] = ()) -> dict[str, Callable]:
+    """The public functions of the ``jobs`` modules of ``packages``, by name.
+
+    Without any, those of the plans and the streams.
+    """
     subjects = [found.name for found in pkgutil.iter_modules(plans.__path__, "riskloom.plans.")]
-    modules = [import_module(f"{package}.jobs") for package in (*subjects, "riskloom.streaming")]
+    packages = packages or (*subjects, "riskloom.streaming")
+    modules = [import_module(f"{package}.jobs") for package in packages]
     return {
         name: job
         for module in modules
@@ -32,10 +37,10 @@ def all_jobs() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[str] = ()) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("riskloom", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(packages).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         _, *parameters = inspect.signature(job).parameters.values()
@@ -47,8 +52,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, packages: Sequence[str] = ()) -> None:
+    arguments = vars(build_parser(packages).parse_args(argv))
     job, output = arguments.pop("job"), arguments.pop("output")
     result = job(build_session(f"riskloom {job.__name__}"), **arguments)
     if isinstance(result, StreamingQuery):
@@ -56,7 +61,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif output:
         result.write.parquet(output)
     else:
-        result.show(SHOWN_ROWS, truncate=False)
+        personal = [field.name for field in result.schema if PERSONAL in field.metadata]
+        result.drop(*personal).show(SHOWN_ROWS, truncate=False)
 
 
 def _option(parameter: inspect.Parameter) -> dict[str, object]:

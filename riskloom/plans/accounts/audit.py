@@ -15,6 +15,7 @@ from riskloom.sources.warehouse import Table, Warehouse
 # The audited fields, in the order in which the changes of one version are listed.
 AUDITED_FIELDS = ("name", "email", "role")
 
+AUDIT_TABLE = "contact_audit"
 AUDIT_KEYS = ("version_id", "field_changed")
 AUDIT_SCHEMA = """
     version_id bigint, field_changed string, contact_id bigint, old_value string,
@@ -30,7 +31,7 @@ VERSION_COLUMNS = ("version_id", "contact_id", *AUDITED_FIELDS, "updated_at", "u
 
 
 def audit_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("contact_audit", f"{AUDIT_SCHEMA}, yyyymm int", partition_by="yyyymm")
+    return warehouse.table(AUDIT_TABLE, f"{AUDIT_SCHEMA}, yyyymm int", partition_by="yyyymm")
 
 
 def link_versions(versions: DataFrame, *carried: str) -> DataFrame:
@@ -62,9 +63,14 @@ def field_changes(linked: DataFrame) -> DataFrame:
 
 
 def record_changes(table: Table, versions: DataFrame) -> None:
-    """Append the changes that ``table`` does not hold yet."""
-    changes = field_changes(link_versions(versions))
-    table.insert_absent(changes.withColumn("yyyymm", month_number("changed_at")), AUDIT_KEYS)
+    """Append the changes that ``table`` does not hold yet. A new table appears all at once."""
+    month = month_number("changed_at")
+    changes = field_changes(link_versions(versions)).withColumn("yyyymm", month)
+    if table.partitions():
+        table.insert_absent(changes, AUDIT_KEYS)
+    else:
+        # The partition of undated changes makes the table exist even without any change.
+        table.replace_partitions(changes, [0])
 
 
 def export_day(versions: DataFrame, warehouse: Warehouse, day: date) -> str:

@@ -4,6 +4,8 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,9 @@ from pyspark.sql import functions as F
 from riskloom.functions.rules import all_matches, holds
 from riskloom.functions.times import instant
 from riskloom.operators.joins import lookup_join
+from riskloom.operators.shaping import stack
+from riskloom.session import run_together
+from riskloom.sources.schemas import PERSONAL
 from riskloom.sources.warehouse import Warehouse
 
 # What erased values look like.
@@ -24,20 +29,58 @@ ERASED_ACCOUNT = {"name": "DELETED USER", "email": "deleted@anonymized.local"}
 # The kinds of personal value. A field is of the first kind that its name contains.
 KINDS = ("name", "email", "phone", "address")
 
+_OWNER = "_owner"
+
 
 @dataclass(frozen=True)
 class PersonalTable:
-    """A warehouse table with personal ``fields``. The first shows whether a row is erased."""
+    """A warehouse table with personal ``fields``.
+
+    The first field shows whether a row is erased already, unless ``each_field`` is to be judged by
+    itself. If what the fields hold differs from row to row, ``kind_column`` names it; rows of other
+    kinds than ``KINDS`` stay. A table without the ``account_column`` reaches it through a ``link``,
+    the ``table.column`` that shares a column with it. ``id_column`` identifies a row in listings.
+    """
 
     name: str
     fields: tuple[str, ...]
     account_column: str = "account_id"
+    each_field: bool = False
+    kind_column: str = ""
+    link: str = ""
+    id_column: str = ""
 
     def __post_init__(self) -> None:
         if not self.fields:
             raise ValueError(f"{self.name} lists no personal fields.")
-        for field in self.fields:
-            kind_of(field)
+        if not self.kind_column:
+            for field in self.fields:
+                kind_of(field)
+
+    def owners(self, warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
+        """The keys of this table that belong to ``accounts``, each with the smallest of its own."""
+        if not self.link:
+            return accounts.select(F.col(_OWNER).alias(self.account_column), _OWNER)
+        table, key = self.link.rsplit(".", 1)
+        pairs = warehouse.existing_table(table).read().select(key, self.account_column).distinct()
+        owned = lookup_join(pairs.toDF(key, _OWNER), accounts, _OWNER, "left_semi")
+        return owned.groupBy(key).agg(F.min(_OWNER).alias(_OWNER))
+
+    def replacement(self, field: str, salt: str) -> Column:
+        """What takes the place of ``field`` in a row with an owner; null if it is not personal."""
+        by_kind = pseudonyms(F.col(_OWNER), salt)
+        if not self.kind_column:
+            return by_kind[kind_of(field)]
+        kind = F.col(self.kind_column)
+        return F.coalesce(*[F.when(kind == name, value) for name, value in by_kind.items()])
+
+    def is_exposed(self, field: str) -> Column:
+        witness = F.col(self.witness_of(field))
+        is_erased = holds(witness.startswith(NAME_PREFIX) | witness.startswith(EMAIL_PREFIX))
+        return ~is_erased & (F.col(self.kind_column).isin(*KINDS) if self.kind_column else True)
+
+    def witness_of(self, field: str) -> str:
+        return field if self.each_field else self.fields[0]
 
 
 def kind_of(field: str) -> str:
@@ -55,9 +98,34 @@ class ErasurePolicy:
     accounts_table: str = "app_users"
     salt: str = ""
 
+    def __post_init__(self) -> None:
+        if len(set(self.table_names)) < len(self.table_names):
+            raise ValueError("A policy names each table once, the accounts table included.")
+
+    @property
+    def table_names(self) -> list[str]:
+        return [self.accounts_table, *(table.name for table in self.tables)]
+
 
 DEFAULT_POLICY = ErasurePolicy()
 
+# The personal data of the landing tables and of the audit trail.
+WAREHOUSE_POLICY = ErasurePolicy(
+    (
+        PersonalTable("contact_versions", KINDS, id_column="version_id"),
+        PersonalTable("signups", ("email", "ip_address"), "user_id", True, id_column="user_id"),
+        PersonalTable("payments", ("ip_address",), "user_id", id_column="transaction_id"),
+        PersonalTable(
+            "contact_audit",
+            ("old_value", "new_value"),
+            each_field=True,
+            kind_column="field_changed",
+            link="contact_versions.contact_id",
+            id_column="version_id",
+        ),
+    )
+)
+
 
 def pseudonyms(account: Column, salt: str) -> dict[str, Column]:
     """The replacement for each kind of value. It depends on the account id and the salt alone."""
@@ -73,30 +141,66 @@ def pseudonyms(account: Column, salt: str) -> dict[str, Column]:
     }
 
 
+def pending_accounts(warehouse: Warehouse, policy: ErasurePolicy) -> DataFrame:
+    """The ids of the forgotten accounts that are not marked as done."""
+    is_pending = (F.col("account_status") == "forgotten") & F.col("anonymized_at").isNull()
+    accounts = warehouse.existing_table(policy.accounts_table).read()
+    return accounts.where(is_pending).select(F.col("user_id").alias(_OWNER))
+
+
 def erase_pending_accounts(
     warehouse: Warehouse, now: datetime, policy: ErasurePolicy = DEFAULT_POLICY
 ) -> dict[str, int]:
-    """Erase the forgotten accounts that are not marked as done; return the rows changed per table.
+    """Erase the pending accounts, and return the rows changed per table.
 
     The accounts are marked last and erased rows are skipped, so a stopped run can be repeated.
     Pseudonyms are computed where they are written, so there is no mapping to leak.
     """
+    pending = pending_accounts(warehouse, policy)
+
+    def erase(table: PersonalTable) -> tuple[str, int]:
+        exposed = {field: table.is_exposed(field) for field in table.fields}
+        assignments = {
+            field: F.when(is_due, table.replacement(field, policy.salt)).otherwise(F.col(field))
+            for field, is_due in exposed.items()
+        }
+        owners, stored = table.owners(warehouse, pending), warehouse.existing_table(table.name)
+        return table.name, stored.update(owners, assignments, reduce(or_, exposed.values()))
+
+    # A linked table reads another one, so it waits until that has been rewritten.
+    direct = [partial(erase, table) for table in policy.tables if not table.link]
+    changed = run_together(warehouse.spark, direct)
+    changed += [erase(table) for table in policy.tables if table.link]
+
+    marks = {name: F.lit(value) for name, value in ERASED_ACCOUNT.items()}
     accounts = warehouse.existing_table(policy.accounts_table)
-    is_pending = (F.col("account_status") == "forgotten") & F.col("anonymized_at").isNull()
-    pending = accounts.read().where(is_pending).select("user_id")
-    changed = {}
-    for table in policy.tables:
-        replacements = pseudonyms(F.col(table.account_column), policy.salt)
-        witness = F.col(table.fields[0])
-        is_erased = holds(witness.startswith(NAME_PREFIX) | witness.startswith(EMAIL_PREFIX))
-        changed[table.name] = warehouse.existing_table(table.name).update(
-            pending.toDF(table.account_column),
-            {field: replacements[kind_of(field)] for field in table.fields},
-            where=~is_erased,
+    marked = accounts.update(pending.toDF("user_id"), marks | {"anonymized_at": instant(now)})
+    return dict([*changed, (policy.accounts_table, marked)])
+
+
+def personal_values(warehouse: Warehouse, accounts: DataFrame, policy: ErasurePolicy) -> DataFrame:
+    """Every personal field of every stored row, and whether it was ``erased`` for ``accounts``."""
+
+    def listing(table: PersonalTable) -> DataFrame:
+        def cell(field: str) -> Column:
+            witness = table.witness_of(field)
+            is_replaced = holds(F.col(witness) == table.replacement(witness, policy.salt))
+            erased = (F.col(_OWNER).isNotNull() & is_replaced).alias("erased")
+            return F.struct(F.lit(field).alias("column_name"), F.col(field).alias("value"), erased)
+
+        def named(column: str) -> Column:
+            return F.col(column) if column else F.lit(None)
+
+        owners = table.owners(warehouse, accounts)
+        rows = lookup_join(warehouse.existing_table(table.name).read(), owners, owners.columns[0])
+        return rows.select(
+            F.lit(table.name).alias("table_name"),
+            named(table.id_column).cast("bigint").alias("record_id"),
+            named(table.kind_column).cast("string").alias("field_changed"),
+            F.inline(F.array(*map(cell, table.fields))),
         )
-    marks = {name: F.lit(value) for name, value in ERASED_ACCOUNT.items()}
-    marked = accounts.update(pending, marks | {"anonymized_at": instant(now)})
-    return changed | {policy.accounts_table: marked}
+
+    return stack(map(listing, policy.tables)).withMetadata("value", {PERSONAL: True})
 
 
 def leftovers(accounts: DataFrame, versions: DataFrame, fields: Sequence[str] = KINDS) -> DataFrame:

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.clock import DEFAULT_AS_OF
 from riskloom.plans.accounts import audit, erasure, registration
+from riskloom.plans.loading.copies import LoadPolicy, SourceTable, load_missing
+from riskloom.sources.folders import materialize
 from riskloom.sources.landing import read_table
 from riskloom.sources.literals import literal_frame
+from riskloom.sources.schemas import LANDING_SCHEMAS
 from riskloom.sources.warehouse import Warehouse
 
 
@@ -49,6 +52,29 @@ def erase_forgotten_accounts(
     return literal_frame(spark, changed.items(), "table_name string, rows_erased bigint")
 
 
+def erase_across_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: erasure.ErasurePolicy = erasure.WAREHOUSE_POLICY,
+) -> DataFrame:
+    """Load the policy's tables, audit the contacts and erase forgotten accounts from all of them.
+
+    Tables that are stored already are not loaded or audited again. Returns every personal field as
+    it is stored afterwards, and whether it was erased now.
+    """
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    landing = [SourceTable(name) for name in policy.table_names if name in LANDING_SCHEMAS]
+    load_missing(warehouse, data_dir, LoadPolicy(tuple(landing)))
+    if audit.AUDIT_TABLE in policy.table_names and not warehouse.has_table(audit.AUDIT_TABLE):
+        versions = warehouse.existing_table("contact_versions").read()
+        audit.record_changes(audit.audit_table(warehouse), versions)
+    pending = materialize(erasure.pending_accounts(warehouse, policy))
+    erasure.erase_pending_accounts(warehouse, as_of, policy)
+    return erasure.personal_values(warehouse, pending, policy)
+
+
 def erasure_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The erased accounts whose contacts still hold personal data."""
     return erasure.leftovers(read_table(spark, data_dir, "app_users"), _versions(spark, data_dir))

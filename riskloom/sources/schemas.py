@@ -1,5 +1,8 @@
 """Declared schemas of the landing tables. Readers never infer one."""
 
+# A column with this key in its metadata is stored like any other, but never printed.
+PERSONAL = "personal"
+
 PAYMENTS = """
     transaction_id bigint, user_id bigint, device_id bigint, shop_id bigint, account_id bigint,
     amount decimal(12,2), currency string, transaction_type string, payment_method string,

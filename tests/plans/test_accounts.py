@@ -114,3 +114,24 @@ def test_an_export_replaces_only_that_of_its_own_date(spark, odd_dir, warehouse)
         export = jobs.user_audit_daily_export(spark, odd_dir, warehouse.root)
     assert_matches_sql(export, load_sql(jobs.__package__, "user_audit_daily_export"), odd_dir)
     assert yesterday and yesterday <= data_files(warehouse.root)
+
+
+def test_erasure_across_the_warehouse_matches_its_sql_apart_from_the_pseudonyms(spark, any_dir):
+    masked = F.col("value")
+    forms = {"name": "^ANON_[A-Z]{8}$", "email": r"^deleted_[0-9a-f]{8}@anonymized\.local$"}
+    for kind, form in forms.items():
+        masked = F.regexp_replace(masked, form, f"{kind} pseudonym")
+    fields = jobs.erase_across_warehouse(spark, any_dir)
+    rows = fields.withColumn("value", F.when(F.col("erased"), masked).otherwise(F.col("value")))
+    assert_matches_sql(rows, load_sql(jobs.__package__, "erased_fields"), any_dir)
+
+
+def test_an_audit_row_takes_the_pseudonym_of_its_contacts_smallest_pending_account(spark, landing):
+    users = [{"user_id": user, "account_status": "forgotten"} for user in (2, 3)]
+    versions = [
+        {"version_id": at, "contact_id": 1, "account_id": account, "name": f"Name {at}"}
+        for at, account in enumerate([3, 2, 1])
+    ]
+    fields = jobs.erase_across_warehouse(spark, landing(app_users=users, contact_versions=versions))
+    (of_account_2,) = tuples(fields.where("record_id = 1 AND column_name = 'name'"), "value")
+    assert tuples(fields.where("table_name = 'contact_audit'"), "value") == [of_account_2] * 4

@@ -1,6 +1,7 @@
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from riskloom import cli
@@ -10,7 +11,7 @@ from riskloom.plans.accounts.erasure import ErasurePolicy
 from riskloom.plans.quality.expectations import QualityPolicy
 from riskloom.plans.signups.watchlists import Watchlists
 from riskloom.streaming.activity import copied_activity
-from tests.support import tuples
+from tests.support import data_files, tuples
 
 PROJECT = Path(__file__).parents[1]
 EXAMPLES = PROJECT / "examples"
@@ -82,3 +83,25 @@ def test_a_stream_is_awaited(spark, run, landing, warehouse):
     data_dir = landing(activity_logs=[{"id": 1, "event_name": "login"}])
     run(f"stream_activity_sync --inbox {data_dir}/activity_* --warehouse-dir {warehouse.root}")
     assert tuples(copied_activity(warehouse), "id", "day") == [(1, None)]
+
+
+def test_loading_auditing_and_erasing_leave_and_print_no_old_value(run, landing, warehouse, capsys):
+    # Made-up personal values.
+    names = [(1, "Secret"), (1, "Secret too"), (2, "Private")]
+    data_dir = landing(
+        app_users=[{"user_id": 1, "name": "Secret", "account_status": "forgotten"}],
+        signups=[{"user_id": 1, "email": "Secret@a.example", "ip_address": "Secret"}],
+        payments=[{"user_id": 1, "ip_address": "Secret"}],
+        contact_versions=[
+            {"version_id": at, "contact_id": account, "account_id": account, "name": name}
+            for at, (account, name) in enumerate(names)
+        ],
+    )
+    command = f"erase_across_warehouse --data-dir {data_dir} --warehouse-dir {warehouse.root}"
+    run(command)
+    files = data_files(warehouse.root)
+    stored = str([pq.ParquetFile(file).read().to_pylist() for file in files])
+    assert "Secret" not in stored and "Private" in stored and "old_value" in stored
+    assert "Private" not in capsys.readouterr().out
+    run(command)
+    assert data_files(warehouse.root) == files
