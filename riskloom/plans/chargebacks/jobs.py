@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.plans.chargebacks import dashboard, marts
+from riskloom.plans.chargebacks.risk_factors import relative_risks
 from riskloom.plans.chargebacks.scorecard import DEFAULT_TARGETS, Targets, monthly_scorecard
 from riskloom.plans.chargebacks.staging import mark_charged_back, stage_chargebacks, stage_payments
 from riskloom.sources import schemas
@@ -109,6 +110,11 @@ def chargeback_monthly_scorecard(
     return monthly_scorecard(*_raw(spark, data_dir), targets)
 
 
+def chargeback_risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much 3-D Secure, country, plan and payment method raise or lower the chargeback risk."""
+    return relative_risks(*_raw(spark, data_dir))
+
+
 def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "chargebacks")
 

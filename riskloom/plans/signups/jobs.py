@@ -10,7 +10,7 @@ from riskloom.clock import DEFAULT_AS_OF, previous_quarter_start
 from riskloom.functions.times import instant
 from riskloom.operators.splitting import split_by_class
 from riskloom.operators.trees import NoTrainingRows
-from riskloom.plans.signups import features, scoring, training
+from riskloom.plans.signups import drift, features, scoring, training
 from riskloom.plans.signups.importance import label_correlations, shortlisted
 from riskloom.plans.signups.requests import validate, with_defaults
 from riskloom.plans.signups.velocity import recent_signup_counts
@@ -23,6 +23,7 @@ from riskloom.sources.models import ModelStore
 from riskloom.sources.warehouse import Warehouse
 
 ACCEPTED_TABLE = "signup_requests_accepted"
+DRIFT_TABLE = "signup_drift"
 FEATURES_EXPORT = "exports/signup_features"
 IMPORTANCES_EXPORT = "exports/signup_feature_importances"
 
@@ -80,7 +81,9 @@ def signup_features_export(
     lists: Watchlists = DEFAULT_WATCHLISTS,
 ) -> DataFrame:
     """Turn CSV files of signups into CSV files of features and labels, and return those."""
-    rows = features.signup_features(read_csv(spark, signups_csv, schemas.SIGNUPS), lists)
+    # One task reads a whole CSV file, so its rows are dealt out before the costly part.
+    signups = read_csv(spark, signups_csv, schemas.SIGNUPS).hint("rebalance")
+    rows = features.signup_features(signups, lists)
     export = rows.select("user_id", *features.MODEL_FEATURES, "is_fraud")
     path = Warehouse.open(spark, warehouse_dir).path(FEATURES_EXPORT)
     write_csv(export, path)
@@ -167,5 +170,25 @@ def signup_rule_scoring(
         return scoring.score_and_store(requests, scorer, warehouse, as_of)
 
 
+def signup_drift_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    baseline_end: date | None = None,
+    drift_limit: float = 0.2,
+    lists: Watchlists = DEFAULT_WATCHLISTS,
+) -> DataFrame:
+    """Store how far each feature and the rule score have drifted in each complete month.
+
+    The baseline is what the model was trained on: by default, all before the last complete quarter.
+    """
+    baseline_end = baseline_end or previous_quarter_start(as_of)
+    counts = drift.signal_counts(_signups(spark, data_dir), baseline_end, as_of.date(), lists)
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    with warehouse.staged("signal_counts", counts) as staged:
+        return warehouse.publish(DRIFT_TABLE, drift.monthly_stability(staged, drift_limit))
+
+
 def _signups(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "signups")

@@ -71,12 +71,17 @@ def explanation(lists: Watchlists = DEFAULT_WATCHLISTS) -> list[Column]:
     return [all_matches(signs).alias("risk_flags"), *risks]
 
 
-def score_by_rules(accepted: DataFrame, lists: Watchlists = DEFAULT_WATCHLISTS) -> DataFrame:
-    """Score by ``RULE_POINTS``. Row by row, so it works on a stream too."""
+def rule_probability(lists: Watchlists = DEFAULT_WATCHLISTS) -> Column:
+    """The ``RULE_POINTS`` of an accepted request, as a probability."""
     signs = warning_signs(lists) | {"empty_user_agent": F.col("user_agent") == ""}
     hundredths = sum(indicator(signs[name]) * award for name, award in RULE_POINTS.items())
-    probability = F.least(hundredths, F.lit(100)) / 100
-    return _decide(_explained(accepted, lists).withColumn("_chance", probability), RULES_VERSION)
+    return F.least(hundredths, F.lit(100)) / 100
+
+
+def score_by_rules(accepted: DataFrame, lists: Watchlists = DEFAULT_WATCHLISTS) -> DataFrame:
+    """Score by the fixed rules. Row by row, so it works on a stream too."""
+    scored = _explained(accepted, lists).withColumn("_chance", rule_probability(lists))
+    return _decide(scored, RULES_VERSION)
 
 
 def score_by_model(
