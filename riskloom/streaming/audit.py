@@ -1,55 +1,85 @@
 """The contact audit trail, kept right although versions arrive repeated and out of order.
 
-Any version may yet get a new predecessor, so all of them are remembered. They are kept in a table
-and not as per-contact state, which one task would have to hold whole. Audit rows lie in the
-partition of the batch that first brought their version. A batch that arrives in order thus writes
-only its own partition, and a late version rewrites only that of its successor.
+A version that arrives in order needs only its contact's latest one, which a table of its own keeps.
+Any version may yet get a new predecessor, though, so all of them go into a history, which only late
+arrivals read. Both tables are bucketed by contact. They are tables and not per-contact state, which
+one task would have to hold whole.
+
+Audit rows lie in the partition of the batch that first brought their version. A batch that arrives
+in order thus writes only its own partition, and a late version rewrites only that of its successor.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.operators.joins import lookup_join
+from riskloom.operators.shaping import stack, top_per_group
 from riskloom.plans.accounts import audit
-from riskloom.session import cached
+from riskloom.session import cached, run_together
 from riskloom.sources.warehouse import Table, Warehouse
 from riskloom.streaming.runtime import BATCH_ID, batch_table, store_batch
 
+_VERSION_SCHEMA = f"""
+    version_id bigint, contact_id bigint, name string, email string, role string,
+    updated_at timestamp_ntz, updated_by string, {BATCH_ID} bigint
+"""
+
 
 def live_audit_table(warehouse: Warehouse) -> Table:
     return batch_table(warehouse, "contact_audit_live", audit.AUDIT_SCHEMA)
 
 
-def track_changes(versions: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def track_changes(versions: DataFrame, warehouse: Warehouse, buckets: int) -> DataStreamWriter:
     return versions.select(*audit.VERSION_COLUMNS).writeStream.foreachBatch(
-        lambda batch, batch_id: absorb_versions(batch, batch_id, warehouse)
+        lambda batch, batch_id: absorb_versions(batch, batch_id, warehouse, buckets)
     )
 
 
-def absorb_versions(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
+def absorb_versions(batch: DataFrame, batch_id: int, warehouse: Warehouse, buckets: int) -> None:
     """Audit the new versions in ``batch``, and audit again those that they now precede.
 
-    A late version can also make a change of its successor disappear, so rows are replaced by
-    version, whether or not the version has any now.
+    The latest versions are stored last. A batch that is repeated after that looks late, and finds
+    all that it needs in the history.
     """
-    seen = batch_table(warehouse, "contact_versions_seen", batch.schema.toDDL())
-    arrived = store_batch(seen, batch, batch_id)
+    # With the number of buckets in the column's name, the tables refuse any other number.
+    bucket = f"bucket_of_{buckets}"
+    history, latest = (
+        warehouse.table(name, f"{_VERSION_SCHEMA}, {bucket} bigint", bucket, ["contact_id"])
+        for name in ("contact_versions_history", "contact_versions_latest")
+    )
+    marks = {BATCH_ID: F.lit(batch_id), bucket: F.pmod(F.xxhash64("contact_id"), F.lit(buckets))}
+    with warehouse.staged("contact_versions", batch.withColumns(marks)) as arrived:
+        contact, known = ["contact_id", bucket], latest.read()
+        starts = arrived.groupBy(contact).agg(F.min("version_id").alias("first_arrival"))
+        late = known.join(starts, contact).where(F.col("version_id") >= F.col("first_arrival"))
+        (revisited,) = late.agg(F.collect_set(bucket)).first()
+        history.compact(revisited)
+        seen = stack([arrived, known, history.read_partitions(revisited)])
+        needed = _history_around(starts.drop(bucket), seen)
+        with warehouse.staged("contact_histories", needed) as rows:
+            steps = [partial(_audit, rows, batch_id, warehouse), partial(history.append, arrived)]
+            run_together(warehouse.spark, steps)
+            newest = top_per_group(rows, "contact_id", 1, [F.desc("version_id")])
+            latest.upsert(newest, ["contact_id"], superseded=starts)
+
+
+def _audit(versions: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
+    """A late version can also make a change of its successor disappear, so rows are replaced by
+    version, whether or not the version has any now."""
     is_affected = (F.col(BATCH_ID) == batch_id) | (F.col(f"previous.{BATCH_ID}") == batch_id)
-    with (
-        warehouse.staged("contact_histories", _history_around(arrived, seen.read())) as history,
-        cached(audit.link_versions(history, BATCH_ID).where(is_affected)) as affected,
-    ):
+    with cached(audit.link_versions(versions, BATCH_ID).where(is_affected)) as affected:
         changes = audit.field_changes(affected)
         live_audit_table(warehouse).upsert(changes, ["version_id"], superseded=affected)
 
 
-def _history_around(arrived: DataFrame, seen: DataFrame) -> DataFrame:
-    """Each contact's versions from its earliest arrival on, and the last one before that.
+def _history_around(starts: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each contact's versions from its ``first_arrival`` on, and the last one before that.
 
     Of a version that came several times, the copy of the first batch is kept.
     """
-    starts = arrived.groupBy("contact_id").agg(F.min("version_id").alias("first_arrival"))
     version = F.col("version_id")
     own_group = F.when(version >= F.col("first_arrival"), version)
     kept = F.max_by(F.struct(*seen.columns), F.struct(version, -F.col(BATCH_ID)))

@@ -1,13 +1,16 @@
 """Entry points that start a stream over a folder of arriving files and return its query."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.plans.signups.scoring import choose_scorer
 from riskloom.plans.signups.watchlists import DEFAULT_WATCHLISTS, Watchlists
 from riskloom.sources import schemas
+from riskloom.sources.landing import read_table
 from riskloom.sources.warehouse import Warehouse
-from riskloom.streaming import activity, audit, signups, totals, velocity
+from riskloom.streaming import activity, audit, quarantine, signups, totals, velocity
 from riskloom.streaming.runtime import DEFAULT_SETTINGS, StreamSettings
 
 
@@ -57,14 +60,38 @@ def stream_campaigns_upsert(
 
 
 def stream_user_audit(
-    spark: SparkSession, inbox: str, warehouse_dir: str, settings: StreamSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    inbox: str,
+    warehouse_dir: str,
+    settings: StreamSettings = DEFAULT_SETTINGS,
+    buckets: int = 8,
 ) -> StreamingQuery:
-    """Keep the contact audit trail current from the arriving change feed."""
+    """Keep the contact audit trail current from the arriving change feed.
+
+    A late version reads the history of one of the buckets, whose number the first start decides.
+    """
     warehouse = Warehouse.open(spark, warehouse_dir)
-    writer = audit.track_changes(settings.read(spark, inbox, schemas.CONTACT_VERSIONS), warehouse)
+    versions = settings.read(spark, inbox, schemas.CONTACT_VERSIONS)
+    writer = audit.track_changes(versions, warehouse, buckets)
     return settings.start(writer, warehouse, "user_audit")
 
 
+def payments_quarantine_load(
+    spark: SparkSession,
+    inbox: str,
+    warehouse_dir: str,
+    data_dir: str,
+    settings: StreamSettings = DEFAULT_SETTINGS,
+    policy: quarantine.QuarantinePolicy = quarantine.DEFAULT_POLICY,
+) -> StreamingQuery:
+    """Merge arriving payments into one tested row per transaction, and set the others aside."""
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    payments = settings.read(spark, inbox, schemas.PAYMENTS)
+    parents = partial(read_table, spark, data_dir)
+    writer = quarantine.screen_payments(payments, parents, warehouse, policy)
+    return settings.start(writer, warehouse, "payments_quarantine")
+
+
 def stream_chargeback_alerts(
     spark: SparkSession,
     payments_inbox: str,

@@ -1,7 +1,8 @@
 """Alerts for users who pay too often within any 24 hours that start on the hour.
 
 A windowed aggregate would hold 24 state rows per payment for ever, since none may expire. Instead
-each batch's hourly counts go to a table, and only the windows that the batch touches are recounted.
+each batch's hourly counts go to a table partitioned by day. Only the days around the batch's own
+are read, and only the windows that it touches are recounted.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.functions.numbers import money_sum
-from riskloom.functions.times import epoch_hour, month_number, start_of_epoch_hour
+from riskloom.functions.times import day_of, epoch_hour, month_number, start_of_epoch_hour
 from riskloom.plans.fraud.velocity import DEFAULT_LIMITS
 from riskloom.sources.warehouse import Table, Warehouse
-from riskloom.streaming.runtime import batch_table, store_batch
+from riskloom.streaming.runtime import BATCH_ID
 
 WINDOW_HOURS = 24
 
@@ -21,7 +22,9 @@ ALERTS_SCHEMA = """
     user_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, txn_count bigint,
     amount_sum decimal(22,2), yyyymm int
 """
-_HOURLY_SCHEMA = "user_id bigint, hour bigint, payments bigint, amount decimal(22,2)"
+_HOURLY_SCHEMA = f"""
+    user_id bigint, hour bigint, payments bigint, amount decimal(22,2), {BATCH_ID} bigint, day date
+"""
 
 # Two hours can lie in one window if they are at most this far apart.
 _REACH = WINDOW_HOURS - 1
@@ -44,25 +47,27 @@ def watch_velocity(
 
 def absorb_payments(batch: DataFrame, batch_id: int, warehouse: Warehouse, limit: int) -> None:
     """Counts only grow, so alerts are added or raised and never withdrawn."""
-    hourly = batch_table(warehouse, "payment_velocity_hours", _HOURLY_SCHEMA)
+    hourly = warehouse.table("payment_velocity_by_day", _HOURLY_SCHEMA, partition_by="day")
     counts = batch.groupBy("user_id", "hour").agg(
         F.count("*").alias("payments"), money_sum("amount").alias("amount")
     )
-    arrived = store_batch(hourly, counts, batch_id)
-    extent = [F.min("hour").alias("first_new"), F.max("hour").alias("last_new")]
-    earliest, latest = arrived.agg(*extent).first()
-    if earliest is None:
-        return
-
-    hour, first_new, last_new = F.col("hour"), F.col("first_new"), F.col("last_new")
-    nearby = (
-        hourly.read()
-        .where(hour.between(earliest - _REACH, latest + _REACH))
-        .join(arrived.groupBy("user_id").agg(*extent), "user_id")
-        .where(hour.between(first_new - _REACH, last_new + _REACH))
-    )
-    with warehouse.staged("velocity_alerts", _crowded_windows(nearby, limit)) as alerts:
-        alerts_table(warehouse).upsert(alerts, ALERT_KEYS)
+    marks = {BATCH_ID: F.lit(batch_id), "day": day_of(start_of_epoch_hour("hour"))}
+    with warehouse.staged("velocity_hours", counts.withColumns(marks)) as arrived:
+        near_day = F.explode(F.array(F.date_sub("day", 1), "day", F.date_add("day", 1)))
+        touched = arrived.select("user_id", near_day.alias("day")).distinct()
+        (days,) = touched.agg(F.collect_set(F.col("day").cast("string"))).first()
+        hourly.compact(days)
+        # A repeated batch appends its counts again, exactly as they were.
+        earlier = (
+            hourly.read_partitions(days)
+            .where(F.col(BATCH_ID) < batch_id)
+            .join(touched, ["user_id", "day"], "left_semi")
+            .distinct()
+        )
+        nearby = earlier.unionByName(arrived).withColumn("is_new", F.col(BATCH_ID) == batch_id)
+        with warehouse.staged("velocity_alerts", _crowded_windows(nearby, limit)) as alerts:
+            alerts_table(warehouse).upsert(alerts, ALERT_KEYS)
+        hourly.append(arrived)
 
 
 def _crowded_windows(hours: DataFrame, limit: int) -> DataFrame:
@@ -77,10 +82,13 @@ def _crowded_windows(hours: DataFrame, limit: int) -> DataFrame:
         hours.withColumn("around", F.sum("payments").over(around))
         .where(F.col("around") > limit)
         .withColumn("start", F.explode(F.sequence(hour - _REACH, hour)))
-        .where(start.between(F.col("first_new") - _REACH, F.col("last_new")))
         .groupBy("user_id", start)
-        .agg(F.sum("payments").alias("txn_count"), money_sum("amount").alias("amount_sum"))
-        .where(F.col("txn_count") > limit)
+        .agg(
+            F.sum("payments").alias("txn_count"),
+            money_sum("amount").alias("amount_sum"),
+            F.bool_or("is_new").alias("is_touched"),
+        )
+        .where(F.col("is_touched") & (F.col("txn_count") > limit))
         .withColumn("window_start", start_of_epoch_hour(start))
         .withColumn("window_end", start_of_epoch_hour(start + WINDOW_HOURS))
         .withColumn("yyyymm", month_number("window_start"))

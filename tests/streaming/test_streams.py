@@ -12,7 +12,7 @@ import pytest
 from riskloom.plans.signups.jobs import signup_model_scoring
 from riskloom.plans.signups.training import PRIMARY, TrainingSettings
 from riskloom.sql_files import load_sql
-from riskloom.streaming import activity, audit, jobs, signups, totals, velocity
+from riskloom.streaming import activity, audit, jobs, quarantine, signups, totals, velocity
 from riskloom.streaming.runtime import BATCH_ID, StreamSettings
 from tests.comparison import assert_same_rows, run_sql
 from tests.support import data_files, landing_rows, tuples
@@ -172,3 +172,65 @@ def test_a_running_stream_of_json_sets_bad_requests_aside(spark, warehouse, new_
         (["email", "ip_address", "unreadable_line"],),
         (["ip_address"],),
     ]
+
+
+def ruin(files):
+    """Overwrite files with made-up damage, so that any attempt to read them fails."""
+    assert files
+    for file in files:
+        file.write_bytes(b"damaged for the test")
+
+
+def test_a_version_that_arrives_in_order_reads_no_history(spark, warehouse, new_inbox):
+    inbox = new_inbox()
+    for version, role in enumerate("abca"):
+        rows = [{"contact_id": 1, "version_id": version, "role": role}]
+        deliver(inbox, landing_rows("contact_versions", rows))
+        jobs.stream_user_audit(spark, inbox, warehouse.root).awaitTermination()
+        ruin(data_files(warehouse.path("contact_versions_history")))
+    changes = tuples(audit.live_audit_table(warehouse).read(), "old_value", "new_value")
+    assert changes == [("a", "b"), ("b", "c"), ("c", "a")]
+
+
+def test_a_late_payment_reads_no_day_between_itself_and_the_others(spark, warehouse, new_inbox):
+    inbox = new_inbox()
+    for times in (["2024-01-01"] * 20 + ["2024-03-01"] * 21, ["2024-01-01", "2024-06-01"]):
+        rows = [{"transaction_id": 1, "user_id": 1, "created_at": time} for time in times]
+        deliver(inbox, landing_rows("payments", rows))
+        jobs.stream_payment_velocity(spark, inbox, warehouse.root).awaitTermination()
+        ruin(data_files(warehouse.path("payment_velocity_by_day/day=2024-03-01")))
+    assert tuples(velocity.alerts_table(warehouse).read(), "txn_count") == [(21,)] * 48
+
+
+def test_every_payment_has_one_outcome_in_any_order_and_after_a_repeat(
+    spark, odd_dir, warehouse, new_inbox
+):
+    inbox, rows = new_inbox(), pq.read_table(f"{odd_dir}/payments.parquet")
+    shuffled = Random(0).sample(range(len(rows)), len(rows))
+    for delivery in range(3):
+        deliver(inbox, rows.take(shuffled[delivery::3]))
+        jobs.payments_quarantine_load(spark, inbox, warehouse.root, odd_dir).awaitTermination()
+        if delivery == 1:
+            forget_last_commit(warehouse)
+    jobs.payments_quarantine_load(spark, inbox, warehouse.root, odd_dir).awaitTermination()
+
+    outcomes = quarantine.payment_outcomes(warehouse).toArrow()
+    expected = run_sql(load_sql("riskloom.streaming", "payment_outcomes"), odd_dir)
+    assert_same_rows(outcomes.select(expected.column_names), expected)
+    assert_same_rows(outcomes.select(rows.column_names), rows)
+
+
+def test_a_failing_update_takes_its_transaction_out_of_the_accepted_ones(
+    spark, landing, warehouse, new_inbox
+):
+    inbox, data_dir = new_inbox(), landing(app_users=[{"user_id": 1}])
+    payment = {"transaction_id": 1, "user_id": 1, "amount": "5"}
+    for day, status in ((2, "pending"), (3, "refunded"), (1, "completed")):
+        row = payment | {"_loaded_at": f"2024-01-0{day}", "status": status}
+        deliver(inbox, landing_rows("payments", [row]))
+        jobs.payments_quarantine_load(spark, inbox, warehouse.root, data_dir).awaitTermination()
+    assert tuples(quarantine.payment_outcomes(warehouse), "status", "outcome", "failed_tests") == [
+        ("completed", "superseded", []),
+        ("pending", "superseded", []),
+        ("refunded", "quarantined", ["invalid_status"]),
+    ]
