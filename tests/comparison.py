@@ -7,17 +7,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskloom.sources.schemas import LANDING_SCHEMAS
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run ``statement`` with the landing tables of ``data_dir`` as views."""
+    """Run ``statement`` with the tables of ``data_dir`` as views."""
     with duckdb.connect() as connection:
-        for name in LANDING_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
