@@ -34,6 +34,7 @@ from riskloom.llm.batches import (
 from riskloom.llm.darts import band_keys, dart_signatures, unit_strips
 from riskloom.llm.frames import attach, look_up, one_row_per_id, with_fields
 from riskloom.llm.links import exact_copies, local_leaders, smallest_reachable
+from riskloom.llm.tiles import TILE_KEYS, block_among, seat_in_tiles
 from riskloom.llm.words import find_words
 from riskloom.sources.folders import materialize, scratch_folder
 
@@ -97,7 +98,8 @@ def _with_classes(docs: DataFrame, rule: SimilarityRule) -> tuple[DataFrame, str
         links = materialize(_compare(seats, suspects, rule), scratch)
         unsettled = _in_mixed_buckets(members, smallest_reachable(links, scratch), scratch)
         neighbours = _neighbourhoods(attach(suspects, unsettled, "id", "inner"), rule, scratch)
-        further = _compare(_crossing_seats(neighbours, rule, scratch), suspects, rule)
+        tiled = seat_in_tiles(neighbours, _load(), rule.block_shingles, scratch)
+        further = _compare(tiled.select(F.xxhash64(*TILE_KEYS).alias("tile"), "id"), suspects, rule)
 
         edges = links.union(further).union(copies.select("id", "original"))
         classes = smallest_reachable(edges, scratch)
@@ -127,7 +129,7 @@ def _shared_buckets(sketches: DataFrame, rule: SimilarityRule, scratch: str) ->
     buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("members"),
         F.min("id").alias("leader"),
-        _blocks(F.sum(_load()), rule).alias("blocks"),
+        F.ceil(F.sum(_load()) / rule.block_shingles).alias("blocks"),
     )
     shared = materialize(buckets.where(F.col("members") > 1), scratch)
     return materialize(attach(entries.drop("size"), shared, "bucket", "inner"), scratch)
@@ -137,7 +139,7 @@ def _largest_buckets(members: DataFrame) -> DataFrame:
     """A block of each document's largest bucket, and the ``leader`` that joins its blocks."""
     largest = F.max(F.struct("members", "bucket", "leader", "blocks")).alias("largest")
     homes = members.groupBy("id").agg(largest).select("id", "largest.*")
-    return homes.select("id", "leader", F.xxhash64("bucket", _block("blocks")).alias("tile"))
+    return homes.select("id", "leader", F.xxhash64("bucket", block_among("blocks")).alias("tile"))
 
 
 def _in_mixed_buckets(members: DataFrame, classes: DataFrame, scratch: str) -> DataFrame:
@@ -151,7 +153,7 @@ def _in_mixed_buckets(members: DataFrame, classes: DataFrame, scratch: str) -> D
 
 
 def _neighbourhoods(texts: DataFrame, rule: SimilarityRule, scratch: str) -> DataFrame:
-    """Gather the documents that may yet link across classes. No link leaves a ``neighbourhood``.
+    """Gather the documents that may yet link across classes. No such link leaves a ``group``.
 
     Two similar documents share so many strips that the rarest of these comes late in each of them,
     counting from its most common strip, and later still in the smaller document.
@@ -181,34 +183,10 @@ def _neighbourhoods(texts: DataFrame, rule: SimilarityRule, scratch: str) -> Dat
     anchors = materialize(holders.where("is_open").select("strip", "anchor"), scratch)
     ties = attach(rare, anchors, "strip", "inner").select("id", "class_id", "size", "anchor")
     ties = materialize(ties.distinct(), scratch)
-    groups = smallest_reachable(ties.select("id", "anchor"), scratch).toDF("id", "neighbourhood")
+    groups = smallest_reachable(ties.select("id", "anchor"), scratch).toDF("id", "group")
     return materialize(attach(ties.drop("anchor").distinct(), groups, "id"), scratch)
 
 
-def _crossing_seats(neighbours: DataFrame, rule: SimilarityRule, scratch: str) -> DataFrame:
-    """Seat documents in tiles of two blocks, so that all of different classes meet.
-
-    The largest class of a neighbourhood is its core, whose blocks need not meet each other.
-    """
-    classes = neighbours.groupBy("neighbourhood", "class_id").agg(F.sum(_load()).alias("load"))
-    layouts = classes.groupBy("neighbourhood").agg(
-        F.max(F.struct("load", "class_id"))["class_id"].alias("core"),
-        _blocks(F.max("load"), rule).alias("core_blocks"),
-        _blocks(F.sum("load") - F.max("load"), rule).alias("loose_blocks"),
-    )
-    is_core, loose_blocks = F.col("class_id") == F.col("core"), F.col("loose_blocks")
-    own = F.when(is_core, loose_blocks + _block("core_blocks")).otherwise(_block("loose_blocks"))
-    partners = loose_blocks + F.when(is_core, 0).otherwise(F.col("core_blocks"))
-    tile = F.xxhash64("neighbourhood", F.least("own", "other"), F.greatest("own", "other"))
-    return (
-        attach(neighbours, materialize(layouts, scratch), "neighbourhood")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .where(F.col("own") != F.col("other"))
-        .select(tile.alias("tile"), "id")
-    )
-
-
 def _compare(seats: DataFrame, texts: DataFrame, rule: SimilarityRule) -> DataFrame:
     """Edges that connect the documents of each tile just as their exact similarities do."""
 
@@ -255,13 +233,5 @@ def _load() -> Column:
     return F.col("size") + _DOCUMENT_LOAD
 
 
-def _blocks(load: Column, rule: SimilarityRule) -> Column:
-    return F.ceil(load / rule.block_shingles)
-
-
-def _block(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("id"), F.col(blocks))
-
-
 def _spans_classes() -> Column:
     return F.min("class_id") < F.max("class_id")
