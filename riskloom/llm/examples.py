@@ -53,7 +53,7 @@ def packing_plan(
         F.col("example_tokens").alias("doc_tokens"),
         "loss_tokens",
     )
-    return pack(pieces, ["doc_id", "start"], limits).drop("loss_tokens")
+    return pack(pieces, ["doc_id", "start", "ids_crc32"], limits).drop("loss_tokens")
 
 
 def conversation_pieces(

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import lookup_join
+from riskloom.sources.folders import materialize
 
 BROADCAST_ROWS_SETTING = "spark.riskloom.llm.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
@@ -34,7 +35,7 @@ def row_key() -> Column:
 def attach(
     rows: DataFrame, stored: DataFrame, key: str, how: str = "left", size: int | None = None
 ) -> DataFrame:
-    """Join ``rows`` to a narrow, stored table that has one row per ``key``.
+    """Join ``rows`` to a narrow, stored table in which no ``key`` is hot.
 
     The table is broadcast if its rows, or the ``size`` that the caller counted, are within
     ``BROADCAST_ROWS_SETTING``. Beyond that both sides are shuffled, with hot keys divided.
@@ -61,12 +62,14 @@ def look_up(
 def one_row_per_id(rows: DataFrame, id_column: str, content: str) -> DataFrame:
     """Of rows that repeat a non-null id, keep the one with the least ``content``.
 
-    Only the ids are shuffled to find out whether there are any such rows.
+    Of all other rows, only the ids are shuffled.
     """
     ids = rows.select(F.col(id_column).alias("id")).dropna()
-    repeated = ids.groupBy("id").count().where(F.col("count") > 1).select("id")
+    repeated = ids.groupBy("id").count().where(F.col("count") > 1)
     if repeated.isEmpty():
         return rows
+    marked, repeats = look_up(rows, F.col(id_column), materialize(repeated))
+    single = marked.where(F.isnull(repeats)).drop(repeats)
+    several = marked.where(F.isnotnull(repeats)).drop(repeats)
     least = F.min_by(F.struct("*"), F.struct(content)).alias("row")
-    named = rows.where(F.col(id_column).isNotNull()).groupBy(id_column).agg(least)
-    return named.select("row.*").union(rows.where(F.col(id_column).isNull()))
+    return single.union(several.groupBy(id_column).agg(least).select("row.*"))
