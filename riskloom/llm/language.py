@@ -190,12 +190,14 @@ def _bundle(
     """Add each trigram's vector, times its weight, to its row among ``size`` profiles."""
     profiles = np.zeros((size, settings.dimensions), weights.dtype)
     blocks, places = np.divmod(trigrams.kinds, _TRIGRAMS_PER_PRODUCT)
-    for block, first in enumerate(range(0, len(trigrams.letters), _TRIGRAMS_PER_PRODUCT)):
+    by_block = np.split(np.argsort(blocks), np.cumsum(np.bincount(blocks)))
+    for first, chosen in zip(range(0, len(trigrams.letters), _TRIGRAMS_PER_PRODUCT), by_block):
         vectors = _bind(trigrams.letters[first : first + _TRIGRAMS_PER_PRODUCT], settings)
-        chosen = np.flatnonzero(blocks == block)
-        amounts = np.zeros(size * len(vectors), weights.dtype)
-        np.add.at(amounts, rows[chosen] * len(vectors) + places[chosen], weights[chosen])
-        profiles += amounts.reshape(size, -1) @ vectors.astype(weights.dtype)
+        # In a large alphabet most trigrams are rare, and a block of them concerns few rows.
+        local_rows, concerned = pd.factorize(rows[chosen])
+        amounts = np.zeros(len(concerned) * len(vectors), weights.dtype)
+        np.add.at(amounts, local_rows * len(vectors) + places[chosen], weights[chosen])
+        profiles[concerned] += amounts.reshape(len(concerned), -1) @ vectors.astype(weights.dtype)
     return profiles
 
 
