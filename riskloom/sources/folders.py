@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -62,10 +62,15 @@ def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = fresh_path(spark, "rows", parent)
-    rows.write.parquet(path)
+    unmarked_writer(rows).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def unmarked_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer without the ``_SUCCESS`` file, which is a third of the cost of a small write."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+
+
 def path_exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _locate(spark, location)
     return file_system.exists(path)

@@ -111,7 +111,7 @@ class Table:
         self._prepare_write()
         arranged = self._arrange(rows, clustered)
         with folders.scratch_folder(self.spark, _SWAP, self.path, spared_by=_READY) as swap:
-            arranged.write.parquet(swap, "append", self._folder_column)
+            folders.unmarked_writer(arranged).parquet(swap, "append", self._folder_column)
             nothing = literal_frame(self.spark, [], arranged.drop(self._folder_column).schema)
             emptied = set(map(self._folder_name, partitions)) - set(self._partition_folders(swap))
             for name in emptied:
@@ -207,13 +207,14 @@ class Table:
 
     def _overwrite_from(self, swap: str) -> None:
         """Copy the partitions that lie in ``swap`` over the table's. This can be repeated."""
+        names = self._partition_folders(swap)
+        schema = self.spark.read.parquet(f"{swap}/{names[0]}").schema if names else None
 
         def overwrite(name: str) -> None:
-            rows = self.spark.read.parquet(f"{swap}/{name}")
+            rows = self.spark.read.schema(schema).parquet(f"{swap}/{name}")
             in_order = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
-            in_order.write.parquet(f"{self.path}/{name}", "overwrite")
+            folders.unmarked_writer(in_order).parquet(f"{self.path}/{name}", "overwrite")
 
-        names = self._partition_folders(swap)
         run_together(self.spark, [partial(overwrite, name) for name in names])
         folders.rename(self.spark, f"{swap}/{_READY}", f"{swap}/{_DONE}")
 
@@ -297,7 +298,7 @@ class Warehouse:
     def staged(self, name: str, rows: DataFrame) -> Iterator[DataFrame]:
         """Load ``rows`` into a new staging table, which is dropped when the block ends."""
         with folders.scratch_folder(self.spark, f"_staging-{name}", self.root) as folder:
-            rows.write.mode("append").parquet(folder)
+            folders.unmarked_writer(rows).parquet(folder, "append")
             yield self.spark.read.schema(rows.schema).parquet(folder)
 
 
