@@ -52,7 +52,8 @@ def absorb_versions(batch: DataFrame, batch_id: int, warehouse: Warehouse, bucke
     )
     marks = {BATCH_ID: F.lit(batch_id), bucket: F.pmod(F.xxhash64("contact_id"), F.lit(buckets))}
     with warehouse.staged("contact_versions", batch.withColumns(marks)) as arrived:
-        contact, known = ["contact_id", bucket], latest.read()
+        (touched,) = arrived.agg(F.collect_set(bucket)).first()
+        contact, known = ["contact_id", bucket], latest.read_partitions(touched)
         starts = arrived.groupBy(contact).agg(F.min("version_id").alias("first_arrival"))
         late = known.join(starts, contact).where(F.col("version_id") >= F.col("first_arrival"))
         (revisited,) = late.agg(F.collect_set(bucket)).first()

@@ -1,8 +1,8 @@
 """Alerts for users who pay too often within any 24 hours that start on the hour.
 
 A windowed aggregate would hold 24 state rows per payment for ever, since none may expire. Instead
-each batch's hourly counts go to a table partitioned by day. Only the days around the batch's own
-are read, and only the windows that it touches are recounted.
+each batch's hourly counts go to a table that is partitioned by week and sorted by day. Only the
+days around the batch's own are read, and only the windows that it touches are recounted.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -23,7 +23,8 @@ ALERTS_SCHEMA = """
     amount_sum decimal(22,2), yyyymm int
 """
 _HOURLY_SCHEMA = f"""
-    user_id bigint, hour bigint, payments bigint, amount decimal(22,2), {BATCH_ID} bigint, day date
+    user_id bigint, hour bigint, payments bigint, amount decimal(22,2), {BATCH_ID} bigint,
+    day date, week date
 """
 
 # Two hours can lie in one window if they are at most this far apart.
@@ -47,20 +48,22 @@ def watch_velocity(
 
 def absorb_payments(batch: DataFrame, batch_id: int, warehouse: Warehouse, limit: int) -> None:
     """Counts only grow, so alerts are added or raised and never withdrawn."""
-    hourly = warehouse.table("payment_velocity_by_day", _HOURLY_SCHEMA, partition_by="day")
-    counts = batch.groupBy("user_id", "hour").agg(
-        F.count("*").alias("payments"), money_sum("amount").alias("amount")
+    hourly = warehouse.table("payment_velocity_weeks", _HOURLY_SCHEMA, "week", sort_by=["day"])
+    day, week = F.col("day"), F.trunc("day", "week")
+    counts = (
+        batch.groupBy("user_id", "hour")
+        .agg(F.count("*").alias("payments"), money_sum("amount").alias("amount"))
+        .withColumns({BATCH_ID: F.lit(batch_id), "day": day_of(start_of_epoch_hour("hour"))})
     )
-    marks = {BATCH_ID: F.lit(batch_id), "day": day_of(start_of_epoch_hour("hour"))}
-    with warehouse.staged("velocity_hours", counts.withColumns(marks)) as arrived:
-        near_day = F.explode(F.array(F.date_sub("day", 1), "day", F.date_add("day", 1)))
+    with warehouse.staged("velocity_hours", counts.withColumn("week", week)) as arrived:
+        near_day = F.explode(F.array(F.date_sub(day, 1), day, F.date_add(day, 1)))
         touched = arrived.select("user_id", near_day.alias("day")).distinct()
-        (days,) = touched.agg(F.collect_set(F.col("day").cast("string"))).first()
-        hourly.compact(days)
+        days, weeks = touched.agg(*[F.collect_set(at.cast("string")) for at in (day, week)]).first()
+        hourly.compact(weeks)
         # A repeated batch appends its counts again, exactly as they were.
         earlier = (
-            hourly.read_partitions(days)
-            .where(F.col(BATCH_ID) < batch_id)
+            hourly.read_partitions(weeks)
+            .where(day.isin(days) & (F.col(BATCH_ID) < batch_id))
             .join(touched, ["user_id", "day"], "left_semi")
             .distinct()
         )

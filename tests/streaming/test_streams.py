@@ -198,7 +198,7 @@ def test_a_late_payment_reads_no_day_between_itself_and_the_others(spark, wareho
         rows = [{"transaction_id": 1, "user_id": 1, "created_at": time} for time in times]
         deliver(inbox, landing_rows("payments", rows))
         jobs.stream_payment_velocity(spark, inbox, warehouse.root).awaitTermination()
-        ruin(data_files(warehouse.path("payment_velocity_by_day/day=2024-03-01")))
+        ruin(data_files(warehouse.path("payment_velocity_weeks/week=2024-02-26")))
     assert tuples(velocity.alerts_table(warehouse).read(), "txn_count") == [(21,)] * 48
 
 
