@@ -192,8 +192,9 @@ def personal_values(warehouse: Warehouse, accounts: DataFrame, policy: ErasurePo
             return F.col(column) if column else F.lit(None)
 
         owners = table.owners(warehouse, accounts)
-        rows = lookup_join(warehouse.existing_table(table.name).read(), owners, owners.columns[0])
-        return rows.select(
+        key, stored = owners.columns[0], warehouse.existing_table(table.name).read()
+        needed = sorted({key, table.id_column, table.kind_column, *table.fields} - {""})
+        return lookup_join(stored.select(needed), owners, key).select(
             F.lit(table.name).alias("table_name"),
             named(table.id_column).cast("bigint").alias("record_id"),
             named(table.kind_column).cast("string").alias("field_changed"),
@@ -210,6 +211,7 @@ def leftovers(accounts: DataFrame, versions: DataFrame, fields: Sequence[str] =
     return (
         versions.where(F.array_contains(F.array(*exposed.values()), True))
         .withColumns(exposed)
+        .select("account_id", "version_id", "contact_id", *exposed)
         .transform(lookup_join, erased, "account_id", "inner")
         .groupBy("account_id", "anonymized_at")
         .agg(
