@@ -6,6 +6,7 @@ other is sure of. Labelled rows that neither was fitted on calibrate the two and
 each other, so a view that knows little is seldom sure and counts for little.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -183,19 +184,18 @@ def _sure_verdicts(unlabelled: DataFrame, model: QualityModel, confidence: float
 def _draw(rows: DataFrame, quotas: dict[str, int]) -> pa.Table:
     """The rows with the lowest ``draw`` in each ``stratum``, up to its quota.
 
-    A count first thins each stratum to about twice its quota, so only that much is sorted.
+    A count tells below which draw a little more than the quota lies, and only that is collected.
     """
     sizes = dict(rows.groupBy("stratum").count().collect())
-    shares = {name: (2 * quota + 100) / sizes.get(name, 1) for name, quota in quotas.items()}
-    place = F.row_number().over(Window.partitionBy("stratum").orderBy("draw"))
-    drawn = (
-        rows.where(F.col("draw") < translate("stratum", shares))
-        .select("stratum", "draw", "label", *VIEW_WIDTHS)
-        .distinct()
-        .withColumn("place", place)
-        .where(F.col("place") <= translate("stratum", quotas))
+    shares = {
+        name: (quota + 5 * math.sqrt(quota)) / sizes.get(name, 1) for name, quota in quotas.items()
+    }
+    thinned = rows.where(F.col("draw") < translate("stratum", shares))
+    drawn = thinned.select("stratum", "draw", "label", *VIEW_WIDTHS).distinct().toArrow()
+    drawn = drawn.sort_by([("draw", "ascending"), ("metadata", "ascending")])
+    return pa.concat_tables(
+        drawn.filter(pc.equal(drawn["stratum"], name))[:quota] for name, quota in quotas.items()
     )
-    return drawn.toArrow().sort_by([("stratum", "ascending"), ("place", "ascending")])
 
 
 def _scores(model: QualityModel) -> Column:
