@@ -1,9 +1,12 @@
 """Linking vectors of nearly the same direction, and keeping one of each connected group.
 
-Random hyperplanes deal the vectors into buckets, in several tables. Within a bucket, binary codes
-estimate the cosines, and only pairs whose confidence bound reaches the threshold are recomputed in
-double precision. Exact copies go through as one vector, a large bucket is compared in tiles of two
-blocks, and a tile returns a count and one edge per vector, never its pairs.
+Random hyperplanes deal the vectors' binary codes into buckets, in several tables. There the codes
+estimate the cosines, and only the vectors of pairs whose confidence bound reaches the threshold are
+fetched and recomputed in double precision. A tile returns a count and one edge per vector, never
+its pairs.
+
+Exact copies go through as one vector. The vectors within half the threshold's angle of one member
+of a crowded bucket are a clique: all are linked to each other, so they are counted, not compared.
 """
 
 import hashlib
@@ -17,13 +20,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm import rotation_codes
-from riskloom.llm.batches import binary_to_matrix, map_groups, matrix_to_binary
+from riskloom.llm.batches import map_groups
 from riskloom.llm.frames import attach, look_up, one_row_per_id
 from riskloom.llm.links import exact_copies, local_leaders, smallest_reachable
+from riskloom.llm.rotation_codes import (
+    CODE_COLUMNS,
+    CODE_SCHEMA,
+    encode,
+    may_reach,
+    random_rotation,
+)
+from riskloom.llm.tiles import TILE_KEYS, seat_in_tiles
 from riskloom.sources.folders import materialize, scratch_folder
 
-_TILE_KEYS = ("bucket", "dimensions", "first_block", "second_block")
+_TILE = (*TILE_KEYS, "dimensions")
+_SEAT = (*_TILE, "block", "id", "class_id", "copies")
 
 # A bucket's number holds its table above this many bits, and its signs in them.
 _SIGN_BITS = 48
@@ -69,22 +80,10 @@ def near_duplicate_vectors(vectors: DataFrame, rule: CosineRule = CosineRule())
     usable = vectors.select(vec_id.alias("id"), "embedding").dropna().where(_has_direction())
     with scratch_folder(vectors.sparkSession, "near-vectors") as scratch:
         coded = materialize(_encode(usable, vectors.count(), rule), scratch)
-        copies = exact_copies(coded, scratch)
-        coded = attach(coded, copies, "id").withColumns(
-            {"original": F.coalesce("original", "id"), "copies": F.coalesce("copies", F.lit(1))}
-        )
-        seats = _seats(coded.where(F.col("id") == F.col("original")), rule, scratch)
-        found = materialize(_compare(seats, rule), scratch)
-
-        totals = found.groupBy(F.col("id").alias("original")).agg(F.sum("links").alias("links"))
-        edges = found.select("id", "leader").union(copies.select("id", "original"))
-        linked = attach(coded, smallest_reachable(edges, scratch), "id", "inner")
-        n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
-        counted = attach(linked, materialize(totals, scratch), "original")
-        results = materialize(counted.select("id", F.struct(n_links, "class_id").alias("result")))
+        results = materialize(_link(coded, rule, scratch))
 
     joined, name = look_up(vectors, vec_id, results)
-    component_id = F.coalesce(F.col(name)["class_id"], vec_id)
+    component_id = F.coalesce(F.col(name)["component_id"], vec_id)
     columns = {
         "n_links": F.zeroifnull(F.col(name)["n_links"]),
         "component_id": component_id,
@@ -99,90 +98,126 @@ def _has_direction() -> Column:
 
 
 def _encode(usable: DataFrame, total: int, rule: CosineRule) -> DataFrame:
-    """Add each vector's ``digest``, ``code``, correction ``factor`` and ``buckets``."""
+    """Add each vector's ``norm``, ``digest``, ``buckets`` and codes."""
     tables, planes = rule.tables_and_planes(total)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rotation = cache(partial(rotation_codes.random_rotation, seed=rule.seed))
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rotation = cache(partial(random_rotation, seed=rule.seed))
         for batch in batches:
             lengths = batch["embedding"].value_lengths().to_numpy()
             for dimensions in np.unique(lengths).tolist():
                 rows = batch.filter(lengths == dimensions)
-                values, norms = _in_double_precision(rows)
-                codes, factors = rotation_codes.encode(values / norms @ rotation(dimensions))
+                values, norms, exponents = _in_double_precision(rows)
                 random = np.random.default_rng([rule.seed, dimensions, 1])
                 signs = values @ random.standard_normal((dimensions, tables * planes)) > 0
                 buckets = signs.reshape(len(rows), tables, planes) @ (1 << np.arange(planes))
-                added = {
+                columns = {
+                    "id": rows["id"],
+                    "embedding": rows["embedding"],
+                    "norm": np.ldexp(norms, exponents).ravel(),
                     "digest": [hashlib.sha256(vector).digest() for vector in values],
-                    "code": matrix_to_binary(codes),
-                    "factor": factors,
                     "buckets": list(buckets + (np.arange(tables) << _SIGN_BITS)),
                 }
-                yield pa.record_batch({"id": rows["id"], "embedding": rows["embedding"], **added})
+                yield pa.record_batch(columns | encode(values / norms @ rotation(dimensions)))
+
+    given = f"id bigint, embedding {usable.schema['embedding'].dataType.simpleString()}"
+    added = f"norm double, digest binary, buckets array<bigint>, {CODE_SCHEMA}"
+    return usable.mapInArrow(encode_batches, f"{given}, {added}")
+
+
+def _link(coded: DataFrame, rule: CosineRule, scratch: str) -> DataFrame:
+    """The ``id`` of each vector that has links, and their number and its component as a struct."""
+    copies = exact_copies(coded, scratch)
+    marked = attach(coded, copies, "id").fillna({"copies": 1})
+    distinct = marked.where(F.col("id") == F.coalesce("original", "id"))
+    cliques = materialize(_cliques(distinct, rule, scratch), scratch)
+    entries = attach(distinct, cliques.drop("copies"), "id").select(
+        "*", F.size("embedding").alias("dimensions"), F.explode("buckets").alias("group")
+    )
+    seats = seat_in_tiles(entries, F.lit(1), rule.bucket_rows, scratch)
+    found = materialize(_recompute(_screen(seats, rule).join(coded, "id"), rule), scratch)
+
+    sizes = materialize(cliques.groupBy("class_id").agg(F.sum("copies").alias("size")), scratch)
+    others = (F.col("size") - F.col("copies")).alias("links")
+    found = found.union(attach(cliques, sizes, "class_id").select("id", others, "class_id"))
+    totals = found.groupBy(F.col("id").alias("original")).agg(F.sum("links").alias("links"))
+    edges = found.select("id", "leader").union(copies.select("id", "original"))
+    n_links = F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)
+    result = F.struct(n_links.alias("n_links"), F.col("class_id").alias("component_id"))
+    return (
+        attach(smallest_reachable(edges, scratch), copies, "id")
+        .withColumn("original", F.coalesce("original", "id"))
+        .transform(attach, materialize(totals, scratch), "original")
+        .select("id", result.alias("result"))
+    )
+
 
-    embedding_type = usable.schema["embedding"].dataType.simpleString()
-    added_types = "digest binary, code binary, factor double, buckets array<bigint>"
-    return usable.mapInArrow(encode, f"id bigint, embedding {embedding_type}, {added_types}")
+def _cliques(distinct: DataFrame, rule: CosineRule, scratch: str) -> DataFrame:
+    """The vectors close to the first of a crowded bucket, with the least such pivot as class."""
+    entries = distinct.select("*", F.explode("buckets").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("rows"), F.min("id").alias("id"))
+    crowded = materialize(buckets.where(F.col("rows") > 2 * rule.bucket_rows), scratch)
+    described = attach(distinct, crowded, "id", "inner")
+    pivot = F.struct("id", "embedding", "norm").alias("pivot")
+    pivots = materialize(described.select("bucket", pivot), scratch)
+    (numbers,) = pivots.agg(F.zeroifnull(F.sum(F.size("pivot.embedding")))).first()
 
+    def product(own: Column, other: Column) -> Column:
+        return own / F.col("norm") * (other / F.col("pivot.norm"))
 
-def _seats(coded: DataFrame, rule: CosineRule, scratch: str) -> DataFrame:
-    """Seat each vector in its buckets: once in a small one, else once for each block of it."""
-    entries = coded.withColumn("bucket", F.explode("buckets"))
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / rule.bucket_rows).alias("blocks"))
-    large = materialize(sizes.where(F.col("blocks") > 2), scratch)
-    blocks = F.coalesce("blocks", F.lit(1))
+    products = F.zip_with("embedding", "pivot.embedding", product)
+    cosine = F.aggregate(products, F.lit(0.0), lambda total, term: total + term)
     return (
-        attach(entries, large, "bucket")
-        .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns(
-            {
-                "dimensions": F.size("embedding"),
-                "first_block": F.least("block", "other"),
-                "second_block": F.greatest("block", "other"),
-            }
-        )
-        .select(*_TILE_KEYS, "block", "id", "copies", "embedding", "code", "factor", "buckets")
+        attach(entries, pivots, "bucket", "inner", numbers)
+        .where(cosine >= math.cos(math.acos(rule.min_cosine) / 2) + 1e-9)
+        .groupBy("id", "copies")
+        .agg(F.min("pivot.id").alias("class_id"))
     )
 
 
-def _compare(seats: DataFrame, rule: CosineRule) -> DataFrame:
+def _screen(seats: DataFrame, rule: CosineRule) -> DataFrame:
+    """The seats of the vectors that may have a link in their tile. Only codes are shuffled."""
+
+    def screen(tile: pa.RecordBatch) -> pa.RecordBatch:
+        return _plausible_pairs(tile, rule)[0].select(_SEAT)
+
+    schema = seats.select(*_SEAT).schema.toNullable().toDDL()
+    return map_groups(seats.select(*_SEAT, *CODE_COLUMNS), _TILE, screen, schema)
+
+
+def _recompute(seats: DataFrame, rule: CosineRule) -> DataFrame:
     """For each vector with links in a tile: how many vectors they reach, and one edge."""
-    rotations = {}
 
     def link(tile: pa.RecordBatch) -> pa.RecordBatch:
-        dimensions = tile["dimensions"][0].as_py()
-        if dimensions not in rotations:
-            rotations[dimensions] = rotation_codes.random_rotation(dimensions, rule.seed)
-        tile, is_pair = _narrow(tile, _plausible_pairs(tile, rotations[dimensions], rule))
+        tile, is_pair = _plausible_pairs(tile, rule)
         tile, is_pair = _narrow(tile, is_pair & _meet_here_first(tile))
         if len(tile):
-            values, norms = _in_double_precision(tile)
+            values, norms, _ = _in_double_precision(tile)
             is_pair &= values @ values.T / (norms * norms.T) >= rule.min_cosine
         tile, is_pair = _narrow(tile, is_pair | is_pair.T)
         ids, links = tile["id"].to_numpy(), is_pair @ tile["copies"].to_numpy()
         return pa.record_batch({"id": ids, "links": links, "leader": ids[local_leaders(is_pair)]})
 
-    return map_groups(seats, _TILE_KEYS, link, "id bigint, links bigint, leader bigint")
+    needed = seats.select(*_SEAT, *CODE_COLUMNS, "embedding", "buckets")
+    return map_groups(needed, _TILE, link, "id bigint, links bigint, leader bigint")
 
 
-def _plausible_pairs(tile: pa.RecordBatch, rotation: np.ndarray, rule: CosineRule) -> np.ndarray:
-    """Mark, once each, the tile's pairs that the codes cannot rule out."""
+def _plausible_pairs(tile: pa.RecordBatch, rule: CosineRule) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The vectors of the pairs that the codes cannot rule out, and those pairs, once each."""
     ids, blocks = tile["id"].to_numpy(), tile["block"].to_numpy()
-    first, second = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in _TILE_KEYS[2:])
-    values, norms = _in_double_precision(tile)
-    bits = rotation.shape[1]
-    codes = binary_to_matrix(tile["code"], np.uint8, bits // 8)[second]
-    factors = tile["factor"].to_numpy()[second]
-
-    estimates = rotation_codes.estimate_cosines((values / norms)[first] @ rotation, codes, factors)
-    lowest = rotation_codes.lowest_estimates(rule.min_cosine, factors, bits, rule.deviations)
-    rows, columns = np.divmod(np.flatnonzero(estimates >= lowest), max(len(second), 1))
-    rows, columns = first[rows], second[columns]
+    rows, columns = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in TILE_KEYS[1:])
+    if not (len(rows) and len(columns)):
+        return tile[:0], np.zeros((0, 0), bool)
+    is_close = may_reach(rule.min_cosine, tile.take(rows), tile.take(columns), rule.deviations)
+    row, column = np.divmod(np.flatnonzero(is_close), len(columns))
+    one, other = rows[row], columns[column]
+
+    cliques = tile["class_id"].dictionary_encode().indices.fill_null(-1).to_numpy()
+    is_open = (cliques[one] != cliques[other]) | (cliques[one] < 0)
+    is_open &= (blocks[one] < blocks[other]) | (ids[one] < ids[other])
     is_pair = np.zeros((len(tile), len(tile)), bool)
-    is_pair[rows, columns] = (blocks[rows] < blocks[columns]) | (ids[rows] < ids[columns])
-    return is_pair
+    is_pair[one[is_open], other[is_open]] = True
+    return _narrow(tile, is_pair)
 
 
 def _meet_here_first(tile: pa.RecordBatch) -> np.ndarray:
@@ -190,7 +225,7 @@ def _meet_here_first(tile: pa.RecordBatch) -> np.ndarray:
     is_first = np.ones((len(tile), len(tile)), bool)
     if len(tile):
         buckets = tile["buckets"].flatten().to_numpy().reshape(len(tile), -1)
-        for earlier in buckets.T[: tile["bucket"][0].as_py() >> _SIGN_BITS].copy():
+        for earlier in buckets.T[: tile["group"][0].as_py() >> _SIGN_BITS].copy():
             is_first &= earlier[:, None] != earlier
     return is_first
 
@@ -201,9 +236,9 @@ def _narrow(tile: pa.RecordBatch, is_pair: np.ndarray) -> tuple[pa.RecordBatch,
     return tile.take(paired), is_pair[paired][:, paired]
 
 
-def _in_double_precision(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors and their norms. A power of two scales each, exactly, so no square overflows."""
+def _in_double_precision(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The vectors over powers of two, so that no square overflows; their norms; the powers."""
     values = rows["embedding"].flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
     _, exponents = np.frexp(np.abs(values).max(axis=1, keepdims=True))
     values = np.ldexp(values, -exponents)
-    return values, np.linalg.norm(values, axis=1, keepdims=True)
+    return values, np.linalg.norm(values, axis=1, keepdims=True), exponents

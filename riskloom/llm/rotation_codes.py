@@ -1,13 +1,20 @@
 """Binary codes of unit vectors with error bounds (RaBitQ; Gao and Long, 2024).
 
-A vector is turned by a random rotation and only its signs are kept. Its ``factor`` is the cosine
-between the turned vector and those signs. The inner product of another turned vector with the
-signs, over that factor, estimates the two vectors' cosine without bias.
+A vector is turned by a random rotation, and its ``code`` is the signs of the result. Its ``factor``
+is the cosine between the two. The inner product of another turned vector with the signs, over that
+factor, estimates the vectors' cosine without bias. For that other side, four bits a coordinate are
+enough: its ``levels``, which lie one ``step`` apart.
 """
 
 import math
 
 import numpy as np
+import pyarrow as pa
+
+from riskloom.llm.batches import binary_to_matrix, matrix_to_binary
+
+CODE_COLUMNS = ("code", "factor", "levels", "step")
+CODE_SCHEMA = "code binary, factor float, levels binary, step float"
 
 # Short vectors are turned into a space of this many dimensions, since the error falls with them.
 MIN_CODE_BITS = 64
@@ -21,23 +28,35 @@ def random_rotation(dimensions: int, seed: int) -> np.ndarray:
     return (basis * np.sign(np.diag(triangle))).T
 
 
-def encode(turned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The packed signs and the factor of each turned unit vector."""
-    return np.packbits(turned > 0, axis=1), np.abs(turned).sum(axis=1) / math.sqrt(turned.shape[1])
+def encode(turned: np.ndarray) -> dict:
+    """The ``CODE_COLUMNS`` of turned unit vectors."""
+    steps = np.abs(turned).max(axis=1) / 8
+    levels = (turned // steps[:, None] + 8).clip(0, 15).astype(np.uint8)
+    return {
+        "code": matrix_to_binary(np.packbits(turned > 0, axis=1)),
+        "factor": np.float32(np.abs(turned).sum(axis=1) / math.sqrt(turned.shape[1])),
+        "levels": matrix_to_binary(levels[:, 0::2] << 4 | levels[:, 1::2]),
+        "step": np.float32(steps),
+    }
 
 
-def estimate_cosines(turned: np.ndarray, codes: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """One row per turned unit vector, with its estimated cosine to each coded one."""
-    signs = 2.0 * np.unpackbits(codes, axis=1) - 1
-    scaled = signs / (factors[:, None] * math.sqrt(signs.shape[1]))
-    return turned.astype(np.float32) @ scaled.astype(np.float32).T
+def estimate_cosines(rows: pa.RecordBatch, columns: pa.RecordBatch) -> np.ndarray:
+    """The estimated cosine of each coded vector of ``rows`` to each of ``columns``."""
+    bits = 8 * len(columns["code"][0].as_py())
+    packed = binary_to_matrix(rows["levels"], np.uint8, bits // 2)
+    levels = np.dstack([packed >> 4, packed & 15]).reshape(-1, bits)
+    turned = (levels - np.float32(7.5)) * rows["step"].to_numpy()[:, None]
+    is_positive = np.unpackbits(binary_to_matrix(columns["code"], np.uint8, bits // 8), axis=1)
+    signs = (2 * is_positive.astype(np.float32) - 1) / math.sqrt(bits)
+    return turned @ (signs.T / columns["factor"].to_numpy())
 
 
-def lowest_estimates(
-    cosine: float, factors: np.ndarray, bits: int, deviations: float
+def may_reach(
+    cosine: float, rows: pa.RecordBatch, columns: pa.RecordBatch, deviations: float
 ) -> np.ndarray:
-    """How low the estimate against each code can be, within so many standard ``deviations``, for a
-    pair whose true cosine is ``cosine`` or more."""
-    spread = np.sqrt((1 - cosine**2) * (1 / factors**2 - 1).clip(0) / (bits - 1))
-    # The last term covers the rounding of single precision.
-    return (cosine - deviations * spread - 1e-4).astype(np.float32)
+    """Whether each pair's estimate is within so many standard errors of ``cosine``, or above it."""
+    factors = columns["factor"].to_numpy()
+    of_code = (1 - cosine**2) * (1 - factors**2).clip(0) / (8 * len(rows["code"][0].as_py()) - 1)
+    of_levels = rows["step"].to_numpy().max() ** 2 / 12
+    margins = deviations * np.sqrt(of_code + of_levels) / factors
+    return estimate_cosines(rows, columns) >= cosine - margins

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskloom.llm import rotation_codes
@@ -27,10 +28,10 @@ def test_estimates_are_unbiased_and_their_bound_sorts_out_far_pairs(cosine):
     aside = unit(aside - (aside * first).sum(axis=1, keepdims=True) * first)
     second = cosine * first + math.sqrt(1 - cosine**2) * aside
     rotation = rotation_codes.random_rotation(64, seed=0)
-    codes, factors = rotation_codes.encode(first @ rotation)
-    estimates = rotation_codes.estimate_cosines(second @ rotation, codes, factors).diagonal()
+    coded = [pa.record_batch(rotation_codes.encode(side @ rotation)) for side in (first, second)]
+    estimates = rotation_codes.estimate_cosines(*coded).diagonal()
     assert estimates.mean() == pytest.approx(cosine, abs=0.005)
-    is_recomputed = estimates >= rotation_codes.lowest_estimates(0.9, factors, 64, 5.0)
+    is_recomputed = rotation_codes.may_reach(0.9, *coded, deviations=5.0).diagonal()
     assert set(is_recomputed) == {cosine == 0.9}
 
 
