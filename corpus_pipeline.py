@@ -6,6 +6,7 @@ Each stage takes what the one before has kept. All but the last return the colum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.batches import prefer_small_batches
 from riskloom.llm.decontamination import drop_contaminated
 from riskloom.llm.examples import packing_plan
 from riskloom.llm.language import keep_known_languages, learn_languages
@@ -19,30 +20,31 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the languages that the corpus is labelled with."""
-    return keep_known_languages(docs.select(DOCUMENT_COLUMNS), learn_languages(docs))
+    docs = _as_documents(spark, docs)
+    return keep_known_languages(docs, learn_languages(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take boilerplate lines out, and correct ``n_chars`` where that shortens a text."""
-    cleaned = drop_repeated_lines(docs.select(DOCUMENT_COLUMNS))
+    cleaned = drop_repeated_lines(_as_documents(spark, docs))
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each class of near duplicates."""
-    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
+    return drop_near_duplicates(_as_documents(spark, docs))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is benchmark text."""
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
-    return drop_contaminated(docs.select(DOCUMENT_COLUMNS), benchmark)
+    return drop_contaminated(_as_documents(spark, docs), benchmark)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into pieces, and give each its place in a sequence of 1,024 tokens."""
-    return packing_plan(docs)
+    return packing_plan(_as_documents(spark, docs))
 
 
 STAGES = [
@@ -62,3 +64,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = materialize(stage(spark, docs, sf_dir), scratch)
         return materialize(last(spark, docs, sf_dir))
+
+
+def _as_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    prefer_small_batches(spark)
+    return docs.select(DOCUMENT_COLUMNS)

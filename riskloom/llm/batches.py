@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import bounds_of
@@ -16,6 +16,17 @@ from riskloom.llm.arrays import bounds_of
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 1 << 10
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send tasks a few chunks at a time, unless the session names a size of its own.
+
+    Its default of 64 MB is buffered several times over outside the heap, for no gain.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
+
 
 def whole_text(column: str = "text") -> Column:
     """The text as tasks get it: null is empty, and bytes that are not UTF-8 are U+FFFD."""
@@ -32,6 +43,10 @@ def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = min(max(int(fitting), 1), CHUNK_ROWS)
             yield batch.slice(start, rows)
             start += rows
+        if bounds[-1] > CHUNK_BYTES:
+            # A worker outlives its task, and its allocators would each keep their own peak.
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
 
 
 def map_chunks(

@@ -17,6 +17,8 @@ from riskloom.llm.batches import cut_bytes, joined_bytes
 MEMO_BYTES = 96 << 20
 _MEMO_ENTRY_BYTES = 140
 
+_STRETCHES_PER_CALL = 512
+
 # In UTF-8, every white space beyond ASCII has one of these as its last byte but one.
 _WIDE_SPACE_MARKS = [0xC2, 0x9A, 0x80, 0x81]
 
@@ -79,11 +81,13 @@ class Encoder:
             self._memo, self._memo_bytes = {}, 0
         encoded = list(map(self._memo.get, stretches))
         new = [place for place, ids in enumerate(encoded) if ids is None]
-        texts = [stretches[place].decode() for place in new]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        for place, encoding in zip(new, encodings):
-            encoded[place] = self._memo[stretches[place]] = array("I", encoding.ids).tobytes()
-            self._memo_bytes += _MEMO_ENTRY_BYTES + len(stretches[place]) + len(encoded[place])
+        for first in range(0, len(new), _STRETCHES_PER_CALL):
+            places = new[first : first + _STRETCHES_PER_CALL]
+            texts = [stretches[place].decode() for place in places]
+            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            for place, encoding in zip(places, encodings):
+                encoded[place] = self._memo[stretches[place]] = array("I", encoding.ids).tobytes()
+                self._memo_bytes += _MEMO_ENTRY_BYTES + len(stretches[place]) + len(encoded[place])
         return pa.array(encoded, pa.large_binary())
 
 
