@@ -31,9 +31,9 @@ def payments_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_charged_back(stage_payments(payments), chargebacks)
 
 
-def fct_chargebacks(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_chargebacks(spark: SparkSession, data_dir: str, detailed: bool = False) -> DataFrame:
     """Each chargeback with its payment's context, its timing and what was lost or recovered."""
-    return marts.chargeback_facts(*_staged(spark, data_dir))
+    return marts.chargeback_facts(*_staged(spark, data_dir), detailed)
 
 
 def chargeback_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.plans.chargebacks import dashboard, jobs
+from riskloom.plans.chargebacks import dashboard, jobs, marts
 from riskloom.plans.chargebacks.scorecard import Targets
 from riskloom.sql_files import load_sql
 from tests.comparison import assert_matches_sql
@@ -46,7 +46,12 @@ def test_a_rebuild_replaces_all_three_marts(spark, sample_dir, odd_dir, warehous
     for data_dir in (sample_dir, odd_dir):
         totals = jobs.chargeback_marts_build(spark, data_dir, warehouse.root)
     for (mart,) in tuples(totals, "mart"):
-        assert_matches_sql(warehouse.table(mart).read(), load_sql(jobs.__package__, mart), odd_dir)
+        stored = warehouse.existing_table(mart).read().drop("yyyymm", *marts.FACT_DETAILS)
+        assert_matches_sql(stored, load_sql(jobs.__package__, mart), odd_dir)
+    facts = warehouse.existing_table("fct_chargebacks")
+    detailed = jobs.fct_chargebacks(spark, odd_dir, detailed=True)
+    assert facts.partition_by == "yyyymm" and set(marts.FACT_DETAILS) < set(detailed.columns)
+    assert tuples(facts.read().drop("yyyymm")) == tuples(detailed)
 
 
 def test_the_dashboard_stores_every_panel(spark, any_dir, warehouse):

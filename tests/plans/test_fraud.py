@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.classification import classifier_metrics
 from riskloom.plans.fraud import jobs, marts, payment_model
+from riskloom.plans.fraud.facts import USER_DETAILS
+from riskloom.plans.fraud.users import SPENDING_DETAILS
 from riskloom.plans.fraud.velocity import VelocityLimits
 from riskloom.sources.models import ModelStore
 from riskloom.sql_files import load_sql
@@ -14,6 +16,11 @@ from tests.odd_tables import odd_tables
 from tests.support import by_key, tuples
 
 NIGHT = datetime(2024, 6, 1, 5)
+STORED_DETAILS = {
+    "dim_users": SPENDING_DETAILS,
+    "fct_transactions": (*USER_DETAILS.values(), "yyyymm"),
+    "fct_fraud_events": ("yyyymm",),
+}
 
 
 def payments_of_one_user(*payments):
@@ -97,7 +104,21 @@ def test_a_rebuild_replaces_the_marts_and_names_the_offenders(spark, landing, od
 
     jobs.fraud_marts_build(spark, odd_dir, warehouse.root)
     for mart in marts.MART_KEYS:
-        assert_matches_sql(warehouse.table(mart).read(), load_sql(jobs.__package__, mart), odd_dir)
+        stored, details = warehouse.existing_table(mart).read(), STORED_DETAILS.get(mart, ())
+        assert set(details) < set(stored.columns)
+        assert_matches_sql(stored.drop(*details), load_sql(jobs.__package__, mart), odd_dir)
+
+
+def test_detailed_marts_also_carry_the_users_history(spark, landing):
+    data_dir = landing(
+        app_users=[{"user_id": 1, "created_at": "2024-06-21"}],
+        payments=payments_of_one_user((NIGHT, "10"), (NIGHT, "30")),
+        fraud_labels=[{"user_id": 1}],
+    )
+    users = jobs.dim_users(spark, data_dir, detailed=True)
+    assert tuples(users, *SPENDING_DETAILS) == [(0, 20.0, 0, 0)]
+    transactions = jobs.fct_transactions(spark, data_dir, detailed=True)
+    assert tuples(transactions, *USER_DETAILS.values()) == [(10, 2, 1)] * 2
 
 
 def test_the_payment_model_ranks_later_fraud_well_and_is_saved(spark, large_sample_dir, warehouse):
