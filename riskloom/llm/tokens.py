@@ -1,10 +1,12 @@
 """Token ids of texts, by a tokenizer file of the ``tokenizers`` library."""
 
+import codecs
 import json
 import os
 import string
 from array import array
 from dataclasses import dataclass
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -17,8 +19,6 @@ from riskloom.llm.batches import cut_bytes, joined_bytes
 MEMO_BYTES = 96 << 20
 _MEMO_ENTRY_BYTES = 140
 
-_STRETCHES_PER_CALL = 512
-
 # In UTF-8, every white space beyond ASCII has one of these as its last byte but one.
 _WIDE_SPACE_MARKS = [0xC2, 0x9A, 0x80, 0x81]
 
@@ -43,11 +43,10 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
         self._memo, self._memo_bytes = {}, 0
 
         parts = json.loads(definition)
@@ -55,6 +54,7 @@ class Encoder:
         in_added_tokens = {char for token in parts["added_tokens"] for char in token["content"]}
         self._is_mark = _byte_table(set(string.punctuation + "\n") - in_added_tokens)
         self._is_alphanumeric = _byte_table(set(string.ascii_letters + string.digits))
+        self._spelling = _byte_spelling()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``texts`` end to end, without special tokens, and each text's bounds."""
@@ -81,15 +81,20 @@ class Encoder:
             self._memo, self._memo_bytes = {}, 0
         encoded = list(map(self._memo.get, stretches))
         new = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(new), _STRETCHES_PER_CALL):
-            places = new[first : first + _STRETCHES_PER_CALL]
-            texts = [stretches[place].decode() for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                encoded[place] = self._memo[stretches[place]] = array("I", encoding.ids).tobytes()
-                self._memo_bytes += _MEMO_ENTRY_BYTES + len(stretches[place]) + len(encoded[place])
+        for place in new:
+            stretch = stretches[place]
+            encoded[place] = self._memo[stretch] = ids = array("I", self._ids_of(stretch)).tobytes()
+            self._memo_bytes += _MEMO_ENTRY_BYTES + len(stretch) + len(ids)
         return pa.array(encoded, pa.large_binary())
 
+    def _ids_of(self, stretch: bytes) -> list[int]:
+        text = stretch.decode()
+        if self._can_cut and text.removeprefix(" ").isalpha():
+            # One word needs no splitting, and the model alone takes a third of the time.
+            spelled, _ = codecs.charmap_decode(stretch, "strict", self._spelling)
+            return [token.id for token in self._merge(spelled)]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
 
 def _is_plain_byte_level(parts: dict) -> bool:
     splitter = parts["pre_tokenizer"] or {}
@@ -99,7 +104,9 @@ def _is_plain_byte_level(parts: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
+            " " in token["content"]
+            or token["content"].isalpha()
+            or any(token[option] for option in ("lstrip", "rstrip", "single_word"))
             for token in parts["added_tokens"]
         )
     )
@@ -107,3 +114,10 @@ def _is_plain_byte_level(parts: dict) -> bool:
 
 def _byte_table(chars: set[str]) -> np.ndarray:
     return np.array([chr(byte) in chars for byte in range(256)])
+
+
+def _byte_spelling() -> str:
+    """The character for each byte in a byte-level vocabulary: itself if visible, else a spare."""
+    spares = count(256)
+    is_visible = [chr(byte).isprintable() and byte != ord(" ") for byte in range(256)]
+    return "".join(chr(byte if is_visible[byte] else next(spares)) for byte in range(256))
