@@ -6,7 +6,7 @@ fetched and recomputed in double precision. A tile returns a count and one edge
 its pairs.
 
 Exact copies go through as one vector. The vectors within half the threshold's angle of one member
-of a crowded bucket are a clique: all are linked to each other, so they are counted, not compared.
+of a crowd are a clique: all are linked to each other, so they are counted and not compared.
 """
 
 import hashlib
@@ -31,6 +31,7 @@ from riskloom.llm.rotation_codes import (
     random_rotation,
 )
 from riskloom.llm.tiles import TILE_KEYS, seat_in_tiles
+from riskloom.operators.joins import lookup_join
 from riskloom.sources.folders import materialize, scratch_folder
 
 _TILE = (*TILE_KEYS, "dimensions")
@@ -39,6 +40,10 @@ _SEAT = (*_TILE, "block", "id", "class_id", "copies")
 # A bucket's number holds its table above this many bits, and its signs in them.
 _SIGN_BITS = 48
 
+# So many vectors whose codes share so many first bits are tried as a clique. It only saves work.
+_CROWD_SIZE = 8
+_CROWD_BITS = 40
+
 
 @dataclass(frozen=True)
 class CosineRule:
@@ -153,26 +158,46 @@ def _link(coded: DataFrame, rule: CosineRule, scratch: str) -> DataFrame:
 
 
 def _cliques(distinct: DataFrame, rule: CosineRule, scratch: str) -> DataFrame:
-    """The vectors close to the first of a crowded bucket, with the least such pivot as class."""
-    entries = distinct.select("*", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("rows"), F.min("id").alias("id"))
-    crowded = materialize(buckets.where(F.col("rows") > 2 * rule.bucket_rows), scratch)
-    described = attach(distinct, crowded, "id", "inner")
-    pivot = F.struct("id", "embedding", "norm").alias("pivot")
-    pivots = materialize(described.select("bucket", pivot), scratch)
-    (numbers,) = pivots.agg(F.zeroifnull(F.sum(F.size("pivot.embedding")))).first()
+    """The vectors that lie close enough to the pivot proposed to them, with that as their class."""
+    proposed = _propose_pivots(distinct, rule, scratch)
+    pivot = F.struct("embedding", "norm").alias("pivot")
+    pivots = distinct.select(F.col("id").alias("class_id"), pivot)
+    pivots = attach(pivots, proposed.select("class_id").distinct(), "class_id", "left_semi")
 
     def product(own: Column, other: Column) -> Column:
         return own / F.col("norm") * (other / F.col("pivot.norm"))
 
     products = F.zip_with("embedding", "pivot.embedding", product)
     cosine = F.aggregate(products, F.lit(0.0), lambda total, term: total + term)
+    members = attach(distinct.select("id", "copies", "embedding", "norm"), proposed, "id", "inner")
     return (
-        attach(entries, pivots, "bucket", "inner", numbers)
+        lookup_join(members, pivots, "class_id", "inner", sized_by=proposed)
         .where(cosine >= math.cos(math.acos(rule.min_cosine) / 2) + 1e-9)
-        .groupBy("id", "copies")
-        .agg(F.min("pivot.id").alias("class_id"))
+        .select("id", "copies", "class_id")
+    )
+
+
+def _propose_pivots(distinct: DataFrame, rule: CosineRule, scratch: str) -> DataFrame:
+    """Name for some vectors, by their codes alone, another that a crowd seems to lie around.
+
+    Vectors whose codes begin alike are a crowd, and its first is its pivot. Each bucket offers the
+    pivot of its largest crowd, and a vector takes the largest on offer whose code is near its own.
+    """
+    start = F.conv(F.hex(F.substring("code", 1, _CROWD_BITS // 8)), 16, 10).cast("bigint")
+    vectors = distinct.select("id", "buckets", start.alias("start"))
+    crowds = vectors.groupBy("start").agg(F.count("*").alias("size"), F.min("id").alias("id"))
+    crowds = materialize(crowds.where(F.col("size") >= _CROWD_SIZE).drop("start"), scratch)
+    entries = vectors.select("id", "start", F.explode("buckets").alias("bucket"))
+    largest = F.max(F.struct("size", "id", "start")).alias("crowd")
+    offers = attach(entries, crowds, "id", "inner").groupBy("bucket").agg(largest)
+    differing_share = F.bit_count(F.col("start").bitwiseXOR(F.col("crowd.start"))) / _CROWD_BITS
+    taken = (
+        attach(entries, materialize(offers, scratch), "bucket", "inner")
+        .where(differing_share <= 1.5 * math.acos(rule.min_cosine) / math.pi)
+        .groupBy("id")
+        .agg(F.max("crowd")["id"].alias("class_id"))
     )
+    return materialize(taken, scratch)
 
 
 def _screen(seats: DataFrame, rule: CosineRule) -> DataFrame:
