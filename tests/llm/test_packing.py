@@ -19,7 +19,8 @@ from riskloom.sources.literals import literal_frame
 from tests.llm.corpus import documents, keeps_clashes, prose, with_clashes
 from tests.support import by_key, tuples
 
-FRAGMENTS = [*"aZ1éíà語😀'.,|\n\t\x1f\x85\xa0 　", " ", "  ", "'ll", " the", "<|endoftext|>"]
+CHARACTERS = "aZ1éíà語😀'.,|\n\t\x1f\x85\xa0 　 "
+FRAGMENTS = [*CHARACTERS, " ", "  ", "'ll", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
