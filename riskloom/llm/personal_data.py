@@ -5,11 +5,15 @@ scored in turns (after Agichtein and Gravano, 2000): a wording is trusted for a
 distinct identifiers are of that kind, and an identifier is believed as far as trusted wordings
 vouch for it. New identifiers lend their weight to further wordings in the next iteration.
 
+In a large corpus every common number stands in some trusted wording sooner or later. So a wording
+always marks the mention that it surrounds, but the identifier's other mentions only if it is
+typical of them.
+
 The corpus is read once. The graph holds hashes of identifiers, never the identifiers.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +28,7 @@ from riskloom.llm.batches import map_chunks, whole_text
 from riskloom.llm.frames import attach, look_up, row_key
 from riskloom.llm.identifiers import KINDS, candidates, context_patterns, rule_matches
 from riskloom.llm.spans import replace_spans
+from riskloom.operators.shaping import stack
 from riskloom.sources.folders import materialize, scratch_folder
 
 _MENTIONS = """array<struct<
@@ -37,12 +42,18 @@ class Bootstrapping:
     """A wording is trusted if the share of its identifiers that are of one kind is surely high.
 
     That is, the share less ``deviations`` standard errors (the Wilson bound) must reach
-    ``min_precision``, which by default takes ten seeds and no other identifier at the least.
+    ``min_precision``, which by default takes ten seeds and no other identifier at the least. It
+    is typical of an identifier if it has ``min_share`` of the identifier's distinct surroundings.
     """
 
     iterations: int = 3
     min_precision: float = 0.6
     deviations: float = 2.5
+    min_share: float = 0.25
+
+    def __post_init__(self) -> None:
+        if self.iterations < 1:
+            raise ValueError("Bootstrapping takes one iteration at least.")
 
 
 def find_personal_data(
@@ -62,12 +73,8 @@ def find_personal_data(
         read = docs.select("doc_id", row_key().alias("row_key"), _mentions().alias("mentions"))
         rows = materialize(read, scratch)
         mentions = rows.select("row_key", F.inline("mentions"))
-        beliefs = _bootstrap(mentions, seeds, plan, scratch)
-
-        marked = mentions.withColumn("by_rule", F.col("kind").isNotNull())
-        matched = marked.where("by_rule").withColumn("confidence", F.lit(1.0))
-        learned = attach(marked.where("NOT by_rule").drop("kind"), beliefs, "instance", "inner")
-        spans = materialize(_spans_by_row(matched.unionByName(learned)), scratch)
+        beliefs, trusted = _bootstrap(mentions, seeds, plan, scratch)
+        spans = materialize(_spans_by_row(_marked(mentions, beliefs, trusted)), scratch)
         found = attach(rows.drop("mentions"), spans, "row_key", size=_span_count(spans))
         listed = F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")
         return materialize(found.select("doc_id", "row_key", listed))
@@ -104,24 +111,49 @@ def _mentions() -> Column:
 
 def _bootstrap(
     mentions: DataFrame, seeds: DataFrame | None, plan: Bootstrapping, scratch: str
-) -> DataFrame:
-    """The ``kind`` and ``confidence`` of each ``instance`` that is a seed or is vouched for."""
+) -> tuple[DataFrame, DataFrame]:
+    """The ``kind`` and ``confidence`` of each believed ``instance`` and trusted ``pattern``."""
     known = mentions.select("instance", "kind")
     if seeds is not None:
         known = known.union(seeds.select(F.unhex(F.sha2("value", 256)), "kind"))
     certain = materialize(_likeliest(known.dropna().withColumn("confidence", F.lit(1.0))), scratch)
-    edges = mentions.select("instance", F.explode("patterns").alias("pattern")).distinct()
-    edges = materialize(edges, scratch)
+    edges = _edges(mentions, plan, scratch)
 
-    beliefs = certain
+    beliefs, typical = certain, edges.where("is_typical")
     for _ in range(plan.iterations):
         trusted = materialize(_trusted_patterns(attach(edges, beliefs, "instance"), plan), scratch)
         # Wordings of one mention are nested in each other, so the best one speaks, not their sum.
-        vouched = attach(edges, trusted, "pattern", "inner").select(certain.columns)
+        vouched = attach(typical, trusted, "pattern", "inner").select(certain.columns)
         earlier, beliefs = beliefs, materialize(_likeliest(certain.union(vouched)), scratch)
         if beliefs.count() == earlier.count():
             break
-    return beliefs
+    return beliefs, trusted
+
+
+def _edges(mentions: DataFrame, plan: Bootstrapping, scratch: str) -> DataFrame:
+    """Each ``instance`` with each ``pattern`` around it, and whether that ``is_typical``."""
+    surroundings = materialize(mentions.select("instance", "patterns").distinct(), scratch)
+    totals = surroundings.groupBy("instance").agg(F.count("*").alias("total"))
+    # Every pattern is typical of an instance with few surroundings, which most of them are.
+    varied = materialize(totals.where(plan.min_share * F.col("total") > 1), scratch)
+    uses = surroundings.select("instance", F.explode("patterns").alias("pattern"))
+    edges = attach(uses, varied, "instance").groupBy("instance", "pattern")
+    is_typical = F.count("*") >= plan.min_share * F.zeroifnull(F.max("total"))
+    return materialize(edges.agg(is_typical.alias("is_typical")), scratch)
+
+
+def _marked(mentions: DataFrame, beliefs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The mentions that match a rule, are of a believed instance or stand in a trusted pattern."""
+    place = ("row_key", "start", "end")
+    unmatched = mentions.where(F.isnull("kind")).drop("kind")
+    worded = unmatched.select(*place, F.explode("patterns").alias("pattern"))
+    claims = [
+        attach(unmatched.select(*place, "instance"), beliefs, "instance", "inner"),
+        attach(worded, trusted, "pattern", "inner"),
+    ]
+    learned = _likeliest(stack(claims), place).withColumn("by_rule", F.lit(False))
+    matched = mentions.where(F.isnotnull("kind")).select(*place, "kind", F.lit(1.0), F.lit(True))
+    return learned.union(matched)
 
 
 def _trusted_patterns(edges: DataFrame, plan: Bootstrapping) -> DataFrame:
@@ -138,9 +170,9 @@ def _trusted_patterns(edges: DataFrame, plan: Bootstrapping) -> DataFrame:
     return scored.where(F.col("confidence") >= plan.min_precision)
 
 
-def _likeliest(claims: DataFrame) -> DataFrame:
+def _likeliest(claims: DataFrame, keys: Sequence[str] = ("instance",)) -> DataFrame:
     best = F.max(F.struct("confidence", "kind")).alias("best")
-    return claims.groupBy("instance").agg(best).select("instance", "best.kind", "best.confidence")
+    return claims.groupBy(*keys).agg(best).select(*keys, "best.kind", "best.confidence")
 
 
 def _spans_by_row(marked: DataFrame) -> DataFrame:

@@ -96,6 +96,15 @@ def test_one_iteration_reaches_only_the_seeds_own_wordings(letters):
     assert texts["fax (030) 555-0999"] == "fax (030) 555-0999"
 
 
+def test_a_common_number_seen_once_in_a_trusted_wording_is_marked_only_there(spark):
+    seeds = [f"ring +49 30 555 01{number:02}" for number in range(50)]
+    everyday = [f"{prose(seed, 2)} 100000 {prose(-seed, 1)}" for seed in range(1, 20)]
+    docs = documents(spark, enumerate([*seeds, *everyday, "ring 100000"]))
+    texts = redacted(docs, find_personal_data(docs))
+    assert texts["ring 100000"] == "ring [phone]"
+    assert [texts[text] for text in everyday] == everyday
+
+
 def test_given_seeds_teach_a_new_kind(spark):
     docs = documents(spark, [(at, f"Patient no. P-10{at:02}.") for at in range(31)])
     known = [("patient", f"P-10{at:02}") for at in range(30)]
