@@ -1,6 +1,6 @@
 """The five kinds of check. Without an expectation of its kind, a check finds nothing."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from functools import cache
 
@@ -19,6 +19,9 @@ from riskloom.sources.literals import literal_frame
 # The columns that can tell a table's age, in order of preference.
 TIME_COLUMNS = ("updated_at", "created_at", "_etl_loaded_at", "timestamp")
 
+# So many hashes of repeated keys are broadcast at most, at eight bytes each.
+MAX_LISTED_KEYS = 1_000_000
+
 _SCHEMA_FINDINGS = "column_name string, expected_type string, actual_type string, outcome string"
 _FRESHNESS_FINDINGS = """
     max_hours int, column_used string, last_update timestamp_ntz, hours_old bigint, passed boolean
@@ -106,6 +109,7 @@ class Inspector:
         table = self._open(expected.name)
         counts = [F.count("*").alias("row_count")]
         if compare_rows:
+            table = _narrowed_to_repeats(table, keys)
             counts.append(F.count_distinct(*fingerprint(table.columns)).alias("distinct_rows"))
         label = F.col(keys[0]).cast("string") if len(keys) == 1 else F.to_json(F.struct(*keys))
         repeated = table.groupBy(*keys).agg(*counts).where(F.col("row_count") > 1)
@@ -149,6 +153,17 @@ def fingerprint(columns: list[str]) -> list[Column]:
     return [F.xxhash64(F.lit(seed), *parts) for seed in (1, 2)]
 
 
+def _narrowed_to_repeats(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key may repeat, found from the key alone; all rows if very many keys do."""
+    digest = F.xxhash64(*keys)
+    repeated = table.groupBy(digest.alias("_digest")).count().where(F.col("count") > 1)
+    listed = repeated.select("_digest").limit(MAX_LISTED_KEYS + 1).toArrow()
+    if len(listed) > MAX_LISTED_KEYS:
+        return table
+    digests = F.broadcast(table.sparkSession.createDataFrame(listed))
+    return table.join(digests, digest == digests["_digest"], "left_semi")
+
+
 def _null_share(column: str, max_percent: float) -> list[Column]:
     nulls = F.count_if(F.col(column).isNull())
     share = or_zero(percent(nulls, F.count("*")))

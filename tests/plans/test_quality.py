@@ -2,9 +2,9 @@ from datetime import datetime
 
 import pytest
 
-from riskloom.plans.quality import jobs, monitor
+from riskloom.plans.quality import checks, jobs, monitor
 from riskloom.plans.quality.expectations import QualityPolicy, TableExpectations
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 SOUND = TableExpectations("shops", ("duplicates", "schema"), column_types={"id": "bigint"})
 DOUBTFUL = TableExpectations("shops", ("values",), allowed_values={"platform": ("app",)})
@@ -56,3 +56,16 @@ def test_rows_differ_when_a_value_moves_to_another_column(spark, landing):
     variants = [{"os_name": "ab"}, {"os_version": "ab"}, {"os_name": "a", "os_version": "b"}]
     data_dir = landing(devices=[row | {"device_id": 1} for row in [*variants, {}, {}]])
     assert tuples(jobs.duplicate_keys(spark, data_dir)) == [("devices", "1", 5, 4)]
+
+
+@pytest.mark.parametrize(("listed", "is_narrowed"), [(2, True), (1, False)])
+def test_repeats_are_the_same_whether_or_not_their_keys_can_be_listed(
+    spark, landing, monkeypatch, listed, is_narrowed
+):
+    monkeypatch.setattr(checks, "MAX_LISTED_KEYS", listed)
+    rows = [(None, "a"), (None, "b"), (1, "a"), (1, "a"), (2, "a")]
+    data_dir = landing(devices=[{"device_id": key, "os_name": name} for key, name in rows])
+    policy = QualityPolicy((TableExpectations("devices", unique_key=("device_id",)),))
+    repeated = jobs.duplicate_keys(spark, data_dir, policy)
+    assert ("LeftSemi" in physical_plan(repeated)) == is_narrowed
+    assert tuples(repeated) == [("devices", None, 2, 2), ("devices", "1", 2, 1)]
