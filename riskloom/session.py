@@ -24,6 +24,10 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A mart build or a stream's batch generates more classes than the 100 that Spark would keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams and cached frames clone the session, and isolated clones compile everything again.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
