@@ -101,7 +101,7 @@ def files_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` to ``target``, which must not exist, in one step."""
     file_system, path = _locate(spark, source)
-    if not file_system.rename(path, spark._jvm.org.apache.hadoop.fs.Path(target)):
+    if not file_system.rename(path, _hadoop_path(spark, target)):
         raise OSError(f"Could not move {source} to {target}.")
 
 
@@ -112,5 +112,10 @@ def create_marker(spark: SparkSession, location: str) -> None:
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    path = _hadoop_path(spark, location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def _hadoop_path(spark: SparkSession, location: str):
+    # Reaching the class part by part would search the whole class path for each part.
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))

@@ -26,3 +26,12 @@ def test_a_scratch_folder_takes_nothing_else_with_it(spark, tmp_path):
     with folders.scratch_folder(spark, "work", str(tmp_path)) as scratch:
         Path(scratch, "dropped").touch()
     assert folders.child_names(spark, str(tmp_path)) == ["kept"]
+
+
+def test_children_are_listed_whatever_their_names(spark, tmp_path):
+    assert folders.child_names(spark, str(tmp_path)) == []
+    assert folders.child_names(spark, str(tmp_path / "missing")) == []
+    names = ["a, b", "day=2024-01-01", "line\nbreak", "é%20"]
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert folders.child_names(spark, str(tmp_path)) == names
