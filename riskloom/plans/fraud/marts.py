@@ -1,5 +1,6 @@
 """Building the four fraud marts and testing what was stored."""
 
+from collections import ChainMap
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ from riskloom.plans.fraud.devices import device_dimension
 from riskloom.plans.fraud.facts import fraud_event_fact, transaction_fact
 from riskloom.plans.fraud.staging import FraudSources
 from riskloom.plans.fraud.users import RISK_TIERS, user_dimension
+from riskloom.session import run_together
 from riskloom.sources.warehouse import Warehouse
 
 VIOLATIONS_TABLE = "fraud_mart_violations"
@@ -48,18 +50,25 @@ MART_CONSTRAINTS = (
 
 
 def build_marts(sources: FraudSources, warehouse: Warehouse, today: date) -> dict[str, DataFrame]:
-    """Replace the four marts, in full detail and the facts by month; return them as stored."""
-    marts = warehouse.publish_all(
-        {
-            "dim_users": user_dimension(sources, today, detailed=True),
-            "dim_devices": device_dimension(sources),
-            "fct_fraud_events": fraud_event_fact(sources),
-        },
-        by_month_of={"fct_fraud_events": "detected_at"},
-    )
-    transactions = transaction_fact(sources, marts["dim_users"], detailed=True)
-    stored = warehouse.publish("fct_transactions", transactions, by_month_of="created_at")
-    return marts | {"fct_transactions": stored}
+    """Replace the four marts, in full detail and the facts by month; return them as stored.
+
+    The transactions wait for the stored users. The other two marts are built meanwhile.
+    """
+
+    def publish(name: str, rows: DataFrame, by_month_of: str | None = None) -> dict[str, DataFrame]:
+        return {name: warehouse.publish(name, rows, by_month_of)}
+
+    def users_then_transactions() -> dict[str, DataFrame]:
+        users = publish("dim_users", user_dimension(sources, today, detailed=True))
+        transactions = transaction_fact(sources, users["dim_users"], detailed=True)
+        return users | publish("fct_transactions", transactions, "created_at")
+
+    chains = [
+        users_then_transactions,
+        lambda: publish("dim_devices", device_dimension(sources)),
+        lambda: publish("fct_fraud_events", fraud_event_fact(sources), "detected_at"),
+    ]
+    return dict(ChainMap(*run_together(warehouse.spark, chains)))
 
 
 def check_marts(marts: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
