@@ -5,6 +5,8 @@ each batch's hourly counts go to a table that is partitioned by week and sorted
 days around the batch's own are read, and only the windows that it touches are recounted.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from riskloom.functions.numbers import money_sum
 from riskloom.functions.times import day_of, epoch_hour, month_number, start_of_epoch_hour
 from riskloom.plans.fraud.velocity import DEFAULT_LIMITS
+from riskloom.session import run_together
 from riskloom.sources.warehouse import Table, Warehouse
 from riskloom.streaming.runtime import BATCH_ID
 
@@ -68,9 +71,13 @@ def absorb_payments(batch: DataFrame, batch_id: int, warehouse: Warehouse, limit
             .distinct()
         )
         nearby = earlier.unionByName(arrived).withColumn("is_new", F.col(BATCH_ID) == batch_id)
-        with warehouse.staged("velocity_alerts", _crowded_windows(nearby, limit)) as alerts:
-            alerts_table(warehouse).upsert(alerts, ALERT_KEYS)
-        hourly.append(arrived)
+        steps = [partial(_raise_alerts, nearby, warehouse, limit), partial(hourly.append, arrived)]
+        run_together(warehouse.spark, steps)
+
+
+def _raise_alerts(hours: DataFrame, warehouse: Warehouse, limit: int) -> None:
+    with warehouse.staged("velocity_alerts", _crowded_windows(hours, limit)) as alerts:
+        alerts_table(warehouse).upsert(alerts, ALERT_KEYS)
 
 
 def _crowded_windows(hours: DataFrame, limit: int) -> DataFrame:
