@@ -3,8 +3,8 @@
 A document's pseudo-log-likelihood is the sum, over all its tokens, of the log-probability of the
 token with only its neighbours shown (Salazar, Liang, Nguyen and Kirchhoff, 2020). A token is a word
 with the punctuation that clings to it, so text strewn with marks is improbable. Common tokens are
-symbols of the network. Rarer ones share a symbol, and the counts of the whole corpus divide its
-probability among them.
+symbols of the network. Rarer ones share the symbol that their hash picks, and the counts of the
+whole corpus divide its probability among them.
 
 Training masks a share of the tokens of every document. In each step, tasks train copies of the
 network on shards of these examples, and the copies are averaged.
@@ -31,7 +31,7 @@ from riskloom.llm.batches import (
     text_chunks,
     whole_text,
 )
-from riskloom.llm.frames import with_fields
+from riskloom.llm.frames import attach, look_up, with_fields
 from riskloom.llm.segments import SEGMENT_SCHEMA, as_segments, combine_segments
 from riskloom.llm.window_network import WindowNetwork
 from riskloom.llm.words import Words, find_words
@@ -43,15 +43,17 @@ _EXAMPLES_PER_ROW = 128
 
 # Changes of weights are whole multiples of one over this, so their sums are exact in any order.
 _WEIGHT_UNITS = 1 << 24
+# The same for the logarithms of counts that Spark adds up.
+_LOG_UNITS = 1 << 28
 
 
 @dataclass(frozen=True)
 class TrainingPlan:
     """How the model is trained. With the rows, it decides the model; partitions play no part.
 
-    The model knows up to ``max_tokens`` tokens by their counts, which bounds its broadcast, and
-    takes all rarer ones as equally likely. ``mask_rate`` of all tokens become examples. Each is
-    used once, in one of the ``steps`` and there in a shard of at most about ``shard_examples``.
+    The counts of up to ``max_tokens`` tokens are broadcast and all others are joined, so that
+    number changes no score. ``mask_rate`` of all tokens become examples. Each is used once, in one
+    of the ``steps`` and there in a shard of at most about ``shard_examples``.
     """
 
     network: WindowNetwork = WindowNetwork()
@@ -64,16 +66,36 @@ class TrainingPlan:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Alphabet:
+    """The ``common`` tokens have their ranks as symbols, and all others one of the ``shared``."""
+
+    common: pd.Index
+    shared: range
+
+    def symbols(self, tokens: np.ndarray) -> np.ndarray:
+        """The symbol for each hash in ``tokens``."""
+        tokens = tokens.view(np.int64)
+        ranks = self.common.get_indexer(tokens)
+        rare = np.flatnonzero(ranks < 0)
+        ranks[rare] = self.shared.start + tokens[rare] % len(self.shared)
+        return ranks.astype(np.uint16)
+
+
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained network and its ``lexicon``.
+    """A trained network, and the counts that divide each symbol's probability among its tokens.
 
-    That gives a token's ``symbol``, and its ``log_share`` of the symbol, by the token's hash. The
-    last row stands for all tokens that are not listed.
+    ``lexicon`` has the counts of the most frequent tokens by their hashes, and the stored table
+    ``tail`` has the ``token`` and ``count`` of every other repeated one. A token in neither counts
+    as one. In ``symbol_counts``, each shared symbol has one use to spare for a token never seen.
     """
 
     network: WindowNetwork
-    lexicon: pd.DataFrame
+    alphabet: Alphabet
+    symbol_counts: np.ndarray
+    lexicon: pd.Series
+    tail: DataFrame
     weights: np.ndarray
 
 
@@ -86,13 +108,15 @@ def train_masked_model(docs: DataFrame, plan: TrainingPlan = TrainingPlan()) ->
     spark = docs.sparkSession
     texts = docs.select(F.xxhash64(F.lit(plan.seed), "doc_id", "text").alias("seed"), whole_text())
     with scratch_folder(spark, "masked-model") as scratch:
-        lexicon, symbol_counts = _lexicon(materialize(_token_counts(texts), scratch), plan)
+        counts = materialize(_token_counts(texts), scratch)
+        alphabet, symbol_counts = _alphabet(counts, plan.network)
+        lexicon, tail = _split_counts(counts, plan.max_tokens)
         weights = plan.network.initial_weights(symbol_counts, plan.seed)
         per_step = symbol_counts.sum() * plan.mask_rate / plan.steps
         shards = math.ceil(per_step / plan.shard_examples) or 1
 
         path = fresh_path(spark, "examples", scratch)
-        masked = _masked_examples(texts, spark.sparkContext.broadcast(lexicon), plan)
+        masked = _masked_examples(texts, spark.sparkContext.broadcast(alphabet), plan)
         stepped = masked.withColumn("step", F.pmod("draw", F.lit(plan.steps)))
         stepped.write.partitionBy("step").parquet(path)
         stored = spark.read.schema(stepped.schema).parquet(path)
@@ -100,34 +124,63 @@ def train_masked_model(docs: DataFrame, plan: TrainingPlan = TrainingPlan()) ->
             rate = plan.learning_rate * (1 - step / plan.steps)
             rows = stored.where(F.col("step") == step)
             weights = _averaged_step(rows, weights, shards, rate, plan)
-    return MaskedModel(plan.network, lexicon, weights)
+    return MaskedModel(plan.network, alphabet, symbol_counts, lexicon, tail, weights)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add ``n_tokens``, their summed ``log_likelihood`` and the ``perplexity`` per token.
 
-    Every token of every whole ``text`` is scored, without a shuffle. A text without tokens, null
-    included, has a sum of 0 and no perplexity. Equal texts score the same but for rounding. Columns
-    that already have the new names are replaced, and no rows give no rows.
+    Every token of every whole ``text`` is scored by its own count, which takes a join only if the
+    model has a tail. A text without tokens, null included, has a sum of 0 and no perplexity. Equal
+    texts score the same but for rounding. Columns that already have the new names are replaced, and
+    no rows give no rows.
     """
-    network = model.network
-    shared = docs.sparkSession.sparkContext.broadcast((model.lexicon, model.weights))
+    network, context = model.network, docs.sparkSession.sparkContext
+    shared = context.broadcast((model.alphabet, np.log(model.symbol_counts.clip(1)), model.weights))
+    log_counts = context.broadcast(np.log(model.lexicon))
 
     def score(chunk: pa.RecordBatch) -> dict:
-        lexicon, weights = shared.value
+        alphabet, log_totals, weights = shared.value
         tokens = find_words(chunk["text"], punctuation=True)
-        entries = lexicon.index.get_indexer(tokens.hashes)
-        symbols = lexicon["symbol"].to_numpy()[entries]
+        symbols = alphabet.symbols(tokens.hashes)
         examples = _examples(tokens, symbols, np.arange(len(symbols)), network)
-        logs = network.log_probabilities(weights, examples)
-        logs += lexicon["log_share"].to_numpy()[entries]
+        logs = network.log_probabilities(weights, examples) - log_totals[symbols]
+        entries = log_counts.value.index.get_indexer(tokens.hashes.view(np.int64))
+        logs[entries >= 0] += log_counts.value.to_numpy()[entries[entries >= 0]]
         sums = np.bincount(tokens.owners(), logs, len(chunk)).astype(float)
-        counts = tokens.counts
-        perplexities = pa.array(np.exp(-sums / counts.clip(1)), mask=counts == 0)
-        return {"n_tokens": counts, "log_likelihood": sums, "perplexity": perplexities}
+        return {"n_tokens": tokens.counts, "log_likelihood": sums}
+
+    fields = "n_tokens bigint, log_likelihood double"
+    scored = with_fields(docs, map_chunks(score, fields, whole_text()))
+    total = F.col("log_likelihood")
+    if not model.tail.isEmpty():
+        sums = _tail_sums(docs, log_counts, model.tail)
+        scored, name = look_up(scored, F.xxhash64("text"), sums)
+        scored = scored.withColumn("log_likelihood", total + F.zeroifnull(name)).drop(name)
+    return scored.withColumn("perplexity", F.exp(-F.try_divide(total, "n_tokens")))
 
-    fields = "n_tokens bigint, log_likelihood double, perplexity double"
-    return with_fields(docs, map_chunks(score, fields, whole_text()))
+
+def _tail_sums(docs: DataFrame, lexicon: Broadcast, tail: DataFrame) -> DataFrame:
+    """By the hash of each text, the summed log-counts of its tokens that are in ``tail``."""
+
+    def unlisted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            tokens = find_words(chunk["text"], punctuation=True)
+            hashes = tokens.hashes.view(np.int64)
+            is_unlisted = lexicon.value.index.get_indexer(hashes) < 0
+            found = pa.table({"row": tokens.owners()[is_unlisted], "token": hashes[is_unlisted]})
+            uses = found.group_by(["row", "token"], False).aggregate([([], "count_all")])
+            keys = chunk["key"].take(uses["row"])
+            columns = {"key": keys, "token": uses["token"], "uses": uses["count_all"]}
+            yield from pa.table(columns).to_batches()
+
+    texts = docs.select(F.xxhash64("text").alias("key"), whole_text())
+    with scratch_folder(docs.sparkSession, "tail-tokens") as scratch:
+        uses = texts.mapInArrow(unlisted, "key bigint, token bigint, uses bigint")
+        # Copies of a text share a key, and must add to its sum only once.
+        counted = attach(materialize(uses, scratch), tail, "token", "inner").distinct()
+        units = F.col("uses") * F.rint(F.log("count") * _LOG_UNITS).cast("bigint")
+        return materialize(counted.groupBy("key").agg((F.sum(units) / _LOG_UNITS).alias("sum")))
 
 
 def _token_counts(texts: DataFrame) -> DataFrame:
@@ -149,30 +202,36 @@ def _token_counts(texts: DataFrame) -> DataFrame:
     return partial.groupBy("token").agg(F.sum("count").alias("count"))
 
 
-def _lexicon(counts: DataFrame, plan: TrainingPlan) -> tuple[pd.DataFrame, np.ndarray]:
-    """The lexicon, and how often each symbol occurs.
+def _alphabet(counts: DataFrame, network: WindowNetwork) -> tuple[Alphabet, np.ndarray]:
+    """The alphabet, and how often each symbol occurs."""
+    shared = range(3 * (network.symbols - 1) // 4, network.symbols)
+    ranked = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "token")
+    common = ranked.limit(shared.start).toArrow()
+    tokens, uses = common["token"].to_numpy(), common["count"].to_numpy()
+
+    symbol_counts = np.zeros(network.symbols, np.int64)
+    symbol_counts[: len(uses)] = uses
+    symbol_counts[shared.start :] = 1
+    for place, used in counts.groupBy(F.pmod("token", F.lit(len(shared)))).sum("count").collect():
+        symbol_counts[shared[place]] += used
+    np.subtract.at(symbol_counts, shared.start + tokens % len(shared), uses)
+    return Alphabet(pd.Index(tokens), shared), symbol_counts
+
+
+def _split_counts(counts: DataFrame, max_tokens: int) -> tuple[pd.Series, DataFrame]:
+    """The counts of the repeated tokens: up to ``max_tokens`` collected, and the rest stored.
 
-    Tokens are admitted by levels of their count, from the top, so nothing is sorted but the few
-    hundred levels. Those seen once, at level 0, stay out to teach the network about unknown ones.
+    Tokens are collected by levels of their count, from the top, so nothing is sorted but the few
+    hundred levels.
     """
+    repeated = counts.where(F.col("count") > 1)
     level = F.floor(8 * F.log2("count")).alias("level")
-    levels = sorted(counts.groupBy(level).agg(F.count("*"), F.sum("count")).collect(), reverse=True)
-    reached = accumulate(kinds for _, kinds, _ in levels)
-    excluded = [row for row, size in zip(levels, reached) if size > plan.max_tokens or not row[0]]
-    known = counts.where(level > (excluded[0][0] if excluded else 0)).toArrow()
-    known = known.sort_by([("count", "descending"), ("token", "ascending")])
-
-    unknown = plan.network.symbols - 1
-    alone = 3 * unknown // 4
-    ranks = np.arange(len(known))
-    symbols = np.append(np.minimum(ranks, alone + (ranks - alone) % (unknown - alone)), unknown)
-    uses = np.append(known["count"], sum(used for _, _, used in excluded) + 1)
-    symbol_counts = np.bincount(symbols, uses)
-    log_shares = np.log(uses / symbol_counts[symbols])
-    log_shares[-1] = -math.log(sum(kinds for _, kinds, _ in excluded) + 1)
-    hashes = np.append(known["token"], 0).view(np.uint64)
-    columns = {"symbol": symbols.astype(np.uint16), "log_share": log_shares}
-    return pd.DataFrame(columns, hashes), symbol_counts
+    levels = sorted(repeated.groupBy(level).count().collect(), reverse=True)
+    reached = accumulate(kinds for _, kinds in levels)
+    border = next((row.level for row, size in zip(levels, reached) if size > max_tokens), 0)
+    head = repeated.where(level > border).toArrow().sort_by("token")
+    lexicon = pd.Series(head["count"].to_numpy(), head["token"].to_numpy())
+    return lexicon, materialize(repeated.where(level <= border))
 
 
 def _examples(
@@ -188,7 +247,7 @@ def _examples(
     return np.column_stack([spaced[centres + step] for step in steps])
 
 
-def _masked_examples(texts: DataFrame, lexicon: Broadcast, plan: TrainingPlan) -> DataFrame:
+def _masked_examples(texts: DataFrame, alphabet: Broadcast, plan: TrainingPlan) -> DataFrame:
     """Rows of a few examples from one text, each row with a random ``draw`` of its own."""
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,8 +256,7 @@ def _masked_examples(texts: DataFrame, lexicon: Broadcast, plan: TrainingPlan) -
             seeds = chunk["seed"].to_numpy().view(np.uint64)
             owners, places = expand(tokens.counts)
             hidden = np.flatnonzero(draw(seeds[owners], places) >> 32 < int(plan.mask_rate * 2**32))
-            entries = lexicon.value.index.get_indexer(tokens.hashes)
-            symbols = lexicon.value["symbol"].to_numpy()[entries]
+            symbols = alphabet.value.symbols(tokens.hashes)
             examples = _examples(tokens, symbols, hidden, plan.network)
 
             per_text = np.bincount(owners[hidden], minlength=len(chunk))

@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from riskloom.llm.batches import whole_text
+from riskloom.llm.frames import BROADCAST_ROWS_SETTING
 from riskloom.llm.pseudo_likelihood import TrainingPlan, score_documents, train_masked_model
 from riskloom.llm.tables import read_corpus_table
 from riskloom.llm.window_network import WindowNetwork
@@ -63,14 +65,13 @@ def test_held_out_tokens_are_predicted_from_both_sides(spark, model):
 
 def test_the_score_is_the_sum_over_every_token(spark, model):
     text = "A1 b1 unheard a2"
-    unknown = model.lexicon.iloc[-1]
-    hashes = find_words(pa.array([text])).hashes
-    entries = [model.lexicon.loc[one] if one in model.lexicon.index else unknown for one in hashes]
+    hashes = find_words(pa.array([text])).hashes.view(np.int64)
+    symbols, counts = model.alphabet.symbols(hashes), model.lexicon.reindex(hashes, fill_value=1)
     edge = [NETWORK.symbols] * 2
-    row = [*edge, *(entry.symbol for entry in entries), *edge]
+    row = [*edge, *symbols, *edge]
     examples = np.uint16([[row[at + step] for step in (0, 1, 3, 4, 2)] for at in range(4)])
     expected = NETWORK.log_probabilities(model.weights, examples).sum()
-    expected += sum(entry.log_share for entry in entries)
+    expected += np.log(counts / model.symbol_counts[symbols]).sum()
     docs = documents(spark, [(0, "b7"), (1, text), (2, "a7")]).coalesce(1)
     found = by_key(score_documents(docs, model), "doc_id", "log_likelihood")
     assert found[1] == pytest.approx(expected, abs=1e-4)
@@ -84,10 +85,34 @@ def test_partitions_do_not_change_the_model(spark, lessons, model):
 
 def test_the_lexicon_is_bounded_and_each_symbols_shares_add_up_to_one(spark, sample_dir):
     docs = read_corpus_table(spark, sample_dir, "documents")
-    lexicon = train_masked_model(docs, replace(PLAN, max_tokens=500, steps=1, mask_rate=0)).lexicon
-    known = lexicon[:-1]
-    assert 300 < len(known) <= 500
-    assert np.allclose(np.exp(known.log_share).groupby(known.symbol).sum(), 1)
+    model = train_masked_model(docs, replace(PLAN, max_tokens=500, steps=1, mask_rate=0))
+    assert 300 < len(model.lexicon) <= 500
+
+    texts = docs.select(whole_text()).toArrow()["text"].combine_chunks()
+    hashes = find_words(texts, punctuation=True).hashes.view(np.int64)
+    tokens, counts = np.unique(hashes, return_counts=True)
+    kept = sorted([*model.lexicon.items(), *map(tuple, model.tail.collect())])
+    assert kept == list(zip(tokens[counts > 1], counts[counts > 1]))
+    spare = np.isin(range(NETWORK.symbols), model.alphabet.shared)
+    uses = np.bincount(model.alphabet.symbols(tokens), counts)
+    assert np.array_equal(uses + spare, model.symbol_counts)
+
+
+@pytest.mark.parametrize("broadcast_rows", ["0", "1000"])
+def test_the_size_of_the_lexicon_changes_no_score(spark, broadcast_rows):
+    texts = [" ".join([f"w{number}"] * (number + 1)) for number in range(60)]
+    rows = [*enumerate(texts), (-1, "w9"), (-2, "once"), *[(-3, "w3 w3 w59")] * 2, (None, None)]
+    docs = documents(spark, rows)
+
+    def scores(max_tokens):
+        trained = train_masked_model(docs, replace(PLAN, max_tokens=max_tokens, steps=1))
+        found = score_documents(with_clashes(docs, "key"), trained).collect()
+        assert len(trained.lexicon) <= max_tokens and len(found) == len(rows)
+        assert keeps_clashes(found)
+        return {row.doc_id: row.log_likelihood for row in found}
+
+    with session_settings(spark, {BROADCAST_ROWS_SETTING: broadcast_rows}):
+        assert scores(10) == pytest.approx(scores(1_000), abs=1e-4)
 
 
 def test_odd_rows(spark, model):
