@@ -7,18 +7,19 @@ each other, so a view that knows little is seldom sure and counts for little.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.rules import translate
 from riskloom.llm.batches import binary_to_matrix
-from riskloom.llm.frames import attach, with_fields
+from riskloom.llm.frames import attach, one_row_per_id, with_fields
 from riskloom.llm.quality_views import VIEW_WIDTHS, describe
+from riskloom.llm.segments import SEGMENT_SCHEMA, as_segments, combine_segments
+from riskloom.llm.summed_logistic import SummedFit, logistic_sums, sums_length
 from riskloom.sources.folders import materialize, scratch_folder
 
 
@@ -26,15 +27,14 @@ from riskloom.sources.folders import materialize, scratch_folder
 class CoTraining:
     """The classifiers are fitted on at most ``max_labelled`` labelled rows, drawn by a hash.
 
-    A fifth of the labelled rows is held out first, and a quarter of those drawn calibrates. In its
-    n-th exchange a view passes on up to n times ``pseudo_labels`` verdicts of ``confidence`` or
-    more, in the proportion of the labelled classes. They replace its earlier ones.
+    A fifth of the labelled rows is held out first, and a quarter of those drawn calibrates. In each
+    exchange a view passes on all its verdicts of ``confidence`` or more. It has judged every
+    unlabelled row anew, so they replace its earlier ones.
     """
 
     categories: tuple[str, ...] = ("source", "lang")
     max_labelled: int = 20_000
     exchanges: int = 3
-    pseudo_labels: int = 1_000
     confidence: float = 0.95
     ridge: float = 30.0
     seed: int = 0
@@ -97,24 +97,21 @@ def describe_documents(
 def co_train(described: DataFrame, plan: CoTraining) -> QualityModel:
     """Fit both views on the labels, and again after each exchange of verdicts."""
     usable = described.where(F.col("label").isNotNull() & ~F.col("held_out"))
-    given = _draw(usable.withColumn("stratum", F.lit("given")), {"given": plan.max_labelled})
+    given = _draw(usable, plan.max_labelled)
     calibration, training = given[: len(given) // 4], given[len(given) // 4 :]
-    model = _fit(training, dict.fromkeys(VIEW_WIDTHS, given[:0]), calibration, plan)
-    good_share = _labels(given).sum() / max(len(given), 1)
-
-    unlabelled = described.where(F.col("label").isNull())
-    for exchange in range(1, plan.exchanges + 1):
-        quotas = {
-            f"{view} {label}": round(exchange * plan.pseudo_labels * share)
-            for view in VIEW_WIDTHS
-            for label, share in (("true", good_share), ("false", 1 - good_share))
-        }
-        verdicts = _draw(_sure_verdicts(unlabelled, model, plan.confidence), quotas)
-        lessons = {
-            view: verdicts.filter(pc.invert(pc.starts_with(verdicts["stratum"], view)))
-            for view in VIEW_WIDTHS
-        }
-        model = _fit(training, lessons, calibration, plan)
+    raw = {
+        view: fit_logistic(_matrix(training, view), _labels(training), plan.ridge)
+        for view in VIEW_WIDTHS
+    }
+    model = _calibrated(raw, calibration, dict.fromkeys(VIEW_WIDTHS, 0))
+
+    key = F.xxhash64("draw", *VIEW_WIDTHS).alias("key")
+    rows = described.where(F.col("label").isNull()).select(key, *VIEW_WIDTHS)
+    with scratch_folder(described.sparkSession, "co-training") as scratch:
+        unlabelled = materialize(one_row_per_id(rows, "key", "metadata").drop("key"), scratch)
+        for _ in range(plan.exchanges):
+            raw, taught = _exchange(unlabelled, training, model, raw, plan)
+            model = _calibrated(raw, calibration, taught)
     return model
 
 
@@ -148,54 +145,80 @@ def fit_logistic(inputs: np.ndarray, labels: np.ndarray, ridge: float) -> Linear
     return Linear(unscaled, weights[0] - centres @ unscaled)
 
 
-def _fit(
-    training: pa.Table, lessons: dict[str, pa.Table], calibration: pa.Table, plan: CoTraining
+def _calibrated(
+    raw: dict[str, Linear], calibration: pa.Table, taught: dict[str, int]
 ) -> QualityModel:
     views = {}
-    for view, lesson in lessons.items():
-        rows = pa.concat_tables([training, lesson], promote_options="default")
-        raw = fit_logistic(_matrix(rows, view), _labels(rows), plan.ridge)
-        scale = fit_logistic(raw(_matrix(calibration, view))[:, None], _labels(calibration), 0.1)
-        views[view] = Linear(raw.weights * scale.weights, scale(np.array([raw.bias])))
+    for view, odds in raw.items():
+        scale = fit_logistic(odds(_matrix(calibration, view))[:, None], _labels(calibration), 0.1)
+        views[view] = Linear(odds.weights * scale.weights, scale(np.array([odds.bias])))
     opinions = np.column_stack([odds(_matrix(calibration, view)) for view, odds in views.items()])
-    blend = fit_logistic(opinions, _labels(calibration), 0.1)
-    return QualityModel(views, blend, {view: len(lesson) for view, lesson in lessons.items()})
-
-
-def _sure_verdicts(unlabelled: DataFrame, model: QualityModel, confidence: float) -> DataFrame:
-    """A row per document and view that is sure of it, unless the other is sure of the opposite.
-
-    The ``stratum`` names the view and its verdict.
+    return QualityModel(views, fit_logistic(opinions, _labels(calibration), 0.1), taught)
+
+
+def _exchange(
+    unlabelled: DataFrame,
+    training: pa.Table,
+    teacher: QualityModel,
+    start: dict[str, Linear],
+    plan: CoTraining,
+) -> tuple[dict[str, Linear], dict[str, int]]:
+    """Fit each view on ``training`` and on all the other's sure verdicts, and count those."""
+    fits = {
+        view: SummedFit(np.append(odds.bias, odds.weights), plan.ridge)
+        for view, odds in start.items()
+    }
+    while trials := {view: fit.weights for view, fit in fits.items() if not fit.is_done}:
+        for view, sums in _lesson_sums(unlabelled, teacher, trials, plan.confidence).items():
+            own = logistic_sums(_matrix(training, view), _labels(training), trials[view])
+            fits[view].step(sums + own)
+    raw = {view: Linear(fit.weights[1:], fit.weights[0]) for view, fit in fits.items()}
+    return raw, {view: fit.rows - len(training) for view, fit in fits.items()}
+
+
+def _lesson_sums(
+    unlabelled: DataFrame, teacher: QualityModel, trials: dict[str, np.ndarray], confidence: float
+) -> dict[str, np.ndarray]:
+    """For the weights on trial for each view, the sums over the rows that it is taught."""
+    ends = np.cumsum([sums_length(len(weights)) for weights in trials.values()])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(ends[-1], np.int64)
+        for rows in map(pa.table, batches):
+            inputs = {view: _matrix(rows, view) for view in VIEW_WIDTHS}
+            lessons = _lessons(inputs, teacher, confidence)
+            for (view, weights), total in zip(trials.items(), np.split(totals, ends[:-1])):
+                is_taught, verdicts = lessons[view]
+                total += logistic_sums(inputs[view][is_taught], verdicts[is_taught], weights)
+        yield as_segments(totals)
+
+    tasks = unlabelled.sparkSession.sparkContext.defaultParallelism
+    segments = unlabelled.coalesce(tasks).mapInArrow(add_up, SEGMENT_SCHEMA)
+    sums = combine_segments(segments, np.int64, int(ends[-1]), np.add)
+    return dict(zip(trials, np.split(sums, ends[:-1])))
+
+
+def _lessons(
+    inputs: dict[str, np.ndarray], teacher: QualityModel, confidence: float
+) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """For each view, which rows the other is sure of, and the other's verdicts.
+
+    A row is left out if the two are sure of opposite verdicts.
     """
-    scores = ("content_score", "metadata_score")
-    is_disputed = (F.greatest(*scores) >= confidence) & (1 - F.least(*scores) >= confidence)
-    by_view = F.map_from_arrays(F.lit(list(VIEW_WIDTHS)), F.array(*scores))
-    judged = (
-        with_fields(unlabelled, _scores(model))
-        .where(~is_disputed)
-        .select("draw", *VIEW_WIDTHS, F.explode(by_view).alias("view", "score"))
-    )
-    sure = judged.where(F.greatest("score", 1 - F.col("score")) >= confidence)
-    label = F.col("score") > 0.5
-    stratum = F.concat_ws(" ", "view", label.cast("string"))
-    return sure.withColumns({"label": label, "stratum": stratum})
+    scores = np.array([_sigmoid(teacher.views[view](inputs[view])) for view in inputs]).round(9)
+    is_good, is_bad = scores >= confidence, 1 - scores >= confidence
+    is_sure = (is_good | is_bad) & ~(is_good.any(axis=0) & is_bad.any(axis=0))
+    return dict(zip(reversed(inputs), zip(is_sure, scores > 0.5)))
 
 
-def _draw(rows: DataFrame, quotas: dict[str, int]) -> pa.Table:
-    """The rows with the lowest ``draw`` in each ``stratum``, up to its quota.
+def _draw(rows: DataFrame, quota: int) -> pa.Table:
+    """The rows with the lowest ``draw``, up to ``quota``.
 
     A count tells below which draw a little more than the quota lies, and only that is collected.
     """
-    sizes = dict(rows.groupBy("stratum").count().collect())
-    shares = {
-        name: (quota + 5 * math.sqrt(quota)) / sizes.get(name, 1) for name, quota in quotas.items()
-    }
-    thinned = rows.where(F.col("draw") < translate("stratum", shares))
-    drawn = thinned.select("stratum", "draw", "label", *VIEW_WIDTHS).distinct().toArrow()
-    drawn = drawn.sort_by([("draw", "ascending"), ("metadata", "ascending")])
-    return pa.concat_tables(
-        drawn.filter(pc.equal(drawn["stratum"], name))[:quota] for name, quota in quotas.items()
-    )
+    thinned = rows.where(F.col("draw") < (quota + 5 * math.sqrt(quota)) / max(rows.count(), 1))
+    drawn = thinned.select("draw", "label", *VIEW_WIDTHS).distinct().toArrow()
+    return drawn.sort_by([("draw", "ascending"), ("metadata", "ascending")])[:quota]
 
 
 def _scores(model: QualityModel) -> Column:

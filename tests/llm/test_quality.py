@@ -12,6 +12,7 @@ from riskloom.llm.quality import (
     fit_logistic,
     score_quality,
 )
+from riskloom.llm.summed_logistic import SummedFit, logistic_sums
 from riskloom.llm.tables import read_corpus_table
 from riskloom.sources.literals import literal_frame
 from tests.llm.corpus import documents, prose, with_clashes
@@ -61,14 +62,34 @@ def test_metadata_teaches_the_text_classifier_words_that_no_label_shows(farm_cor
     assert text_accuracy(0) < 0.85 < 0.97 < text_accuracy(2)
 
 
-def test_the_fit_is_bounded_and_does_not_depend_on_partitions(farm_corpus, tmp_path):
-    plan = CoTraining(max_labelled=120, exchanges=1, pseudo_labels=20, confidence=0.8)
+def test_the_fit_does_not_depend_on_partitions(farm_corpus, tmp_path):
+    plan = CoTraining(max_labelled=120, exchanges=1, confidence=0.8)
     described = describe_documents(*farm_corpus, plan, str(tmp_path))
     one, other = co_train(described, plan), co_train(described.repartition(5), plan)
-    assert 0 < min(one.taught.values()) and max(one.taught.values()) <= 20
+    assert 0 < min(one.taught.values()) and one.taught == other.taught
     assert np.array_equal(one.views["content"].weights, other.views["content"].weights)
 
 
+def test_every_sure_verdict_is_taught_once(spark, farm_corpus, tmp_path):
+    docs, given = farm_corpus
+    more = documents(spark, [(at, "unlisted") for at in range(2_000, 6_000)])
+    more = more.withColumn("source", F.lit("farm"))
+    plan = CoTraining(exchanges=1, confidence=0.9)
+    described = describe_documents(docs.union(more).union(more), given, plan, str(tmp_path))
+    assert 5_200 < co_train(described, plan).taught["content"] <= 1_300 + 4_000
+
+
+@pytest.mark.parametrize("start", [0, 0.01])
+def test_the_fit_from_sums_equals_the_fit_on_all_rows_at_once(start):
+    random = np.random.default_rng(0)
+    inputs = random.integers(0, 256, (5_000, 3), np.uint8)
+    is_good = inputs @ [0.03, -0.02, 0] + random.logistic(size=5_000) > 1
+    fit, whole = SummedFit(np.full(4, start), 30), fit_logistic(inputs, is_good, 30)
+    while not fit.is_done:
+        fit.step(sum(logistic_sums(inputs[at::3], is_good[at::3], fit.weights) for at in range(3)))
+    assert fit.weights == pytest.approx([whole.bias, *whole.weights], abs=1e-5)
+
+
 def test_odd_rows(spark, farm_corpus):
     docs, given = farm_corpus
     rows = [(None, None), (-1, ""), (-2, prose(1)), (-2, prose(1)), (-3, prose(2, 300_000))]
