@@ -5,7 +5,8 @@ Every expression here runs in time linear in the text, however long and however
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
+from itertools import compress, count
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -24,6 +25,9 @@ _CANDIDATE = re.compile(
 )
 _MIN_CANDIDATE_CHARS = 6
 
+_TOKEN = re.compile(r"@?\w(?:[\w.@%+'’-]*\w)?")
+_WORD_EDGE = re.compile(r"(?<!\w)|(?!\w)")
+
 _CONTEXT_CHARS = 48
 _CONTEXT_WORDS = 3
 _CONTEXT_WORD = re.compile(r"[^\W\d]+|\d+")
@@ -47,10 +51,29 @@ def candidates(text: str) -> Iterator[tuple[int, int]]:
     return ((start, end) for start, end in spans if end - start >= _MIN_CANDIDATE_CHARS)
 
 
+def tokens(text: str) -> list[tuple[int, int]]:
+    """The start and end of every word, number or handle, whatever its shape."""
+    return [found.span() for found in _TOKEN.finditer(text)]
+
+
+def tokens_beside(text: str, is_wanted: Callable[[str], bool]) -> list[tuple[int, int]]:
+    """The tokens just before and just after those that are wanted."""
+    places = list(compress(count(), map(is_wanted, _TOKEN.findall(text))))
+    spans = tokens(text) if places else []
+    beside = {place + step for place in places for step in (-1, 1)}
+    return [spans[place] for place in sorted(beside) if 0 <= place < len(spans)]
+
+
+def stretches(text: str, lengths: Collection[int]) -> Iterator[tuple[int, int]]:
+    """The start and end of every stretch of one of ``lengths`` that cuts no word."""
+    edges = {found.start() for found in _WORD_EDGE.finditer(text)}
+    return ((start, start + size) for start in edges for size in lengths if start + size in edges)
+
+
 def context_patterns(text: str, start: int, end: int) -> list[str]:
     """The wordings around a span on its line, such as ``reach me at _`` and ``_ is my number``."""
-    before = _context(text[max(start - _CONTEXT_CHARS, 0) : start].rpartition("\n")[2])
-    after = _context(text[end : end + _CONTEXT_CHARS].partition("\n")[0])
+    before = context_words(text[max(start - _CONTEXT_CHARS, 0) : start].rpartition("\n")[2])
+    after = context_words(text[end : end + _CONTEXT_CHARS].partition("\n")[0])
     sizes = range(1, _CONTEXT_WORDS + 1)
     return [
         *(" ".join([*before[-size:], "_"]) for size in sizes if size <= len(before)),
@@ -58,7 +81,8 @@ def context_patterns(text: str, start: int, end: int) -> list[str]:
     ]
 
 
-def _context(text: str) -> list[str]:
+def context_words(text: str) -> list[str]:
+    """The words of ``text`` as wordings spell them."""
     return ["0" if word.isdigit() else word for word in _CONTEXT_WORD.findall(text.lower())]
 
 

@@ -9,12 +9,20 @@ In a large corpus every common number stands in some trusted wording sooner or l
 always marks the mention that it surrounds, but the identifier's other mentions only if it is
 typical of them.
 
-The corpus is read once. The graph holds hashes of identifiers, never the identifiers.
+The graph starts with the rules' matches, the given seeds, and the candidates: tokens of six or more
+characters with a digit or an @. Any other token, such as a name or a short number, joins it through
+a wording that is still trusted when every token in it counts, which "the _" never is. A token with
+neither digit nor @ is marked only if such a wording is typical of it, so "ring me" stays.
+
+The corpus is read again only for given seeds, new wordings and new tokens. The graph holds hashes
+of identifiers, never the identifiers.
 """
 
 import hashlib
-from collections.abc import Iterator, Sequence
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +32,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from riskloom.llm.batches import map_chunks, whole_text
+from riskloom.llm.batches import map_chunks, text_chunks, whole_text
 from riskloom.llm.frames import attach, look_up, row_key
-from riskloom.llm.identifiers import KINDS, candidates, context_patterns, rule_matches
+from riskloom.llm.identifiers import (
+    KINDS,
+    candidates,
+    context_patterns,
+    context_words,
+    rule_matches,
+    stretches,
+    tokens,
+    tokens_beside,
+)
 from riskloom.llm.spans import replace_spans
 from riskloom.operators.shaping import stack
 from riskloom.sources.folders import materialize, scratch_folder
@@ -35,6 +52,13 @@ _MENTIONS = """array<struct<
     start bigint, end bigint, kind string, instance binary, patterns array<string>
 >>"""
 _SPANS = "array<struct<start bigint, end bigint, kind string, by_rule boolean, confidence double>>"
+_FURTHER = """
+    row_key string, start bigint, end bigint, instance binary, patterns array<string>,
+    is_word boolean
+"""
+_PLACE = ("row_key", "start", "end")
+_SIEVE_SLOTS = 1 << 22
+_CACHED_TOKENS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -64,6 +88,7 @@ def find_personal_data(
     A span has ``start`` and ``end`` in code points, ``kind``, ``by_rule`` and ``confidence``. They
     are ordered by start, then kind. The rules' spans always stay, and learned ones never overlap
     them. ``seeds`` may list further identifiers as ``kind`` and ``value``, also of new kinds.
+    A value may have any shape, several words too, and is marked wherever it cuts no word.
 
     Whole texts are read, and a null or empty one has no spans. Repeated rows each get their spans
     but vouch only once. An identifier that two kinds claim equally goes to the one that sorts
@@ -73,8 +98,8 @@ def find_personal_data(
         read = docs.select("doc_id", row_key().alias("row_key"), _mentions().alias("mentions"))
         rows = materialize(read, scratch)
         mentions = rows.select("row_key", F.inline("mentions"))
-        beliefs, trusted = _bootstrap(mentions, seeds, plan, scratch)
-        spans = materialize(_spans_by_row(_marked(mentions, beliefs, trusted)), scratch)
+        claims = _bootstrap(docs, mentions, seeds, plan, scratch)
+        spans = materialize(_spans_by_row(_marked(mentions, claims)), scratch)
         found = attach(rows.drop("mentions"), spans, "row_key", size=_span_count(spans))
         listed = F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")
         return materialize(found.select("doc_id", "row_key", listed))
@@ -98,8 +123,7 @@ def _mentions() -> Column:
             is_matched[start:end] = True
         others = [(*span, None) for span in candidates(text) if not is_matched[slice(*span)].any()]
         for start, end, kind in matches + others:
-            instance = hashlib.sha256(text[start:end].encode()).digest()
-            yield start, end, kind, instance, context_patterns(text, start, end)
+            yield start, end, kind, _digest(text[start:end]), context_patterns(text, start, end)
 
     def read_chunk(chunk: pa.RecordBatch) -> dict:
         texts = pc.if_else(pc.match_substring_regex(chunk["text"], "[0-9@]"), chunk["text"], "")
@@ -110,24 +134,154 @@ def _mentions() -> Column:
 
 
 def _bootstrap(
-    mentions: DataFrame, seeds: DataFrame | None, plan: Bootstrapping, scratch: str
-) -> tuple[DataFrame, DataFrame]:
-    """The ``kind`` and ``confidence`` of each believed ``instance`` and trusted ``pattern``."""
+    docs: DataFrame, mentions: DataFrame, seeds: DataFrame | None, plan: Bootstrapping, scratch: str
+) -> list[DataFrame]:
+    """The mentions that instances and patterns claim, each with a ``kind`` and ``confidence``."""
     known = mentions.select("instance", "kind")
+    edges = _edges(mentions, plan, scratch)
+    further = docs.sparkSession.createDataFrame([], _FURTHER).limit(0)
+    further_edges = edges.limit(0)
     if seeds is not None:
-        known = known.union(seeds.select(F.unhex(F.sha2("value", 256)), "kind"))
+        seeds = seeds.where(F.isnotnull("kind") & F.col("value").rlike(r"\S"))
+        given = seeds.select(F.unhex(F.sha2("value", 256)).alias("instance"), "kind")
+        lengths = [size for (size,) in seeds.select(F.length("value")).distinct().collect()]
+        further = _mentions_of(docs, given, partial(stretches, lengths=lengths), False, scratch)
+        known, further_edges = known.union(given), _edges(further, plan, scratch)
     certain = materialize(_likeliest(known.dropna().withColumn("confidence", F.lit(1.0))), scratch)
-    edges = _edges(mentions, plan, scratch)
 
-    beliefs, typical = certain, edges.where("is_typical")
+    def trusted_by(pairs: DataFrame) -> DataFrame:
+        return materialize(_trusted_patterns(attach(pairs, beliefs, "instance"), plan), scratch)
+
+    beliefs, fillers = certain, edges.select("instance", "pattern").limit(0)
+    searched = fillers.select("pattern")
     for _ in range(plan.iterations):
-        trusted = materialize(_trusted_patterns(attach(edges, beliefs, "instance"), plan), scratch)
+        trusted = general = trusted_by(edges)
+        graph = edges.union(further_edges).select(fillers.columns)
+        if not further.isEmpty():
+            general = trusted_by(graph.distinct())
+        # Tokens outside the graph can only lower a wording's trust, so no other needs a search.
+        if not general.isEmpty():
+            unsearched = materialize(general.select("pattern").subtract(searched), scratch)
+            if not unsearched.isEmpty():
+                fillers = fillers.union(_fillers(docs, unsearched, scratch))
+                searched = searched.union(unsearched)
+            pairs = attach(graph.union(fillers), general.select("pattern"), "pattern", "inner")
+            general = trusted_by(pairs.distinct())
+        if not general.isEmpty():
+            trusted = materialize(_likeliest(trusted.union(general), ["pattern"]), scratch)
+            admitted = attach(fillers, general, "pattern", "inner").select("instance")
+            new = materialize(admitted.subtract(further.select("instance")), scratch)
+            if not new.isEmpty():
+                further = further.unionByName(_mentions_of(docs, new, tokens, True, scratch))
+                further_edges = _edges(further, plan, scratch)
+
         # Wordings of one mention are nested in each other, so the best one speaks, not their sum.
-        vouched = attach(typical, trusted, "pattern", "inner").select(certain.columns)
-        earlier, beliefs = beliefs, materialize(_likeliest(certain.union(vouched)), scratch)
+        vouched = attach(edges.where("is_typical"), trusted, "pattern", "inner").union(
+            attach(further_edges.where("is_typical"), general, "pattern", "inner")
+        )
+        claimed = certain.union(vouched.select(certain.columns))
+        earlier, beliefs = beliefs, materialize(_likeliest(claimed), scratch)
         if beliefs.count() == earlier.count():
             break
-    return beliefs, trusted
+
+    def worded(rows: DataFrame, patterns: DataFrame) -> DataFrame:
+        uses = rows.select(*_PLACE, F.explode("patterns").alias("pattern"))
+        return attach(uses, patterns, "pattern", "inner")
+
+    unmatched = mentions.where(F.isnull("kind"))
+    instances = unmatched.select(*_PLACE, "instance").union(further.select(*_PLACE, "instance"))
+    return [
+        attach(instances, beliefs, "instance", "inner"),
+        worded(unmatched, trusted),
+        worded(further.where(~F.col("is_word")), general),
+    ]
+
+
+def _fillers(docs: DataFrame, patterns: DataFrame, scratch: str) -> DataFrame:
+    """Each ``instance`` of any shape that stands in a ``pattern`` of ``patterns``."""
+    may_be_pattern = _sieve(patterns, F.col("pattern"))
+    words = F.split("pattern", " ")
+    beside_blank = F.array(F.when(words[0] == "_", words[1]), _before_blank(words))
+    may_adjoin = _sieve(patterns.select(F.explode(beside_blank).alias("word")), F.col("word"))
+
+    def adjoins(token: str) -> bool:
+        return any(may_adjoin(word.encode()) for word in context_words(token))
+
+    def spans_in(text: str, is_wanted: Callable[[str], bool]) -> Iterator[tuple[int, int]]:
+        for span in tokens_beside(text, is_wanted):
+            if any(may_be_pattern(one.encode()) for one in context_patterns(text, *span)):
+                yield span
+
+    found = materialize(_search(docs, spans_in, adjoins, True), scratch)
+    uses = found.select("instance", F.explode("patterns").alias("pattern"))
+    return attach(uses, patterns, "pattern", "inner").select("instance", "pattern")
+
+
+def _before_blank(words: Column) -> Column:
+    return F.when(F.element_at(words, -1) == "_", F.element_at(words, -2))
+
+
+def _mentions_of(
+    docs: DataFrame,
+    instances: DataFrame,
+    places: Callable[[str], Iterable[tuple[int, int]]],
+    spare_candidates: bool,
+    scratch: str,
+) -> DataFrame:
+    """The mentions of each ``instance`` among the ``places`` of every text."""
+    wanted = materialize(instances.select("instance").distinct(), scratch)
+    may_be_wanted = _sieve(wanted, F.col("instance"))
+
+    def spans_in(text: str, is_wanted: Callable[[str], bool]) -> Iterator[tuple[int, int]]:
+        return ((start, end) for start, end in places(text) if is_wanted(text[start:end]))
+
+    found = _search(docs, spans_in, lambda value: may_be_wanted(_digest(value)), spare_candidates)
+    return attach(materialize(found, scratch), wanted, "instance", "inner")
+
+
+def _search(
+    docs: DataFrame, spans_in: Callable, test: Callable[[str], bool], spare_candidates: bool
+) -> DataFrame:
+    """The mentions that ``spans_in`` finds with ``test``, whose answers each task remembers.
+
+    None overlaps a rule's match, nor a candidate if those are to be spared.
+    """
+    row_type = to_arrow_type(DataType.fromDDL(_FURTHER))
+
+    def mentions_in(key: str, text: str, spans: list[tuple[int, int]]) -> Iterator[tuple]:
+        is_taken = np.zeros(len(text), bool)
+        spared = candidates(text) if spare_candidates else []
+        for start, end, *_ in [*rule_matches(text), *spared]:
+            is_taken[start:end] = True
+        for start, end in spans:
+            if not is_taken[start:end].any():
+                value = text[start:end]
+                is_word = not any(char.isdigit() or char == "@" for char in value)
+                yield key, start, end, _digest(value), context_patterns(text, start, end), is_word
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remembered = lru_cache(_CACHED_TOKENS)(test)
+        for chunk in text_chunks(batches):
+            found = []
+            for key, text in zip(chunk["row_key"].to_pylist(), chunk["text"].to_pylist()):
+                if spans := list(spans_in(text, remembered)):
+                    found += mentions_in(key, text, spans)
+            yield pa.RecordBatch.from_struct_array(pa.array(found, row_type))
+
+    return docs.select(row_key().alias("row_key"), whole_text()).mapInArrow(search, _FURTHER)
+
+
+def _sieve(rows: DataFrame, value: Column) -> Callable[[bytes], bool]:
+    """A test of fixed size that every ``value`` passes. A join removes the others that do."""
+    slots = rows.select(F.crc32(value.cast("binary")) % _SIEVE_SLOTS).dropna().distinct()
+    is_used = np.zeros(_SIEVE_SLOTS, bool)
+    is_used[slots.toArrow()[0].to_numpy()] = True
+    shared = rows.sparkSession.sparkContext.broadcast(is_used.tobytes())
+    return lambda data: bool(shared.value[zlib.crc32(data) % _SIEVE_SLOTS])
+
+
+def _digest(value: str) -> bytes:
+    return hashlib.sha256(value.encode()).digest()
 
 
 def _edges(mentions: DataFrame, plan: Bootstrapping, scratch: str) -> DataFrame:
@@ -142,17 +296,10 @@ def _edges(mentions: DataFrame, plan: Bootstrapping, scratch: str) -> DataFrame:
     return materialize(edges.agg(is_typical.alias("is_typical")), scratch)
 
 
-def _marked(mentions: DataFrame, beliefs: DataFrame, trusted: DataFrame) -> DataFrame:
+def _marked(mentions: DataFrame, claims: list[DataFrame]) -> DataFrame:
     """The mentions that match a rule, are of a believed instance or stand in a trusted pattern."""
-    place = ("row_key", "start", "end")
-    unmatched = mentions.where(F.isnull("kind")).drop("kind")
-    worded = unmatched.select(*place, F.explode("patterns").alias("pattern"))
-    claims = [
-        attach(unmatched.select(*place, "instance"), beliefs, "instance", "inner"),
-        attach(worded, trusted, "pattern", "inner"),
-    ]
-    learned = _likeliest(stack(claims), place).withColumn("by_rule", F.lit(False))
-    matched = mentions.where(F.isnotnull("kind")).select(*place, "kind", F.lit(1.0), F.lit(True))
+    learned = _likeliest(stack(claims), _PLACE).withColumn("by_rule", F.lit(False))
+    matched = mentions.where(F.isnotnull("kind")).select(*_PLACE, "kind", F.lit(1.0), F.lit(True))
     return learned.union(matched)
 
 

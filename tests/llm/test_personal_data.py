@@ -113,6 +113,33 @@ def test_given_seeds_teach_a_new_kind(spark):
     assert set(texts.values()) == {"Patient no. [patient]."}
 
 
+def test_seeds_of_any_shape_are_marked_and_lead_to_more(spark):
+    names = [f"Zor{letter}a" for letter in "abcdefghijklmnopqrstuvwxyz"]
+    plain = ["Ana Vellum and 482130", *(f"and {prose(seed, 1)}" for seed in range(60))]
+    texts = [f"{word} {name}" for name in names for word in ("dear", "and")]
+    docs = documents(spark, enumerate([*texts, *plain, "dear Quill", "Ana Vell, 48213."]))
+    known = [*(("name", name) for name in [*names, "Ana Vell"]), ("postcode", "48213")]
+    seeds = literal_frame(spark, known, "kind string, value string")
+    texts = redacted(docs, find_personal_data(docs, seeds))
+    assert texts["Ana Vell, 48213."] == "[name], [postcode]."
+    assert texts["dear Zoraa"] == texts["dear Quill"] == "dear [name]"
+    assert [texts[text] for text in plain] == plain
+
+
+def test_trusted_wordings_find_tokens_of_any_shape_but_no_everyday_word(spark):
+    seeds = [f"ring +49 30 555 01{at:02}\nping user{at}@b.example" for at in range(50)]
+    everyday = ["ring me", *(f"{prose(seed, 2)} me {prose(-seed, 1)}" for seed in range(1, 20))]
+    expected = {
+        "ring 55501": "ring [phone]",
+        "ping quietfox": "ping [email]",
+        "ask quietfox": "ask [email]",
+        **dict(zip(everyday, everyday)),
+    }
+    docs = documents(spark, enumerate([*seeds, *expected]))
+    texts = redacted(docs, find_personal_data(docs))
+    assert {text: texts[text] for text in expected} == expected
+
+
 def test_odd_rows(spark):
     long = prose(1, 300_000)
     rows = [(None, "é a@b.example"), (1, None), (2, ""), *[(3, "192.0.2.1@b.example")] * 2]
