@@ -1,6 +1,8 @@
 import os
 
 import pytest
+from pyspark.ml import Estimator
+from pyspark.sql import functions as F
 
 from riskloom.operators.skew import HOT_KEY_ROWS_SETTING
 from riskloom.session import build_session, session_settings
@@ -89,3 +91,16 @@ def large_cluster(spark):
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def fit_layouts(monkeypatch):
+    """Records, for each model that is fitted, how many rows each of its tasks holds."""
+    layouts, fit = [], Estimator.fit
+
+    def recording_fit(learner, rows, params):
+        layouts.append([size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()])
+        return fit(learner, rows, params)
+
+    monkeypatch.setattr(Estimator, "fit", recording_fit)
+    return layouts

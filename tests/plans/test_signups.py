@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators.classification import classifier_metrics
+from riskloom.operators.trees import FitBudget
 from riskloom.plans.signups import jobs, scoring
 from riskloom.plans.signups.features import MODEL_FEATURES
 from riskloom.plans.signups.training import CHALLENGER, PRIMARY, TrainingSettings, fit_models
@@ -23,6 +24,7 @@ from tests.support import by_key, data_files, export_csv, tuples
 # Each level of each tree is a Spark job, so most tests grow few of them.
 FEW_TREES = TrainingSettings(trees=12)
 STUMPS = TrainingSettings(trees=2, depth=2)
+SMALL_TASKS = TrainingSettings(trees=2, depth=1, budget=FitBudget(rows_per_task=20))
 
 VALID = {"signup_timestamp": "2024-01-01T00:00", "email": "a@b.example", "ip_address": "192.0.2.1"}
 
@@ -34,6 +36,13 @@ def trained(spark, large_sample_dir, tmp_path_factory):
     return ModelStore(warehouse), {row.model_name: row for row in measures.collect()}
 
 
+@pytest.fixture
+def vpn_fraud_dir(landing):
+    """1,000 signups, 640 of them for training, of which just those through a VPN are fraud."""
+    flags = [dict.fromkeys(("is_vpn", "is_fraud"), number % 4 == 0) for number in range(1000)]
+    return landing(signups=[VALID | row | {"user_id": number} for number, row in enumerate(flags)])
+
+
 def test_features_pass_through_csv_unchanged(spark, any_dir):
     exported = jobs.signup_features_export(spark, export_csv(spark, any_dir, "signups"))
     assert len(MODEL_FEATURES) == 41
@@ -158,3 +167,11 @@ def test_scoring_takes_the_saved_primary_model_or_else_the_rules(spark, odd_dir,
     assert_matches_sql(by_rules, load_sql(jobs.__package__, "signup_rule_scores"), odd_dir)
     assert tuples(by_model, "user_id") == tuples(by_rules, "user_id")
     assert set(tuples(by_model, "model_version")) == {(store.newest(PRIMARY),)}
+
+
+def test_training_bounds_the_tasks_of_boosting_and_keeps_all_rows(
+    spark, vpn_fraud_dir, fit_layouts
+):
+    measures = jobs.signup_model_training(spark, vpn_fraud_dir, settings=SMALL_TASKS)
+    assert [(len(sizes), sum(sizes)) for sizes in fit_layouts] == [(12, 640), (32, 640)]
+    assert by_key(measures, "model_name", "roc_auc")[PRIMARY] == 1
