@@ -175,3 +175,13 @@ def test_training_bounds_the_tasks_of_boosting_and_keeps_all_rows(
     measures = jobs.signup_model_training(spark, vpn_fraud_dir, settings=SMALL_TASKS)
     assert [(len(sizes), sum(sizes)) for sizes in fit_layouts] == [(12, 640), (32, 640)]
     assert by_key(measures, "model_name", "roc_auc")[PRIMARY] == 1
+
+
+def test_importances_come_from_all_training_rows_in_bounded_tasks(
+    spark, vpn_fraud_dir, fit_layouts
+):
+    ranked = jobs.model_feature_importance(spark, vpn_fraud_dir, settings=SMALL_TASKS)
+    assert [(len(sizes), sum(sizes)) for sizes in fit_layouts] == [(12, 640)]
+    shares = by_key(ranked, "feature", "importance")
+    telling = ("is_vpn", "device_risk_score", "total_risk_score")
+    assert sum(shares[name] for name in telling) == pytest.approx(1)
