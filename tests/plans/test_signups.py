@@ -185,3 +185,10 @@ def test_importances_come_from_all_training_rows_in_bounded_tasks(
     shares = by_key(ranked, "feature", "importance")
     telling = ("is_vpn", "device_risk_score", "total_risk_score")
     assert sum(shares[name] for name in telling) == pytest.approx(1)
+
+
+def test_scoring_retrains_in_bounded_tasks_and_scores_every_row(spark, vpn_fraud_dir, fit_layouts):
+    scores = jobs.signup_model_scoring(spark, vpn_fraud_dir, settings=SMALL_TASKS)
+    assert [(len(sizes), sum(sizes)) for sizes in fit_layouts] == [(12, 640)]
+    flagged = scores.select("user_id", (F.col("fraud_probability") > 0.5).alias("is_flagged"))
+    assert tuples(flagged) == [(number, number % 4 == 0) for number in range(1000)]
