@@ -5,18 +5,20 @@ stays in the partition of the batch that put it there, so a batch rewrites only
 which it displaces a row.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from riskloom.functions.numbers import or_zero
 from riskloom.functions.rules import all_matches
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.shaping import stack
-from riskloom.session import run_together
+from riskloom.session import fits_broadcast, run_together
 from riskloom.sources import schemas
 from riskloom.sources.warehouse import Table, Warehouse
 from riskloom.streaming.runtime import BATCH_ID, batch_table
@@ -78,8 +80,7 @@ def screen_payments(
 
     def screen(batch: DataFrame, batch_id: int) -> None:
         tested = _with_failed_tests(batch, policy.tests, open_table)
-        with warehouse.staged("payments", tested.withColumn(BATCH_ID, F.lit(batch_id))) as arrived:
-            absorb_payments(arrived, batch_id, warehouse, policy)
+        absorb_payments(tested.withColumn(BATCH_ID, F.lit(batch_id)), batch_id, warehouse, policy)
 
     return payments.writeStream.foreachBatch(screen)
 
@@ -93,31 +94,75 @@ def absorb_payments(
     """
     accepted, quarantined, superseded = (outcome_table(warehouse, name) for name in OUTCOMES)
     current = accepted.read().union(quarantined.read()).where(F.col(BATCH_ID) < batch_id)
-    lowest, highest = arrived.agg(F.min(policy.key), F.max(policy.key)).first()
-    in_reach = current.where(F.col(policy.key).between(lowest, highest))
-    rivals = in_reach.join(arrived.select(policy.key).distinct(), policy.key, "left_semi")
-    numbered = arrived.unionByName(rivals).withColumn("_number", F.monotonically_increasing_id())
+    number = F.monotonically_increasing_id()
     with (
-        warehouse.staged("contenders", numbered) as contenders,
+        _sorted_out(arrived, current, warehouse, policy.key) as (unopposed, others),
+        warehouse.staged("contenders", others.withColumn("_number", number)) as contenders,
         warehouse.staged("judged", _mark_current(contenders, policy)) as judged,
     ):
         losers = judged.where(~F.col("_is_current"))
         if str(batch_id) not in superseded.partitions():
             history = losers.withColumns({BATCH_ID: F.lit(batch_id), "failed_tests": F.array()})
             superseded.replace_partitions(history, [batch_id], clustered=True)
+        displaced = losers.where(F.col(BATCH_ID) < batch_id)
+        touched = dict(displaced.groupBy(_has_failed()).agg(F.collect_set(BATCH_ID)).collect())
 
         def settle(table: Table, has_failed: bool) -> None:
-            own = judged.where((F.size("failed_tests") > 0) == has_failed)
-            displaced = own.where(~F.col("_is_current") & (F.col(BATCH_ID) < batch_id))
-            (batches,) = displaced.agg(F.collect_set(BATCH_ID)).first()
-            kept = table.read_partitions(batches).join(displaced, policy.key, "left_anti")
-            winners = own.where(F.col("_is_current") & (F.col(BATCH_ID) == batch_id))
-            table.replace_partitions(stack([kept, winners]), [*batches, batch_id])
+            is_own, batches = _has_failed() == has_failed, touched.get(has_failed, [])
+            stored = table.read_partitions(batches)
+            kept = stored.join(displaced.where(is_own), policy.key, "left_anti")
+            winners = judged.where(is_own & F.col("_is_current") & (F.col(BATCH_ID) == batch_id))
+            parts = [kept, winners] if has_failed else [kept, winners, unopposed]
+            table.replace_partitions(stack(parts), [*batches, batch_id])
 
         steps = [partial(settle, accepted, False), partial(settle, quarantined, True)]
         run_together(warehouse.spark, steps)
 
 
+@contextmanager
+def _sorted_out(
+    tested: DataFrame, current: DataFrame, warehouse: Warehouse, key: str
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The rows to accept unopposed, and the others together with their ``current`` rivals.
+
+    A row is unopposed if it passes its tests and is alone with its key. Finding those takes only
+    the key column, whereas judging compares whole rows.
+    """
+    extent, overlap = Observation(), Observation()
+    tested = tested.observe(extent, F.count("*"), F.min(key), F.max(key))
+    with warehouse.staged("payments", tested) as arrived:
+        size, lowest, highest = extent.get.values()
+        in_reach = F.col(key).between(lowest, highest)
+        found = _contested_keys(arrived.where(in_reach), current.where(in_reach), key)
+        found = found.observe(overlap, or_zero(F.sum("count")), F.collect_set(BATCH_ID))
+        with warehouse.staged("contested", found) as contested:
+            opposed, batches = overlap.get.values()
+            keys = contested.select(key, F.lit(True).alias("_is_contested"))
+            stored = current.where(in_reach & F.col(BATCH_ID).isin(batches))
+            if opposed > size / 2:
+                # Picking out a minority would cost more than judging it along with the rest.
+                marked, is_clear = arrived, F.lit(False)
+            else:
+                marked = lookup_join(arrived, keys, key)
+                is_clear = F.isnull("_is_contested") & ~_has_failed()
+            others = stack([marked.where(~is_clear), stored.join(keys, key, "left_semi")])
+            yield marked.where(is_clear).select(arrived.columns), others.select(arrived.columns)
+
+
+def _contested_keys(arrived: DataFrame, current: DataFrame, key: str) -> DataFrame:
+    """The keys that arrive twice or are stored: their ``count`` of new rows, and stored batch."""
+    counts = arrived.groupBy(key).count()
+    stored = current.select(key, BATCH_ID)
+    if fits_broadcast(counts):
+        # Spark cannot broadcast the left side of a left join, and would shuffle every stored key.
+        stored = stored.join(counts, key, "left_semi")
+    return counts.join(stored, key, "left").where((F.col("count") > 1) | F.isnotnull(BATCH_ID))
+
+
+def _has_failed() -> Column:
+    return F.size("failed_tests") > 0
+
+
 def _mark_current(contenders: DataFrame, policy: QuarantinePolicy) -> DataFrame:
     """All columns break ties, so a repeated batch decides alike. Of copies the stored one wins."""
     given = contenders.drop("failed_tests", BATCH_ID, "_number").columns

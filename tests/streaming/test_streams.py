@@ -1,6 +1,7 @@
 """Despite any order of arrival, restarts and repeated batches, streams reach the batch result."""
 
 import json
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from random import Random
@@ -11,6 +12,7 @@ import pytest
 
 from riskloom.plans.signups.jobs import signup_model_scoring
 from riskloom.plans.signups.training import PRIMARY, TrainingSettings
+from riskloom.sources.warehouse import Table, Warehouse
 from riskloom.sql_files import load_sql
 from riskloom.streaming import activity, audit, jobs, quarantine, signups, totals, velocity
 from riskloom.streaming.runtime import BATCH_ID, StreamSettings
@@ -234,3 +236,76 @@ def test_a_failing_update_takes_its_transaction_out_of_the_accepted_ones(
         ("pending", "superseded", []),
         ("refunded", "quarantined", ["invalid_status"]),
     ]
+
+
+@pytest.fixture
+def load_payments(spark, landing, warehouse, new_inbox):
+    """Delivers and loads payments that pass every test unless their given values say otherwise."""
+    inbox, data_dir = new_inbox(), landing(app_users=[{"user_id": 1}])
+
+    def load(payments=None):
+        if payments is not None:
+            rows = [{"user_id": 1, "amount": "5"} | payment for payment in payments]
+            deliver(inbox, landing_rows("payments", rows))
+        jobs.payments_quarantine_load(spark, inbox, warehouse.root, data_dir).awaitTermination()
+        return tuples(quarantine.payment_outcomes(warehouse), "transaction_id", "city", "outcome")
+
+    return load
+
+
+def test_only_failing_and_contested_payments_are_staged_again(load_payments, monkeypatch):
+    load_payments([{"transaction_id": number} for number in range(20)])
+    sizes, staged = {}, Warehouse.staged
+
+    @contextmanager
+    def counting(warehouse, name, rows):
+        with staged(warehouse, name, rows) as stored:
+            sizes[name] = stored.count()
+            yield stored
+
+    monkeypatch.setattr(Warehouse, "staged", counting)
+    outcomes = load_payments([{"transaction_id": key} for key in (0, 20, None, *range(20, 40))])
+    assert len(outcomes) == 43
+    assert [sizes[name] for name in ("payments", "contenders", "judged")] == [23, 5, 5]
+
+
+@pytest.mark.usefixtures("small_hot_keys")
+@pytest.mark.parametrize("unopposed", [1, 100])
+def test_null_keys_copies_ties_and_empty_deliveries(load_payments, unopposed):
+    assert load_payments([]) == []
+    plain = [{"transaction_id": 10 + number} for number in range(unopposed)]
+    load_payments([{}, {}])
+    load_payments([{"transaction_id": key, "city": "B"} for key in (1, 2, 3)])
+    tied = [{"transaction_id": 1, "city": "A"}, {"transaction_id": 2, "city": "C"}]
+    assert load_payments([*tied, *[{"transaction_id": 3, "city": "B"}] * 30, {}, *plain]) == [
+        *[(None, None, "quarantined")] * 3,
+        (1, "A", "superseded"),
+        (1, "B", "accepted"),
+        (2, "B", "superseded"),
+        (2, "C", "accepted"),
+        (3, "B", "accepted"),
+        *[(3, "B", "superseded")] * 30,
+        *[(payment["transaction_id"], None, "accepted") for payment in plain],
+    ]
+
+
+@pytest.mark.parametrize("outcome", quarantine.OUTCOMES)
+def test_a_load_stopped_at_any_table_loses_and_doubles_nothing(load_payments, outcome):
+    load_payments([{"transaction_id": 1, "city": "A"}, {"transaction_id": 2, "amount": None}])
+    later = [{"transaction_id": 1, "status": "lost"}, {"transaction_id": 2, "city": "B"}]
+    replace = Table.replace_partitions
+
+    def stopping(table, *arguments, **options):
+        assert not table.path.endswith(outcome), "stopped for the test"
+        replace(table, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for"):
+        patch.setattr(Table, "replace_partitions", stopping)
+        load_payments([*later, *({"transaction_id": key} for key in (3, 4, 5))])
+    assert load_payments() == [
+        (1, None, "quarantined"),
+        (1, "A", "superseded"),
+        (2, None, "superseded"),
+        (2, "B", "accepted"),
+        *[(key, None, "accepted") for key in (3, 4, 5)],
+    ]
