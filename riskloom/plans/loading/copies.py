@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import or_zero
@@ -53,7 +53,10 @@ def load_missing(warehouse: Warehouse, data_dir: str, policy: LoadPolicy) -> dic
         if not warehouse.has_table(source.name):
             location = source.location or f"{data_dir}/{source.name}.parquet"
             rows = warehouse.spark.read.schema(schema).parquet(location)
-            warehouse.table(source.name, schema).replace(rows, partial(_verify, source.name, rows))
+            as_read = Observation()
+            measured = rows.observe(as_read, *_checksum(rows))
+            verify = partial(_verify, source.name, as_read)
+            warehouse.table(source.name, schema).replace(measured, verify)
         return warehouse.existing_table(source.name, schema).read()
 
     stored = run_together(warehouse.spark, [partial(load, source) for source in policy.tables])
@@ -91,12 +94,13 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _verify(name: str, source: DataFrame, copy: DataFrame) -> None:
-    if _checksum(copy) != _checksum(source):
+def _verify(name: str, source: Observation, copy: DataFrame) -> None:
+    """Compare the written files with the checksum taken of the ``source`` while it was copied."""
+    if copy.agg(*_checksum(copy)).first().asDict() != source.get:
         raise CopyMismatch(f"The copy of {name} differs from its source and was not published.")
 
 
-def _checksum(rows: DataFrame) -> Row:
+def _checksum(rows: DataFrame) -> list[Column]:
     """The number of rows and the sums of their hashes, which no order changes."""
     sums = [F.sum(part.cast("decimal(20,0)")) for part in fingerprint(rows.columns)]
-    return rows.agg(F.count("*"), *sums).first()
+    return [total.alias(f"total_{at}") for at, total in enumerate([F.count("*"), *sums])]

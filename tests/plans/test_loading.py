@@ -1,4 +1,5 @@
 import math
+from pathlib import Path
 
 import pytest
 
@@ -42,3 +43,23 @@ def test_any_table_can_be_loaded_given_its_place_and_schema(spark, warehouse, tm
     assert copies.load_missing(warehouse, "unused", policy)["tickets"].count() == 3
     with pytest.raises(ValueError, match="needs a schema"):
         SourceTable("tickets")
+
+
+def test_a_source_is_not_read_again_to_verify_its_copy(warehouse, data_dir, monkeypatch):
+    source, verify = Path(data_dir, "app_users.parquet"), copies._verify
+
+    def verify_without_source(*given):
+        # The damage is made up for the test: any further read of the source would fail.
+        source.write_bytes(b"unreadable")
+        verify(*given)
+
+    monkeypatch.setattr(copies, "_verify", verify_without_source)
+    assert copies.load_missing(warehouse, data_dir, USERS)["app_users"].count() == 5
+    assert source.read_bytes() == b"unreadable"
+
+
+@pytest.mark.parametrize("ids", [[], [None, None, 1, 1]], ids=["empty", "nulls and repeats"])
+def test_odd_sources_pass_verification_unchanged(warehouse, landing, ids):
+    data_dir = landing(app_users=[{"user_id": user} for user in ids])
+    stored = copies.load_missing(warehouse, data_dir, USERS)["app_users"]
+    assert tuples(stored, "user_id", "name") == [(user, None) for user in ids]
