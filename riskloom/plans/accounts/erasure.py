@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
@@ -149,14 +150,20 @@ def pending_accounts(warehouse: Warehouse, policy: ErasurePolicy) -> DataFrame:
 
 
 def erase_pending_accounts(
-    warehouse: Warehouse, now: datetime, policy: ErasurePolicy = DEFAULT_POLICY
+    warehouse: Warehouse,
+    now: datetime,
+    policy: ErasurePolicy = DEFAULT_POLICY,
+    pending: DataFrame | None = None,
 ) -> dict[str, int]:
     """Erase the pending accounts, and return the rows changed per table.
 
     The accounts are marked last and erased rows are skipped, so a stopped run can be repeated.
     Pseudonyms are computed where they are written, so there is no mapping to leak.
+
+    A caller that has stored the ``pending_accounts`` passes them as ``pending``. They are then not
+    looked up again for each table, and their true size lets Spark choose the joins.
     """
-    pending = pending_accounts(warehouse, policy)
+    pending = pending_accounts(warehouse, policy) if pending is None else pending
 
     def erase(table: PersonalTable) -> tuple[str, int]:
         exposed = {field: table.is_exposed(field) for field in table.fields}
@@ -165,7 +172,9 @@ def erase_pending_accounts(
             for field, is_due in exposed.items()
         }
         owners, stored = table.owners(warehouse, pending), warehouse.existing_table(table.name)
-        return table.name, stored.update(owners, assignments, reduce(or_, exposed.values()))
+        # An update reads its keys twice, and those behind a link take a scan and a join to find.
+        with warehouse.staged("owners", owners) if table.link else nullcontext(owners) as keys:
+            return table.name, stored.update(keys, assignments, reduce(or_, exposed.values()))
 
     # A linked table reads another one, so it waits until that has been rewritten.
     direct = [partial(erase, table) for table in policy.tables if not table.link]

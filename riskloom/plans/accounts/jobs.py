@@ -71,7 +71,7 @@ def erase_across_warehouse(
         versions = warehouse.existing_table("contact_versions").read()
         audit.record_changes(audit.audit_table(warehouse), versions)
     pending = materialize(erasure.pending_accounts(warehouse, policy))
-    erasure.erase_pending_accounts(warehouse, as_of, policy)
+    erasure.erase_pending_accounts(warehouse, as_of, policy, pending)
     return erasure.personal_values(warehouse, pending, policy)
 
 

@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from riskloom.plans.accounts import jobs
 from riskloom.plans.accounts.erasure import ErasurePolicy, PersonalTable, pseudonyms
 from riskloom.sources.landing import read_table
 from riskloom.sources.literals import literal_frame
+from riskloom.sources.warehouse import Table
 from riskloom.sql_files import load_sql
 from tests.comparison import assert_matches_sql
 from tests.support import data_files, tuples
@@ -135,3 +137,28 @@ def test_an_audit_row_takes_the_pseudonym_of_its_contacts_smallest_pending_accou
     fields = jobs.erase_across_warehouse(spark, landing(app_users=users, contact_versions=versions))
     (of_account_2,) = tuples(fields.where("record_id = 1 AND column_name = 'name'"), "value")
     assert tuples(fields.where("table_name = 'contact_audit'"), "value") == [of_account_2] * 4
+
+
+def test_updates_get_stored_keys_and_keep_null_and_repeated_rows(
+    spark, landing, warehouse, monkeypatch
+):
+    key_files, changed, update = [], {}, Table.update
+
+    def recording(table, keys, *rest):
+        key_files.extend(keys.inputFiles())
+        name = Path(table.path).name
+        changed[name] = update(table, keys, *rest)
+        return changed[name]
+
+    monkeypatch.setattr(Table, "update", recording)
+    data_dir = landing(
+        app_users=[*ACCOUNTS, ACCOUNTS[0], {"account_status": "forgotten"}],
+        contact_versions=[row | {"contact_id": 1} for row in CONTACTS[:2]] * 2,
+        payments=[{"user_id": user} for user in (1, 1, 2, None)],
+    )
+    jobs.erase_across_warehouse(spark, data_dir, warehouse.root)
+    assert changed == dict(app_users=2, contact_versions=4, contact_audit=1, payments=2, signups=0)
+    addresses = tuples(warehouse.table("payments").read(), "user_id", "ip_address")
+    assert addresses == [(None, None), (1, "REDACTED"), (1, "REDACTED"), (2, None)]
+    assert {folder.name for folder in Path(warehouse.root).iterdir()} == set(changed)
+    assert key_files and not [file for file in key_files if changed.keys() & Path(file).parts]
